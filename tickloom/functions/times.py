@@ -35,10 +35,14 @@ def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return F.unix_micros(end) - F.unix_micros(start)
 
 
+def elapsed_in(instant: ColumnOrName, step: int) -> Column:
+    """Microseconds since the start of the UTC period of length `step` that holds the instant."""
+    return F.pmod(F.unix_micros(instant), F.lit(step))
+
+
 def floor_time(instant: ColumnOrName, step: int) -> Column:
     """The start of the UTC period of `step` microseconds that holds the instant."""
-    micros = F.unix_micros(instant)
-    return F.timestamp_micros(micros - F.pmod(micros, F.lit(step)))
+    return shift(instant, -elapsed_in(instant, step))
 
 
 def utc_hour(instant: ColumnOrName) -> Column:
@@ -108,8 +112,8 @@ def folder_name(wall: ColumnOrName) -> Column:
 
 def folder_hour(name: ColumnOrName) -> Column:
     """The wall hour that a year/month/day/hour name stands for."""
-    parts = F.split(name, "/")
-    return F.make_timestamp_ntz(*(parts[i].cast("int") for i in range(4)), F.lit(0), F.lit(0))
+    date = F.replace(F.substring_index(name, "/", 3), F.lit("/"), F.lit("-"))
+    return F.concat(date, F.lit(" "), F.substring_index(name, "/", -1)).cast("timestamp_ntz")
 
 
 def read_utc_time(text: ColumnOrName) -> Column:

@@ -23,22 +23,26 @@ def hour_before(column: str) -> Column:
     return F.when(is_adjacent, F.lag(column).over(hours))
 
 
-def build_candles(ticks: DataFrame) -> DataFrame:
-    """Open, high, low and close per UTC hour and currency, and the change from the hour before."""
+def _candles(ticks: DataFrame) -> DataFrame:
     return (
         usable_ticks(ticks)
         .groupBy(utc_hour("ts").alias("hour_start"), "currency")
         .agg(
-            earliest_rate().alias("open_rate"),
+            earliest_rate(HOUR).alias("open_rate"),
             F.max("rate").alias("high_rate"),
             F.min("rate").alias("low_rate"),
-            latest_rate().alias("close_rate"),
+            latest_rate(HOUR).alias("close_rate"),
             tick_count(),
         )
-        .withColumn("change_ratio", F.col("close_rate") / hour_before("close_rate"))
     )
 
 
+def build_candles(ticks: DataFrame) -> DataFrame:
+    """Open, high, low and close per UTC hour and currency, and the change from the hour before."""
+    change = F.col("close_rate") / hour_before("close_rate")
+    return _candles(ticks).withColumn("change_ratio", change)
+
+
 def hourly_closes(ticks: DataFrame) -> DataFrame:
     """(hour_start, currency, close_rate, log_return); the return is null if unknown or too large."""
     move = F.ln("change_ratio")
@@ -53,14 +57,15 @@ def hourly_returns(ticks: DataFrame) -> DataFrame:
 
 def top_movers(ticks: DataFrame, places: int = 5) -> DataFrame:
     """For each UTC day, the currencies that rose most and that fell most from open to close."""
+    change = F.max_by("close_rate", "hour_start") / F.min_by("open_rate", "hour_start")
     ratio = F.col("change_ratio")
     ranking = Window.partitionBy("rate_date", "direction").orderBy(
         F.when(ratio > 1, -ratio).otherwise(ratio), "currency"
     )
     return (
-        usable_ticks(ticks)
-        .groupBy(utc_date("ts").alias("rate_date"), "currency")
-        .agg((latest_rate() / earliest_rate()).alias("change_ratio"))
+        _candles(ticks)
+        .groupBy(utc_date("hour_start").alias("rate_date"), "currency")
+        .agg(change.alias("change_ratio"))
         .where(ratio != 1)
         .withColumn("direction", F.when(ratio > 1, "up").otherwise("down"))
         .withColumn("place", F.row_number().over(ranking))
@@ -76,7 +81,7 @@ def realized_volatility(ticks: DataFrame, slot: int = 5 * MINUTE) -> DataFrame:
     return (
         usable_ticks(ticks)
         .groupBy(floor_time("ts", slot).alias("slot"), "currency")
-        .agg(latest_rate().alias("close_rate"))
+        .agg(latest_rate(slot).alias("close_rate"))
         .withColumn("rate_date", utc_date("slot"))
         .withColumn("move", F.ln(F.col("close_rate") / F.lag("close_rate").over(day)))
         .where(F.abs(move) <= MAX_MOVE)

@@ -9,6 +9,7 @@ from tickloom.functions.times import (
     HOUR,
     MINUTE,
     SECOND,
+    elapsed_in,
     floor_time,
     micros_between,
     shift,
@@ -16,7 +17,7 @@ from tickloom.functions.times import (
 )
 from tickloom.operators.asof import with_rate_asof
 from tickloom.operators.ordered import Blocks, later, with_running
-from tickloom.operators.statistics import latest_rate
+from tickloom.operators.statistics import tick_order
 from tickloom.operators.ticks import one_rate_per_instant, usable_ticks
 
 
@@ -47,12 +48,14 @@ def time_weighted_rates(ticks: DataFrame) -> DataFrame:
 
 def fill_grid(ticks: DataFrame, step: int = 15 * MINUTE, max_age: int = 2 * HOUR) -> DataFrame:
     """Each currency's latest rate at every multiple of `step`, while younger than `max_age`."""
+    rounded_up = shift("ts", step - 1)
+    order = tick_order(elapsed_in(rounded_up, step), step)
     slots = Window.partitionBy("currency").orderBy("first_grid_ts")
     reach = micros_between("first_grid_ts", F.least("replaced_at", shift("source_ts", max_age)))
     return (
         usable_ticks(ticks)
-        .groupBy(floor_time(shift("ts", step - 1), step).alias("first_grid_ts"), "currency")
-        .agg(F.max("ts").alias("source_ts"), latest_rate().alias("rate"))
+        .groupBy(floor_time(rounded_up, step).alias("first_grid_ts"), "currency")
+        .agg(F.max("ts").alias("source_ts"), F.max_by("rate", order).alias("rate"))
         .withColumn("replaced_at", F.lead("first_grid_ts").over(slots))
         .where(reach > 0)
         .withColumn("ahead", F.explode(F.sequence(F.lit(0), reach - 1, F.lit(step))))

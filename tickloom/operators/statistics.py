@@ -6,12 +6,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tickloom.functions.binding import ColumnOrName
+from tickloom.functions.times import HOUR, elapsed_in
 
 # The columns that `partial_statistics` and `merged_statistics` produce.
 PARTIAL_COLUMNS = (
     "rate_count bigint, rate_sum double, average_rate double, min_rate float, max_rate float"
 )
 
+# Logarithms of neighbouring 32-bit floats differ by more than 5.9e-8 and all lie between -104 and
+# 89, so this scale gives every positive float a rank of its own among fewer than `_RATE_RANKS`.
+_RANKS_PER_LOG_UNIT = 20_000_000
+_RATE_RANKS = 4_000_000_000
+
 
 def tick_count() -> Column:
     return F.count("*").alias("tick_count")
@@ -46,11 +52,23 @@ def merged_statistics() -> list[Column]:
     ]
 
 
-def earliest_rate() -> Column:
-    """Aggregate: the rate at the earliest `ts`, the lowest if there are several."""
-    return F.min(F.struct("ts", "rate"))["rate"]
+def tick_order(elapsed: Column, period: int, rate: ColumnOrName = "rate") -> Column:
+    """A key for `min_by` and `max_by` that sorts a period's ticks by time, then by positive rate.
+
+    `elapsed` runs from 0 to `period` microseconds. A struct key makes Spark sort all ticks before
+    aggregating them. For periods up to an hour both parts fit into one 64-bit integer instead,
+    which keeps the aggregation in a hash table.
+    """
+    if period > HOUR:
+        return F.struct(elapsed, rate)
+    return (elapsed - HOUR // 2) * _RATE_RANKS + F.floor(F.ln(rate) * _RANKS_PER_LOG_UNIT)
+
+
+def earliest_rate(period: int) -> Column:
+    """Aggregate within a UTC period: the rate at the earliest `ts`, the lowest of several."""
+    return F.min_by("rate", tick_order(elapsed_in("ts", period), period))
 
 
-def latest_rate() -> Column:
-    """Aggregate: the rate at the latest `ts`, the highest if there are several."""
-    return F.max(F.struct("ts", "rate"))["rate"]
+def latest_rate(period: int) -> Column:
+    """Aggregate within a UTC period: the rate at the latest `ts`, the highest of several."""
+    return F.max_by("rate", tick_order(elapsed_in("ts", period), period))

@@ -43,6 +43,7 @@ def run_end_to_end(
     landing = LandingZone(warehouse.spark, warehouse.path("landing"))
     publish_snapshots(responses, topic, warehouse.table(UNUSABLE_RESPONSES))
     run_together(
+        warehouse.spark,
         lambda: start_snapshot_ingest(
             topic.stream(),
             landing,

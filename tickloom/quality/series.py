@@ -9,6 +9,7 @@ from tickloom.functions.times import (
     HOUR,
     MINUTE,
     SECOND,
+    elapsed_in,
     floor_time,
     micros_between,
     utc_date,
@@ -18,7 +19,7 @@ from tickloom.operators.lookup import join_lookup
 from tickloom.operators.median import median_rates
 from tickloom.operators.ordered import Blocks
 from tickloom.operators.runs import equal_rate_runs
-from tickloom.operators.statistics import latest_rate, rate_statistics
+from tickloom.operators.statistics import latest_rate, rate_statistics, tick_order
 from tickloom.operators.ticks import usable_quotes, usable_ticks
 from tickloom.sources.folders import BatchTable
 from tickloom.sources.tables import TableSpec
@@ -32,17 +33,18 @@ def find_quote_gaps(ticks: DataFrame, longer_than: int = HOUR) -> DataFrame:
     No such gap fits inside a period of that length, so only the first and last tick of each
     period need to be put in order.
     """
-    first = F.min(F.struct("ts", (-F.col("rate")).alias("negated")))
+    period = min(longer_than, HOUR)
+    backwards = tick_order(period - elapsed_in("ts", period), period)
     periods = Window.partitionBy("currency").orderBy("period")
     length = micros_between("gap_start", "gap_end")
     return (
         usable_ticks(ticks)
-        .groupBy(floor_time("ts", longer_than).alias("period"), "currency")
+        .groupBy(floor_time("ts", period).alias("period"), "currency")
         .agg(
-            first["ts"].alias("gap_end"),
-            (-first["negated"]).alias("rate_after"),
+            F.min("ts").alias("gap_end"),
+            F.max_by("rate", backwards).alias("rate_after"),
             F.max("ts").alias("last_ts"),
-            latest_rate().alias("last_rate"),
+            latest_rate(period).alias("last_rate"),
         )
         .withColumn("gap_start", F.lag("last_ts").over(periods))
         .withColumn("rate_before", F.lag("last_rate").over(periods))

@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-_settings_lock = threading.RLock()
-
 
 def build_session(app_name: str = "tickloom") -> SparkSession:
     """The active session, or a new one configured by spark-submit and spark-defaults."""
@@ -26,15 +23,15 @@ def shuffle_width(spark: SparkSession) -> int:
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside the block and put the caller's own back afterwards."""
-    with _settings_lock:
-        before = {key: spark.conf.get(key, None) for key in settings}
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        try:
-            yield
-        finally:
-            for key, value in before.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)
+    current = {key: spark.conf.get(key, None) for key in settings}
+    changed = {key: value for key, value in current.items() if value != settings[key]}
+    for key in changed:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key, value in changed.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

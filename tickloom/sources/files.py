@@ -3,34 +3,56 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.session import session_settings
 
+# Makes an overwrite replace only the partitions that it writes to.
+ONLY_WRITTEN_PARTITIONS = {"partitionOverwriteMode": "dynamic"}
+
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in fields)
-    return spark.range(0).select(*nulls).limit(0)
+    return spark.range(0).limit(0).select(F.lit(None).cast(fields).alias("row")).select("row.*")
 
 
-def load(spark: SparkSession, reader: DataFrameReader, paths: Sequence[str]) -> DataFrame:
-    """Load `paths`, listing them with one task per core instead of one task per folder."""
+def many_folders(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings for work whose cost lies in the number of files more than in their size.
+
+    Folders are listed by one task per core instead of one task each, and a write keeps all cores
+    busy even if its rows would fit into one task.
+    """
     cores = str(spark.sparkContext.defaultParallelism)
-    with session_settings(
-        spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
-    ):
-        return reader.load(list(paths))
+    return session_settings(
+        spark,
+        {
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        },
+    )
 
 
-def partitioned_writer(rows: DataFrame, *columns: str) -> DataFrameWriter:
-    """A writer that makes few files per partition and still splits an oversized one over tasks."""
-    return rows.hint("rebalance", *columns).write.partitionBy(*columns)
+def load(spark: SparkSession, reader: DataFrameReader, paths: Sequence[str]) -> DataFrame:
+    with many_folders(spark):
+        return reader.load(list(paths))
 
 
-def replacing(writer: DataFrameWriter) -> DataFrameWriter:
-    """Make a partitioned writer replace the partitions it writes to and leave all others."""
-    return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def write_partitioned(
+    rows: DataFrame,
+    path: str,
+    columns: Sequence[str],
+    file_format: str = "parquet",
+    replace: bool = False,
+    **options: str,
+) -> None:
+    """Append to the partitions that `rows` fall in, or `replace` those and no others.
+
+    Rebalancing makes few files per partition and still splits an oversized one over many tasks.
+    """
+    writer = rows.hint("rebalance", *columns).write.options(**ONLY_WRITTEN_PARTITIONS, **options)
+    with many_folders(rows.sparkSession):
+        writer.save(path, file_format, "overwrite" if replace else "append", list(columns))

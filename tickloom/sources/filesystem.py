@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
+from py4j.java_collections import JavaArray
 from pyspark.sql import SparkSession
 
 
@@ -11,7 +13,9 @@ class FileSystem:
     """The Hadoop file system that holds `location`: HDFS, an object store or a local disk."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._paths_of = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+        self._as_sequence = getattr(spark._jvm, "scala.Predef").genericWrapArray
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -22,7 +26,13 @@ class FileSystem:
         path = self._path(folder)
         if not self._fs.exists(path):
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(path))
+        return [found.rpartition("/")[2] for found in self._texts(self._fs.listStatus(path))]
+
+    def matches(self, folder: str, pattern: str) -> list[list[str]]:
+        """The paths that a glob `pattern` matches below `folder`, each as its relative parts."""
+        literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", folder)
+        found = self._texts(self._fs.globStatus(self._path(f"{literal}/{pattern}")))
+        return [path.split("/")[-1 - pattern.count("/") :] for path in found]
 
     def make_folder(self, path: str) -> None:
         if not self._fs.mkdirs(self._path(path)):
@@ -35,6 +45,12 @@ class FileSystem:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"cannot move {source} to {target}")
 
+    def _texts(self, statuses: JavaArray | None) -> list[str]:
+        """The paths of a listing, fetched from the JVM in one call instead of several each."""
+        if not statuses:
+            return []
+        return sorted(self._as_sequence(self._paths_of(statuses)).mkString("\0").split("\0"))
+
 
 class OwnFolder(FileSystem):
     """A new, uniquely named folder made by this run.

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.scratch import scratch_path, store
-from tickloom.sources.files import empty_frame, load, partitioned_writer, replacing
+from tickloom.sources.files import ONLY_WRITTEN_PARTITIONS, empty_frame, load, write_partitioned
 from tickloom.sources.filesystem import FileSystem, OwnFolder, is_hidden
 from tickloom.sources.tables import Span, Table, TableSpec
 
@@ -37,15 +37,15 @@ class FolderTable(Table):
         return span.select(rows) if span else rows
 
     def append(self, rows: DataFrame) -> None:
-        layout = self.spec.partitioning
-        rows = self.laid_out(rows)
-        writer = partitioned_writer(rows, layout.name) if layout else rows.write
-        writer.mode("append").parquet(self.path)
+        if layout := self.spec.partitioning:
+            write_partitioned(self.laid_out(rows), self.path, [layout.name])
+        else:
+            self.laid_out(rows).write.parquet(self.path, "append")
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the partitions that `rows` fall in, and no others."""
-        writer = partitioned_writer(self.laid_out(rows), self.spec.partitioning.name)
-        replacing(writer).parquet(self.path)
+        layout = self.spec.partitioning
+        write_partitioned(self.laid_out(rows), self.path, [layout.name], replace=True)
 
     def upsert(self, changes: DataFrame) -> None:
         """Store `changes`, replacing stored rows that have the same key."""
@@ -63,15 +63,14 @@ class FolderTable(Table):
         self.recover()
         layout = self.spec.partitioning
         changes = self.spec.conform(changes)
+        if not self._entries():
+            self.replace(combine(self.read(), changes))
+            return
         stored = store(changes, self.spark, partitions=F.collect_set(layout.value(changes)))
         if not stored.row_count:
             return
         touched = {f"{layout.name}={value}" for value in stored.metrics["partitions"]}
-        existing = sorted(touched.intersection(self._entries()))
-        merged = combine(self._read_entries(existing), stored.frame)
-        if not existing:
-            self.replace(merged)
-            return
+        merged = combine(self._read_entries(touched.intersection(self._entries())), stored.frame)
         saved = OwnFolder(self.spark, f"{self.path}/_merges", "merge")
         self.spec.conform(merged).write.parquet(f"{saved.path}/rows")
         saved.touch(f"{saved.path}/{_COMPLETE}")
@@ -121,7 +120,8 @@ class BatchTable:
 
     def write(self, rows: DataFrame, batch: str) -> None:
         named = self._table.spec.conform(rows).withColumn("batch", F.lit(batch))
-        replacing(named.write.partitionBy("batch")).parquet(self._table.path)
+        writer = named.write.options(**ONLY_WRITTEN_PARTITIONS).partitionBy("batch")
+        writer.parquet(self._table.path, "overwrite")
 
     def read(self) -> DataFrame:
         return self._table.read()

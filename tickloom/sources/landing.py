@@ -7,24 +7,27 @@ Hive partition (`year=2024/month=1/day=5/hour=7`). Readers take both, even under
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime
+from datetime import datetime, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import folder_name, hour_parts
-from tickloom.sources.files import empty_frame, load, partitioned_writer, replacing
-from tickloom.sources.filesystem import FileSystem, OwnFolder, is_hidden
+from tickloom.functions.times import hour_parts, wall_hours_between, wall_literal
+from tickloom.sources.files import empty_frame, load, write_partitioned
+from tickloom.sources.filesystem import FileSystem, OwnFolder
 
 TICK_COLUMNS = "currency string, rate string, ts timestamp"
 
 _LEVELS = ("year", "month", "day", "hour")
 _JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 _COMPLETE = "_COMPLETE"
-_MOVING_THREADS = 16
+_MOVING_THREADS = 8
+
+# Staged files are sorted into folders by their number of wall hours since this time.
+_ORIGIN = datetime(1970, 1, 1)
 
 
 class HourFolder(NamedTuple):
@@ -82,16 +85,16 @@ class LandingZone:
         and repeated, as long as the feed's batches come one after the other.
         """
         rows = ticks.select("currency", "rate", "ts", "hour_start")
-        self._land(rows, feed, batch_id, lambda out, path: out.options(**_JSON_OPTIONS).json(path))
+        self._land(rows, feed, batch_id, "json", **_JSON_OPTIONS)
 
     def land_lines(self, lines: DataFrame, feed: str, batch_id: int) -> None:
         """Like `land`, for ready-made (line_text, hour_start); this restores a zone's backup."""
-        self._land(lines.select("line_text", "hour_start"), feed, batch_id, DataFrameWriter.text)
+        self._land(lines.select("line_text", "hour_start"), feed, batch_id, "text")
 
     def replace_with_parquet(self, ticks: DataFrame) -> None:
         """Make `ticks` the whole content of the keyed folders that their `hour_start` names."""
         rows = ticks.withColumns(hour_parts("hour_start")).drop("hour_start")
-        replacing(partitioned_writer(rows, *_LEVELS)).parquet(self.root)
+        write_partitioned(rows, self.root, _LEVELS, replace=True)
 
     def _read(
         self, file_format: str, columns: str, folders: Sequence[HourFolder] | None, **options: str
@@ -109,11 +112,7 @@ class LandingZone:
         return rows.withColumn("hour_dir", name)
 
     def _land(
-        self,
-        rows: DataFrame,
-        feed: str,
-        batch_id: int,
-        write: Callable[[DataFrameWriter, str], None],
+        self, rows: DataFrame, feed: str, batch_id: int, file_format: str, **options: str
     ) -> None:
         """Write the batch to a staging folder, mark it complete, then move its files into place.
 
@@ -121,18 +120,15 @@ class LandingZone:
         serve here: it writes only keyed folders, and only one stream to a root.
         """
         staging, label = f"{self.root}/_staging", f"{feed}-{batch_id}"
-        attempts = [f"{staging}/{name}" for name in self._files.names(staging)]
-        for attempt in attempts:
-            if attempt.startswith(f"{staging}/{label}.") and _COMPLETE in self._files.names(attempt):
-                self._move_into_place(attempt)
-                return
+        for attempt, _ in self._files.matches(staging, f"{label}.*/{_COMPLETE}"):
+            self._move_into_place(f"{staging}/{attempt}/files")
+            return
 
         staged = OwnFolder(self.spark, staging, label)
-        target = F.replace(folder_name("hour_start"), F.lit("/"), F.lit("-"))
-        by_target = partitioned_writer(rows.withColumn("target", target).drop("hour_start"), "target")
-        write(by_target, f"{staged.path}/files")
+        hours = rows.withColumn("hour_start", wall_hours_between(wall_literal(_ORIGIN), "hour_start"))
+        write_partitioned(hours, f"{staged.path}/files", ["hour_start"], file_format, **options)
         staged.touch(f"{staged.path}/{_COMPLETE}")
-        self._move_into_place(staged.path)
+        self._move_into_place(f"{staged.path}/files")
 
         # The feed has moved on, so its previous batch will not be offered again.
         if previous := self._last_staged.get(feed):
@@ -140,16 +136,13 @@ class LandingZone:
         self._last_staged[feed] = staged
 
     def _move_into_place(self, staged: str) -> None:
-        def move_hour(name: str) -> None:
-            parts = name.removeprefix("target=").split("-")
-            if self._keyed:
-                parts = [f"{level}={part}" for level, part in zip(_LEVELS, parts)]
-            source, target = f"{staged}/files/{name}", "/".join([self.root, *parts])
-            self._files.make_folder(target)
-            for file in self._files.names(source):
-                if not is_hidden(file):
-                    self._files.move(f"{source}/{file}", f"{target}/{file}")
-
-        hours = [name for name in self._files.names(f"{staged}/files") if not is_hidden(name)]
+        def move(partition: str, file: str) -> None:
+            hour = _ORIGIN + timedelta(hours=int(partition.removeprefix("hour_start=")))
+            prefixes = (f"{level}=" if self._keyed else "" for level in _LEVELS)
+            folder = "/".join([self.root, *map("{}{}".format, prefixes, hour.timetuple())])
+            self._files.make_folder(folder)
+            self._files.move(f"{staged}/{partition}/{file}", f"{folder}/{file}")
+
+        files = self._files.matches(staged, "hour_start=*/part-*")
         with ThreadPoolExecutor(_MOVING_THREADS) as pool:
-            list(pool.map(move_hour, hours))
+            list(pool.map(lambda parts: move(*parts), files))

@@ -7,8 +7,8 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import HOUR, shift
-from tickloom.sources.files import partitioned_writer
+from tickloom.functions.times import HOUR, elapsed_in, shift
+from tickloom.sources.files import write_partitioned
 from tickloom.sources.filesystem import FileSystem
 
 # What says when a file arrived: the time of the batch that reads it, the file's modification
@@ -30,10 +30,10 @@ class TextFolder:
 
     def deliver(self, lines: DataFrame, zone: str) -> None:
         """Drop recorded (line_text, arrived_at) in as text files, a subfolder per local hour."""
-        past_the_hour = F.pmod(F.unix_micros(F.from_utc_timestamp("arrived_at", zone)), F.lit(HOUR))
+        past_the_hour = elapsed_in(F.from_utc_timestamp("arrived_at", zone), HOUR)
         hour = F.unix_micros(shift("arrived_at", -past_the_hour))
         files = lines.select("line_text", hour.alias("arrived"))
-        partitioned_writer(files, "arrived").mode("append").text(self.path)
+        write_partitioned(files, self.path, ["arrived"], "text")
 
     def _arrival(self) -> Column:
         subfolder = F.substring_index(F.col("_metadata.file_path"), "/arrived=", -1)

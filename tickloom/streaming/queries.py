@@ -104,7 +104,7 @@ def snapshot_ingest_from_offsets(
     topic = FolderTopic(spark, work.path("topic"))
     topic.deliver(read_table(spark, data_dir, "snapshot_messages"))
     job = OffsetIngest(topic, start, LandingZone(spark, work.path("landing")), work)
-    run_together(partial(job.start, Schedule.drain(work.path("checkpoint"))))
+    run_together(spark, partial(job.start, Schedule.drain(work.path("checkpoint"))))
     return job.positions()
 
 

@@ -63,8 +63,9 @@ def replay(
     start: Callable[[Schedule], StreamingQuery], *feeds: Feed, deliveries: int = DELIVERIES
 ) -> None:
     """Deliver all rows of `feeds`, draining the job that `start` launches after each delivery."""
-    schedule = Schedule.drain(scratch_path(feeds[0].rows.sparkSession, "checkpoint"))
+    spark = feeds[0].rows.sparkSession
+    schedule = Schedule.drain(scratch_path(spark, "checkpoint"))
     for parts in zip(*(slices(feed.rows, F.unix_micros(feed.time), deliveries) for feed in feeds)):
         for feed, part in zip(feeds, parts):
             feed.deliver(part)
-        run_together(lambda: start(schedule))
+        run_together(spark, lambda: start(schedule))

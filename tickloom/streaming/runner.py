@@ -6,13 +6,14 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickloom.defaults import BATCH_INTERVAL
 from tickloom.scratch import scratch_scope
 from tickloom.session import session_settings
+from tickloom.sources.files import many_folders
 from tickloom.sources.folders import FolderTable
 
 
@@ -94,13 +95,15 @@ def add_batch(
     table.merge(partials.withColumn("last_batch", F.lit(batch.name)), add)
 
 
-def run_together(*starters: Callable[[], StreamingQuery]) -> None:
+def run_together(spark: SparkSession, *starters: Callable[[], StreamingQuery]) -> None:
     """Start draining streams side by side and wait for all. A failure stops the others."""
     running: list[StreamingQuery] = []
     try:
-        running.extend(start() for start in starters)
-        for query in running:
-            query.awaitTermination()
+        with many_folders(spark):
+            for start in starters:
+                running.append(start())
+            for query in running:
+                query.awaitTermination()
     finally:
         for query in running:
             query.stop()
