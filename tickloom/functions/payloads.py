@@ -21,8 +21,14 @@ from tickloom.functions.binding import ColumnOrName, as_column, let
 
 MEMBERS_TYPE = "array<struct<currency:string,rate:string>>"
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damage",
+}
 _RATE_MAP = "map<string,string>"
+_END = "_end_"
+_END_MARK = f'{{"{_END}":""}}'
 
 # Tokens of the JSON grammar.
 _STRING_TAIL = r'(?:[^"\\]++|\\.)*+"'
@@ -35,18 +41,37 @@ def payload_text(payload: ColumnOrName) -> Column:
     return F.try_validate_utf8(as_column(payload).cast("string"))
 
 
-def _parse_closed(text: ColumnOrName, schema: str, use: Callable[[Column], Column]) -> Column:
-    """`use` of the parsed text; null unless the text is one JSON value of the given type.
+def _parse_to_end(text: ColumnOrName, schema: str) -> Column:
+    """The elements of `[text, end mark]` as `pair`, and a non-null `damage` if any did not fit.
 
-    `from_json` stops after the first value and would accept two run-together lines. As the first
-    element of `[text,null]`, a value parses only if nothing follows it.
+    `from_json` stops after the first value and would accept two run-together lines. The mark is
+    the second of two elements only if the text is one value with nothing after it.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
-    parsed = F.from_json(wrapped, f"array<{schema}>", _STANDARD_JSON)
-    return let(parsed, lambda pair: F.when((F.size(pair) == 2) & pair[1].isNull(), use(pair[0])))
+    wrapped = F.concat(F.lit('{"pair":['), text, F.lit(f",{_END_MARK}]}}"))
+    return F.from_json(wrapped, f"pair array<{schema}>, damage string", _STANDARD_JSON)
 
 
-def _members(text: ColumnOrName, schema: str, rates: Callable[[Column], Column]) -> Column:
+def _is_json(text: ColumnOrName) -> Column:
+    wrapped = F.concat(F.lit("["), text, F.lit(f",{_END_MARK}]"))
+    rest = F.slice(F.from_json(wrapped, "array<string>", _STANDARD_JSON), 2, 2)
+    return rest.eqNullSafe(F.array(F.lit(_END_MARK)))
+
+
+def _parse_object(text: ColumnOrName, fields: str | None, use: Callable[[Column], Column]) -> Column:
+    """`use` of a whole object, read as a struct of `fields` or else as a map of texts."""
+
+    def checked(parsed: Column) -> Column:
+        pair = parsed["pair"]
+        is_object = (F.size(pair) == 2) & pair[1][_END].isNotNull() & pair[0].isNotNull()
+        # Spark reads on past a field of the wrong type, and at times past a syntax error too.
+        is_intact = parsed["damage"].isNull() | _is_json(text)
+        return F.when(is_object & is_intact, use(pair[0]))
+
+    schema = f"struct<{fields},{_END}:string>" if fields else _RATE_MAP
+    return let(_parse_to_end(text, schema), checked)
+
+
+def _members(text: ColumnOrName, fields: str | None, rates: Callable[[Column], Column]) -> Column:
     """The (currency, rate) members of the map that `rates` picks, repeated names included."""
 
     def respelled(member: Column, as_written: Column) -> Column:
@@ -54,11 +79,11 @@ def _members(text: ColumnOrName, schema: str, rates: Callable[[Column], Column])
         return member.withField("value", F.when(is_nested, member["value"]).otherwise(as_written))
 
     def parse(text: Column) -> Column:
-        members = _parse_closed(text, schema, lambda value: F.map_entries(rates(value)))
+        members = _parse_object(text, fields, lambda value: F.map_entries(rates(value)))
         # Spark prints unquoted numbers anew (0.00001 as 1.0E-5). The rare payloads that have
         # any are read a second time with their numbers in quotes.
         quoted = F.regexp_replace(text, rf'\G((?:[^"\d-]++|{_STRING})*+)({_NUMBER})', '$1"$2"')
-        spellings = _parse_closed(quoted, schema, lambda value: F.map_values(rates(value)))
+        spellings = _parse_object(quoted, fields, lambda value: F.map_values(rates(value)))
         has_numbers = text.rlike(r":\s*+[-\d]")
         return F.when(has_numbers, F.zip_with(members, spellings, respelled)).otherwise(members)
 
@@ -67,32 +92,31 @@ def _members(text: ColumnOrName, schema: str, rates: Callable[[Column], Column])
 
 def snapshot_members(text: ColumnOrName) -> Column:
     """The top-level members of an object. A value that is not a string gives its JSON text."""
-    return _members(text, _RATE_MAP, lambda snapshot: snapshot)
+    return _members(text, None, lambda snapshot: snapshot)
 
 
 def envelope_members(text: ColumnOrName) -> Column:
     """The members of the object at data.rates; null if there is no such object."""
-    schema = f"struct<data:struct<rates:{_RATE_MAP}>>"
-    return _members(text, schema, lambda envelope: envelope["data"]["rates"])
+    fields = f"data:struct<rates:{_RATE_MAP}>"
+    return _members(text, fields, lambda envelope: envelope["data"]["rates"])
 
 
-def _fields(text: ColumnOrName, schema: str, number_field: str) -> Column:
+def _fields(text: ColumnOrName, fields: str, number_field: str) -> Column:
     """An object as a struct, with an unquoted `number_field` kept as it was written."""
     text = as_column(text)
     is_quoted = text.contains(f'"{number_field}":"') | text.contains(f'"{number_field}": "')
     quoted = F.regexp_replace(text, rf'("{number_field}"\s*:\s*)({_NUMBER})', '$1"$2"')
-    return _parse_closed(F.when(is_quoted, text).otherwise(quoted), schema, lambda value: value)
+    return _parse_object(F.when(is_quoted, text).otherwise(quoted), fields, lambda value: value)
 
 
 def spot_fields(text: ColumnOrName) -> Column:
     """A spot quote's (base, currency, amount): one `base` buys `amount` of `currency`."""
-    schema = "struct<data:struct<base:string,currency:string,amount:string>>"
-    return _fields(text, schema, "amount")["data"]
+    return _fields(text, "data:struct<base:string,currency:string,amount:string>", "amount")["data"]
 
 
 def tick_fields(text: ColumnOrName) -> Column:
     """A landed JSON line's (currency, rate, ts), all as text."""
-    return _fields(text, "struct<currency:string,rate:string,ts:string>", "rate")
+    return _fields(text, "currency:string,rate:string,ts:string", "rate")
 
 
 def payload_shape(text: ColumnOrName) -> Column:
@@ -106,7 +130,7 @@ def payload_shape(text: ColumnOrName) -> Column:
             .when(data.isNull(), "map")
         )
 
-    return _parse_closed(text, f"struct<data:struct<rates:{_RATE_MAP},base:variant>>", shape)
+    return _parse_object(text, f"data:struct<rates:{_RATE_MAP},base:variant>", shape)
 
 
 def snapshot_fault(payload: ColumnOrName) -> Column:
@@ -114,7 +138,7 @@ def snapshot_fault(payload: ColumnOrName) -> Column:
 
     def fault(text: Column) -> Column:
         return (
-            F.when(_parse_closed(text, "string", lambda _: F.lit(True)).isNull(), "malformed")
+            F.when(~_is_json(text), "malformed")
             .when(~text.rlike(r"^\s*\{"), "not_object")
             .when(text.rlike(r"^\s*\{\s*\}"), "empty_object")
             .when(text.rlike(rf'^\s*\{{(?:[^"{{\[]++|{_STRING})*+[{{\[]'), "nested")
@@ -133,4 +157,4 @@ def listed_codes(text: ColumnOrName) -> Column:
         listed = F.filter(F.map_entries(snapshot), lambda member: member["value"].rlike(r"^[-\d]"))
         return F.transform(listed, lambda member: F.substr(member["key"], F.lit(2)))
 
-    return _parse_closed(marked, _RATE_MAP, codes)
+    return _parse_object(marked, None, codes)

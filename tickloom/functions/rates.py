@@ -32,13 +32,14 @@ def read_double(text: ColumnOrName) -> Column:
 
 def is_finite(number: ColumnOrName) -> Column:
     """False for infinities and for NaN, which Spark ranks above infinity."""
+    # A bare comparison would be pushed down to databases, which have no literal for infinity.
     return F.abs(number) < math.inf
 
 
 def is_usable(number: ColumnOrName) -> Column:
     """Finite and positive: a number that one can divide by and take the logarithm of."""
     number = as_column(number)
-    return (number > 0) & (number < math.inf)
+    return (number > 0) & is_finite(number)
 
 
 def quote_verdict(currency: ColumnOrName, text: ColumnOrName, number: ColumnOrName) -> Column:

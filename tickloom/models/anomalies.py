@@ -28,6 +28,7 @@ _UNKNOWN_MOVE = 0.02
 # Errors are taken to lie anywhere within a factor of 1000 of the true rate.
 _ERROR_DENSITY = 1 / (2 * math.log(1000))
 
+_LEVELS = ("level", "level_before", "level_after")
 _BINS_PER_DOUBLING = 4
 _FITTING_STEPS = 200
 
@@ -46,15 +47,24 @@ def score_ticks(ticks: DataFrame) -> DataFrame:
     compared = (
         join_lookup(ticks, normal, ["currency", "hour"], "left")
         .withColumn("value", once(read_float("rate")))
+        .withColumn("expected_rate", _nearest_level(value))
         .withColumn("deviation", F.ln(value / F.col("expected_rate")) / usual_move)
     )
     mixture = _fit_mixture(compared.where(deviation.isNotNull()))
     probability = F.coalesce(mixture.error_probability(deviation, usual_move), F.lit(1.0))
-    return compared.withColumn("error_probability", probability).drop("hour", "value", "usual_move")
+    scored = compared.withColumn("error_probability", probability)
+    return scored.drop("hour", "value", "usual_move", *_LEVELS)
+
+
+def _nearest_level(value: Column) -> Column:
+    """When the rate jumps within an hour, the ticks on the shorter side match a neighbour's level."""
+    distances = [F.abs(F.ln(value / F.col(level))) for level in _LEVELS]
+    nearest = (F.when(d == F.least(*distances), F.col(level)) for d, level in zip(distances, _LEVELS))
+    return F.coalesce(*nearest, "level")
 
 
 def _normal_behaviour(ticks: DataFrame) -> DataFrame:
-    """Per currency and hour, from medians: the `expected_rate` and the currency's `usual_move`."""
+    """Per currency and hour, from medians: its and its neighbours' levels, and the `usual_move`."""
     history = Window.partitionBy("currency")
     in_order = history.orderBy("hour")
     median = F.col("median_rate")
@@ -63,7 +73,7 @@ def _normal_behaviour(ticks: DataFrame) -> DataFrame:
     overall = F.percentile_approx(median, 0.5).over(history)
     votes = F.when(F.size(nearby) % 2 == 0, F.array_append(nearby, overall)).otherwise(nearby)
     voted = F.sort_array("votes")[F.shiftright(F.size("votes"), 1)]
-    expected = F.when(F.col("tick_count") >= _SELF_RELIANT_TICKS, median).otherwise(voted)
+    level = F.when(F.col("tick_count") >= _SELF_RELIANT_TICKS, median).otherwise(voted)
 
     elapsed = F.col("hour") - F.lag("hour").over(in_order)
     move = F.abs(F.ln(median / F.lag(median).over(in_order))) / F.sqrt(elapsed)
@@ -72,10 +82,13 @@ def _normal_behaviour(ticks: DataFrame) -> DataFrame:
     return (
         median_rates(ticks, ["currency", "hour"])
         .withColumns({"votes": votes, "move": move})
+        .withColumn("level", level)
         .select(
             "currency",
             "hour",
-            expected.alias("expected_rate"),
+            "level",
+            F.lag("level").over(in_order).alias("level_before"),
+            F.lead("level").over(in_order).alias("level_after"),
             F.greatest(typical, doubt, F.lit(_MIN_MOVE)).alias("usual_move"),
         )
     )
