@@ -16,7 +16,10 @@ from tickloom.streaming.runner import Schedule
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A session in a zone with clock changes of its own, on which no result may depend."""
+    """A session in a zone with clock changes of its own, on which no result may depend.
+
+    Checksum files are switched off; creating them takes longer than the tests' own work.
+    """
     home = tmp_path_factory.mktemp("spark")
     session = (
         SparkSession.builder.master("local[*]")
@@ -26,6 +29,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.sql.warehouse.dir", str(home / "warehouse"))
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.streaming.checkpoint.fileChecksum.enabled", "false")
+        .config("spark.hadoop.fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

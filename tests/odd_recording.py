@@ -1,4 +1,4 @@
-"""A tiny recording that is full of ties, boundaries and faults. All of it is made up for the test."""
+"""A tiny recording full of ties, boundaries and faults. All of it is made up for the test."""
 
 from __future__ import annotations
 
@@ -101,14 +101,17 @@ class OddRows:
 
     def text_line(self, number: int) -> tuple:
         time = self.time()
-        written = self.rarely(f"{time:%Y-%m-%d %H:%M:%S}", "1970-01-01 00:00:00", "2024-02-30 01:00:00")
+        odd_times = ("1970-01-01 00:00:00", "2024-02-30 01:00:00")
+        written = self.rarely(f"{time:%Y-%m-%d %H:%M:%S}", *odd_times)
         line = self.rarely(f"{self.code()},{self.rate() or ''},{written}", "", "currency,rate,ts")
         return number, 1, time + timedelta(minutes=10 * self.chance.randrange(-2, 8)), line
 
     def json_line(self, number: int) -> tuple:
         time = self.rarely(self.time().isoformat(), None, "unknown")
-        line = json.dumps({"currency": self.rarely(self.code(), None), "rate": self.rate(), "ts": time})
-        return number, 1, folder_of(self.time()), self.rarely(line, "", line[:-3], line[3:], line * 2)
+        currency = self.rarely(self.code(), None)
+        whole = json.dumps({"currency": currency, "rate": self.rate(), "ts": time})
+        line = self.rarely(whole, "", whole[:-3], whole[3:], whole * 2)
+        return number, 1, folder_of(self.time()), line
 
     def landed_tick(self) -> tuple:
         time = self.time()

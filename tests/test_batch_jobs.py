@@ -120,7 +120,8 @@ def test_republished_snapshots_parse_back_into_their_ticks(topic):
 
 def test_running_the_whole_flow_again_changes_nothing(spark, warehouse, tmp_path):
     text_folder = TextFolder(spark, str(tmp_path / "incoming"), clock="folder")
-    lines = [("A,3,2020-01-01 00:00:00", at(59)), ("junk", at()), ("A,8,2024-01-05 10:00:00", at(60))]
+    lines = [("A,3,2020-01-01 00:00:00", at(59)), ("A,8,2024-01-05 10:00:00", at(60))]
+    lines.append(("junk", at()))
     text_folder.deliver(frame(lines, INVALID_LINES.columns), "Asia/Jerusalem")
     responses = frame(RESPONSES, SCHEMAS["api_responses"])
     for _ in range(2):
@@ -162,7 +163,8 @@ def test_repairs_can_be_repeated(landing, warehouse):
     for _ in range(2):
         moves = refile_by_tick_time(ticks, landing)
         remove_replays(ticks, clean)
-    assert_rows(moves, [("2024/1/5/14", "2024/1/5/12", 1, -2), ("2024/1/5/12", "2024/1/5/12", 2, 0)])
+    noon = "2024/1/5/12"
+    assert_rows(moves, [("2024/1/5/14", noon, 1, -2), (noon, noon, 2, 0)])
     assert_rows(clean.read().select("rate", "file_id", "copy_count"), [(None, 2, 2), ("1", 2, 1)])
 
 
@@ -226,10 +228,12 @@ def test_the_history_does_not_depend_on_how_loads_are_cut(warehouse, tmp_path):
 
 @pytest.mark.parametrize(("cursor", "first"), [(hour(13, 5), "dropped"), (None, "unsummarized")])
 def test_retention_spares_recent_and_unsummarized_hours(warehouse, cursor, first):
-    policy = RetentionPolicy.at(datetime(2024, 2, 4, 14, 20), frame([(cursor,)], PROGRESS_LOG.columns))
+    log = frame([(cursor,)], PROGRESS_LOG.columns)
+    policy = RetentionPolicy.at(datetime(2024, 2, 4, 14, 20), log)
     copy = LandingCopy(landed(*(("A", "1", h, 1, 0) for h in (12, 13, 14))), warehouse.root)
     before = data_files(copy.zone.root)
     assert len(copy.drop_expired(policy)) == (first == "dropped")
     assert copy.drop_expired(policy) == [] and data_files(copy.zone.root) <= before
-    expected = [(12, first, 1, first != "dropped"), (13, "unsummarized", 1, 1), (14, "recent", 1, 1)]
+    left = 0 if first == "dropped" else 1
+    expected = [(12, first, 1, left), (13, "unsummarized", 1, 1), (14, "recent", 1, 1)]
     assert_rows(copy.report(policy), [(f"2024/1/5/{h}", *rest) for h, *rest in expected])

@@ -17,6 +17,8 @@ from tickloom.plans.wide_table import WIDE_QUOTES
 from tickloom.sources.topics import FolderTopic
 
 ARRIVED = f"arrived={int(at().timestamp()) * 10**6}"
+RESPONSES = "--responses @/data/api_responses.parquet"
+TICKS = "--ticks @/data/landed_ticks.parquet"
 
 
 @pytest.fixture
@@ -39,7 +41,8 @@ def run(spark, tmp_path):
 
 def test_streams_cut_a_batch_every_five_seconds_unless_told_otherwise():
     settings = build_parser().parse_args("ingest-text --folder a --landing b --warehouse c".split())
-    assert (settings.interval, settings.drain, settings.zone) == ("5 seconds", False, "Asia/Jerusalem")
+    assert settings.interval == "5 seconds" and not settings.drain
+    assert settings.zone == "Asia/Jerusalem"
 
 
 def test_the_stages_chain_from_responses_to_a_database(run, database, tmp_path):
@@ -70,10 +73,14 @@ def test_spot_quotes_reach_the_wide_table_and_the_range_alerts(spark, run, datab
 @pytest.mark.parametrize(
     ("line", "table", "count"),
     [
-        ("run-all --responses @/data/api_responses.parquet --folder @/in --clock folder", "hourly_summary", 1),
-        ("reingest --topic @/snapshots --start 2024-01-06 --landing @/l --drain", "read_messages", 1),
-        ("merge-files --ticks @/data/landed_ticks.parquet", "revisable_summary", 1),
-        ("recompute --ticks @/data/landed_ticks.parquet --start 2024-01-05 --end 2024-01-06", "revisable_summary", 1),
+        (f"run-all {RESPONSES} --folder @/in --clock folder", "hourly_summary", 1),
+        (
+            "reingest --topic @/snapshots --start 2024-01-06 --landing @/l --drain",
+            "read_messages",
+            1,
+        ),
+        (f"merge-files {TICKS}", "revisable_summary", 1),
+        (f"recompute {TICKS} --start 2024-01-05 --end 2024-01-06", "revisable_summary", 1),
         ("merge-history --quotes @/data/raw_rates.parquet", "rate_history", 1),
         ("watch hours --topic @/snapshots --drain", "closed_hours", 1),
         ("watch-lines --folder @/in --drain", "line_summary", 1),
@@ -95,4 +102,5 @@ def test_commands_that_report(spark, run, tmp_path, capsys):
     assert "row_no" in capsys.readouterr().out
     run("republish --ticks @/data/landed_ticks.parquet --topic @/topic")
     run("query hourly_candles --data @/data --output @/candles")
-    assert [spark.read.parquet(str(tmp_path / name)).count() for name in ("topic", "candles")] == [1, 1]
+    for written in ("topic", "candles"):
+        assert spark.read.parquet(str(tmp_path / written)).count() == 1

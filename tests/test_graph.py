@@ -5,12 +5,15 @@ from __future__ import annotations
 import json
 import math
 import random
-from itertools import combinations, permutations
+from itertools import combinations, pairwise, permutations
 
 import pytest
 
+from tests.compare import assert_same_rows, run_sql
 from tests.helpers import assert_rows, at, listed, messages, spot
+from tests.odd_recording import write_recording
 from tickloom.graph.arbitrage import profitable_loops
+from tickloom.graph.queries import CONVERSION_ROUTES_SQL, conversion_routes
 from tickloom.graph.routes import shortest_routes
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -28,14 +31,29 @@ def steps(route) -> list[tuple[str, str]]:
 
 
 def test_routes_follow_long_chains_and_prefer_the_smallest_neighbour():
-    chain = ["ORU", *(f"T{n:02}" for n in range(1, 41))]
+    chain = ["ORU", *(f"T{n:02}" for n in range(1, 901))]
     quotes = [(0, far, near, 2.0) for near, far in zip(chain, chain[1:])]
-    quotes += [(0, "ORU", "A", 4.0), (0, "T02", "A", 8.0), (0, "X", "Y", 1.0), (-1, "A", "ORU", 9.0)]
+    quotes += [(-1, "A", "ORU", 9.0), (0, "ORU", "A", 4.0), (0, "T02", "A", 8.0)]
+    quotes += [(0, "X", "Y", 1.0)]
+    quotes += [(0, a, b, 3.0) for a, b in steps("PQRS")]
     expected = [("A", 1, "ORU", 0.25), ("T01", 1, "ORU", 2), ("T02", 2, "A", 2)]
-    expected += [(chain[n], n, chain[n - 1], 2.0 ** (n - 1)) for n in range(3, 41)]
+    expected += [(chain[n], n, chain[n - 1], 2.0 ** (n - 1)) for n in range(3, 901)]
     assert_rows(shortest_routes(spots(*quotes)), expected)
 
 
+@pytest.mark.parametrize("seed", [1, 2])
+def test_routes_through_a_tangle_of_chains_equal_a_plain_search(spark, tmp_path, seed):
+    chance = random.Random(seed)
+    forks, tokens = ["ORU", *"ABCDEFGHIJKLMN"], iter(chance.sample(range(1000), 1000))
+    chains = [
+        [chance.choice(forks), *(str(next(tokens)) for _ in range(n % 5)), chance.choice(forks)]
+        for n in range(28)
+    ]
+    quotes = [(0, a, b, chance.uniform(0.5, 2)) for chain in chains for a, b in pairwise(chain)]
+    data_dir = write_recording(tmp_path, spot_messages=listed(spots(*quotes)))
+    assert_same_rows(conversion_routes(spark, data_dir), run_sql(CONVERSION_ROUTES_SQL, data_dir))
+
+
 def test_a_long_loop_is_found_only_if_it_beats_the_fees():
     ring = [f"R{n}" for n in range(9)]
     quotes = [

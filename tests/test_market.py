@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from collections import defaultdict
+from datetime import timedelta
 from itertools import combinations
 
 import numpy as np
@@ -78,7 +79,8 @@ def test_trailing_statistics_equal_a_search_of_each_span(quotes):
     found = {row[0]: row[3:] for row in listed(trailing_statistics(stored(some)))}
     assert len(found) == len(some)
     for number, currency, _, end in some:
-        span = [r for _, c, r, ts in some if c == currency and 0 <= (end - ts).total_seconds() < 3600]
+        start = end - timedelta(hours=1)
+        span = [rate for _, code, rate, ts in some if code == currency and start < ts <= end]
         expected = (len(span), np.mean(span), min(span), max(span))
         assert found[number] == pytest.approx(expected, rel=1e-12, abs=0)
 
@@ -127,8 +129,8 @@ def test_quantiles_stay_within_one_percent_of_their_rank():
 def test_stored_day_sketches_answer_for_longer_periods(warehouse):
     chance = random.Random(8)
     rows = [
-        (str(chance.randrange(900) or ""), str(chance.randrange(60)), at(days=chance.choice([0, 1, 40])))
-        for _ in range(60_000)
+        (str(chance.randrange(900) or ""), str(chance.randrange(60)), at(days=days))
+        for days in chance.choices([0, 1, 40], k=60_000)
     ]
     days = warehouse.table(sketches.DAY_SKETCHES)
     days.replace(sketches.sketch_days(frame([*rows, ("A", None, at(days=9))], TICK_COLUMNS)))
@@ -142,7 +144,8 @@ def test_stored_day_sketches_answer_for_longer_periods(warehouse):
 
 
 def test_the_sample_is_uniform_weighted_and_repeatable():
-    rows = [(n, f"C{n % 150 if n > 9 else ''}", float(n % 3), at(days=n % 2)) for n in range(15_000)]
+    codes = ["C"] * 10 + [f"C{n % 150}" for n in range(10, 15_000)]
+    rows = [(n, code, float(n % 3), at(days=n % 2)) for n, code in enumerate(codes)]
     strata = defaultdict(list)
     for number, currency, _, ts in rows:
         strata[currency, ts].append(number)
@@ -156,7 +159,8 @@ def test_the_sample_is_uniform_weighted_and_repeatable():
         weights[currency, ts].append(weight)
         positions.append((strata[currency, ts].index(number) + 0.5) / len(strata[currency, ts]))
     for stratum, ids in strata.items():
-        assert (len(weights[stratum]), sum(weights[stratum])) == pytest.approx((min(len(ids), 20), len(ids)))
+        assert len(weights[stratum]) == min(len(ids), 20)
+        assert sum(weights[stratum]) == pytest.approx(len(ids))
     assert abs(np.mean(positions) - 0.5) < 1 / math.sqrt(len(positions))
     assert_rows(sketches.sample_strata(quotes.repartition(3)), listed(sample))
 

@@ -49,11 +49,13 @@ def examples(request, spark, data_root):
         market = trending_market()
         ticks = ticks_from(market | {"UNSEEN": market["C9"][:20]}, {"UNSEEN": 250})
         return build_examples(ticks, at(hours=200))
-    return build_examples(read_table(spark, str(data_root / request.param), "landed_ticks"), TEST_FROM)
+    ticks = read_table(spark, str(data_root / request.param), "landed_ticks")
+    return build_examples(ticks, TEST_FROM)
 
 
 def test_directions_beat_the_base_rate(examples):
-    [(base,)] = listed(examples.where("is_training AND log_return != 0").selectExpr("avg(int(log_return > 0))"))
+    training = examples.where("is_training AND log_return != 0")
+    base = training.where("log_return > 0").count() / training.count()
     *_, went_up, chance = map(np.array, zip(*listed(forecasts.forecast_direction(examples))))
     assert len(chance) > 1000 and 0 < chance.min() and chance.max() < 1
     loss, base_loss = (-np.log(np.where(went_up, p, 1 - p)).mean() for p in (chance, base))
@@ -83,7 +85,8 @@ def test_intervals_are_calibrated_and_tight(examples):
 )
 def test_no_forecast_looks_at_its_own_or_later_hours(forecast):
     market = trending_market()
-    changed = {code: np.where(np.arange(1, 301) >= 230, -moves / 2, moves) for code, moves in market.items()}
+    is_changed = np.arange(1, 301) >= 230
+    changed = {code: np.where(is_changed, -moves / 2, moves) for code, moves in market.items()}
     predictions = []
     for returns in (market, changed):
         rows = sorted(listed(forecast(build_examples(ticks_from(returns), at(hours=200)))))
@@ -116,11 +119,12 @@ def test_planted_kinds_of_currency_are_separated():
 @pytest.mark.parametrize("distinct", [1, 3, 4])
 def test_there_are_no_more_clusters_than_distinct_profiles(distinct):
     rows = [(f"C{n}", 0.0, float(min(n, distinct - 1)), 0.5) for n in range(50)]
-    assert {row[-1] for row in listed(cluster_profiles(frame(rows, PROFILE)))} == set(range(distinct))
+    clustered = listed(cluster_profiles(frame(rows, PROFILE)))
+    assert {row[-1] for row in clustered} == set(range(distinct))
 
 
 def test_recorded_currencies_fall_into_tight_clusters(spark, data_root):
-    rows = np.array([row[1:] for row in listed(currency_clusters(spark, str(data_root / "sf0.01")))])
+    rows = np.array(listed(currency_clusters(spark, str(data_root / "sf0.01")).drop("currency")))
     points, labels = (rows[:, :3] - rows[:, :3].mean(0)) / rows[:, :3].std(0), rows[:, 3]
     centres = np.array([points[labels == label].mean(0) for label in range(4)])
     distances = ((points[:, None] - centres) ** 2).sum(2)
@@ -137,10 +141,12 @@ def loadings_and_shares(factors) -> tuple[np.ndarray, np.ndarray]:
 @pytest.mark.parametrize("direct_hours", [0, 1000])
 def test_factors_are_the_leading_eigenvectors(direct_hours):
     chance = np.random.default_rng(12)
-    dense = (chance.normal(size=(8, 3)) @ chance.normal(size=(3, 120)) + chance.normal(size=(8, 120))) / 99
+    common = chance.normal(size=(8, 3)) @ chance.normal(size=(3, 120))
+    dense = (common + chance.normal(size=(8, 120))) / 99
     dense[0, :30] = dense[1, 80:] = 0
     returns = {f"C{n}": row for n, row in enumerate(dense)}
-    returns |= {"C0": dense[0, 30:], "C1": dense[1, :80], "PEGGED": np.zeros(150), "NEW": dense[2, :9]}
+    returns |= {"C0": dense[0, 30:], "C1": dense[1, :80]}
+    returns |= {"PEGGED": np.zeros(150), "NEW": dense[2, :9]}
     found = extract_factors(ticks_from(returns, {"C0": 30}), direct_hours=direct_hours)
 
     values, vectors = np.linalg.eigh(np.corrcoef(dense))
@@ -153,7 +159,8 @@ def test_factors_are_the_leading_eigenvectors(direct_hours):
 @pytest.mark.parametrize("count", [1, 2, 4])
 def test_identical_currencies_leave_the_further_factors_idle(count):
     moves = np.random.default_rng(13).normal(0, 0.01, 30)
-    loadings, shares = loadings_and_shares(extract_factors(ticks_from({f"C{n}": moves for n in range(count)})))
+    ticks = ticks_from({f"C{n}": moves for n in range(count)})
+    loadings, shares = loadings_and_shares(extract_factors(ticks))
     np.testing.assert_allclose(loadings @ loadings.T, np.eye(min(count, 3)), atol=1e-9)
     np.testing.assert_allclose(shares, [1, 0, 0][:count], atol=1e-9)
 
@@ -161,7 +168,8 @@ def test_identical_currencies_leave_the_further_factors_idle(count):
 def test_planted_changes_of_regime_are_found():
     noise = np.random.default_rng(14).normal(0, 0.001, (2, 300))
     returns = {"STORMY": noise[0] * np.repeat([1, 6, 1], 100), "STEADY": noise[1] * 9}
-    found = sorted(listed(find_regimes(ticks_from(returns | {"PEGGED": np.zeros(9), "NEW": [0.1]}))))
+    returns |= {"PEGGED": np.zeros(9), "NEW": [0.1]}
+    found = sorted(listed(find_regimes(ticks_from(returns))))
     assert [row[:3] for row in found] == [
         *((code, 1, "calm") for code in ("NEW", "PEGGED", "STEADY", "STORMY")),
         ("STORMY", 2, "turbulent"),
@@ -175,7 +183,8 @@ def test_planted_changes_of_regime_are_found():
 
 def test_planted_errors_score_high_and_real_moves_low():
     chance, rows = np.random.default_rng(15), []
-    for code, move, per_hour in [("CALM", 0.001, 30), ("WILD", 0.02, 30), ("THIN", 0.005, 1), ("PEG", 0, 8)]:
+    kinds = [("CALM", 0.001, 30), ("WILD", 0.02, 30), ("THIN", 0.005, 1), ("PEG", 0, 8)]
+    for code, move, per_hour in kinds:
         count = 150 * per_hour
         rates = np.exp(np.cumsum(chance.normal(0, move / per_hour**0.5, count)))
         # A devaluation: sudden, but every later tick confirms it.

@@ -60,6 +60,10 @@ STATEMENTS = {
     quality.spike_filtered_summary: quality.SPIKE_FILTERED_SUMMARY_SQL,
     quality.code_spelling_variants: quality.CODE_SPELLING_VARIANTS_SQL,
     quality.spot_tick_deviation: quality.SPOT_TICK_DEVIATION_SQL,
+    quality.text_line_rejects: quality.TEXT_LINE_REJECTS_SQL,
+    quality.catch_up_wait_costs: quality.CATCH_UP_WAIT_COSTS_SQL,
+    quality.replayed_files: quality.REPLAYED_FILES_SQL,
+    quality.repeated_quotes: quality.REPEATED_QUOTES_SQL,
     market.hourly_candles: market.HOURLY_CANDLES_SQL,
     market.time_weighted_average: market.TIME_WEIGHTED_AVERAGE_SQL,
     market.regular_grid_fill: market.REGULAR_GRID_FILL_SQL,

@@ -94,7 +94,8 @@ def test_medians_are_exact():
         "copies": [5.0] * 500 + [4.0] * 500,
         "close": [1 + chance.randrange(20_000) * 2**-23 for _ in range(999)],
     }
-    ticks = frame([(k, rate) for k, rates in groups.items() for rate in rates], "k string, rate float")
+    rows = [(key, rate) for key, rates in groups.items() for rate in rates]
+    ticks = frame(rows, "k string, rate float")
     expected = [(key, median_low(rates), len(rates)) for key, rates in groups.items()]
     assert_rows(median_rates(ticks, ["k"]), expected)
 
@@ -117,7 +118,8 @@ def test_asof_takes_the_highest_of_the_latest_ticks(crowded, max_minutes):
     asked += [("A", None), (None, at()), ("NEW", at()), ("A", at(-1))]
     expected = []
     for currency, time in asked:
-        known = [(ts, rate) for _, code, rate, ts in told if time and code == currency and ts <= time]
+        own = [(ts, rate) for _, code, rate, ts in told if code == currency]
+        known = [tick for tick in own if time and tick[0] <= time]
         if max_minutes:
             known = [tick for tick in known if (time - tick[0]).total_seconds() <= 60 * max_minutes]
         expected.append((currency, time, *max(known, default=(None, None))))

@@ -37,6 +37,8 @@ SEEDS = [
     '{"A": "1"}{"A": "2"}',
     "{'A': '1'}",
     '{"A": NaN}',
+    '{"currency":"A","rate":"1","ts":"2024"}',
+    '{"data": {"base": "A", "currency": "B", "amount": "1"}}',
     '{"currency":"A\\u0041","rate":"1\\n","note":{"by":"x"}}',
     ' { \n"A" : 1 } ',
     "{}",
@@ -61,7 +63,11 @@ def texts() -> list[str]:
 def strict_load(text: str) -> object:
     try:
         return json.loads(
-            text, object_pairs_hook=Members, parse_int=Number, parse_float=Number, parse_constant=int
+            text,
+            object_pairs_hook=Members,
+            parse_int=Number,
+            parse_float=Number,
+            parse_constant=int,
         )
     except ValueError:
         return MALFORMED

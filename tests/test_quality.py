@@ -24,7 +24,8 @@ def test_dead_letters_keep_their_bytes_and_are_stored_once(warehouse):
 
 
 def test_validating_a_load_again_replaces_it(warehouse):
-    ticks = frame([("A", " 2", at(), 1)] * 2 + [("A", "", at(), 1)], f"{TICK_COLUMNS}, file_id long")
+    rows = [("A", rate, at(), 1) for rate in (" 2", " 2", "")]
+    ticks = frame(rows, f"{TICK_COLUMNS}, file_id long")
     valid, rejected = map(warehouse.batch_table, (landed.VALID_TICKS, landed.REJECTED_TICKS))
     for load in ("monday", "monday", "tuesday"):
         landed.validate_ticks(ticks, valid, rejected, load)

@@ -21,7 +21,8 @@ pytestmark = pytest.mark.usefixtures("spark")
 def test_rates_are_read_as_32_bit_floats():
     readable = {" 1.5 ": 1.5, "16777217": 16777216, "1e40": math.inf, "-Infinity": -math.inf}
     readable |= {".5": 0.5, "+2.": 2, "1E-60": 0}
-    junk = [None, "", " ", "abc", "1,204.55", "3.1.4", "1f", "1d", "0x1p3", "1 2", "\t1", "1\n", "e"]
+    junk = [None, "", " ", "abc", "1,204.55", "3.1.4", "1 2", "e"]
+    junk += ["1f", "1d", "0x1p3", "\t1", "1\n"]
     texts = frame(zip([*readable, *junk]), "text string")
     assert dict(listed(texts.select("text", read_float("text")))) == readable | dict.fromkeys(junk)
 
@@ -48,8 +49,9 @@ def test_the_first_broken_constraint_is_the_verdict():
 
 @pytest.mark.parametrize("zone", ["Asia/Jerusalem", "Asia/Kolkata", "UTC"])
 def test_wall_hours_follow_the_zone_through_clock_changes(zone):
-    starts = [utc(1969, 12, 31, 12), utc(2023, 10, 28, 12), utc(2024, 3, 9, 12), utc(2024, 3, 28, 12)]
-    instants = [start + n * timedelta(minutes=29, microseconds=1) for start in starts for n in range(50)]
+    eves = [(1969, 12, 31), (2023, 10, 28), (2024, 3, 9), (2024, 3, 28)]
+    step = timedelta(minutes=29, microseconds=1)
+    instants = [utc(*eve, 12) + n * step for eve in eves for n in range(50)]
     hour = times.wall_hour("ts", zone)
     name = times.folder_name(hour)
     found = frame(zip(instants), "ts timestamp").select(
@@ -73,7 +75,8 @@ def test_utc_periods_reach_back_before_1970():
 
 def test_only_the_spring_hour_is_skipped():
     walls = [datetime(2024, 3, 29, hour) for hour in (1, 2, 3)] + [datetime(2023, 10, 29, 1)]
-    found = frame(zip(walls), "wall timestamp_ntz").select(times.is_skipped("wall", "Asia/Jerusalem"))
+    is_skipped = times.is_skipped("wall", "Asia/Jerusalem")
+    found = frame(zip(walls), "wall timestamp_ntz").select(is_skipped)
     assert listed(found) == [(False,), (True,), (False,), (False,)]
 
 

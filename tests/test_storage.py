@@ -164,14 +164,16 @@ def test_a_folder_topic_publishes_each_origin_once_at_dense_offsets(topic):
     topic.publish(frame(outgoing[:40], OUTGOING))
     topic.publish(frame(outgoing[20:], OUTGOING))
     assert_rows(topic.read().select("sent_at", "msg_value", "origin"), outgoing)
-    for _, offsets in listed(topic.read().groupBy("msg_partition").agg(F.collect_list("msg_offset"))):
+    partitions = topic.read().groupBy("msg_partition").agg(F.collect_list("msg_offset"))
+    for _, offsets in listed(partitions):
         assert sorted(offsets) == list(range(len(offsets)))
 
 
 def test_kafka_records_are_unkeyed_and_carry_their_time():
     records = to_kafka(frame([(at(microseconds=1), b"{}", "poll-1")], OUTGOING))
     assert records.columns == ["value", "headers"]
-    stamped = records.withColumns({"partition": F.lit(2), "offset": F.lit(5), "timestamp": F.lit(at(9))})
+    stamps = {"partition": F.lit(2), "offset": F.lit(5), "timestamp": F.lit(at(9))}
+    stamped = records.withColumns(stamps)
     assert_rows(from_kafka(stamped), [(5, 2, at(microseconds=1), b"{}", "poll-1")])
     foreign = stamped.withColumn("headers", F.when(F.lit(False), F.col("headers")))
     assert_rows(from_kafka(foreign), [(5, 2, at(9), b"{}", None)])

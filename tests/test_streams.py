@@ -97,7 +97,8 @@ def test_spot_quotes_get_one_row_and_one_id(topic, tables, warehouse, schedule,
     stop = (raw, "append") if writes_before_stop == 3 else (FolderTable, "append", 2)
     with stop_after(*stop):
         drain(start)
-    topic.deliver(messages(*first, (2, at(), spot("A", " 2 ")), (3, at(days=3), spot("", "-1", "X"))))
+    resent, later = (2, at(), spot("A", " 2 ")), (3, at(days=3), spot("", "-1", "X"))
+    topic.deliver(messages(*first, resent, later))
     drain(start)
 
     appended = SpotIngest(raw, warehouse).appended()
@@ -156,11 +157,13 @@ def test_sliding_windows_take_in_stragglers_after_a_stop(topic, warehouse, sched
         drain(job)
     drain(job)
     expected = [(at(m), 1 if m < 0 else 3 if m else 2) for m in range(-45, 60, 15)]
-    assert_rows(table.read().where("currency = 'A'").select("window_start", "average_rate"), expected)
+    stored = table.read().where("currency = 'A'")
+    assert_rows(stored.select("window_start", "average_rate"), expected)
 
 
 def test_a_feed_that_leads_by_weeks_makes_the_other_lose_nothing(spark, topic, warehouse, schedule):
-    snapshots, table = FolderTopic(spark, warehouse.path("t")), warehouse.table(windows.FEED_SPREADS)
+    snapshots = FolderTopic(spark, warehouse.path("snapshots"))
+    table = warehouse.table(windows.FEED_SPREADS)
     job = partial(windows.start_feed_spreads, topic.stream(), snapshots.stream(), table, schedule)
     for offset, days in enumerate((0, 20, 40)):
         topic.deliver(messages((offset, at(days=days), spot("A", "4"))))
@@ -180,7 +183,8 @@ def test_a_pause_of_exactly_the_limit_does_not_end_a_session(topic, warehouse, s
 
 
 def test_late_lines_are_diverted_and_counted_once(warehouse, schedule):
-    lines = [(f"A,{rate},2024-01-05 10:00:00", at(after)) for rate, after in [(1, 0), (3, 70), (9, 71)]]
+    arrivals = {1: at(), 3: at(70), 9: at(71)}
+    lines = [(f"A,{rate},2024-01-05 10:00:00", arrival) for rate, arrival in arrivals.items()]
     feed = Feed.of_rows(frame(lines, ingest.INVALID_LINES.columns), "arrived_at")
     summary = warehouse.table(late_lines.LINE_SUMMARY)
     diverted = warehouse.batch_table(late_lines.LATE_LINES)
@@ -223,11 +227,12 @@ def test_jumps_are_seen_across_restarts_and_raised_once(topic, warehouse, schedu
     first = (0, at(), {"A": "100", "B": "100"})
     topic.deliver(messages(first))
     drain(job)
-    topic.deliver(messages(first, (1, at(days=40), {"A": "200", "B": "105"}), (2, at(days=41), {"A": 50})))
+    risen, fallen = at(days=40), at(days=41)
+    topic.deliver(messages(first, (1, risen, {"A": "200", "B": "105"}), (2, fallen, {"A": 50})))
     with stop_after(FolderTable, step):
         drain(job)
     drain(job)
-    expected = [("A", at(days=40), 200, at(), 100, 2), ("A", at(days=41), 50, at(days=40), 200, 0.25)]
+    expected = [("A", risen, 200, at(), 100, 2), ("A", fallen, 50, risen, 200, 0.25)]
     assert_rows(jumps.read(), expected)
 
 

@@ -39,6 +39,7 @@ from tickloom.sources.topics import open_topic
 from tickloom.streaming.spot_ingest import RAW_QUOTES
 
 _TABLES = (WAREHOUSE, *DATABASE)
+_SUMMARY_TABLE = table_name("--summary-table", hourly_job.SUMMARY)
 _LOG_TABLE = table_name("--log-table", hourly_job.PROGRESS_LOG)
 
 
@@ -46,7 +47,8 @@ _LOG_TABLE = table_name("--log-table", hourly_job.PROGRESS_LOG)
 def publish(spark: SparkSession, settings: Namespace) -> None:
     """Publish the rate map of each polled API response."""
     unusable = options.warehouse(spark, settings).table(UNUSABLE_RESPONSES)
-    publish_snapshots(options.responses(spark, settings), open_topic(spark, settings.topic), unusable)
+    topic = open_topic(spark, settings.topic)
+    publish_snapshots(options.responses(spark, settings), topic, unusable)
 
 
 @command(TICKS, TOPIC)
@@ -55,7 +57,7 @@ def republish(spark: SparkSession, settings: Namespace) -> None:
     republish_snapshots(options.ticks(spark, settings), open_topic(spark, settings.topic))
 
 
-@command(LANDING, table_name("--summary-table", hourly_job.SUMMARY), _LOG_TABLE, ZONE, NOW, *_TABLES)
+@command(LANDING, _SUMMARY_TABLE, _LOG_TABLE, ZONE, NOW, *_TABLES)
 def catch_up(spark: SparkSession, settings: Namespace) -> None:
     """Summarize every closed hour that the progress log has not reached."""
     tables = options.tables(spark, settings)

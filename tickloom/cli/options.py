@@ -105,7 +105,8 @@ def tables(spark: SparkSession, settings: Namespace) -> Database | Warehouse:
 
 def schedule(settings: Namespace, job: str | None = None) -> Schedule:
     own_folder = f"{settings.warehouse}/checkpoints/{job or settings.command}"
-    return Schedule(settings.checkpoint or own_folder, None if settings.drain else settings.interval)
+    interval = None if settings.drain else settings.interval
+    return Schedule(settings.checkpoint or own_folder, interval)
 
 
 def now(settings: Namespace) -> datetime:

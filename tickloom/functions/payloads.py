@@ -12,6 +12,7 @@ unquoted numbers keep their spelling, so that nothing is lost before a rate is l
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -57,7 +58,9 @@ def _is_json(text: ColumnOrName) -> Column:
     return rest.eqNullSafe(F.array(F.lit(_END_MARK)))
 
 
-def _parse_object(text: ColumnOrName, fields: str | None, use: Callable[[Column], Column]) -> Column:
+def _parse_object(
+    text: ColumnOrName, fields: str | None, use: Callable[[Column], Column]
+) -> Column:
     """`use` of a whole object, read as a struct of `fields` or else as a map of texts."""
 
     def checked(parsed: Column) -> Column:
@@ -101,22 +104,40 @@ def envelope_members(text: ColumnOrName) -> Column:
     return _members(text, fields, lambda envelope: envelope["data"]["rates"])
 
 
-def _fields(text: ColumnOrName, fields: str, number_field: str) -> Column:
+def _fields(text: Column, fields: str, number_field: str) -> Column:
     """An object as a struct, with an unquoted `number_field` kept as it was written."""
-    text = as_column(text)
-    is_quoted = text.contains(f'"{number_field}":"') | text.contains(f'"{number_field}": "')
     quoted = F.regexp_replace(text, rf'("{number_field}"\s*:\s*)({_NUMBER})', '$1"$2"')
-    return _parse_object(F.when(is_quoted, text).otherwise(quoted), fields, lambda value: value)
+    return _parse_object(quoted, fields, lambda value: value.dropFields(_END))
+
+
+def _usual_layout(text: Column, layout: str) -> Column:
+    """The @ strings of `layout` as a struct, if the text is just that; to go before `otherwise`.
+
+    Nearly all small payloads have their writer's exact layout and no escapes. Matching those
+    is several times cheaper than setting up a JSON parser for each.
+    """
+    pattern = re.escape(layout).replace("@", r'[^"\\\x00-\x1f]*+')
+    names = re.findall(r'"(\w+)": ?"@"', layout)
+    strings = (F.regexp_extract(text, f'"{name}": ?"([^"]*)', 1).alias(name) for name in names)
+    return F.when(text.rlike(rf"^{pattern}\z"), F.struct(*strings))
 
 
 def spot_fields(text: ColumnOrName) -> Column:
     """A spot quote's (base, currency, amount): one `base` buys `amount` of `currency`."""
-    return _fields(text, "data:struct<base:string,currency:string,amount:string>", "amount")["data"]
+
+    def parse(text: Column) -> Column:
+        usual = _usual_layout(text, '{"data": {"base": "@", "currency": "@", "amount": "@"}}')
+        fields = "data:struct<base:string,currency:string,amount:string>"
+        return usual.otherwise(_fields(text, fields, "amount")["data"])
+
+    return let(as_column(text), parse)
 
 
 def tick_fields(text: ColumnOrName) -> Column:
     """A landed JSON line's (currency, rate, ts), all as text."""
-    return _fields(text, "currency:string,rate:string,ts:string", "rate")
+    text = as_column(text)
+    usual = _usual_layout(text, '{"currency":"@","rate":"@","ts":"@"}')
+    return usual.otherwise(_fields(text, "currency:string,rate:string,ts:string", "rate"))
 
 
 def payload_shape(text: ColumnOrName) -> Column:

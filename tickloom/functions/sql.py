@@ -40,7 +40,7 @@ def ascii_json_string(text: str) -> str:
 
 
 def usable(source: str) -> str:
-    """The rows of `source` whose rate text is a finite positive float, with `rate` as that float."""
+    """The rows of `source` whose rate text is a finite positive float, with `rate` as that."""
     typed = f"SELECT * REPLACE ({number('rate')} AS rate) FROM {source}"
     return f"(SELECT * FROM ({typed}) WHERE rate > 0 AND isfinite(rate))"
 

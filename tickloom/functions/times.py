@@ -69,10 +69,18 @@ def utc_instant(wall: ColumnOrName) -> Column:
     return F.timestamp_seconds(seconds)
 
 
+def wall_hour_number(instant: ColumnOrName, zone: str) -> Column:
+    """`wall_hour` as whole wall hours since 1970, which is cheaper to compute and to group by."""
+    return hour_number(F.from_utc_timestamp(instant, zone))
+
+
+def numbered_wall_hour(number: ColumnOrName) -> Column:
+    return add_wall_hours(wall_literal(_EPOCH), as_column(number))
+
+
 def wall_hour(instant: ColumnOrName, zone: str) -> Column:
     """The start of the hour that clocks in `zone` show; a repeated autumn hour is one hour."""
-    hours = hour_number(F.from_utc_timestamp(instant, zone))
-    return add_wall_hours(wall_literal(_EPOCH), hours)
+    return numbered_wall_hour(wall_hour_number(instant, zone))
 
 
 def offset_minutes(instant: ColumnOrName, zone: str) -> Column:
@@ -112,8 +120,7 @@ def folder_name(wall: ColumnOrName) -> Column:
 
 def folder_hour(name: ColumnOrName) -> Column:
     """The wall hour that a year/month/day/hour name stands for."""
-    date = F.replace(F.substring_index(name, "/", 3), F.lit("/"), F.lit("-"))
-    return F.concat(date, F.lit(" "), F.substring_index(name, "/", -1)).cast("timestamp_ntz")
+    return F.to_timestamp_ntz(name, F.lit("y/M/d/H"))
 
 
 def read_utc_time(text: ColumnOrName) -> Column:

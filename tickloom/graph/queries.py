@@ -64,7 +64,8 @@ reached AS (
     UNION
     SELECT period, target, other FROM reached JOIN trades USING (period)
     WHERE source = currency AND other < target)
-SELECT *, count(*) OVER members AS group_size, bool_or(currency = 'ORU') OVER members AS reaches_home
+SELECT *, count(*) OVER members AS group_size,
+       bool_or(currency = 'ORU') OVER members AS reaches_home
 FROM (SELECT period AS rate_date, currency, min(other) AS group_code FROM reached GROUP BY ALL)
 WINDOW members AS (PARTITION BY rate_date, group_code)
 """

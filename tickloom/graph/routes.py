@@ -9,32 +9,75 @@ from tickloom.defaults import HOME_CURRENCY
 from tickloom.functions.times import utc_date
 from tickloom.graph.quotes import TRADE_FEE, latest_trades, pair_quotes
 from tickloom.operators.lookup import join_lookup
-from tickloom.scratch import materialize, read_together, store
+from tickloom.scratch import materialize, store
 
 
 def shortest_routes(spots: DataFrame, home: str = HOME_CURRENCY) -> DataFrame:
     """(currency, hop_count, next_currency, home_price) along the fewest pairs, however many.
 
-    This is a breadth-first search outwards from `home`. Pairs work both ways, so a neighbour of
-    the newest layer is either new or lies in one of the last two layers; older ones are not read.
-    Among equally near neighbours the smallest code is next.
+    Routes spread outwards from `home`: in each pass, those that have just changed are offered to
+    the legs that end at their currency. Among equally near neighbours the smallest code is next.
     """
-    trades = materialize(latest_trades(pair_quotes(spots)).where(F.col("source") != home))
-    direct = trades.where(F.col("target") == home).selectExpr(
-        "source AS currency", "1 AS hop_count", "target AS next_currency", "amount AS home_price"
-    )
-    layers = [store(direct)]
-    while layers[-1].row_count:
-        offers = join_lookup(trades, layers[-1].renamed(currency="target"), ["target"]).selectExpr(
+    legs = _legs(materialize(latest_trades(pair_quotes(spots))), home)
+    route = ("hop_count", "next_currency", "is_settled", "home_price")
+    changed = F.count_if(~F.col("is_settled"))
+
+    def offers(priced_legs: DataFrame) -> DataFrame:
+        return priced_legs.selectExpr(
             "source AS currency",
-            "hop_count + 1 AS hop_count",
-            "target AS next_currency",
+            "hop_count + hops AS hop_count",
+            "via AS next_currency",
+            "false AS is_settled",
             "amount * home_price AS home_price",
         )
-        best = F.min(F.struct("hop_count", "next_currency", "home_price")).alias("best")
-        routes = offers.unionByName(read_together(layers[-2:])).groupBy("currency").agg(best)
-        layers.append(store(routes.select("currency", "best.*").where(F.col("hop_count") > len(layers))))
-    return read_together(layers)
+
+    homeward = legs.where(F.col("target") == home)
+    candidates = offers(homeward.withColumns({"hop_count": F.lit(0), "home_price": F.lit(1.0)}))
+    while True:
+        # An offer beats the same route held from before, since its price is the newer one.
+        best = candidates.groupBy("currency").agg(F.min(F.struct(*route)).alias("best"))
+        routes = store(best.select("currency", "best.*"), changed=changed)
+        if not routes.metrics["changed"]:
+            return routes.frame.drop("is_settled")
+        fresh = routes.where("NOT is_settled").renamed(currency="target")
+        held = routes.frame.withColumn("is_settled", F.lit(True))
+        candidates = held.unionByName(offers(join_lookup(legs, fresh, ["target"])))
+
+
+def _legs(trades: DataFrame, home: str) -> DataFrame:
+    """Each trade, carried on through currencies with just two pairs to the next fork or end.
+
+    A leg leaves `source` by way of `via` and reaches `target` after `hops` trades. `onward` is
+    where it must go from there. Joining open legs to their continuations doubles their reach, so a
+    chain of n tokens costs log n passes instead of n.
+    """
+    trades = trades.where(F.col("source") != home)
+    passages = (
+        trades.groupBy(F.col("source").alias("via"))
+        .agg(F.min("target").alias("one"), F.max("target").alias("other"), F.count("*").alias("n"))
+        .where("n = 2")
+    )
+    extended = join_lookup(trades.withColumn("via", F.col("target")), passages, ["via"], "left")
+    extended = extended.selectExpr(
+        "source", "via", "target", "IF(source = one, other, one) AS onward", "1 AS hops", "amount"
+    )
+    open_before = None
+    while True:
+        legs = store(extended, open=F.count("onward"))
+        # Legs that a pass leaves all open lie on closed rings, which lead nowhere.
+        if legs.metrics["open"] in (0, open_before):
+            return legs.frame
+        open_before = legs.metrics["open"]
+        further = {name: f"more_{name}" for name in ("target", "onward", "hops", "amount")}
+        continuations = legs.renamed(**further).renamed(source="target", via="onward")
+        extended = join_lookup(legs.frame, continuations, ["target", "onward"], "left").selectExpr(
+            "source",
+            "via",
+            "coalesce(more_target, target) AS target",
+            "more_onward AS onward",
+            "hops + coalesce(more_hops, 0) AS hops",
+            "amount * coalesce(more_amount, 1D) AS amount",
+        )
 
 
 def best_routes(

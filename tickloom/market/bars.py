@@ -44,7 +44,7 @@ def build_candles(ticks: DataFrame) -> DataFrame:
 
 
 def hourly_closes(ticks: DataFrame) -> DataFrame:
-    """(hour_start, currency, close_rate, log_return); the return is null if unknown or too large."""
+    """(hour_start, currency, close_rate, log_return); an unknown or too large return is null."""
     move = F.ln("change_ratio")
     log_return = F.when(F.abs(move) <= MAX_MOVE, move).alias("log_return")
     return build_candles(ticks).select("hour_start", "currency", "close_rate", log_return)

@@ -63,11 +63,17 @@ def thin_quotes(quotes: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
         rows, cell, _QUOTE, band.exits, f"step bigint, low float, high float, {_QUOTE_COLUMNS}"
     )
     exit_columns = [BLOCK, "step", "low", "high", *_QUOTE]
-    anchors = scan_groups(exits, day, exit_columns, band.entries, f"{BLOCK} bigint, {_QUOTE_COLUMNS}")
-    anchored = rows.withColumn("weight", F.lit(1)).unionByName(anchors.withColumn("weight", F.lit(0)))
-    kept = scan_groups(anchored, cell, [*_QUOTE, "weight"], band.thin, f"{_QUOTE_COLUMNS}, n bigint")
+    anchor_columns = f"{BLOCK} bigint, {_QUOTE_COLUMNS}"
+    anchors = scan_groups(exits, day, exit_columns, band.entries, anchor_columns)
+
+    # An entry anchor is older than its block's quotes and so comes first, but it is counted in
+    # its own block. What it covers here is added to that at the end.
+    weightless = anchors.withColumn("weight", F.lit(0))
+    anchored = rows.withColumn("weight", F.lit(1)).unionByName(weightless)
+    kept_columns = f"{_QUOTE_COLUMNS}, covered bigint"
+    kept = scan_groups(anchored, cell, [*_QUOTE, "weight"], band.thin, kept_columns)
     return kept.groupBy("id", "currency", F.timestamp_micros("micros").alias("ts"), "rate").agg(
-        F.sum("n").alias("covered_count")
+        F.sum("covered").alias("covered_count")
     )
 
 

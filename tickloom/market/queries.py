@@ -38,7 +38,8 @@ def hourly_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 TIME_WEIGHTED_AVERAGE_SQL = f"""
 WITH {_RATES},
 holds AS (
-    SELECT *, least(lead(ts) OVER (PARTITION BY currency ORDER BY ts), ts + INTERVAL 60 MINUTE) AS ends
+    SELECT *, least(lead(ts) OVER (PARTITION BY currency ORDER BY ts),
+                    ts + INTERVAL 60 MINUTE) AS ends
     FROM rates),
 shares AS (
     SELECT *, epoch_us(least(ends, hour_start + INTERVAL 60 MINUTE))
@@ -59,7 +60,8 @@ REGULAR_GRID_FILL_SQL = f"""
 WITH {_RATES}
 SELECT currency, grid_ts, arg_max(rate, ts) AS rate, max(ts) AS source_ts,
        grid_ts >= source_ts + INTERVAL 15 MINUTE AS is_filled
-FROM (SELECT *, {sql.utc_floor("ts", 900)} + to_minutes(15 * unnest(range(9))) AS grid_ts FROM rates)
+FROM (SELECT *, {sql.utc_floor("ts", 900)} + to_minutes(15 * unnest(range(9))) AS grid_ts
+      FROM rates)
 WHERE grid_ts >= ts AND grid_ts < ts + INTERVAL 120 MINUTE GROUP BY currency, grid_ts
 """
 
@@ -155,7 +157,8 @@ def daily_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
 DAILY_REALIZED_VOLATILITY_SQL = f"""
 WITH {sql.TICKS},
 moves AS (
-    SELECT *, ln(last_rate / lag(last_rate) OVER (PARTITION BY rate_date, currency ORDER BY slot)) AS x
+    SELECT *, lag(last_rate) OVER (PARTITION BY rate_date, currency ORDER BY slot) AS previous,
+           ln(last_rate / previous) AS x
     FROM (SELECT {sql.utc_date("ts")} AS rate_date, {sql.utc_floor("ts", 300)} AS slot, currency,
                  {_CLOSE}::DOUBLE AS last_rate
           FROM ticks GROUP BY ALL))
@@ -176,9 +179,12 @@ prices AS (
     FROM (SELECT currency, {sql.utc_floor("ts")} AS hour, quantile_disc(rate, 0.5)::DOUBLE AS price
           FROM quotes GROUP BY ALL)),
 worst AS (
-    SELECT currency, peak, 1 - price / peak AS max_drawdown, if(price < peak, hour, NULL) AS trough_hour
-    FROM prices QUALIFY row_number() OVER (PARTITION BY currency ORDER BY max_drawdown DESC, hour) = 1)
-SELECT currency, max_drawdown, min(hour) FILTER (price = w.peak AND hour < trough_hour) AS peak_hour,
+    SELECT currency, peak, 1 - price / peak AS max_drawdown,
+           if(price < peak, hour, NULL) AS trough_hour
+    FROM prices
+    QUALIFY row_number() OVER (PARTITION BY currency ORDER BY max_drawdown DESC, hour) = 1)
+SELECT currency, max_drawdown,
+       min(hour) FILTER (price = w.peak AND hour < trough_hour) AS peak_hour,
        trough_hour, min(hour) FILTER (price >= w.peak AND hour > trough_hour) AS recovery_hour
 FROM worst w JOIN prices USING (currency) GROUP BY currency, max_drawdown, trough_hour
 """

@@ -38,7 +38,7 @@ def smooth_exponentially(quotes: DataFrame, weight: float = 0.1) -> DataFrame:
     smoothed = F.col("decayed_sum") + F.col("entry_level") * F.pow(F.lit(decay), position)
     return (
         _with_decayed_sum(rows, cell, decay)
-        .join(_entry_levels(rows, decay), cell)
+        .join(_entry_levels(rows, decay).hint("merge"), cell)
         .select("id", "currency", "ts", smoothed.alias("smoothed_rate"))
     )
 

@@ -57,9 +57,10 @@ def score_ticks(ticks: DataFrame) -> DataFrame:
 
 
 def _nearest_level(value: Column) -> Column:
-    """When the rate jumps within an hour, the ticks on the shorter side match a neighbour's level."""
-    distances = [F.abs(F.ln(value / F.col(level))) for level in _LEVELS]
-    nearest = (F.when(d == F.least(*distances), F.col(level)) for d, level in zip(distances, _LEVELS))
+    """If the rate jumps within an hour, ticks on the shorter side match a neighbour's level."""
+    distances = {level: F.abs(F.ln(value / F.col(level))) for level in _LEVELS}
+    least = F.least(*distances.values())
+    nearest = (F.when(distance == least, F.col(level)) for level, distance in distances.items())
     return F.coalesce(*nearest, "level")
 
 
@@ -111,7 +112,7 @@ class _Mixture:
 
 
 def _fit_mixture(compared: DataFrame) -> _Mixture:
-    """Expectation-maximization on a logarithmic histogram, which has a few thousand cells at most."""
+    """Expectation-maximization on a logarithmic histogram of at most a few thousand cells."""
 
     def binned(value: Column) -> Column:
         steps = F.rint(F.log2(value) * _BINS_PER_DOUBLING)

@@ -46,10 +46,7 @@ def extract_factors(
     rows = store(_unit_rows(join_lookup(returns, hours, ["hour_start"]), hours.row_count))
     count = min(factors, rows.row_count)
     values, vectors = _decompose(rows.frame, count, hours.row_count <= direct_hours)
-    loadings = [
-        _sum(F.zip_with("unit", array_literal(vector / np.sqrt(value), "double"), lambda a, b: a * b))
-        for value, vector in zip(values, vectors.T)
-    ]
+    loadings = [_dot("unit", vector) for vector in (vectors / np.sqrt(values)).T]
     table = rows.frame.select("currency", F.array(*loadings).alias("loadings"))
     table = materialize(_with_idle_factors(table, len(values), count))
 
@@ -69,6 +66,10 @@ def _sum(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
 
 
+def _dot(column: str, vector: np.ndarray) -> Column:
+    return _sum(F.zip_with(column, array_literal(vector, "double"), lambda a, b: a * b))
+
+
 def _zeros(count: Column) -> Column:
     return F.array_repeat(F.lit(0.0), count)
 

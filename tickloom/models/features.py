@@ -30,6 +30,7 @@ def build_examples(ticks: DataFrame, test_from: datetime) -> DataFrame:
     Features are relative to it, so one model serves calm and wild currencies, and unseen ones.
     """
     history = Window.partitionBy("currency").orderBy("hour_start")
+    all_earlier = history.rowsBetween(Window.unboundedPreceding, -1)
     log_return, move = F.col("log_return"), F.abs("log_return")
 
     def mean_of_last(value: Column, count: int) -> Column:
@@ -44,12 +45,12 @@ def build_examples(ticks: DataFrame, test_from: datetime) -> DataFrame:
                 "is_training": F.col("hour_start") < instant_literal(test_from),
                 "usual_move": mean_of_last(move, _USUAL_MOVE_HOURS),
                 "novelty": 1 / F.row_number().over(history),
-                "activity_all": F.avg(move).over(history.rowsBetween(Window.unboundedPreceding, -1)),
+                "activity_all": F.avg(move).over(all_earlier),
                 **{f"activity_{count}": mean_of_last(move, count) for count in (3, 12)},
                 **{f"trend_{count}": mean_of_last(log_return, count) for count in (1, 3, 12)},
             }
         ),
-        typical_move=F.exp(F.avg(F.when(F.col("is_training"), F.ln(move)))),
+        typical_move=F.exp(F.round(F.avg(F.when(F.col("is_training"), F.ln(move))), 6)),
     )
 
     def relative(name: str, neutral: float) -> Column:
@@ -58,10 +59,14 @@ def build_examples(ticks: DataFrame, test_from: datetime) -> DataFrame:
     time_of_day = F.pmod(hour_number("hour_start"), F.lit(24)) * (2 * math.pi / 24)
     return known.frame.withColumns(
         {
-            **{name: _MAX_TREND * F.tanh(relative(name, 0) / _MAX_TREND) for name in TREND_FEATURES},
+            **{name: _softly_limited(relative(name, 0)) for name in TREND_FEATURES},
             **{name: F.ln((1 + relative(name, 1)) / 2) for name in ACTIVITY_FEATURES[:3]},
             "day_sin": F.sin(time_of_day),
             "day_cos": F.cos(time_of_day),
             "usual_move": F.coalesce("usual_move", F.lit(known.metrics["typical_move"] or 0.0)),
         }
     )
+
+
+def _softly_limited(trend: Column) -> Column:
+    return _MAX_TREND * F.tanh(trend / _MAX_TREND)

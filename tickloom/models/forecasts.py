@@ -6,7 +6,10 @@ it falls back on even odds, the currency's usual move and an unchanged rate.
 
 from __future__ import annotations
 
+import math
+from bisect import bisect_left
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.ml import Estimator
 from pyspark.ml.feature import VectorAssembler
@@ -19,7 +22,10 @@ from tickloom.models.features import ACTIVITY_FEATURES, TREND_FEATURES
 
 _RIDGE = 1e-3
 _MAX_LOG_ODDS = 10.0
-_QUANTILE_ACCURACY = 10_000
+_BINS_PER_LOG_UNIT = 500
+
+# Weights are cut to this many decimals, so that the order of summation leaves no trace in them.
+_DECIMALS = 6
 
 
 def forecast_direction(examples: DataFrame) -> DataFrame:
@@ -72,12 +78,21 @@ def _error_quantile(examples: DataFrame, size: Column, share: float) -> Column:
     # The offset keeps the many tiny moves from dominating a fit in logarithms.
     relative_size = F.ln(F.try_divide(size, usual) + 0.25)
     linear = GeneralizedLinearRegression(regParam=_RIDGE)
-    scale = usual * F.exp(_fit(linear, examples.where(usual > 0), relative_size, ACTIVITY_FEATURES))
-    in_scales = F.percentile_approx(F.try_divide(size, scale), share, _QUANTILE_ACCURACY)
-    factor = examples.where("is_training").agg(F.coalesce(in_scales, F.lit(1.0))).first()[0]
+    moving = examples.where(usual > 0)
+    scale = usual * F.exp(_fit(linear, moving, relative_size, ACTIVITY_FEATURES))
+    factor = _quantile(moving.where("is_training"), size / scale, share)
     return F.least(factor * scale, F.lit(2 * MAX_MOVE))
 
 
+def _quantile(rows: DataFrame, ratio: Column, share: float) -> float:
+    """A quantile from a logarithmic histogram; unlike a sketch's, it ignores the order of rows."""
+    bins = sorted(rows.groupBy(F.ceil(F.log1p(ratio) * _BINS_PER_LOG_UNIT)).count().collect())
+    if not bins:
+        return 1.0
+    passed = list(accumulate(count for _, count in bins))
+    return math.expm1(bins[bisect_left(passed, share * passed[-1])][0] / _BINS_PER_LOG_UNIT)
+
+
 def _fit(
     estimator: Estimator, examples: DataFrame, label: Column, features: Sequence[str]
 ) -> Column:
@@ -86,9 +101,11 @@ def _fit(
     low, high = training.agg(F.min("label"), F.max("label")).first()
     if low == high:
         return F.lit(0.0)
-    model = estimator.fit(VectorAssembler(inputCols=features, outputCol="features").transform(training))
-    terms = (float(weight) * F.col(name) for weight, name in zip(model.coefficients, features))
-    return sum(terms, F.lit(model.intercept))
+    assembler = VectorAssembler(inputCols=features, outputCol="features")
+    model = estimator.fit(assembler.transform(training))
+    weights = model.coefficients.toArray().round(_DECIMALS).tolist()
+    terms = (weight * F.col(name) for weight, name in zip(weights, features))
+    return sum(terms, F.lit(round(model.intercept, _DECIMALS)))
 
 
 def _clip(value: Column, limit: float) -> Column:

@@ -38,5 +38,6 @@ def with_rate_asof(rows: DataFrame, ticks: DataFrame, max_age: int | None = None
     return (
         matched.unionByName(timeline.where(~is_placed), allowMissingColumns=True)
         .where(F.col("row_no").isNotNull())
-        .select(*rows.columns, latest["ts"].alias("tick_ts"), latest["told_rate"].alias("tick_rate"))
+        .withColumns({"tick_ts": latest["ts"], "tick_rate": latest["told_rate"]})
+        .select(*rows.columns, "tick_ts", "tick_rate")
     )

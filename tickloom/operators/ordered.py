@@ -139,5 +139,6 @@ def with_running(
         within[name] = aggregate(running.value).over(running.window(cell, blocks.columns))
         combined[name] = combine(aggregate, F.col(name), F.col(carried))
     carries = blocked.groupBy(*cell).agg(*totals).select(*cell, *across)
-    joined = blocked.withColumns(within).join(carries, cell)
+    # The windows leave the rows partitioned and sorted by cell, so a merge join moves none of them.
+    joined = blocked.withColumns(within).join(carries.hint("merge"), cell)
     return joined.withColumns(combined).select(*rows.columns, *columns)

@@ -24,7 +24,7 @@ def tick_count() -> Column:
 
 
 def rate_statistics(rate: ColumnOrName = "rate") -> list[Column]:
-    """The three summary aggregates. Nulls are skipped; NaN spreads to the mean and ranks highest."""
+    """The three summary aggregates. Nulls are skipped; NaN takes over the mean and the maximum."""
     return [
         F.avg(rate).alias("average_rate"),
         F.min(rate).alias("min_rate"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.defaults import HOME_CURRENCY
 from tickloom.functions import payloads
-from tickloom.functions.binding import ColumnOrName, as_column, once
+from tickloom.functions.binding import once
 from tickloom.functions.rates import is_usable, read_double, read_float
 from tickloom.functions.times import read_iso_time, read_utc_time
 
@@ -44,9 +44,9 @@ def message_members() -> Column:
     return payloads.snapshot_members(payloads.payload_text("msg_value"))
 
 
-def snapshot_ticks(messages: DataFrame, clock: ColumnOrName = "sent_at") -> DataFrame:
-    """One (currency, rate, ts) per member of each snapshot; snapshots carry no time of their own."""
-    return messages.select(F.inline(message_members()), as_column(clock).alias("ts"))
+def snapshot_ticks(messages: DataFrame) -> DataFrame:
+    """One (currency, rate, ts) per member of each snapshot, at the time it was sent."""
+    return messages.select(F.inline(message_members()), F.col("sent_at").alias("ts"))
 
 
 def parse_spot_messages(messages: DataFrame) -> DataFrame:

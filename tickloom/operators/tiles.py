@@ -15,7 +15,7 @@ BAND_SIZE = 128
 TILE = ["low_band", "high_band"]
 
 
-def spread_over_tiles(rows: DataFrame, currency_count: int, band_size: int = BAND_SIZE) -> DataFrame:
+def spread_over_tiles(rows: DataFrame, currency_count: int, band_size: int) -> DataFrame:
     """Copy each row to every tile that its `currency` takes part in.
 
     Adds the row's own `band` and the tile's two. Two currencies belong to exactly one tile: the
@@ -25,6 +25,7 @@ def spread_over_tiles(rows: DataFrame, currency_count: int, band_size: int = BAN
     return (
         rows.withColumn("band", F.pmod(F.xxhash64("currency"), F.lit(bands)))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
-        .withColumns({"low_band": F.least("band", "other"), "high_band": F.greatest("band", "other")})
+        .withColumn("low_band", F.least("band", "other"))
+        .withColumn("high_band", F.greatest("band", "other"))
         .drop("other")
     )

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import utc_wall_time
+from tickloom.functions.times import instant_literal, utc_wall_time
 from tickloom.operators.lookup import join_lookup
 from tickloom.operators.ordered import Blocks
 from tickloom.operators.runs import equal_rate_runs
@@ -67,16 +67,22 @@ class RateHistory:
             self._observations.merge(
                 winning_quotes(quotes), lambda old, new: winning_quotes(old.unionByName(new))
             )
-            recent = self._observations.read(Span("ts", cuts.metrics["earliest"]))
+            earliest = cuts.metrics["earliest"]
+            recent = self._observations.read(Span("ts", earliest))
             observed = join_lookup(recent, cuts, ["currency"]).where("ts >= cut")
-            stale = join_lookup(self.read(), cuts, ["currency"]).where("is_current OR valid_to >= cut")
+            lasting = self.read().where(_lasts_until(instant_literal(earliest)))
+            stale = join_lookup(lasting, cuts, ["currency"]).where(_lasts_until(F.col("cut")))
             self._intervals.upsert(_revised(stale, observed, Blocks.fit(recent, "ts")))
 
 
+def _lasts_until(time: Column) -> Column:
+    return F.col("is_current") | (F.col("valid_to") >= time)
+
+
 def _revised(stale: DataFrame, observed: DataFrame, blocks: Blocks) -> DataFrame:
     """The intervals from each cut on, and as retired rows the `stale` ones that are no more."""
-    running_at_cut = stale.where("valid_from < cut").selectExpr("currency", "rate", "valid_from AS ts")
-    points = observed.drop("cut").unionByName(running_at_cut, allowMissingColumns=True)
+    at_cut = stale.where("valid_from < cut").selectExpr("currency", "rate", "valid_from AS ts")
+    points = observed.drop("cut").unionByName(at_cut, allowMissingColumns=True)
     rebuilt = equal_rate_runs(points, blocks).selectExpr(
         "currency", "run_start AS valid_from", "next_start AS valid_to", "rate"
     )

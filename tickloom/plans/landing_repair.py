@@ -43,9 +43,10 @@ def refile_by_tick_time(ticks: DataFrame, target: LandingZone, zone: str = LOCAL
     """
     moved = ticks.withColumnRenamed("hour_dir", "from_dir")
     target.replace_with_parquet(moved.withColumn("hour_start", wall_hour("ts", zone)))
+    shift = wall_hours_between(folder_hour("from_dir"), folder_hour("to_dir"))
     return (
         target.read_parquet("from_dir string")
         .groupBy("from_dir", F.col("hour_dir").alias("to_dir"))
         .agg(tick_count())
-        .withColumn("shift_hours", wall_hours_between(folder_hour("from_dir"), folder_hour("to_dir")))
+        .withColumn("shift_hours", shift)
     )

@@ -284,7 +284,8 @@ def summary_range_recompute(
 
 RATE_HISTORY_MERGE_SQL = """
 WITH winners AS (
-    SELECT currency, ts, arg_max(rate, id) AS rate FROM raw_rates WHERE ts IS NOT NULL GROUP BY ALL),
+    SELECT currency, ts, arg_max(rate, id) AS rate FROM raw_rates
+    WHERE ts IS NOT NULL GROUP BY ALL),
 changes AS (
     SELECT * FROM winners
     QUALIFY rate IS DISTINCT FROM lag(rate) OVER (PARTITION BY currency ORDER BY ts))

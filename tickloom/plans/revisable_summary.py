@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.defaults import LOCAL_ZONE
-from tickloom.functions.times import folder_hour, start_of_hour, wall_hour
+from tickloom.functions.times import (
+    folder_hour,
+    numbered_wall_hour,
+    start_of_hour,
+    wall_hour,
+    wall_hour_number,
+)
 from tickloom.operators.lookup import join_lookup
 from tickloom.operators.statistics import (
     PARTIAL_COLUMNS,
@@ -77,7 +83,8 @@ class RevisableSummary:
             if (counted := self._counted(files)) is not None:
                 files = files.join(counted, _FILE, "left_anti")
                 ticks = join_lookup(ticks, counted, _FILE, "left_anti")
-            self._summary.merge(self._revise(files, ticks, recomputed=False), _add_up)
+            rows = self._revise(files, ticks, recomputed=False)
+            self._summary.merge(rows, lambda old, new: _add_up(old.unionByName(new)))
 
     def recompute(self, ticks: DataFrame, start: datetime, end: datetime) -> None:
         """Rebuild the hours from `start` up to but excluding `end`, counting replayed ticks once.
@@ -91,7 +98,7 @@ class RevisableSummary:
         )
         with scratch_scope(self._spark):
             rows = self._revise(_files_of(ticks), distinct, recomputed=True)
-            self._summary.merge(rows, lambda old, new: new)
+            self._summary.merge(rows, lambda old, new: _add_up(new))
 
     def _counted(self, files: DataFrame) -> DataFrame | None:
         """Those of `files` that the summary covers; None in the usual case that all are new."""
@@ -105,15 +112,18 @@ class RevisableSummary:
         return materialize(counted.select(*_FILE).distinct())
 
     def _revise(self, files: DataFrame, ticks: DataFrame, recomputed: bool) -> DataFrame:
-        """Record `files` under a new revision and return the summary rows of their ticks."""
+        """Record `files` under a new revision and return partial summary rows of their ticks."""
         revision = uuid.uuid4().hex
         self._files.append(files.withColumn("revision", F.lit(revision)))
+        is_late = numbered_wall_hour("landed") > folder_hour("hour_dir")
         return (
-            with_lateness(with_float_rate(ticks), self._zone)
-            .groupBy("hour_dir", "currency")
-            .agg(tick_count(), F.count_if("is_late").alias("late_count"), *partial_statistics())
+            with_float_rate(ticks)
+            .withColumn("landed", wall_hour_number("landed_at", self._zone))
+            .groupBy("hour_dir", "currency", "landed")
+            .agg(tick_count(), *partial_statistics())
             .withColumns(
                 {
+                    "late_count": F.when(is_late, F.col("tick_count")).otherwise(0),
                     "hour_start": folder_hour("hour_dir"),
                     "recomputed": F.lit(recomputed),
                     "revisions": F.array(F.lit(revision)),
@@ -133,15 +143,11 @@ def _folder_names(start: datetime, end: datetime) -> list[str]:
     return [f"{h.year}/{h.month}/{h.day}/{h.hour}" for h in hours if start <= h < end]
 
 
-def _add_up(old: DataFrame, new: DataFrame) -> DataFrame:
-    return (
-        old.unionByName(new)
-        .groupBy(*REVISABLE_SUMMARY.key)
-        .agg(
-            F.sum("tick_count").alias("tick_count"),
-            F.sum("late_count").alias("late_count"),
-            *merged_statistics(),
-            F.bool_or("recomputed").alias("recomputed"),
-            F.flatten(F.collect_list("revisions")).alias("revisions"),
-        )
+def _add_up(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*REVISABLE_SUMMARY.key).agg(
+        F.sum("tick_count").alias("tick_count"),
+        F.sum("late_count").alias("late_count"),
+        *merged_statistics(),
+        F.bool_or("recomputed").alias("recomputed"),
+        F.array_distinct(F.flatten(F.collect_list("revisions"))).alias("revisions"),
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.defaults import LOCAL_ZONE
-from tickloom.functions.times import offset_minutes, wall_hour
+from tickloom.functions.times import numbered_wall_hour, offset_minutes, wall_hour_number
 from tickloom.operators.statistics import (
     merged_statistics,
     partial_statistics,
@@ -22,8 +22,9 @@ def summarize_hours(ticks: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Count, mean and extremes per wall hour and currency of (currency, rate text, ts) ticks."""
     return (
         with_float_rate(ticks)
-        .groupBy(wall_hour("ts", zone).alias("hour_start"), "currency")
+        .groupBy(wall_hour_number("ts", zone).alias("hour_start"), "currency")
         .agg(tick_count(), *rate_statistics())
+        .withColumn("hour_start", numbered_wall_hour("hour_start"))
     )
 
 
@@ -35,7 +36,7 @@ def summarize_zoned_hours(ticks: DataFrame, zones: Sequence[str]) -> DataFrame:
     placements = (
         F.struct(
             F.lit(zone).alias("zone_name"),
-            wall_hour("ts", zone).alias("hour_start"),
+            wall_hour_number("ts", zone).alias("hour_start"),
             offset_minutes("ts", zone).alias("offset_minutes"),
         )
         for zone in dict.fromkeys(zones)
@@ -45,6 +46,7 @@ def summarize_zoned_hours(ticks: DataFrame, zones: Sequence[str]) -> DataFrame:
         .select(F.inline(F.array(*placements)), "currency", "rate")
         .groupBy("zone_name", "hour_start", "offset_minutes", "currency")
         .agg(tick_count(), *rate_statistics())
+        .withColumn("hour_start", numbered_wall_hour("hour_start"))
     )
 
 
@@ -53,11 +55,11 @@ def roll_up_periods(ticks: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
 
     Periods are built from hourly sums and counts, so their means weigh every tick equally.
     """
-    day = F.col("hour_start").cast("date").cast("string")
+    day = numbered_wall_hour("hour_start").cast("date").cast("string")
     grain = F.when(F.isnotnull("day"), "day").when(F.isnotnull("month"), "month").otherwise("all")
     return (
         usable_ticks(ticks)
-        .groupBy("currency", wall_hour("ts", zone).alias("hour_start"))
+        .groupBy("currency", wall_hour_number("ts", zone).alias("hour_start"))
         .agg(*partial_statistics())
         .withColumns({"day": day, "month": F.substring_index(day, "-", 2)})
         .groupingSets(

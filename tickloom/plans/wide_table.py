@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.defaults import LOCAL_ZONE, MAX_CODE_LENGTH
-from tickloom.functions.times import wall_hour
+from tickloom.functions.times import wall_hour_number
 from tickloom.operators.lookup import join_lookup
 from tickloom.operators.statistics import rate_statistics
 from tickloom.sources.tables import ByDay, Table, TableSpec
@@ -27,10 +27,10 @@ def with_hour_statistics(quotes: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame
     Quotes without a time form one group per currency. The statistics are aggregated and joined
     back; a window would bring all quotes of a busy hour into one task.
     """
-    group = ["currency", "hour_start"]
-    quotes = quotes.withColumn("hour_start", wall_hour("ts", zone))
+    group = ["currency", "hour"]
+    quotes = quotes.withColumn("hour", wall_hour_number("ts", zone))
     statistics = quotes.groupBy(*group).agg(*rate_statistics())
-    return join_lookup(quotes, statistics, group).drop("hour_start")
+    return join_lookup(quotes, statistics, group).drop("hour")
 
 
 def load_wide_table(quotes: DataFrame, wide: Table, zone: str = LOCAL_ZONE) -> None:

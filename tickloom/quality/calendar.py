@@ -1,24 +1,32 @@
-"""A calendar of local hours that sets the landing folders against the progress log."""
+"""How completely the hourly job covers the landing zone."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.defaults import LOCAL_ZONE
+from tickloom.functions.binding import array_literal
 from tickloom.functions.times import (
+    MINUTE,
     add_wall_hours,
+    floor_time,
     folder_hour,
     folder_name,
     is_skipped,
     start_of_hour,
+    utc_wall_time,
     wall_hours_between,
     wall_literal,
 )
 from tickloom.operators.statistics import tick_count
 from tickloom.plans.catch_up import read_cursor
+from tickloom.scratch import materialize
+
+WAIT_MINUTES = (0, 1, 10, 60, 6 * 60, 24 * 60, 48 * 60)
 
 
 def hour_calendar(
@@ -31,8 +39,8 @@ def hour_calendar(
     """
     hour, open_hour = F.col("hour_start"), wall_literal(start_of_hour(now))
     cursor = wall_literal(read_cursor(log) or datetime.min)
-    folders = ticks.groupBy("hour_dir").agg(tick_count())
-    folders = folders.select(folder_hour("hour_dir").alias("hour_start"), "tick_count")
+    counts = ticks.groupBy("hour_dir").agg(tick_count())
+    folders = materialize(counts.select(folder_hour("hour_dir").alias("hour_start"), "tick_count"))
     calendar = (
         folders.agg(wall_hours_between(F.min(hour), open_hour).alias("hours"))
         .where(F.col("hours") >= 0)
@@ -56,7 +64,31 @@ def hour_calendar(
     return (
         calendar.join(folders, "hour_start", "left")
         .join(logged, "hour_start", "left")
-        .select(
-            hour, F.coalesce("tick_count", F.lit(0)).alias("tick_count"), status.alias("hour_status")
+        .select("hour_start", "tick_count", status.alias("hour_status"))
+        .fillna(0, "tick_count")
+    )
+
+
+def cost_of_waits(
+    ticks: DataFrame, wait_minutes: Sequence[int] = WAIT_MINUTES, zone: str = LOCAL_ZONE
+) -> DataFrame:
+    """What the hourly job would miss if it ran so many wall minutes after each hour's end.
+
+    The job never returns to an hour, so this is the basis on which to choose its schedule. The
+    columns are wait_minutes, missed_ticks, missed_share and incomplete_hours.
+    """
+    landed_minute = floor_time(F.from_utc_timestamp("landed_at", zone), MINUTE).alias("landed")
+    past_the_end = utc_wall_time("landed") - add_wall_hours(folder_hour("hour_dir"), 1)
+    is_missed = past_the_end.cast("interval minute").cast("long") >= F.col("wait_minutes")
+    missed = F.sum(F.when(is_missed, F.col("tick_count")).otherwise(0))
+    return (
+        ticks.groupBy("hour_dir", landed_minute)
+        .agg(tick_count())
+        .withColumn("wait_minutes", F.explode(array_literal(wait_minutes, "int")))
+        .groupBy("wait_minutes")
+        .agg(
+            missed.alias("missed_ticks"),
+            (missed / F.sum("tick_count")).alias("missed_share"),
+            F.count_distinct(F.when(is_missed, F.col("hour_dir"))).alias("incomplete_hours"),
         )
     )

@@ -1,4 +1,4 @@
-"""Did the polls and messages get through? Checks on the rate API and on the topics."""
+"""Did everything get through? Checks on the rate API, the topics and the text feed."""
 
 from __future__ import annotations
 
@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.binding import once
 from tickloom.functions.payloads import envelope_members, snapshot_fault
-from tickloom.functions.times import SECOND, micros_between, utc_hour
+from tickloom.functions.times import SECOND, micros_between, utc_date, utc_hour
 from tickloom.operators.ordered import Blocks, earlier, with_running
-from tickloom.operators.ticks import MESSAGE_KEY
+from tickloom.operators.ticks import MESSAGE_KEY, parse_text_lines
 from tickloom.sources.recording import MESSAGE_COLUMNS
 from tickloom.sources.tables import Table, TableSpec
 
@@ -53,8 +53,8 @@ def hourly_poll_health(responses: DataFrame) -> DataFrame:
 def audit_offsets(deliveries: DataFrame) -> DataFrame:
     """Per `topic` and partition: messages that were lost, redelivered or sent out of order."""
     partition = ["topic", "msg_partition"]
-    messages = deliveries.groupBy(*partition, "msg_offset").agg(
-        F.count("*").alias("deliveries"), F.min("sent_at").alias("sent_at")
+    messages = deliveries.groupBy(*partition, "msg_offset", "sent_at").agg(
+        F.count("*").alias("deliveries")
     )
     skipped = F.coalesce(F.col("msg_offset") - F.col("previous_offset") - 1, F.lit(0))
     return (
@@ -92,3 +92,23 @@ def faulty_snapshots(deliveries: DataFrame) -> DataFrame:
 def collect_dead_letters(deliveries: DataFrame, dead_letters: Table) -> None:
     """Keep the faulty snapshots, with their original bytes, for repair and replay."""
     dead_letters.append_new(faulty_snapshots(deliveries))
+
+
+def count_invalid_lines(lines: DataFrame) -> DataFrame:
+    """Per UTC day of arrival and `reason`, how many text lines in how many files give no tick."""
+    text = F.col("line_text")
+    commas = F.regexp_count(text, F.lit(","))
+    reason = (
+        F.when(F.trim(text) == "", "blank")
+        .when(text == "currency,rate,ts", "header")
+        .when((commas < 2) & text.contains(";"), "wrong_separator")
+        .when(commas < 2, "too_few_fields")
+        .when(commas > 2, "too_many_fields")
+        .otherwise("bad_time")
+    )
+    return (
+        parse_text_lines(lines)
+        .where(F.col("ts").isNull())
+        .groupBy(utc_date("arrived_at").alias("arrival_date"), reason.alias("reason"))
+        .agg(F.count("*").alias("line_count"), F.count_distinct("file_id").alias("file_count"))
+    )

@@ -5,13 +5,13 @@ from __future__ import annotations
 import logging
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.defaults import LOCAL_ZONE
 from tickloom.functions.binding import once
 from tickloom.functions.rates import is_finite, quote_verdict, read_double, read_float
-from tickloom.functions.times import folder_hour, wall_hour
+from tickloom.functions.times import folder_hour, numbered_wall_hour, wall_hour_number
 from tickloom.operators.statistics import tick_count
 from tickloom.sources.folders import BatchTable
 from tickloom.sources.landing import TICK_COLUMNS
@@ -45,19 +45,33 @@ def preview_parquet(spark: SparkSession, path: str, count: int = 20) -> DataFram
 
 def profile_folders(ticks: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Per hour folder: files, currencies, ticks, null rates, and misfiled and late ticks."""
-    hour = F.col("hour_start")
+    file = ("hour_dir", "file_id", "tick_hour", "landed_hour")
+    hour = folder_hour("hour_dir")
+
+    def ticks_where(condition: Column, count: str = "ticks") -> Column:
+        return F.sum(F.when(F.col("is_file") & condition, F.col(count)).otherwise(0))
+
     return (
-        ticks.withColumn("hour_start", folder_hour("hour_dir"))
-        .groupBy("hour_dir")
+        ticks.withColumn("tick_hour", wall_hour_number("ts", zone))
+        .withColumn("landed_hour", wall_hour_number("landed_at", zone))
+        .groupingSets([file, ("hour_dir", "currency")], *file, "currency")
         .agg(
-            F.count_distinct("file_id").alias("file_count"),
-            F.count_distinct("currency").alias("currency_count"),
-            tick_count(),
-            F.count_if(F.isnull("rate")).alias("null_rate_count"),
+            (F.grouping("currency") == 1).alias("is_file"),
+            F.count("*").alias("ticks"),
+            F.count_if(F.isnull("rate")).alias("null_rates"),
             F.min("ts").alias("min_ts"),
             F.max("ts").alias("max_ts"),
-            F.count_if(wall_hour("ts", zone) != hour).alias("misfiled_count"),
-            F.count_if(wall_hour("landed_at", zone) > hour).alias("late_count"),
+        )
+        .groupBy("hour_dir")
+        .agg(
+            F.count_distinct("file_id").alias("file_count"),
+            F.count("currency").alias("currency_count"),
+            ticks_where(F.lit(True)).alias("tick_count"),
+            ticks_where(F.lit(True), "null_rates").alias("null_rate_count"),
+            F.min("min_ts").alias("min_ts"),
+            F.max("max_ts").alias("max_ts"),
+            ticks_where(numbered_wall_hour("tick_hour") != hour).alias("misfiled_count"),
+            ticks_where(numbered_wall_hour("landed_hour") > hour).alias("late_count"),
         )
     )
 

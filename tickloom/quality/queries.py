@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions import sql
 from tickloom.operators.ticks import MESSAGE_KEY, any_shape_ticks
-from tickloom.quality import delivery, feeds, landed, series
-from tickloom.quality.calendar import hour_calendar
+from tickloom.quality import delivery, feeds, landed, repeats, series
+from tickloom.quality.calendar import cost_of_waits, hour_calendar
 from tickloom.sources.folders import Warehouse
 from tickloom.sources.recording import RECORDING_END, read_table, table_path
 
@@ -18,13 +20,14 @@ _BOTH_TOPICS = """deliveries AS (
 
 
 def _both_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    topics = {name: read_table(spark, data_dir, f"{name}_messages") for name in ("snapshot", "spot")}
-    return delivery.label_topics(topics)
+    snapshots = read_table(spark, data_dir, "snapshot_messages")
+    spots = read_table(spark, data_dir, "spot_messages")
+    return delivery.label_topics({"snapshot": snapshots, "spot": spots})
 
 
 LANDED_FILE_PREVIEW_SQL = """
-SELECT (row_number() OVER (ORDER BY landed_at DESC, file_id DESC, ts, currency, rate, hour_dir))::INT
-           AS row_no,
+SELECT (row_number() OVER (
+            ORDER BY landed_at DESC, file_id DESC, ts, currency, rate, hour_dir))::INT AS row_no,
        currency, rate, ts, hour_dir, file_id
 FROM landed_ticks QUALIFY row_no <= 20
 """
@@ -57,7 +60,7 @@ FROM shaped WHERE shape = 'spot'
 def mixed_payload_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read rate maps, API envelopes and spot quotes from both topics into one table of ticks."""
     ticks = any_shape_ticks(_both_topics(spark, data_dir).distinct())
-    return ticks.select("topic", *MESSAGE_KEY, "shape", "currency", "rate", F.col("sent_at").alias("ts"))
+    return ticks.selectExpr("topic", *MESSAGE_KEY, "shape", "currency", "rate", "sent_at AS ts")
 
 
 SNAPSHOT_DEAD_LETTERS_SQL = f"""
@@ -85,8 +88,8 @@ def snapshot_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
 TICK_VALIDATION_SQL = f"""
 SELECT file_id, currency, rate, ts,
        CASE WHEN length(currency) > 10 THEN 'long_code' WHEN rate IS NULL THEN 'missing_rate'
-            WHEN value IS NULL THEN 'unreadable_rate' WHEN NOT isfinite(value) THEN 'non_finite_rate'
-            ELSE 'valid' END AS verdict,
+            WHEN value IS NULL THEN 'unreadable_rate'
+            WHEN NOT isfinite(value) THEN 'non_finite_rate' ELSE 'valid' END AS verdict,
        if(verdict = 'valid', value, NULL) AS rate_value
 FROM (SELECT *, {sql.number("rate")} AS value FROM landed_ticks)
 """
@@ -102,7 +105,8 @@ def tick_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 HOUR_STATUS_CALENDAR_SQL = f"""
-WITH folders AS (SELECT {sql.FOLDER_HOUR} AS hour_start, count(*) AS n FROM landed_ticks GROUP BY ALL),
+WITH folders AS (
+    SELECT {sql.FOLDER_HOUR} AS hour_start, count(*) AS n FROM landed_ticks GROUP BY ALL),
 hours AS (
     SELECT unnest(generate_series(min(hour_start), {sql.OPEN_HOUR}, INTERVAL 1 HOUR)) AS hour_start
     FROM folders)
@@ -163,7 +167,8 @@ SELECT {sql.utc_floor("polled_at")} AS hour_start, count(*) AS poll_count,
        count(*) FILTER (http_status = 200 AND coalesce(rate_count, 0) = 0) AS unusable_count,
        max(gap) / 1e6 AS max_gap_seconds
 FROM (SELECT *, len(json_keys({sql.json_object("response_body")}, '$.data.rates')) AS rate_count,
-             epoch_us(polled_at) - lag(epoch_us(polled_at)) OVER (ORDER BY polled_at, poll_id) AS gap
+             epoch_us(polled_at)
+             - lag(epoch_us(polled_at)) OVER (ORDER BY polled_at, poll_id) AS gap
       FROM api_responses)
 GROUP BY ALL
 """
@@ -179,7 +184,8 @@ WITH {_BOTH_TOPICS},
 messages AS (
     SELECT *, msg_offset - max(msg_offset) OVER before - 1 AS skipped,
            sent_at < max(sent_at) OVER before AS is_behind
-    FROM (SELECT topic, msg_partition, msg_offset, sent_at, count(*) AS n FROM deliveries GROUP BY ALL)
+    FROM (SELECT topic, msg_partition, msg_offset, sent_at, count(*) AS n
+          FROM deliveries GROUP BY ALL)
     WINDOW before AS (PARTITION BY topic, msg_partition ORDER BY msg_offset
                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
 SELECT topic, msg_partition, min(msg_offset) AS first_offset, max(msg_offset) AS last_offset,
@@ -269,7 +275,8 @@ SPIKE_FILTERED_SUMMARY_SQL = f"""
 WITH {sql.TICKS}
 SELECT {sql.utc_floor("ts")} AS hour_start, currency, count(*) FILTER (NOT is_spike) AS kept_count,
        count(*) FILTER (is_spike) AS spike_count, {sql.statistics("if(is_spike, NULL, rate)")}
-FROM (SELECT *, quantile_disc(rate, 0.5) OVER (PARTITION BY currency, {sql.utc_date("ts")}) AS middle,
+FROM (SELECT *, {sql.utc_date("ts")} AS rate_date,
+             quantile_disc(rate, 0.5) OVER (PARTITION BY currency, rate_date) AS middle,
              greatest(rate, middle) > 1.25 * least(rate, middle)::DOUBLE AS is_spike
       FROM ticks)
 GROUP BY ALL
@@ -283,10 +290,10 @@ def spike_filtered_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.summarize_without_spikes(ticks, quarantine, "recording")
 
 
-CODE_SPELLING_VARIANTS_SQL = """
+CODE_SPELLING_VARIANTS_SQL = f"""
 SELECT *, row_number() OVER (spellings ORDER BY tick_count DESC, currency) = 1 AS is_main
 FROM (SELECT currency,
-             translate(trim(currency, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')
+             translate(trim(currency, ' '), '{ascii_lowercase}', '{ascii_uppercase}')
                  AS canonical_code,
              count(*) AS tick_count
       FROM landed_ticks GROUP BY currency)
@@ -315,3 +322,66 @@ def spot_tick_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every spot price against its currency's latest landed rate at that moment."""
     spots = read_table(spark, data_dir, "spot_messages")
     return feeds.check_spot_prices(spots, read_table(spark, data_dir, "landed_ticks"))
+
+
+TEXT_LINE_REJECTS_SQL = f"""
+SELECT {sql.utc_date("arrived_at")} AS arrival_date,
+       CASE WHEN trim(line_text, ' ') = '' THEN 'blank'
+            WHEN line_text = 'currency,rate,ts' THEN 'header'
+            WHEN len(fields) < 3 AND contains(line_text, ';') THEN 'wrong_separator'
+            WHEN len(fields) < 3 THEN 'too_few_fields'
+            WHEN len(fields) > 3 THEN 'too_many_fields' ELSE 'bad_time' END AS reason,
+       count(*) AS line_count, count(DISTINCT file_id) AS file_count
+FROM (SELECT *, string_split(line_text, ',') AS fields,
+             try_strptime(fields[3], '%Y-%m-%d %H:%M:%S')::VARCHAR AS rewritten
+      FROM tick_lines)
+WHERE len(fields) != 3 OR rewritten IS DISTINCT FROM fields[3] GROUP BY ALL
+"""
+
+
+def text_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per day why lines of the text feed are rejected, to tell its producers what to fix."""
+    return delivery.count_invalid_lines(read_table(spark, data_dir, "tick_lines"))
+
+
+CATCH_UP_WAIT_COSTS_SQL = f"""
+SELECT wait_minutes, count(*) FILTER (is_missed) AS missed_ticks,
+       missed_ticks / count(*) AS missed_share,
+       count(DISTINCT hour_dir) FILTER (is_missed) AS incomplete_hours
+FROM (SELECT *, timezone('Asia/Jerusalem', landed_at)
+                >= {sql.FOLDER_HOUR} + to_minutes(60 + wait_minutes) AS is_missed
+      FROM (SELECT *, unnest([0, 1, 10, 60, 360, 1440, 2880]) AS wait_minutes FROM landed_ticks))
+GROUP BY wait_minutes
+"""
+
+
+def catch_up_wait_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many ticks the hourly job would miss for each wait after the end of an hour."""
+    return cost_of_waits(read_table(spark, data_dir, "landed_ticks"))
+
+
+REPLAYED_FILES_SQL = """
+SELECT file_id,
+       first(file_id) OVER (PARTITION BY ticks ORDER BY landed_at, file_id) AS original_file_id,
+       len(ticks) AS tick_count
+FROM (SELECT file_id, min(landed_at) AS landed_at, list_sort(list((currency, rate, ts))) AS ticks
+      FROM landed_ticks GROUP BY file_id)
+QUALIFY file_id != original_file_id
+"""
+
+
+def replayed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find landed files that repeat an earlier file tick for tick."""
+    return repeats.find_replayed_files(read_table(spark, data_dir, "landed_ticks"))
+
+
+REPEATED_QUOTES_SQL = """
+SELECT currency, ts, count(*) AS quote_count, min(id) AS first_id, min(rate) AS min_rate,
+       max(rate) AS max_rate, if(count(DISTINCT rate) = 1, 'duplicate', 'conflict') AS finding
+FROM raw_rates WHERE ts IS NOT NULL GROUP BY currency, ts HAVING quote_count > 1
+"""
+
+
+def repeated_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find quotes that the raw table holds twice, or with conflicting rates for one time."""
+    return repeats.find_repeated_quotes(read_table(spark, data_dir, "raw_rates"))

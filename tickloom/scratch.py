@@ -17,7 +17,15 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    MapType,
+    NumericType,
+    StringType,
+    StructType,
+)
 
 from tickloom.sources.filesystem import OwnFolder
 
@@ -134,6 +142,8 @@ def _bytes(value: Column, kind: DataType) -> Column | int:
         return sum(_bytes(value[field.name], field.dataType) for field in kind) + 16
     if isinstance(kind, (StringType, BinaryType)):
         return F.coalesce(F.octet_length(value), F.lit(0)).cast("long") + 16
-    if kind.typeName() in ("array", "map"):
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        return F.coalesce(F.array_size(value), F.lit(0)).cast("long") * 8 + 16
+    if isinstance(kind, (ArrayType, MapType)):
         return _bytes(value.cast("string"), StringType())
     return 8

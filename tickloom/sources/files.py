@@ -14,30 +14,23 @@ from tickloom.session import session_settings
 # Makes an overwrite replace only the partitions that it writes to.
 ONLY_WRITTEN_PARTITIONS = {"partitionOverwriteMode": "dynamic"}
 
+_MIN_TASK_BYTES = 2 * 1024 * 1024
+_MAX_TASK_BYTES = 128 * 1024 * 1024
+
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return spark.range(0).limit(0).select(F.lit(None).cast(fields).alias("row")).select("row.*")
 
 
-def many_folders(spark: SparkSession) -> AbstractContextManager[None]:
-    """Settings for work whose cost lies in the number of files more than in their size.
-
-    Folders are listed by one task per core instead of one task each, and a write keeps all cores
-    busy even if its rows would fit into one task.
-    """
-    cores = str(spark.sparkContext.defaultParallelism)
-    return session_settings(
-        spark,
-        {
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
-            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-        },
-    )
+def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, many folders are listed by one task per core instead of one task each."""
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    return session_settings(spark, {setting: str(spark.sparkContext.defaultParallelism)})
 
 
 def load(spark: SparkSession, reader: DataFrameReader, paths: Sequence[str]) -> DataFrame:
-    with many_folders(spark):
+    with batched_listing(spark):
         return reader.load(list(paths))
 
 
@@ -54,5 +47,17 @@ def write_partitioned(
     Rebalancing makes few files per partition and still splits an oversized one over many tasks.
     """
     writer = rows.hint("rebalance", *columns).write.options(**ONLY_WRITTEN_PARTITIONS, **options)
-    with many_folders(rows.sparkSession):
+    # Creating files takes time of its own, so even a small write should keep all cores busy.
+    task_size = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(_bytes_per_task(rows)),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }
+    with session_settings(rows.sparkSession, task_size):
         writer.save(path, file_format, "overwrite" if replace else "append", list(columns))
+
+
+def _bytes_per_task(rows: DataFrame) -> int:
+    """A core's fair share of the estimated size, within the range of sensible file sizes."""
+    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    share = estimate // rows.sparkSession.sparkContext.defaultParallelism
+    return min(max(share, _MIN_TASK_BYTES), _MAX_TASK_BYTES)

@@ -49,7 +49,8 @@ class Database:
         return JdbcTable(self, spec, name or spec.name)
 
     def reader(self, table: str) -> DataFrameReader:
-        return self.spark.read.format("jdbc").options(url=self.url, dbtable=table, **self.properties)
+        options = {**self.properties, "url": self.url, "dbtable": table}
+        return self.spark.read.format("jdbc").options(**options)
 
     @contextmanager
     def connect(self) -> Iterator[Any]:

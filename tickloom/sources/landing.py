@@ -52,7 +52,8 @@ class LandingZone:
 
         Years, months and days outside the range are never listed.
         """
-        low, high = (bound.timetuple()[:4] for bound in (start or datetime.min, end or datetime.max))
+        low = (start or datetime.min).timetuple()[:4]
+        high = (end or datetime.max).timetuple()[:4]
         found = [((), "")]
         for depth, level in enumerate(_LEVELS, start=1):
             children = (
@@ -125,7 +126,8 @@ class LandingZone:
             return
 
         staged = OwnFolder(self.spark, staging, label)
-        hours = rows.withColumn("hour_start", wall_hours_between(wall_literal(_ORIGIN), "hour_start"))
+        number = wall_hours_between(wall_literal(_ORIGIN), "hour_start")
+        hours = rows.withColumn("hour_start", number)
         write_partitioned(hours, f"{staged.path}/files", ["hour_start"], file_format, **options)
         staged.touch(f"{staged.path}/{_COMPLETE}")
         self._move_into_place(f"{staged.path}/files")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tickloom.session import shuffle_width
 from tickloom.sources.filesystem import FileSystem
 from tickloom.sources.recording import MESSAGE_COLUMNS
+from tickloom.sources.tables import Span
 
 # Where a new consumer begins. A time without a zone is in UTC.
 Start = Literal["earliest", "latest"] | datetime
@@ -26,8 +27,8 @@ _STORED_COLUMNS = f"{MESSAGE_COLUMNS}, origin string"
 
 class Topic(ABC):
     @abstractmethod
-    def read(self) -> DataFrame:
-        """The messages that the topic holds now."""
+    def read(self, since: datetime | None = None) -> DataFrame:
+        """The messages that the topic holds now, or those sent from the time `since` on."""
 
     @abstractmethod
     def stream(self, start: Start = "earliest") -> DataFrame:
@@ -39,7 +40,9 @@ class Topic(ABC):
 
     def publish(self, messages: DataFrame) -> None:
         """Send the messages whose origin the topic does not hold yet."""
-        self.send(messages.join(self.read().select("origin"), "origin", "left_anti"))
+        if span := Span.of(messages, "sent_at"):
+            sent = self.read(since=span.first).select("origin")
+            self.send(messages.join(sent, "origin", "left_anti"))
 
 
 class FolderTopic(Topic):
@@ -50,8 +53,8 @@ class FolderTopic(Topic):
         self.path = path
         FileSystem(spark, path).make_folder(path)
 
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(_STORED_COLUMNS).parquet(self.path)
+    def read(self, since: datetime | None = None) -> DataFrame:
+        return _sent_since(self.spark.read.schema(_STORED_COLUMNS).parquet(self.path), since)
 
     def stream(self, start: Start = "earliest") -> DataFrame:
         return self.spark.readStream.schema(_STORED_COLUMNS).parquet(self.path)
@@ -59,7 +62,8 @@ class FolderTopic(Topic):
     def send(self, messages: DataFrame) -> None:
         partition = F.pmod(F.xxhash64("origin"), F.lit(shuffle_width(self.spark)))
         ends = self.read().groupBy("msg_partition").agg(F.max("msg_offset").alias("last_offset"))
-        place = F.row_number().over(Window.partitionBy("msg_partition").orderBy("sent_at", "origin"))
+        in_order = Window.partitionBy("msg_partition").orderBy("sent_at", "origin")
+        place = F.row_number().over(in_order)
         self.deliver(
             messages.withColumn("msg_partition", partition)
             .join(ends, "msg_partition", "left")
@@ -96,8 +100,9 @@ class KafkaTopic(Topic):
             "startingOffsetsByTimestampStrategy": "latest",
         }
 
-    def read(self) -> DataFrame:
-        return from_kafka(self.spark.read.format("kafka").options(**self.source_options()).load())
+    def read(self, since: datetime | None = None) -> DataFrame:
+        source = self.spark.read.format("kafka").options(**self.source_options(since or "earliest"))
+        return _sent_since(from_kafka(source.load()), since)
 
     def stream(self, start: Start = "earliest") -> DataFrame:
         source = self.spark.readStream.format("kafka").options(**self.source_options(start))
@@ -107,6 +112,10 @@ class KafkaTopic(Topic):
         to_kafka(messages).write.format("kafka").options(topic=self.name, **self._options).save()
 
 
+def _sent_since(messages: DataFrame, since: datetime | None) -> DataFrame:
+    return Span("sent_at", since).select(messages) if since else messages
+
+
 def to_kafka(messages: DataFrame) -> DataFrame:
     """Unkeyed records. Spark's sink cannot set a record's time, so that goes in a header."""
     headers = {"origin": F.col("origin"), "sent_at": F.unix_micros("sent_at").cast("string")}

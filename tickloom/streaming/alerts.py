@@ -105,8 +105,8 @@ def start_range_breakouts(
 
     Redeliveries are recognized in the alert table, so messages may come in any order.
     """
-    amount = F.col("amount")
-    direction = F.when(amount > F.col("high_rate"), "above").when(amount < F.col("low_rate"), "below")
+    amount, low, high = F.col("amount"), F.col("low_rate"), F.col("high_rate")
+    direction = F.when(amount > high, "above").when(amount < low, "below")
 
     def handle(prices: DataFrame, _: Batch) -> None:
         ranged = join_lookup(prices, ranges, ["currency", "rate_date"])

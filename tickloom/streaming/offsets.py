@@ -72,8 +72,9 @@ class OffsetIngest:
     def start(self, schedule: Schedule) -> StreamingQuery:
         # The start is pinned to offsets once; "latest" must not move on with every restart.
         if not FileSystem(self._landing.spark, schedule.checkpoint).names(schedule.checkpoint):
+            since = self._start if isinstance(self._start, datetime) else None
             self._positions.append_new(
-                start_offsets(self._topic.read(), self._start).selectExpr(
+                start_offsets(self._topic.read(since), self._start).selectExpr(
                     "*",
                     "start_offset AS next_offset",
                     "0 AS message_count",
@@ -89,7 +90,8 @@ class OffsetIngest:
             return
         self._positions.recover()
         read_before = self._read.read(span).where(F.col("batch_name") != batch.name)
-        unread = distinct_messages(self._from_start(rows)).join(read_before, MESSAGE_KEY, "left_anti")
+        offered = distinct_messages(self._from_start(rows))
+        unread = offered.join(read_before, MESSAGE_KEY, "left_anti")
         with cached(with_members(unread).drop("msg_value")) as messages:
             timed = messages.withColumn("ts", F.col("sent_at"))
             land_members(timed, self._landing, batch, self._zone)

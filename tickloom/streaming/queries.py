@@ -253,7 +253,8 @@ def stream_spot_snapshot_match(spark: SparkSession, data_dir: str) -> DataFrame:
 RANGE_BREAKOUTS_SQL = f"""
 WITH {sql.SPOT_PRICES}, {sql.QUOTES},
 ranges AS (
-    SELECT currency, {sql.utc_date("ts")} AS rate_date, min(rate) AS low_rate, max(rate) AS high_rate
+    SELECT currency, {sql.utc_date("ts")} AS rate_date,
+           min(rate) AS low_rate, max(rate) AS high_rate
     FROM quotes GROUP BY ALL)
 SELECT DISTINCT msg_partition, msg_offset, currency, amount, low_rate, high_rate,
        if(amount > high_rate, 'above', 'below') AS direction

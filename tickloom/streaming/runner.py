@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tickloom.defaults import BATCH_INTERVAL
 from tickloom.scratch import scratch_scope
 from tickloom.session import session_settings
-from tickloom.sources.files import many_folders
+from tickloom.sources.files import batched_listing
 from tickloom.sources.folders import FolderTable
 
 
@@ -99,7 +99,7 @@ def run_together(spark: SparkSession, *starters: Callable[[], StreamingQuery]) -
     """Start draining streams side by side and wait for all. A failure stops the others."""
     running: list[StreamingQuery] = []
     try:
-        with many_folders(spark):
+        with batched_listing(spark):
             for start in starters:
                 running.append(start())
             for query in running:
