@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tickloom.session import LEAN_SETTINGS
 from tickloom.sources.folders import Warehouse
 from tickloom.sources.jdbc import Database
 from tickloom.sources.landing import LandingZone
@@ -23,12 +24,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     home = tmp_path_factory.mktemp("spark")
     session = (
         SparkSession.builder.master("local[*]")
-        .config("spark.ui.enabled", "false")
+        .config(map=LEAN_SETTINGS)
+        .config("spark.driver.memory", "4g")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.sql.warehouse.dir", str(home / "warehouse"))
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.streaming.checkpoint.fileChecksum.enabled", "false")
         .config("spark.hadoop.fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
         .getOrCreate()

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from tests.compare import assert_same_rows, run_sql
@@ -93,26 +96,40 @@ OPEN_COLUMNS = {
 }
 
 
-@pytest.fixture(scope="module", params=["recorded", "odd"])
-def data_dir(request, spark, data_root, tmp_path_factory) -> str:
-    if request.param == "recorded":
-        return str(data_root / "sf0.001")
-    return write_recording(tmp_path_factory.mktemp("odd"), **OddRows(seed=1).tables())
+@pytest.fixture(scope="module")
+def data_dirs(spark, data_root, tmp_path_factory) -> dict[str, str]:
+    return {
+        "recorded": str(data_root / "sf0.001"),
+        "odd": write_recording(tmp_path_factory.mktemp("odd"), **OddRows(seed=1).tables()),
+        "empty": write_recording(tmp_path_factory.mktemp("empty")),
+    }
 
 
 @pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory) -> str:
-    return write_recording(tmp_path_factory.mktemp("empty"))
+def results(request, spark, data_dirs) -> Iterator[dict[tuple, Future]]:
+    """The plan and rows of every selected case, computed by several threads in one session."""
+
+    def run(query, kind):
+        result = query(spark, data_dirs[kind]).drop(*OPEN_COLUMNS.get(query, []))
+        return plan_of(result), result.toArrow()
+
+    own = (item for item in request.session.items if item.module is request.module)
+    cases = [(item.callspec.params["query"], item.callspec.params["kind"]) for item in own]
+    with ThreadPoolExecutor(4) as pool:
+        yield {case: pool.submit(run, *case) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("kind", ["recorded", "odd"])
 @pytest.mark.parametrize("query", STATEMENTS)
-def test_query_equals_its_statement(spark, data_dir, query):
-    result = query(spark, data_dir).drop(*OPEN_COLUMNS.get(query, []))
-    plan = plan_of(result)
+def test_query_equals_its_statement(results, data_dirs, query, kind):
+    plan, rows = results[query, kind].result()
     assert not any(step in plan for step in ("Cartesian", "NestedLoop", "BatchEvalPython"))
-    assert_same_rows(result, run_sql(STATEMENTS[query], data_dir))
+    assert_same_rows(rows, run_sql(STATEMENTS[query], data_dirs[kind]))
 
 
+@pytest.mark.parametrize("kind", ["empty"])
 @pytest.mark.parametrize("query", named_queries().values())
-def test_empty_input_gives_no_rows(spark, empty_dir, query):
-    assert query(spark, empty_dir).collect() == []
+def test_no_input_gives_no_rows(results, query, kind):
+    _, rows = results[query, kind].result()
+    assert rows.num_rows == 0

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from contextlib import ExitStack
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -68,6 +69,15 @@ def test_settings_are_put_back(spark):
     assert spark.conf.getAll == before
 
 
+def test_overlapping_settings_may_end_in_any_order(spark):
+    first, second = (session_settings(spark, {"tickloom.trial": value}) for value in "12")
+    with ExitStack() as outer:
+        with first:
+            outer.enter_context(second)
+        assert spark.conf.get("tickloom.trial") == "2"
+    assert spark.conf.get("tickloom.trial", None) is None
+
+
 def test_appending_by_key_completes_and_never_repeats(tables):
     table = tables.table(RAW_QUOTES)
     assert table.read().isEmpty() and table.greatest("id") is None

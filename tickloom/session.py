@@ -2,16 +2,30 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
+# Micro-batches and iterative jobs run many small plans. These settings cut what each costs before
+# it starts: recording Python call sites, rendering the plan, and compiling the same code again.
+LEAN_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# Per session and setting: the user's own value, followed by the overrides now in force.
+_values: dict[tuple[SparkSession, str], list[str | None]] = {}
+_values_lock = threading.Lock()
+
 
 def build_session(app_name: str = "tickloom") -> SparkSession:
-    """The active session, or a new one configured by spark-submit and spark-defaults."""
+    """The active session, or a new one whose master and resources come from spark-submit."""
     return SparkSession.getActiveSession() or (
-        SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
+        SparkSession.builder.appName(app_name).config(map=LEAN_SETTINGS).getOrCreate()
     )
 
 
@@ -22,16 +36,27 @@ def shuffle_width(spark: SparkSession) -> int:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings inside the block and put the caller's own back afterwards."""
-    current = {key: spark.conf.get(key, None) for key in settings}
-    changed = {key: value for key, value in current.items() if value != settings[key]}
-    for key in changed:
-        spark.conf.set(key, settings[key])
+    """Apply SQL settings inside the block. The user's own return once no thread overrides them."""
+    with ExitStack() as stack:
+        for key, value in settings.items():
+            stack.enter_context(_override(spark, key, value))
+        yield
+
+
+@contextmanager
+def _override(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    with _values_lock:
+        values = _values.setdefault((spark, key), [spark.conf.get(key, None)])
+        spark.conf.set(key, value)
+        values.append(value)
     try:
         yield
     finally:
-        for key, value in changed.items():
-            if value is None:
+        with _values_lock:
+            del values[values.index(value, 1)]
+            if values[-1] is None:
                 spark.conf.unset(key)
             else:
-                spark.conf.set(key, value)
+                spark.conf.set(key, values[-1])
+            if len(values) == 1:
+                del _values[spark, key]

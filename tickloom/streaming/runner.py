@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -16,6 +17,16 @@ from tickloom.session import session_settings
 from tickloom.sources.files import batched_listing
 from tickloom.sources.folders import FolderTable
 
+_STREAM_SETTINGS = {
+    # Of two feeds, the slower one decides when a window is let go.
+    "spark.sql.streaming.multipleWatermarkPolicy": "min",
+    # Sessions are formed before the shuffle too, or the busiest currency would fill one task.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+}
+
+# A stream copies the session's settings as it starts, so streams start one at a time.
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -29,9 +40,14 @@ class Schedule:
         """Process what is there and stop."""
         return cls(checkpoint, interval=None)
 
-    def start(self, writer: DataStreamWriter) -> StreamingQuery:
+    def start(self, stream: DataFrame, writer: DataStreamWriter, mode: str) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return writer.trigger(**trigger).option("checkpointLocation", self.checkpoint).start()
+        writer = writer.trigger(**trigger).option("checkpointLocation", self.checkpoint)
+        # Appended windows are emitted by a batch without input. In update mode such a batch
+        # changes no group, and expired state can wait for the next real one.
+        idle_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": str(mode == "append")}
+        with _starting, session_settings(stream.sparkSession, _STREAM_SETTINGS | idle_batches):
+            return writer.outputMode(mode).start()
 
 
 class Batch(NamedTuple):
@@ -59,22 +75,19 @@ def start_batches(
         with scratch_scope(spark):
             handle(rows, Batch(stream_id, number))
 
-    return schedule.start(stream.writeStream.outputMode(output_mode).foreachBatch(run))
+    return schedule.start(stream, stream.writeStream.foreachBatch(run), output_mode)
 
 
 def start_appending(stream: DataFrame, table: FolderTable, schedule: Schedule) -> StreamingQuery:
     """Append finished rows through Spark's file sink, which commits each batch once."""
     writer = table.laid_out(stream).writeStream.format("parquet").option("path", table.path)
     layout = table.spec.partitioning
-    return schedule.start(writer.partitionBy(layout.name) if layout else writer)
+    return schedule.start(stream, writer.partitionBy(layout.name) if layout else writer, "append")
 
 
 def start_upserting(stream: DataFrame, table: FolderTable, schedule: Schedule) -> StreamingQuery:
     """After each batch, upsert the groups of a streaming aggregation that it changed."""
-    # A batch without input changes no group; expired state can wait for the next real one.
-    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-    with session_settings(stream.sparkSession, settings):
-        return start_batches(stream, lambda rows, _: table.upsert(rows), schedule, "update")
+    return start_batches(stream, lambda rows, _: table.upsert(rows), schedule, "update")
 
 
 def add_batch(
