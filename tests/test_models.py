@@ -80,6 +80,16 @@ def test_intervals_are_calibrated_and_tight(examples):
     assert np.abs(np.log(forecast / close)).mean() < naive_error
 
 
+def test_intervals_hold_for_short_lived_tokens_too():
+    chance = np.random.default_rng(16)
+    tokens = {f"T{n}": chance.normal(0, chance.uniform(0.005, 0.02), 5) for n in range(1000)}
+    births = {code: n % 290 for n, code in enumerate(tokens)}
+    examples = build_examples(ticks_from(trending_market() | tokens, births), at(hours=200))
+    scored = forecasts.forecast_close(examples).where("currency LIKE 'T%'")
+    inside = scored.where("close_rate BETWEEN low_rate AND high_rate")
+    assert 0.87 < inside.count() / scored.count() < 0.93
+
+
 @pytest.mark.parametrize(
     "forecast", [forecasts.forecast_direction, forecasts.forecast_move, forecasts.forecast_close]
 )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 from contextlib import ExitStack
 from datetime import datetime
 from pathlib import Path
@@ -108,6 +109,12 @@ def test_a_database_compares_codes_exactly_and_refuses_repeats(database):
     assert_rows(table.read(), rows)
 
 
+def test_numbers_that_a_database_cannot_hold_become_null(database):
+    table, hour = database.table(SUMMARY), datetime(2024, 1, 5)
+    table.append(frame([(hour, "A", math.nan, 1.0, math.inf)], SUMMARY.columns))
+    assert_rows(table.read(), [(hour, "A", None, 1.0, None)])
+
+
 def test_a_database_write_survives_a_task_that_commits_twice(database, monkeypatch):
     table, append = database.table(RAW_QUOTES), JdbcTable.append
 

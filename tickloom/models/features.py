@@ -15,8 +15,12 @@ from tickloom.scratch import store
 # Recent returns in units of the currency's usual move; they say where it is heading.
 TREND_FEATURES = ["trend_1", "trend_3", "trend_12"]
 
-# How lively the currency has been of late, how little is known of it, and the time of day.
-ACTIVITY_FEATURES = ["activity_3", "activity_12", "activity_all", "novelty", "day_sin", "day_cos"]
+# How lively the currency has been of late and overall, relative to its usual move.
+_LIVELINESS = ["activity_3", "activity_12", "activity_all"]
+
+# With those: the time of day, how little is known of the currency, and how far that lack of
+# knowledge should pull its usual move towards the market's.
+ACTIVITY_FEATURES = [*_LIVELINESS, "day_sin", "day_cos", "novelty", "pull"]
 
 _USUAL_MOVE_HOURS = 48
 _MAX_TREND = 3.0
@@ -56,14 +60,17 @@ def build_examples(ticks: DataFrame, test_from: datetime) -> DataFrame:
     def relative(name: str, neutral: float) -> Column:
         return F.coalesce(F.try_divide(name, "usual_move"), F.lit(neutral))
 
+    typical = F.lit(known.metrics["typical_move"] or 0.0)
+    from_typical = F.ln(typical) - F.ln("usual_move")
     time_of_day = F.pmod(hour_number("hour_start"), F.lit(24)) * (2 * math.pi / 24)
     return known.frame.withColumns(
         {
             **{name: _softly_limited(relative(name, 0)) for name in TREND_FEATURES},
-            **{name: F.ln((1 + relative(name, 1)) / 2) for name in ACTIVITY_FEATURES[:3]},
+            **{name: F.ln((1 + relative(name, 1)) / 2) for name in _LIVELINESS},
             "day_sin": F.sin(time_of_day),
             "day_cos": F.cos(time_of_day),
-            "usual_move": F.coalesce("usual_move", F.lit(known.metrics["typical_move"] or 0.0)),
+            "pull": F.col("novelty") * F.coalesce(from_typical, F.lit(0.0)),
+            "usual_move": F.coalesce("usual_move", typical),
         }
     )
 

@@ -14,15 +14,18 @@ from itertools import accumulate
 from pyspark.ml import Estimator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tickloom.functions.binding import array_literal
 from tickloom.market.bars import MAX_MOVE
 from tickloom.models.features import ACTIVITY_FEATURES, TREND_FEATURES
 
 _RIDGE = 1e-3
 _MAX_LOG_ODDS = 10.0
-_BINS_PER_LOG_UNIT = 500
+_STEPS_PER_LOG_UNIT = 500
+_AGE_CLASSES = 5
+_MIN_CALIBRATION_EXAMPLES = 30
 
 # Weights are cut to this many decimals, so that the order of summation leaves no trace in them.
 _DECIMALS = 6
@@ -80,17 +83,31 @@ def _error_quantile(examples: DataFrame, size: Column, share: float) -> Column:
     linear = GeneralizedLinearRegression(regParam=_RIDGE)
     moving = examples.where(usual > 0)
     scale = usual * F.exp(_fit(linear, moving, relative_size, ACTIVITY_FEATURES))
-    factor = _quantile(moving.where("is_training"), size / scale, share)
+    factor = _calibration(moving.where("is_training"), size / scale, share)
     return F.least(factor * scale, F.lit(2 * MAX_MOVE))
 
 
-def _quantile(rows: DataFrame, ratio: Column, share: float) -> float:
-    """A quantile from a logarithmic histogram; unlike a sketch's, it ignores the order of rows."""
-    bins = sorted(rows.groupBy(F.ceil(F.log1p(ratio) * _BINS_PER_LOG_UNIT)).count().collect())
-    if not bins:
-        return 1.0
-    passed = list(accumulate(count for _, count in bins))
-    return math.expm1(bins[bisect_left(passed, share * passed[-1])][0] / _BINS_PER_LOG_UNIT)
+def _calibration(training: DataFrame, ratio: Column, share: float) -> Column:
+    """The quantile of `ratio` among training examples with about as much history as each row.
+
+    Young currencies are harder to predict, and their share grows with the data. The quantiles
+    come from a logarithmic histogram, which unlike a sketch ignores the order of rows.
+    """
+    age = F.least(F.floor(F.log2(F.rint(1 / F.col("novelty")))), F.lit(_AGE_CLASSES - 1))
+    step = F.ceil(F.log1p(ratio) * _STEPS_PER_LOG_UNIT)
+    cells = sorted(training.groupBy(step.alias("step"), age.alias("age")).count().collect())
+
+    def quantile(cells: list[Row], fallback: float) -> float:
+        passed = [0, *accumulate(cell["count"] for cell in cells)]
+        if passed[-1] < _MIN_CALIBRATION_EXAMPLES:
+            return fallback
+        holding = cells[bisect_left(passed, share * passed[-1]) - 1]
+        return math.expm1(holding["step"] / _STEPS_PER_LOG_UNIT)
+
+    # Lacking examples, sizes are taken to be exponentially distributed.
+    pooled = quantile(cells, fallback=-math.log(1 - share))
+    by_age = ([cell for cell in cells if cell["age"] == n] for n in range(_AGE_CLASSES))
+    return array_literal([quantile(own, pooled) for own in by_age], "double")[age]
 
 
 def _fit(

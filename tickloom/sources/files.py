@@ -56,8 +56,12 @@ def write_partitioned(
         writer.save(path, file_format, "overwrite" if replace else "append", list(columns))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's guess at the size of `rows`: good enough for sizing tasks, and free."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def _bytes_per_task(rows: DataFrame) -> int:
     """A core's fair share of the estimated size, within the range of sensible file sizes."""
-    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    share = estimate // rows.sparkSession.sparkContext.defaultParallelism
+    share = estimated_bytes(rows) // rows.sparkSession.sparkContext.defaultParallelism
     return min(max(share, _MIN_TASK_BYTES), _MAX_TASK_BYTES)

@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField
 
+from tickloom.functions.rates import is_finite
 from tickloom.sources.files import empty_frame
 from tickloom.sources.tables import Span, Table, TableSpec
 
 # Column types in standard SQL, and where MySQL and MariaDB need others.
 _STANDARD_TYPES = {
-    "string": "VARCHAR(4000)",
+    "string": "VARCHAR(32672)",
     "float": "REAL",
     "double": "DOUBLE PRECISION",
     "timestamp": "TIMESTAMP",
@@ -26,11 +27,15 @@ _STANDARD_TYPES = {
 }
 _MYSQL_TYPES = {
     **_STANDARD_TYPES,
+    "string": "MEDIUMTEXT",
     "float": "FLOAT",
     "timestamp": "DATETIME(6)",
     "timestamp_ntz": "DATETIME(6)",
 }
 
+# The SQL states with which MySQL, PostgreSQL and Derby report an unknown table or schema.
+_NO_SUCH_TABLE = ("42S02", "42P01", "42X05", "42Y07")
+
 _TABLE_NAME = re.compile(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)?")
 _ROW_KEY = "row_key"
 _APPEND_ATTEMPTS = 3
@@ -72,6 +77,9 @@ class JdbcTable(Table):
     Databases often compare text without regard to case or trailing spaces, while currency codes
     must compare exactly. A key that holds text is therefore enforced through its hash, kept in
     the extra column `row_key`.
+
+    Only PostgreSQL can hold NaN and infinity. Elsewhere they are stored as null, since one junk
+    tick must not stop the hourly job for good.
     """
 
     def __init__(self, database: Database, spec: TableSpec, name: str):
@@ -98,8 +106,7 @@ class JdbcTable(Table):
             try:
                 connection.createStatement().execute(f"SELECT 1 FROM {self.name} WHERE 1 = 0")
             except Py4JJavaError as error:
-                # SQL states of class 42 say that the statement names something unknown.
-                if (error.java_exception.getSQLState() or "").startswith("42"):
+                if error.java_exception.getSQLState() in _NO_SUCH_TABLE:
                     return False
                 raise
         return True
@@ -121,6 +128,9 @@ class JdbcTable(Table):
     def append(self, rows: DataFrame) -> None:
         self.create()
         rows = self.spec.conform(rows)
+        if not self.database.url.startswith("jdbc:postgresql"):
+            floats = [name for name, kind in rows.dtypes if kind in ("float", "double")]
+            rows = rows.withColumns({name: F.when(is_finite(name), F.col(name)) for name in floats})
         if self._hashes_key:
             key_text = F.to_json(F.struct(*self.spec.key), {"timeZone": "UTC"})
             rows = rows.withColumn(_ROW_KEY, F.sha2(key_text, 256))

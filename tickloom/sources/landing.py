@@ -60,7 +60,7 @@ class LandingZone:
                 ((*parts, int(number[1])), f"{parent}/{name}")
                 for parts, parent in found
                 for name in self._files.names(self.root + parent)
-                if (number := re.fullmatch(rf"(?:{level}=)?([0-9]+)", name))
+                if (number := re.fullmatch(rf"(?:{level}=)?(0|[1-9][0-9]*)", name))
             )
             found = [child for child in children if low[:depth] <= child[0] < high]
         return sorted(HourFolder(datetime(*parts), path[1:]) for parts, path in found)

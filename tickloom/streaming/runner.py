@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickloom.defaults import BATCH_INTERVAL
 from tickloom.scratch import scratch_scope
-from tickloom.session import session_settings
+from tickloom.session import session_settings, shuffle_width
 from tickloom.sources.files import batched_listing
 from tickloom.sources.folders import FolderTable
 
@@ -30,23 +30,32 @@ _starting = threading.Lock()
 
 @dataclass(frozen=True)
 class Schedule:
-    """Where a stream keeps its checkpoint and how often it cuts a batch."""
+    """Where a stream keeps its checkpoint and how often it cuts a batch.
+
+    `partitions` takes the place of the session's shuffle partitions. Spark cannot adapt their
+    number in a stream with state, and keeps that of its first start.
+    """
 
     checkpoint: str
     interval: str | None = BATCH_INTERVAL
+    partitions: int | None = None
 
     @classmethod
-    def drain(cls, checkpoint: str) -> Schedule:
+    def drain(cls, checkpoint: str, partitions: int | None = None) -> Schedule:
         """Process what is there and stop."""
-        return cls(checkpoint, interval=None)
+        return cls(checkpoint, None, partitions)
 
     def start(self, stream: DataFrame, writer: DataStreamWriter, mode: str) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.trigger(**trigger).option("checkpointLocation", self.checkpoint)
-        # Appended windows are emitted by a batch without input. In update mode such a batch
-        # changes no group, and expired state can wait for the next real one.
-        idle_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": str(mode == "append")}
-        with _starting, session_settings(stream.sparkSession, _STREAM_SETTINGS | idle_batches):
+        spark = stream.sparkSession
+        settings = _STREAM_SETTINGS | {
+            "spark.sql.shuffle.partitions": str(self.partitions or shuffle_width(spark)),
+            # Appended windows are emitted by a batch without input. In update mode such a batch
+            # changes no group, and expired state can wait for the next real one.
+            "spark.sql.streaming.noDataMicroBatches.enabled": str(mode == "append"),
+        }
+        with _starting, session_settings(spark, settings):
             return writer.outputMode(mode).start()
 
 
