@@ -45,7 +45,7 @@ def test_streams_cut_a_batch_every_five_seconds_unless_told_otherwise():
     assert settings.zone == "Asia/Jerusalem"
 
 
-def test_the_stages_chain_from_responses_to_a_database(run, database, tmp_path):
+def test_the_stages_chain_from_responses_to_a_database(run, database, tmp_path, capsys):
     # The credentials are made up for the test; the embedded database does not check them.
     write_lines(tmp_path / "db.properties", "# comment", "user = APP", "password=made=up")
     common = "--landing @/landing --warehouse @/w"
@@ -60,6 +60,19 @@ def test_the_stages_chain_from_responses_to_a_database(run, database, tmp_path):
     run(f"compact {common}")
     assert len(data_files(tmp_path / "w/compacted_ticks")) == 1
 
+    run(f"list-expired --jdbc-url {database.url} {common}")
+    expired = [line.split("/landing/")[1] for line in capsys.readouterr().out.splitlines()]
+    assert expired == ["2024/1/5/12", "year=2024/month=1/day=5/hour=12"]
+
+
+def test_a_late_file_in_the_landing_zone_is_merged_once(spark, run, tmp_path):
+    line = json.dumps({"currency": "A", "rate": "1", "ts": at().isoformat()})
+    for count, name in enumerate(["first.json", "late.json"], start=1):
+        write_lines(tmp_path / "landing/2024/1/5/12" / name, line, '{"torn')
+        run("merge-files --ticks @/landing --from-landing --warehouse @/w")
+        summary = spark.read.parquet(str(tmp_path / "w/revisable_summary"))
+        assert_rows(summary.select("currency", "tick_count"), [("A", count)])
+
 
 def test_spot_quotes_reach_the_wide_table_and_the_range_alerts(spark, run, database, tmp_path):
     common = f"--jdbc-url {database.url} --warehouse @/w"

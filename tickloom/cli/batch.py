@@ -41,6 +41,8 @@ from tickloom.streaming.spot_ingest import RAW_QUOTES
 _TABLES = (WAREHOUSE, *DATABASE)
 _SUMMARY_TABLE = table_name("--summary-table", hourly_job.SUMMARY)
 _LOG_TABLE = table_name("--log-table", hourly_job.PROGRESS_LOG)
+_KEEP_DAYS = option("--keep-days", "age from which folders expire", type=int, default=KEEP_DAYS)
+_RETENTION = (_KEEP_DAYS, _LOG_TABLE, ZONE, NOW, *_TABLES)
 
 
 @command(RESPONSES, TOPIC, WAREHOUSE)
@@ -51,7 +53,7 @@ def publish(spark: SparkSession, settings: Namespace) -> None:
     publish_snapshots(options.responses(spark, settings), topic, unusable)
 
 
-@command(TICKS, TOPIC)
+@command(*TICKS, TOPIC)
 def republish(spark: SparkSession, settings: Namespace) -> None:
     """Refill a topic with snapshots rebuilt from landed ticks."""
     republish_snapshots(options.ticks(spark, settings), open_topic(spark, settings.topic))
@@ -92,12 +94,14 @@ def run_all(spark: SparkSession, settings: Namespace) -> None:
     )
 
 
-@command(table_name("--raw-table", RAW_QUOTES), table_name("--wide-table", WIDE_QUOTES), *_TABLES)
+@command(
+    table_name("--raw-table", RAW_QUOTES), table_name("--wide-table", WIDE_QUOTES), ZONE, *_TABLES
+)
 def load_wide(spark: SparkSession, settings: Namespace) -> None:
     """Copy new raw quotes to the wide table, beside the statistics of their hour."""
     tables = options.tables(spark, settings)
     raw = tables.table(RAW_QUOTES, settings.raw_table)
-    load_wide_table(raw.read(), tables.table(WIDE_QUOTES, settings.wide_table))
+    load_wide_table(raw.read(), tables.table(WIDE_QUOTES, settings.wide_table), settings.zone)
 
 
 @command(
@@ -118,7 +122,7 @@ def compact(spark: SparkSession, settings: Namespace) -> None:
     )
 
 
-@command(TICKS, WAREHOUSE, ZONE)
+@command(*TICKS, WAREHOUSE, ZONE)
 def merge_files(spark: SparkSession, settings: Namespace) -> None:
     """Merge landed files, late or not, into the revisable summary."""
     summary = RevisableSummary(options.warehouse(spark, settings), settings.zone)
@@ -126,7 +130,7 @@ def merge_files(spark: SparkSession, settings: Namespace) -> None:
 
 
 @command(
-    TICKS,
+    *TICKS,
     WAREHOUSE,
     ZONE,
     option("--start", "first local hour", type=wall_time, required=True),
@@ -135,7 +139,8 @@ def merge_files(spark: SparkSession, settings: Namespace) -> None:
 def recompute(spark: SparkSession, settings: Namespace) -> None:
     """Rebuild a range of hours in the revisable summary without replayed ticks."""
     summary = RevisableSummary(options.warehouse(spark, settings), settings.zone)
-    summary.recompute(options.ticks(spark, settings), settings.start, settings.end)
+    hour_range = (settings.start, settings.end)
+    summary.recompute(options.ticks(spark, settings, *hour_range), *hour_range)
 
 
 @command(option("--quotes", "Parquet with (id, currency, rate, ts)", required=True), WAREHOUSE)
@@ -144,22 +149,27 @@ def merge_history(spark: SparkSession, settings: Namespace) -> None:
     RateHistory(options.warehouse(spark, settings)).merge(spark.read.parquet(settings.quotes))
 
 
-@command(
-    TICKS,
-    option("--keep-days", "age from which folders expire", type=int, default=KEEP_DAYS),
-    _LOG_TABLE,
-    ZONE,
-    NOW,
-    *_TABLES,
-)
+def _retention_policy(spark: SparkSession, settings: Namespace) -> RetentionPolicy:
+    log = options.tables(spark, settings).table(hourly_job.PROGRESS_LOG, settings.log_table)
+    return RetentionPolicy.at(options.now(settings), log.read(), settings.keep_days)
+
+
+@command(*TICKS, *_RETENTION)
 def retain(spark: SparkSession, settings: Namespace) -> None:
     """Make a copy of the landed ticks without expired folders, and print where it is."""
-    log = options.tables(spark, settings).table(hourly_job.PROGRESS_LOG, settings.log_table)
     copy = LandingCopy(options.ticks(spark, settings), settings.warehouse)
-    copy.drop_expired(RetentionPolicy.at(options.now(settings), log.read(), settings.keep_days))
+    copy.drop_expired(_retention_policy(spark, settings))
     print(copy.zone.root)
 
 
+@command(LANDING, *_RETENTION)
+def list_expired(spark: SparkSession, settings: Namespace) -> None:
+    """Print the landing folders that are summarized and old enough to be removed."""
+    landing = LandingZone(spark, settings.landing)
+    for folder in landing.folders(end=_retention_policy(spark, settings).drop_before):
+        print(f"{landing.root}/{folder.name}")
+
+
 @command(option("path", "a landed Parquet file, or a folder of them"))
 def preview(spark: SparkSession, settings: Namespace) -> None:
     """Show the schema and the newest ticks of landed Parquet."""
@@ -191,6 +201,7 @@ COMMANDS = (
     recompute,
     merge_history,
     retain,
+    list_expired,
     preview,
     query,
 )

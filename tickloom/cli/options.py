@@ -11,10 +11,11 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.defaults import BATCH_INTERVAL, LOCAL_ZONE
+from tickloom.defaults import BATCH_INTERVAL, HOME_CURRENCY, LOCAL_ZONE
 from tickloom.functions.times import wall_now
 from tickloom.sources.folders import Warehouse
 from tickloom.sources.jdbc import Database
+from tickloom.sources.landing import LandingZone
 from tickloom.sources.recording import SCHEMAS
 from tickloom.sources.tables import TableSpec
 from tickloom.sources.topics import Start
@@ -69,7 +70,11 @@ KEYED = option("--keyed", "name new folders year=2024/month=1/...", action="stor
 TOPIC = option("--topic", "kafka://SERVERS/NAME, or a folder that stands in", required=True)
 TEXT_FOLDER = option("--folder", "folder that text files are dropped into", required=True)
 RESPONSES = option("--responses", "Parquet with polled API responses", required=True)
-TICKS = option("--ticks", "Parquet with landed ticks and their folder and file", required=True)
+HOME = option("--home", "currency that prices are in", default=HOME_CURRENCY)
+TICKS = (
+    option("--ticks", "Parquet with landed ticks and their folder and file", required=True),
+    option("--from-landing", "--ticks is the root of a JSON landing zone", action="store_true"),
+)
 ZONE = option("--zone", "time zone of the hour folders", default=LOCAL_ZONE)
 NOW = option("--now", "local time to take for the present", type=wall_time)
 ARRIVAL_CLOCK = option(
@@ -117,5 +122,9 @@ def responses(spark: SparkSession, settings: Namespace) -> DataFrame:
     return spark.read.schema(SCHEMAS["api_responses"]).parquet(settings.responses)
 
 
-def ticks(spark: SparkSession, settings: Namespace) -> DataFrame:
+def ticks(spark: SparkSession, settings: Namespace, *hour_range: datetime) -> DataFrame:
+    """The landed ticks. Of a landing zone, only the folders in `hour_range` are read."""
+    if settings.from_landing:
+        landing = LandingZone(spark, settings.ticks)
+        return landing.read_landed(landing.folders(*hour_range))
     return spark.read.parquet(settings.ticks)

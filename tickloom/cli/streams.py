@@ -11,6 +11,7 @@ from tickloom.cli import options
 from tickloom.cli.options import (
     ARRIVAL_CLOCK,
     DATABASE,
+    HOME,
     KEYED,
     LANDING,
     SCHEDULE,
@@ -33,6 +34,7 @@ from tickloom.streaming.spot_ingest import RAW_QUOTES, SpotIngest
 _STREAM = (WAREHOUSE, *SCHEDULE)
 _INTO_LANDING = (LANDING, KEYED, ZONE, *_STREAM)
 _RAW_TABLE = table_name("--raw-table", RAW_QUOTES)
+_SPOT_TOPIC = option("--spot-topic", "like --topic, for spot quotes", required=True)
 
 
 def _messages(spark: SparkSession, address: str) -> DataFrame:
@@ -138,7 +140,7 @@ def watch_rates(spark: SparkSession, settings: Namespace) -> None:
     ).awaitTermination()
 
 
-@command(TOPIC, option("--spot-topic", "like --topic, for spot quotes", required=True), *_STREAM)
+@command(TOPIC, _SPOT_TOPIC, HOME, *_STREAM)
 def watch_spreads(spark: SparkSession, settings: Namespace) -> None:
     """Keep spot prices beside snapshot rates for every quarter hour."""
     windows.start_feed_spreads(
@@ -146,6 +148,7 @@ def watch_spreads(spark: SparkSession, settings: Namespace) -> None:
         _messages(spark, settings.topic),
         options.warehouse(spark, settings).table(windows.FEED_SPREADS),
         options.schedule(settings),
+        home=settings.home,
     ).awaitTermination()
 
 
@@ -162,7 +165,7 @@ def watch_jumps(spark: SparkSession, settings: Namespace) -> None:
     ).awaitTermination()
 
 
-@command(TOPIC, _RAW_TABLE, *DATABASE, *_STREAM)
+@command(TOPIC, _RAW_TABLE, HOME, *DATABASE, *_STREAM)
 def watch_ranges(spark: SparkSession, settings: Namespace) -> None:
     """Raise an alert when a spot price leaves the previous day's range in the raw table."""
     raw = options.tables(spark, settings).table(RAW_QUOTES, settings.raw_table)
@@ -171,6 +174,7 @@ def watch_ranges(spark: SparkSession, settings: Namespace) -> None:
         alerts.previous_day_ranges(raw.read()),
         options.warehouse(spark, settings).table(alerts.BREAKOUTS),
         options.schedule(settings),
+        settings.home,
     ).awaitTermination()
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.binding import ColumnOrName, as_column, let
 
-MEMBERS_TYPE = "array<struct<currency:string,rate:string>>"
+_MEMBERS_TYPE = "array<struct<currency:string,rate:string>>"
 
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
@@ -43,13 +43,13 @@ def payload_text(payload: ColumnOrName) -> Column:
 
 
 def _parse_to_end(text: ColumnOrName, schema: str) -> Column:
-    """The elements of `[text, end mark]` as `pair`, and a non-null `damage` if any did not fit.
+    """The elements of `[text, end mark]` as `_pair_`, and a `damage` if any did not fit.
 
     `from_json` stops after the first value and would accept two run-together lines. The mark is
     the second of two elements only if the text is one value with nothing after it.
     """
-    wrapped = F.concat(F.lit('{"pair":['), text, F.lit(f",{_END_MARK}]}}"))
-    return F.from_json(wrapped, f"pair array<{schema}>, damage string", _STANDARD_JSON)
+    wrapped = F.concat(F.lit('{"_pair_":['), text, F.lit(f",{_END_MARK}]}}"))
+    return F.from_json(wrapped, f"_pair_ array<{schema}>, damage string", _STANDARD_JSON)
 
 
 def _is_json(text: ColumnOrName) -> Column:
@@ -64,7 +64,7 @@ def _parse_object(
     """`use` of a whole object, read as a struct of `fields` or else as a map of texts."""
 
     def checked(parsed: Column) -> Column:
-        pair = parsed["pair"]
+        pair = parsed["_pair_"]
         is_object = (F.size(pair) == 2) & pair[1][_END].isNotNull() & pair[0].isNotNull()
         # Spark reads on past a field of the wrong type, and at times past a syntax error too.
         is_intact = parsed["damage"].isNull() | _is_json(text)
@@ -90,7 +90,7 @@ def _members(text: ColumnOrName, fields: str | None, rates: Callable[[Column], C
         has_numbers = text.rlike(r":\s*+[-\d]")
         return F.when(has_numbers, F.zip_with(members, spellings, respelled)).otherwise(members)
 
-    return let(as_column(text), parse).cast(MEMBERS_TYPE)
+    return let(as_column(text), parse).cast(_MEMBERS_TYPE)
 
 
 def snapshot_members(text: ColumnOrName) -> Column:

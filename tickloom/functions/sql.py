@@ -4,6 +4,9 @@ Each statement says what its query returns in the most direct way, with no thoug
 tests compare the two. The constants here are common table expressions for a WITH clause.
 """
 
+from tickloom.defaults import HOME_CURRENCY, LOCAL_ZONE
+from tickloom.sources.recording import RECORDING_END
+
 
 def utc_floor(instant: str, seconds: int = 3600) -> str:
     return f"to_timestamp(floor(epoch({instant}) / {seconds}) * {seconds})"
@@ -14,7 +17,7 @@ def utc_date(instant: str) -> str:
 
 
 def wall_hour(instant: str) -> str:
-    return f"date_trunc('hour', timezone('Asia/Jerusalem', {instant}))"
+    return f"date_trunc('hour', timezone('{LOCAL_ZONE}', {instant}))"
 
 
 def folder_name(instant: str) -> str:
@@ -50,7 +53,7 @@ def statistics(rate: str = "rate") -> str:
 
 
 FOLDER_HOUR = "strptime(hour_dir, '%Y/%m/%d/%H')"
-OPEN_HOUR = "TIMESTAMP '2024-03-30 19:00:00'"
+OPEN_HOUR = f"date_trunc('hour', TIMESTAMP '{RECORDING_END}')"
 CURSOR = "(SELECT date_trunc('hour', max(insert_timestamp)) FROM process_log)"
 PAYLOAD = json_object("try(decode(msg_value))")
 
@@ -104,4 +107,4 @@ SPOTS = f"""spots AS (
 SPOT_PRICES = f"""{SPOTS},
 prices AS (
     SELECT msg_partition, msg_offset, sent_at, base AS currency, amount FROM spots
-    WHERE base IS NOT NULL AND counter = 'ORU' AND amount > 0 AND isfinite(amount))"""
+    WHERE base IS NOT NULL AND counter = '{HOME_CURRENCY}' AND amount > 0 AND isfinite(amount))"""

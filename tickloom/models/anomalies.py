@@ -58,7 +58,7 @@ def score_ticks(ticks: DataFrame) -> DataFrame:
 
 def _nearest_level(value: Column) -> Column:
     """If the rate jumps within an hour, ticks on the shorter side match a neighbour's level."""
-    distances = {level: F.abs(F.ln(value / F.col(level))) for level in _LEVELS}
+    distances = {level: F.abs(value - F.col(level)) / F.least(value, level) for level in _LEVELS}
     least = F.least(*distances.values())
     nearest = (F.when(distance == least, F.col(level)) for level, distance in distances.items())
     return F.coalesce(*nearest, "level")

@@ -26,6 +26,7 @@ from tickloom.operators.statistics import (
 from tickloom.operators.ticks import with_float_rate
 from tickloom.scratch import materialize, scratch_scope
 from tickloom.sources.folders import Warehouse
+from tickloom.sources.landing import name_of_folder
 from tickloom.sources.tables import ByDay, ByHour, Span, TableSpec
 
 REVISABLE_SUMMARY = TableSpec(
@@ -102,7 +103,7 @@ class RevisableSummary:
 
     def _counted(self, files: DataFrame) -> DataFrame | None:
         """Those of `files` that the summary covers; None in the usual case that all are new."""
-        recorded = self._files.read().join(files, _FILE, "left_semi")
+        recorded = self._files.read(Span.of(files, "hour_start")).join(files, _FILE, "left_semi")
         span = Span.of(recorded, "hour_start")
         if span is None:
             return None
@@ -140,7 +141,7 @@ def _folder_names(start: datetime, end: datetime) -> list[str]:
     """The folders of an hour range. Unlike a parsed hour, a list of names reaches the scan."""
     step = timedelta(hours=1)
     hours = (start_of_hour(start) + n * step for n in range((end - start) // step + 2))
-    return [f"{h.year}/{h.month}/{h.day}/{h.hour}" for h in hours if start <= h < end]
+    return [name_of_folder(hour) for hour in hours if start <= hour < end]
 
 
 def _add_up(rows: DataFrame) -> DataFrame:

@@ -34,7 +34,10 @@ def with_hour_statistics(quotes: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame
 
 
 def load_wide_table(quotes: DataFrame, wide: Table, zone: str = LOCAL_ZONE) -> None:
-    """Add the (id, currency, rate, ts) quotes that `wide` does not hold yet."""
+    """Add the (id, currency, rate, ts) quotes that `wide` does not hold yet.
+
+    Stored rows never change, so their statistics are those at the time of their `insert_date`.
+    """
     repeated = quotes.groupBy("id").count().where(F.col("count") > 1).first()
     if repeated:
         raise ValueError(f"quote id {repeated['id']} occurs {repeated['count']} times")

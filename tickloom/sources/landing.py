@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import hour_parts, wall_hours_between, wall_literal
+from tickloom.operators.ticks import parse_json_lines
 from tickloom.sources.files import empty_frame, load, write_partitioned
 from tickloom.sources.filesystem import FileSystem, OwnFolder
+from tickloom.sources.recording import SCHEMAS
 
 TICK_COLUMNS = "currency string, rate string, ts timestamp"
 
@@ -35,6 +37,11 @@ class HourFolder(NamedTuple):
     name: str
 
 
+def name_of_folder(hour: datetime, keyed: bool = False) -> str:
+    parts = ((level, getattr(hour, level)) for level in _LEVELS)
+    return "/".join(f"{level}={number}" if keyed else str(number) for level, number in parts)
+
+
 class LandingZone:
     """The zone under `root`. New JSON goes into keyed folders if `keyed`, else into bare ones."""
 
@@ -69,6 +76,24 @@ class LandingZone:
         """(line_text, hour_dir) of the JSON files as they are, for jobs that account for each."""
         return self._read("text", "line_text string", folders)
 
+    def read_landed(self, folders: Sequence[HourFolder] | None = None) -> DataFrame:
+        """(currency, rate, ts, hour_dir, file_id, landed_at), as the checks and repairs take them.
+
+        Lines without a currency or a readable time are left out. A file's id is a hash of its
+        name, and it landed when it was last modified.
+        """
+        folders = self.folders() if folders is None else folders
+        if not folders:
+            return empty_frame(self.spark, SCHEMAS["landed_ticks"])
+        lines = self.read_lines(folders).withColumns(
+            {
+                "file_id": F.xxhash64("hour_dir", "_metadata.file_name"),
+                "landed_at": F.col("_metadata.file_modification_time"),
+            }
+        )
+        ticks = parse_json_lines(lines).dropna(subset=["currency", "ts"])
+        return ticks.select("currency", "rate", "ts", "hour_dir", "file_id", "landed_at")
+
     def read_ticks(self, folders: Sequence[HourFolder] | None = None) -> DataFrame:
         """(currency, rate, ts, hour_dir) of JSON files known to be whole; a torn line fails."""
         return self._read("json", TICK_COLUMNS, folders, mode="FAILFAST")
@@ -121,7 +146,8 @@ class LandingZone:
         serve here: it writes only keyed folders, and only one stream to a root.
         """
         staging, label = f"{self.root}/_staging", f"{feed}-{batch_id}"
-        for attempt, _ in self._files.matches(staging, f"{label}.*/{_COMPLETE}"):
+        if complete := self._files.matches(staging, f"{label}.*/{_COMPLETE}"):
+            [(attempt, _)] = complete
             self._move_into_place(f"{staging}/{attempt}/files")
             return
 
@@ -140,8 +166,7 @@ class LandingZone:
     def _move_into_place(self, staged: str) -> None:
         def move(partition: str, file: str) -> None:
             hour = _ORIGIN + timedelta(hours=int(partition.removeprefix("hour_start=")))
-            prefixes = (f"{level}=" if self._keyed else "" for level in _LEVELS)
-            folder = "/".join([self.root, *map("{}{}".format, prefixes, hour.timetuple())])
+            folder = f"{self.root}/{name_of_folder(hour, self._keyed)}"
             self._files.make_folder(folder)
             self._files.move(f"{staged}/{partition}/{file}", f"{folder}/{file}")
 

@@ -48,14 +48,18 @@ BREAKOUTS = TableSpec(
 
 
 def rate_jumps(rates: DataFrame, threshold: float) -> DataFrame:
-    """The (currency, ts, rate) rows that differ from the one before by more than `threshold`."""
+    """The (currency, ts, rate) rows that differ from the one before by more than `threshold`.
+
+    A currency's first row is compared with its `remembered` (ts, rate), if that is not null.
+    """
     before = earlier(F.max, F.struct("ts", "rate"))
+    previous = F.coalesce("before", "remembered")
     return (
         with_running(rates, ["currency"], Blocks.fit(rates, "ts"), before=before)
-        .withColumns({"previous_ts": F.col("before.ts"), "previous_rate": F.col("before.rate")})
+        .withColumns({"previous_ts": previous["ts"], "previous_rate": previous["rate"]})
         .withColumn("change_ratio", F.col("rate") / F.col("previous_rate"))
         .where(~F.col("change_ratio").between(1 - threshold, 1 + threshold))
-        .drop("before")
+        .drop("before", "remembered")
     )
 
 
@@ -74,14 +78,9 @@ def start_jump_alerts(
 
     def handle(ticks: DataFrame, _: Batch) -> None:
         last_rates.recover()
-        remembered = last_rates.read()
-        seen = remembered.select("currency", F.col("ts").alias("seen_until"))
-        rates = materialize(
-            join_lookup(one_rate_per_instant(ticks), seen, ["currency"], "left")
-            .where("seen_until IS NULL OR ts > seen_until")
-            .drop("seen_until")
-            .unionByName(remembered)
-        )
+        remembered = last_rates.read().selectExpr("currency", "struct(ts, rate) AS remembered")
+        joined = join_lookup(one_rate_per_instant(ticks), remembered, ["currency"], "left")
+        rates = materialize(joined.where("remembered IS NULL OR ts > remembered.ts"))
         _append_alerts(alerts, rate_jumps(rates, threshold), "ts")
         newest = [F.max("ts").alias("ts"), F.max_by("rate", "ts").alias("rate")]
         last_rates.upsert(rates.groupBy("currency").agg(*newest))

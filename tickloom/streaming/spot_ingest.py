@@ -33,7 +33,10 @@ QUOTE_IDS = TableSpec(
 )
 
 REJECTED_QUOTES = TableSpec(
-    "rejected_spot_messages", f"{MESSAGE_COLUMNS}, verdict string", key=tuple(MESSAGE_KEY)
+    "rejected_spot_messages",
+    f"{MESSAGE_COLUMNS}, verdict string",
+    key=tuple(MESSAGE_KEY),
+    partitioning=ByDay("sent_at"),
 )
 
 
