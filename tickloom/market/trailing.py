@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import HOUR, floor_time, shift
+from tickloom.operators.lookup import join_lookup
 from tickloom.operators.ordered import Blocks, combine, earlier, later, with_running
 from tickloom.operators.ticks import usable_quotes
 
@@ -15,40 +18,48 @@ _AGGREGATES = {"quote_count": F.sum, "rate_sum": F.sum, "min_rate": F.min, "max_
 def trailing_statistics(quotes: DataFrame, length: int = HOUR) -> DataFrame:
     """Count, mean and extremes of a currency's quotes in (ts - length, ts], for every quote.
 
+    Quotes of one instant share their span, so spans are computed per instant and joined back.
+    """
+    quotes = usable_quotes(quotes)
+    instants = quotes.groupBy("currency", "ts").agg(
+        F.count("*").alias("quote_count"),
+        F.sum("rate").alias("rate_sum"),
+        F.min("rate").alias("min_rate"),
+        F.max("rate").alias("max_rate"),
+    )
+    spans = _span_totals(instants, Blocks.fit(quotes, "ts"), length)
+    return (
+        join_lookup(quotes, spans, ["currency", "ts"])
+        .withColumn("average_rate", F.col("rate_sum") / F.col("quote_count"))
+        .select("id", "currency", "ts", "quote_count", "average_rate", "min_rate", "max_rate")
+    )
+
+
+def _span_totals(instants: DataFrame, blocks: Blocks, length: int) -> DataFrame:
+    """Replace each instant's totals by those of the span that ends with it.
+
     A sliding frame would re-aggregate its whole span for every row, which is quadratic in the
     density of quotes. But with time cut into periods of `length`, a span is always the beginning
-    of the quote's own period plus the end of the period before. So each instant's totals are
-    entered twice, at their own time and one period later, and a forward and a backward running
+    of the instant's own period plus the end of the period before. So each instant is entered
+    twice, at its own time and as an echo one period later, and a forward and a backward running
     aggregate give the two halves.
     """
-    quotes = usable_quotes(quotes)
-    instants = (
-        quotes.groupBy("currency", "ts")
-        .agg(
-            F.count("*").alias("quote_count"),
-            F.sum("rate").alias("rate_sum"),
-            F.min("rate").alias("min_rate"),
-            F.max("rate").alias("max_rate"),
-        )
-        .withColumn("delay", F.explode(F.array(F.lit(0), F.lit(length))))
-        .withColumn("ts", shift("ts", F.col("delay")))
-    )
-    # Totals have no id, which sorts them before the quotes of the same time.
+    # An echo sorts before an instant of the same time, which keeps it out of that one's span.
+    is_echo = F.col("offset") < 0
     timeline = (
-        quotes.select("id", "currency", "ts")
-        .unionByName(instants, allowMissingColumns=True)
+        instants.withColumn("offset", F.explode(F.array(F.lit(-length), F.lit(0))))
+        .withColumn("ts", shift("ts", -F.col("offset")))
         .withColumn("period", floor_time("ts", length))
     )
-
     halves, wholes = {}, {}
     for name, aggregate in _AGGREGATES.items():
-        halves[f"new_{name}"] = earlier(aggregate, F.when(F.col("delay") == 0, F.col(name)))
-        halves[f"old_{name}"] = later(aggregate, F.when(F.col("delay") > 0, F.col(name)))
-        wholes[name] = combine(aggregate, F.col(f"new_{name}"), F.col(f"old_{name}"))
+        halves[f"new_{name}"] = earlier(aggregate, F.when(~is_echo, F.col(name)))
+        halves[f"old_{name}"] = later(aggregate, F.when(is_echo, F.col(name)))
+        others = combine(aggregate, F.col(f"new_{name}"), F.col(f"old_{name}"))
+        wholes[name] = combine(aggregate, F.col(name), others)
     return (
-        with_running(timeline, ["currency", "period"], Blocks.fit(quotes, "ts", "id"), **halves)
-        .where(F.col("id").isNotNull())
+        with_running(timeline, ["currency", "period"], replace(blocks, tiebreak="offset"), **halves)
+        .where(~is_echo)
         .withColumns(wholes)
-        .withColumn("average_rate", F.col("rate_sum") / F.col("quote_count"))
-        .select("id", "currency", "ts", "quote_count", "average_rate", "min_rate", "max_rate")
+        .select(*instants.columns)
     )

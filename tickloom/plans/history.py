@@ -40,6 +40,8 @@ def winning_quotes(quotes: DataFrame) -> DataFrame:
 
 
 class RateHistory:
+    """The history table in `warehouse`, with the observations that it is derived from."""
+
     def __init__(self, warehouse: Warehouse):
         self._spark = warehouse.spark
         self._intervals = warehouse.table(INTERVALS)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.defaults import LOCAL_ZONE
@@ -13,7 +13,6 @@ from tickloom.functions.times import (
     folder_hour,
     numbered_wall_hour,
     start_of_hour,
-    wall_hour,
     wall_hour_number,
 )
 from tickloom.operators.lookup import join_lookup
@@ -48,8 +47,17 @@ _FILE = ["hour_dir", "file_id", "landed_at"]
 
 
 def with_lateness(ticks: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    """Add `is_late`: whether the tick's file appeared after its folder's hour had closed."""
-    return ticks.withColumn("is_late", wall_hour("landed_at", zone) > folder_hour("hour_dir"))
+    """Add `is_late`: whether the tick's file appeared after its folder's hour had closed.
+
+    Parsing a folder's name is slow, so it is done once per folder and landing hour, not per tick.
+    """
+    ticks = ticks.withColumn("landed", wall_hour_number("landed_at", zone))
+    verdicts = ticks.select("hour_dir", "landed").distinct().withColumn("is_late", _is_late())
+    return join_lookup(ticks, verdicts, ["hour_dir", "landed"]).drop("landed")
+
+
+def _is_late() -> Column:
+    return numbered_wall_hour("landed") > folder_hour("hour_dir")
 
 
 class RevisableSummary:
@@ -116,7 +124,6 @@ class RevisableSummary:
         """Record `files` under a new revision and return partial summary rows of their ticks."""
         revision = uuid.uuid4().hex
         self._files.append(files.withColumn("revision", F.lit(revision)))
-        is_late = numbered_wall_hour("landed") > folder_hour("hour_dir")
         return (
             with_float_rate(ticks)
             .withColumn("landed", wall_hour_number("landed_at", self._zone))
@@ -124,7 +131,7 @@ class RevisableSummary:
             .agg(tick_count(), *partial_statistics())
             .withColumns(
                 {
-                    "late_count": F.when(is_late, F.col("tick_count")).otherwise(0),
+                    "late_count": F.when(_is_late(), F.col("tick_count")).otherwise(0),
                     "hour_start": folder_hour("hour_dir"),
                     "recomputed": F.lit(recomputed),
                     "revisions": F.array(F.lit(revision)),

@@ -17,6 +17,8 @@ ArrivalClock = Literal["batch", "file", "folder"]
 
 
 class TextFolder:
+    """A watched folder. Producers must move finished files into it, not write them in place."""
+
     def __init__(self, spark: SparkSession, path: str, clock: ArrivalClock = "batch"):
         self.spark = spark
         self.path = path

@@ -26,6 +26,8 @@ _STORED_COLUMNS = f"{MESSAGE_COLUMNS}, origin string"
 
 
 class Topic(ABC):
+    """What publishers and consumers need of a topic, wherever it is kept."""
+
     @abstractmethod
     def read(self, since: datetime | None = None) -> DataFrame:
         """The messages that the topic holds now, or those sent from the time `since` on."""
