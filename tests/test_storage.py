@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections import Counter
 from contextlib import ExitStack
 from datetime import datetime
 from pathlib import Path
@@ -151,6 +152,15 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(warehouse):
     assert len(table.read(Span.of(quotes(changes), "ts")).inputFiles()) == 1
 
 
+def test_a_crowded_partition_is_written_by_several_tasks(spark, warehouse):
+    day = F.when(F.col("id") < 1000, F.lit(at(days=1))).otherwise(F.lit(at()))
+    columns = {"currency": F.lit("A"), "rate": F.rand(0), "ts": day}
+    table = warehouse.table(RAW_QUOTES)
+    table.append(spark.range(0, 1_000_000, numPartitions=8).withColumns(columns))
+    files = Counter(path.parts[0] for path in data_files(table.path))
+    assert files["day=2024-01-06"] == 1 and files["day=2024-01-05"] > 1
+
+
 def test_a_merge_that_dies_while_swapping_partitions_loses_nothing(warehouse, monkeypatch):
     table, replace = warehouse.table(RAW_QUOTES), FolderTable.replace
     table.append(quotes(QUOTES))

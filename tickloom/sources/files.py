@@ -56,12 +56,13 @@ def write_partitioned(
         writer.save(path, file_format, "overwrite" if replace else "append", list(columns))
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's guess at the size of `rows`: good enough for sizing tasks, and free."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all that `rows` are computed from: good enough for sizing tasks, and free."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size()))
 
 
 def _bytes_per_task(rows: DataFrame) -> int:
-    """A core's fair share of the estimated size, within the range of sensible file sizes."""
-    share = estimated_bytes(rows) // rows.sparkSession.sparkContext.defaultParallelism
+    """A core's fair share of the input, within the range of sensible file sizes."""
+    share = input_bytes(rows) // rows.sparkSession.sparkContext.defaultParallelism
     return min(max(share, _MIN_TASK_BYTES), _MAX_TASK_BYTES)

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.defaults import LOCAL_ZONE
 from tickloom.scratch import scratch_path
 from tickloom.session import shuffle_width
-from tickloom.sources.files import estimated_bytes
+from tickloom.sources.files import input_bytes
 from tickloom.sources.filesystem import FileSystem
 from tickloom.sources.text_feed import TextFolder
 from tickloom.streaming.runner import Schedule, run_together
@@ -68,7 +68,7 @@ def replay(
 ) -> None:
     """Deliver all rows of `feeds`, draining the job that `start` launches after each delivery."""
     spark = feeds[0].rows.sparkSession
-    needed = sum(estimated_bytes(feed.rows) for feed in feeds) // _BYTES_PER_PARTITION
+    needed = sum(input_bytes(feed.rows) for feed in feeds) // _BYTES_PER_PARTITION
     partitions = min(max(needed, spark.sparkContext.defaultParallelism), shuffle_width(spark))
     schedule = Schedule.drain(scratch_path(spark, "checkpoint"), partitions)
     for parts in zip(*(slices(feed.rows, F.unix_micros(feed.time), deliveries) for feed in feeds)):
