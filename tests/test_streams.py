@@ -18,8 +18,8 @@ from tickloom.sources.text_feed import TextFolder
 from tickloom.sources.topics import FolderTopic
 from tickloom.streaming import alerts, dedup, ingest, late_lines, latest, windows
 from tickloom.streaming.offsets import OffsetIngest
-from tickloom.streaming.replay import Feed, slices
-from tickloom.streaming.runner import Schedule
+from tickloom.streaming.replay import Feed, replay
+from tickloom.streaming.runner import Schedule, start_batches
 from tickloom.streaming.spot_ingest import RAW_QUOTES, REJECTED_QUOTES, SpotIngest
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -35,11 +35,14 @@ def state_rows(query) -> list[int]:
     return [operator["numRowsTotal"] for operator in query.lastProgress["stateOperators"]]
 
 
-def test_slices_keep_equal_positions_together():
-    rows = frame(zip([5] * 50 + list(range(50))), "n long")
-    parts = [sorted(listed(part)) for part in slices(rows, F.col("n"), 4)]
-    assert sum(parts, []) == sorted(listed(rows))
-    assert sum((5,) in part for part in parts) == 1
+@pytest.mark.parametrize("deliveries", [1, 6])
+def test_a_replay_keeps_time_order_and_equal_times_together(deliveries):
+    times = [at(5)] * 50 + [at(minutes) for minutes in range(50, 0, -1)]
+    feed, batches = Feed(frame(zip(times), "sent_at timestamp")), []
+    job = partial(start_batches, feed.stream, lambda rows, _: batches.append(sorted(listed(rows))))
+    replay(job, feed, deliveries=deliveries)
+    assert sum(batches, []) == sorted(zip(times))
+    assert sum((at(5),) in batch for batch in batches) == 1 and len(batches) > deliveries / 2
 
 
 @pytest.mark.parametrize("stop", [(LandingZone, "land"), (BatchTable, "write")])
@@ -130,8 +133,9 @@ def test_reingest_starts_where_told(topic, landing, warehouse, schedule, start,
     for step in ("merge", "append"):
         with stop_after(FolderTable, step):
             drain(partial(job.start, schedule))
-    drain(partial(job.start, schedule))
-    assert_rows(job.positions(), positions)
+    for resumed in (schedule, Schedule.drain(warehouse.path("new_checkpoint"))):
+        drain(partial(job.start, resumed))
+        assert_rows(job.positions(), positions)
     assert landing.read_ticks().count() == sum(position[-1] for position in positions)
 
 
@@ -185,12 +189,13 @@ def test_a_pause_of_exactly_the_limit_does_not_end_a_session(topic, warehouse, s
 def test_late_lines_are_diverted_and_counted_once(warehouse, schedule):
     arrivals = {1: at(), 3: at(70), 9: at(71)}
     lines = [(f"A,{rate},2024-01-05 10:00:00", arrival) for rate, arrival in arrivals.items()]
-    feed = Feed.of_rows(frame(lines, ingest.INVALID_LINES.columns), "arrived_at")
+    feed = Feed(frame(lines, ingest.INVALID_LINES.columns), "arrived_at")
     summary = warehouse.table(late_lines.LINE_SUMMARY)
     diverted = warehouse.batch_table(late_lines.LATE_LINES)
     job = partial(late_lines.start_line_summary, feed.stream, summary, diverted, schedule)
-    for part in (lines[:1], lines[1:]):
-        feed.deliver(frame(part, ingest.INVALID_LINES.columns))
+    feed.prepare(2)
+    for delivery in range(2):
+        feed.deliver(delivery)
         with stop_after(FolderTable, "merge"):
             drain(job)
         drain(job)

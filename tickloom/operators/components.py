@@ -39,7 +39,8 @@ def connected_groups(
         remaining = store(_contracted(remaining.frame, leaders, scope))
         steps.append(leaders)
 
-    graphs = remaining.frame.withColumn("graph", F.xxhash64(F.lit(0), *scope))
+    # The constant gives the one graph of an empty scope something to be grouped by.
+    graphs = remaining.frame.withColumn("graph", F.lit(0))
     labels = scan_groups(
         graphs, [*scope, "graph"], ["a", "b"], _union_find, "currency string, label string"
     ).drop("graph")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from tickloom.functions.binding import ColumnOrName
+from tickloom.functions.binding import ColumnOrName, array_literal
 from tickloom.session import shuffle_width
 
 BLOCK = "block"
@@ -68,6 +68,17 @@ class Blocks:
         return ranged.select(*rows.columns, F.coalesce(block.cast("long"), F.lit(0)).alias(BLOCK))
 
 
+def with_slice(rows: DataFrame, order: str, count: int) -> DataFrame:
+    """Add `slice`, which numbers up to `count` similar-sized consecutive ranges of `order` from 0.
+
+    Unlike blocks, slices keep equal values together. They suit feeding a job piece by piece.
+    """
+    shares = array_literal([n / count for n in range(1, count)], "double")
+    [cuts] = rows.agg(F.percentile_approx(_position(rows, order), shares, 50 * count)).first()
+    ranged = _with_range(rows, _position(rows, order), sorted(set(cuts or [])), "slice")
+    return ranged.select(*rows.columns, F.col("slice").cast("int"))
+
+
 def _position(rows: DataFrame, name: str) -> Column:
     is_time = isinstance(rows.schema[name].dataType, TimestampType)
     return (F.unix_micros(name) if is_time else F.col(name)).cast("double")

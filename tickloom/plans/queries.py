@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tickloom.defaults import LOCAL_ZONE
 from tickloom.functions import sql
 from tickloom.functions.times import folder_hour
+from tickloom.operators.ordered import with_slice
 from tickloom.plans import publish, summaries
 from tickloom.plans.catch_up import BROKEN_LINES, PROGRESS_LOG, SUMMARY, catch_up
 from tickloom.plans.compaction import COMPACTED_TICKS, compact_landing
@@ -27,7 +28,6 @@ from tickloom.sources.landing import LandingZone
 from tickloom.sources.recording import RECORDING_END, read_table
 from tickloom.sources.text_feed import TextFolder
 from tickloom.sources.topics import FolderTopic
-from tickloom.streaming.replay import slices
 
 _TEXT_STATISTICS = sql.statistics(sql.number("rate"))
 _MEMBER = f"{sql.ascii_json_string('currency')} || ': ' || {sql.ascii_json_string('rate')}"
@@ -298,6 +298,7 @@ FROM changes
 def rate_history_merge(spark: SparkSession, data_dir: str, loads: int = 2) -> DataFrame:
     """Build each currency's validity intervals from the stored quotes, in `loads` by id."""
     history = RateHistory(Warehouse.scratch(spark))
-    for load in slices(read_table(spark, data_dir, "raw_rates"), F.col("id"), loads):
-        history.merge(load)
+    quotes = with_slice(read_table(spark, data_dir, "raw_rates"), "id", loads)
+    for load in range(loads):
+        history.merge(quotes.where(F.col("slice") == load))
     return history.read()

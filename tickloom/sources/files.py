@@ -17,6 +17,9 @@ ONLY_WRITTEN_PARTITIONS = {"partitionOverwriteMode": "dynamic"}
 _MIN_TASK_BYTES = 2 * 1024 * 1024
 _MAX_TASK_BYTES = 128 * 1024 * 1024
 
+# Spark puts the size of a source that gives none at several exabytes.
+_UNKNOWN_SIZE = 2**58
+
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -56,13 +59,17 @@ def write_partitioned(
         writer.save(path, file_format, "overwrite" if replace else "append", list(columns))
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The size of all that `rows` are computed from: good enough for sizing tasks, and free."""
+def input_bytes(rows: DataFrame) -> int | None:
+    """The size of all that `rows` are computed from; None if a source, say JDBC, does not tell."""
     leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size()))
+    size = sum(int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size()))
+    return size if size < _UNKNOWN_SIZE else None
 
 
 def _bytes_per_task(rows: DataFrame) -> int:
     """A core's fair share of the input, within the range of sensible file sizes."""
-    share = input_bytes(rows) // rows.sparkSession.sparkContext.defaultParallelism
+    size = input_bytes(rows)
+    if size is None:
+        return _MAX_TASK_BYTES
+    share = size // rows.sparkSession.sparkContext.defaultParallelism
     return min(max(share, _MIN_TASK_BYTES), _MAX_TASK_BYTES)

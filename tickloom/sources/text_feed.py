@@ -7,7 +7,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import HOUR, elapsed_in, shift
+from tickloom.functions.times import HOUR, elapsed_in
 from tickloom.sources.files import write_partitioned
 from tickloom.sources.filesystem import FileSystem
 
@@ -32,10 +32,7 @@ class TextFolder:
 
     def deliver(self, lines: DataFrame, zone: str) -> None:
         """Drop recorded (line_text, arrived_at) in as text files, a subfolder per local hour."""
-        past_the_hour = elapsed_in(F.from_utc_timestamp("arrived_at", zone), HOUR)
-        hour = F.unix_micros(shift("arrived_at", -past_the_hour))
-        files = lines.select("line_text", hour.alias("arrived"))
-        write_partitioned(files, self.path, ["arrived"], "text")
+        write_partitioned(by_arrival_hour(lines, zone), self.path, ["arrived"], "text")
 
     def _arrival(self) -> Column:
         subfolder = F.substring_index(F.col("_metadata.file_path"), "/arrived=", -1)
@@ -44,3 +41,9 @@ class TextFolder:
             "file": F.col("_metadata.file_modification_time"),
             "folder": F.timestamp_micros(F.substring_index(subfolder, "/", 1).cast("long")),
         }[self.clock]
+
+
+def by_arrival_hour(lines: DataFrame, zone: str) -> DataFrame:
+    """(line_text, arrived), where `arrived` is the start of the local hour in microseconds."""
+    past_the_hour = elapsed_in(F.from_utc_timestamp("arrived_at", zone), HOUR)
+    return lines.select("line_text", (F.unix_micros("arrived_at") - past_the_hour).alias("arrived"))

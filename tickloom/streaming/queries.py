@@ -18,7 +18,7 @@ from tickloom.sources.recording import read_table
 from tickloom.sources.topics import FolderTopic, Start
 from tickloom.streaming import alerts, dedup, ingest, late_lines, latest, windows
 from tickloom.streaming.offsets import OffsetIngest
-from tickloom.streaming.replay import Feed, replay
+from tickloom.streaming.replay import Feed, TextFileFeed, replay
 from tickloom.streaming.runner import Schedule, run_together
 from tickloom.streaming.spot_ingest import RAW_QUOTES, SpotIngest
 
@@ -26,15 +26,15 @@ _USABLE_SNAPSHOT_TICKS = f"{sql.SNAPSHOT_TICKS}, ticks AS {sql.usable('snapshot_
 
 
 def _snapshots(spark: SparkSession, data_dir: str) -> Feed:
-    return Feed.of_rows(read_table(spark, data_dir, "snapshot_messages"))
+    return Feed(read_table(spark, data_dir, "snapshot_messages"))
 
 
 def _spots(spark: SparkSession, data_dir: str) -> Feed:
-    return Feed.of_rows(read_table(spark, data_dir, "spot_messages"))
+    return Feed(read_table(spark, data_dir, "spot_messages"))
 
 
 def _lines(spark: SparkSession, data_dir: str) -> Feed:
-    return Feed.of_rows(read_table(spark, data_dir, "tick_lines"), "arrived_at")
+    return Feed(read_table(spark, data_dir, "tick_lines"), "arrived_at")
 
 
 SNAPSHOT_INGEST_SQL = f"""
@@ -59,7 +59,7 @@ SELECT currency, rate, ts, {sql.folder_name("arrived_at")} AS hour_dir FROM text
 
 def text_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the valid lines of arriving text files in the folder of their arrival hour."""
-    feed = Feed.of_text_files(read_table(spark, data_dir, "tick_lines"))
+    feed = TextFileFeed(read_table(spark, data_dir, "tick_lines"))
     work = Warehouse.scratch(spark)
     landing = LandingZone(spark, work.path("landing"))
     invalid = work.batch_table(ingest.INVALID_LINES)

@@ -1,77 +1,91 @@
 """Playing recorded feeds back to a streaming job, for backfills and rehearsals.
 
-Rows reach the job unchanged and in time order, in several deliveries. The job is started anew
-for each delivery, so all it knows of earlier ones is what its checkpoint and tables hold.
+Rows reach the job unchanged and in time order, in deliveries of bounded size, so that watermarks
+advance and state is let go along the way. The job is started anew for each delivery; all it knows
+of earlier ones is what its checkpoint and tables hold.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.defaults import LOCAL_ZONE
+from tickloom.operators.ordered import with_slice
 from tickloom.scratch import scratch_path
 from tickloom.session import shuffle_width
-from tickloom.sources.files import input_bytes
+from tickloom.sources.files import input_bytes, write_partitioned
 from tickloom.sources.filesystem import FileSystem
-from tickloom.sources.text_feed import TextFolder
+from tickloom.sources.text_feed import TextFolder, by_arrival_hour
 from tickloom.streaming.runner import Schedule, run_together
 
-DELIVERIES = 2
+_MIN_DELIVERIES = 2
+_DELIVERY_BYTES_PER_CORE = 128 * 1024 * 1024
+_BYTES_PER_STATE_PARTITION = 16 * 1024 * 1024
 
-_BYTES_PER_PARTITION = 16 * 1024 * 1024
 
+class Feed:
+    """Recorded rows, such as a topic's messages, and the `stream` on which they will arrive."""
 
-def slices(rows: DataFrame, position: Column, count: int) -> list[DataFrame]:
-    """Divide `rows` into `count` similar-sized consecutive ranges of a non-null integer.
+    def __init__(self, rows: DataFrame, time: str = "sent_at"):
+        self.rows = rows
+        self._time = time
+        root = scratch_path(rows.sparkSession, "feed")
+        self._waiting, self._watched = f"{root}/waiting", f"{root}/watched"
+        self._files = FileSystem(rows.sparkSession, root)
+        self._files.make_folder(self._watched)
 
-    Rows at the same position stay together.
-    """
-    shares = [n / count for n in range(1, count + 1)]
-    cuts = (rows.agg(F.percentile_approx(position, shares, 100)).first()[0] or [0] * count)[:-1]
-    after = [F.lit(True), *(position > cut for cut in cuts)]
-    through = [*(position <= cut for cut in cuts), F.lit(True)]
-    return [rows.where(low & high) for low, high in zip(after, through)]
+    @property
+    def stream(self) -> DataFrame:
+        reader = self.rows.sparkSession.readStream.option("recursiveFileLookup", "true")
+        return reader.schema(self.rows.schema).parquet(self._watched)
 
+    def prepare(self, deliveries: int) -> None:
+        """Sort all rows into the folders of their deliveries, in one pass."""
+        sliced = with_slice(self.rows, self._time, deliveries)
+        sliced.write.partitionBy("slice").parquet(self._waiting)
 
-@dataclass(frozen=True)
-class Feed:
-    """Recorded rows, the column that orders them, and the stream that they are delivered to."""
+    def deliver(self, number: int) -> None:
+        folder = f"{self._waiting}/slice={number}"
+        if self._files.exists(folder):
+            self._files.move(folder, f"{self._watched}/{number}")
+
+
+class TextFileFeed(Feed):
+    """Recorded (line_text, arrived_at) as text files, timed to the hour in `zone`."""
 
-    rows: DataFrame
-    time: str
-    deliver: Callable[[DataFrame], None]
-    stream: DataFrame
+    def __init__(self, lines: DataFrame, zone: str = LOCAL_ZONE):
+        super().__init__(by_arrival_hour(lines, zone), "arrived")
 
-    @classmethod
-    def of_rows(cls, rows: DataFrame, time: str = "sent_at") -> Feed:
-        """A stream with the columns of `rows`, such as a topic's messages."""
-        spark = rows.sparkSession
-        path = scratch_path(spark, "feed")
-        FileSystem(spark, path).make_folder(path)
-        stream = spark.readStream.schema(rows.schema).parquet(path)
-        return cls(rows, time, lambda part: part.write.mode("append").parquet(path), stream)
+    @property
+    def stream(self) -> DataFrame:
+        return TextFolder(self.rows.sparkSession, self._watched, "folder").stream()
 
-    @classmethod
-    def of_text_files(cls, lines: DataFrame, zone: str = LOCAL_ZONE) -> Feed:
-        """Recorded lines as text files in a watched folder, timed to the hour in `zone`."""
-        folder = TextFolder(lines.sparkSession, scratch_path(lines.sparkSession, "feed"), "folder")
-        return cls(lines, "arrived_at", lambda part: folder.deliver(part, zone), folder.stream())
+    def prepare(self, deliveries: int) -> None:
+        sliced = with_slice(self.rows, self._time, deliveries)
+        write_partitioned(sliced, self._waiting, ["slice", "arrived"], "text")
 
 
 def replay(
-    start: Callable[[Schedule], StreamingQuery], *feeds: Feed, deliveries: int = DELIVERIES
+    start: Callable[[Schedule], StreamingQuery], *feeds: Feed, deliveries: int | None = None
 ) -> None:
     """Deliver all rows of `feeds`, draining the job that `start` launches after each delivery."""
     spark = feeds[0].rows.sparkSession
-    needed = sum(input_bytes(feed.rows) for feed in feeds) // _BYTES_PER_PARTITION
-    partitions = min(max(needed, spark.sparkContext.defaultParallelism), shuffle_width(spark))
-    schedule = Schedule.drain(scratch_path(spark, "checkpoint"), partitions)
-    for parts in zip(*(slices(feed.rows, F.unix_micros(feed.time), deliveries) for feed in feeds)):
-        for feed, part in zip(feeds, parts):
-            feed.deliver(part)
+    cores = spark.sparkContext.defaultParallelism
+    size = sum(input_bytes(feed.rows) or 0 for feed in feeds)
+    if deliveries is None:
+        needed = math.ceil(size / (cores * _DELIVERY_BYTES_PER_CORE))
+        deliveries = max(needed, _MIN_DELIVERIES)
+    partitions = max(size // (deliveries * _BYTES_PER_STATE_PARTITION), cores)
+    checkpoint = scratch_path(spark, "checkpoint")
+    schedule = Schedule.drain(checkpoint, min(partitions, shuffle_width(spark)))
+
+    for feed in feeds:
+        feed.prepare(deliveries)
+    for number in range(deliveries):
+        for feed in feeds:
+            feed.deliver(number)
         run_together(spark, lambda: start(schedule))
