@@ -102,6 +102,14 @@ def test_an_unreadable_file_fails_only_the_run_that_needs_it(filled_landing, war
     assert_rows(log.read(), zip([hour(16), hour(17)]))
 
 
+def test_a_long_backlog_keeps_the_steps_that_it_has_finished(filled_landing, warehouse):
+    summary, log, quarantine = map(warehouse.table, (SUMMARY, PROGRESS_LOG, BROKEN_LINES))
+    with stop_after(summary, "append", calls=2):
+        catch_up(filled_landing, summary, log, quarantine, hour(20), hours_per_step=3)
+    assert catch_up(filled_landing, summary, log, quarantine, hour(20)) == [hour(19)]
+    assert summary.read().count() == 4
+
+
 def test_each_poll_is_published_or_set_aside_once(topic, warehouse):
     unusable = warehouse.table(UNUSABLE_RESPONSES)
     for _ in range(2):

@@ -20,7 +20,7 @@ from tickloom.streaming import alerts, dedup, ingest, late_lines, latest, window
 from tickloom.streaming.offsets import OffsetIngest
 from tickloom.streaming.replay import Feed, replay
 from tickloom.streaming.runner import Schedule, start_batches
-from tickloom.streaming.spot_ingest import RAW_QUOTES, REJECTED_QUOTES, SpotIngest
+from tickloom.streaming.spot_ingest import RAW_QUOTES, REJECTED_QUOTES, SpotIngest, with_new_ids
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -113,6 +113,12 @@ def test_spot_quotes_get_one_row_and_one_id(topic, tables, warehouse, schedule,
     assert_rows(rejected.select("msg_offset", "verdict"), [(1, "long_code")])
 
 
+def test_lanes_number_messages_uniquely_and_nearly_densely():
+    numbered = with_new_ids(messages(*((n, at(), None) for n in range(5000))), above=70, lanes=5)
+    ids = {number for (number,) in listed(numbered.select("id"))}
+    assert len(ids) == 5000 and min(ids) == 71 and max(ids) < 5500
+
+
 @pytest.mark.parametrize(
     ("start", "positions"),
     [

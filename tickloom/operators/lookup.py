@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickloom.scratch import Stored, materialize, store
 from tickloom.session import shuffle_width
 
-BROADCAST_BYTES = 64 * 1024 * 1024
+BROADCAST_BYTES = 32 * 1024 * 1024
 
 
 def join_lookup(

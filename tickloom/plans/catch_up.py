@@ -19,6 +19,8 @@ from tickloom.sources.tables import ByDay, Span, Table, TableSpec
 
 logger = logging.getLogger(__name__)
 
+HOURS_PER_STEP = 31 * 24
+
 SUMMARY = TableSpec(
     "hourly_summary",
     "hour_start timestamp_ntz NOT NULL, currency string NOT NULL,"
@@ -45,27 +47,33 @@ def read_cursor(log: DataFrame) -> datetime | None:
 
 
 def catch_up(
-    landing: LandingZone, summary: Table, log: Table, quarantine: Table, now: datetime
+    landing: LandingZone,
+    summary: Table,
+    log: Table,
+    quarantine: Table,
+    now: datetime,
+    hours_per_step: int = HOURS_PER_STEP,
 ) -> list[datetime]:
     """Summarize the folders from the cursor up to the hour of the wall time `now`.
 
-    All pending hours go through one scan and one shuffle. Hours without a folder are skipped and
-    not logged. The log is written last and summary rows are added by key, so a run that stops at
-    any point is completed by the next one. Returns the hours that were processed.
+    Pending hours share one scan and one shuffle, `hours_per_step` at a time so that a long backlog
+    saves its progress. Hours without a folder are skipped and not logged. The log is written last
+    and summary rows are added by key, so a run that stops at any point is completed by the next
+    one. Returns the hours that were processed.
     """
     folders = landing.folders(start=read_cursor(log.read()), end=start_of_hour(now))
-    hours = sorted({folder.hour for folder in folders})
-    if not hours:
-        return []
-
-    span = Span("hour_start", hours[0], hours[-1])
-    with scratch_scope(landing.spark):
-        tallies = materialize(_tally(landing.read_lines(folders)))
-        quarantine.append_new(tallies.where(F.col("line_text").isNotNull()), span)
-        summary.append_new(tallies.where(F.col("currency").isNotNull()), span)
-    log.append(_log_entries(landing.spark, hours))
-    logger.info("summarized %d hours from %s through %s", len(hours), hours[0], hours[-1])
-    return hours
+    pending = sorted({folder.hour for folder in folders})
+    for done in range(0, len(pending), hours_per_step):
+        hours = pending[done : done + hours_per_step]
+        span = Span("hour_start", hours[0], hours[-1])
+        step = [folder for folder in folders if span.first <= folder.hour <= span.last]
+        with scratch_scope(landing.spark):
+            tallies = materialize(_tally(landing.read_lines(step)))
+            quarantine.append_new(tallies.where(F.col("line_text").isNotNull()), span)
+            summary.append_new(tallies.where(F.col("currency").isNotNull()), span)
+        log.append(_log_entries(landing.spark, hours))
+        logger.info("summarized %d hours from %s through %s", len(hours), span.first, span.last)
+    return pending
 
 
 def progress_report(log: DataFrame, summary: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,7 +13,6 @@ from tickloom.functions.binding import once
 from tickloom.functions.rates import quote_verdict, read_float
 from tickloom.operators.ticks import MESSAGE_KEY, distinct_messages, parse_spot_messages
 from tickloom.scratch import store
-from tickloom.session import shuffle_width
 from tickloom.sources.folders import Warehouse
 from tickloom.sources.recording import MESSAGE_COLUMNS
 from tickloom.sources.tables import ByDay, Span, Table, TableSpec
@@ -39,6 +40,8 @@ REJECTED_QUOTES = TableSpec(
     partitioning=ByDay("sent_at"),
 )
 
+_MESSAGES_PER_LANE = 1000
+
 
 def with_verdict(messages: DataFrame) -> DataFrame:
     """Add the quote as the raw table would hold it, (currency, rate, ts), and its `verdict`."""
@@ -51,12 +54,11 @@ def with_verdict(messages: DataFrame) -> DataFrame:
     )
 
 
-def with_new_ids(messages: DataFrame, above: int) -> DataFrame:
+def with_new_ids(messages: DataFrame, above: int, lanes: int) -> DataFrame:
     """Add unique, nearly dense ids greater than `above`.
 
-    Messages are hashed into lanes that number them independently, lane k taking every n-th id.
+    Messages are hashed into `lanes` that number them independently, each taking every n-th id.
     """
-    lanes = shuffle_width(messages.sparkSession)
     lane = F.pmod(F.xxhash64(*MESSAGE_KEY), F.lit(lanes))
     place = F.row_number().over(Window.partitionBy(lane).orderBy("sent_at", *MESSAGE_KEY))
     return messages.withColumn("id", (place.cast("long") - 1) * lanes + lane + above + 1)
@@ -87,16 +89,16 @@ class SpotIngest:
 
     def _handle(self, rows: DataFrame, _: Batch) -> None:
         is_valid = F.col("verdict") == "valid"
-        checked = with_verdict(distinct_messages(rows))
-        checked = checked.withColumn("msg_value", F.when(~is_valid, F.col("msg_value")))
-        numbered = store(with_new_ids(checked, self._last_id), last_id=F.max("id"))
-        if not numbered.row_count:
+        kept_payload = F.when(~is_valid, F.col("msg_value"))
+        checked = store(with_verdict(distinct_messages(rows)).withColumn("msg_value", kept_payload))
+        span = Span.of(checked.frame, "sent_at")
+        if span is None:
             return
-        self._last_id = numbered.metrics["last_id"]
-        span = Span.of(numbered.frame, "sent_at")
-        accepted = numbered.frame.where(is_valid)
-
-        self._rejected.append_new(numbered.frame.where(~is_valid), span)
-        self._ids.append_new(accepted, span)
-        quotes = accepted.drop("id").join(self._ids.read(span).drop("sent_at"), MESSAGE_KEY)
-        self._raw.append_new(quotes, span._replace(column="ts"))
+        self._rejected.append_new(checked.frame.where(~is_valid), span)
+
+        accepted = checked.frame.where(is_valid)
+        lanes = math.ceil(checked.row_count / _MESSAGES_PER_LANE)
+        self._ids.append_new(with_new_ids(accepted, self._last_id, lanes), span)
+        ids = self._ids.read(span).drop("sent_at")
+        self._last_id = max(self._last_id, ids.agg(F.max("id")).first()[0] or 0)
+        self._raw.append_new(accepted.join(ids, MESSAGE_KEY), Span("ts", span.first, span.last))
