@@ -247,11 +247,22 @@ def test_jumps_are_seen_across_restarts_and_raised_once(topic, warehouse, schedu
     assert_rows(jumps.read(), expected)
 
 
-def test_a_breakout_that_is_redelivered_much_later_is_raised_once(topic, warehouse, schedule):
-    quotes = frame([(1, "A", 2.0, at(days=-1)), (2, "A", 4.0, at(days=-1))], SCHEMAS["raw_rates"])
-    table, ranges = warehouse.table(alerts.BREAKOUTS), alerts.previous_day_ranges(quotes)
+def test_breakouts_follow_the_growing_history_and_are_raised_once(topic, warehouse, schedule):
+    table, raw = warehouse.table(alerts.BREAKOUTS), warehouse.table(RAW_QUOTES)
     prices = [(offset, at(), spot("A", amount)) for offset, amount in enumerate("1245")]
-    for delivery in (prices, [(9, at(days=30), spot("A", "9"))], prices):
-        topic.deliver(messages(*delivery))
-        drain(partial(alerts.start_range_breakouts, topic.stream(), ranges, table, schedule))
-    assert_rows(table.read().select("amount", "direction"), [(1, "below"), (5, "above")])
+    steps = [
+        ([(1, "A", 2.0, at(days=-1)), (2, "A", 4.0, at(days=-1))], prices),
+        ([(3, "A", 8.0, at(days=29))], [(9, at(days=30), spot("A", "9"))]),
+        ([], prices),
+    ]
+    running = Schedule(schedule.checkpoint, "100 milliseconds")
+    query = alerts.start_range_breakouts(topic.stream(), raw.read, table, running)
+    try:
+        for quotes, delivery in steps:
+            raw.append(frame(quotes, SCHEMAS["raw_rates"]))
+            topic.deliver(messages(*delivery))
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    expected = [(1, "below"), (5, "above"), (9, "above")]
+    assert_rows(table.read().select("amount", "direction"), expected)

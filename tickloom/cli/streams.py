@@ -171,7 +171,7 @@ def watch_ranges(spark: SparkSession, settings: Namespace) -> None:
     raw = options.tables(spark, settings).table(RAW_QUOTES, settings.raw_table)
     alerts.start_range_breakouts(
         _messages(spark, settings.topic),
-        alerts.previous_day_ranges(raw.read()),
+        raw.read,
         options.warehouse(spark, settings).table(alerts.BREAKOUTS),
         options.schedule(settings),
         settings.home,

@@ -55,7 +55,7 @@ class RateHistory:
         """Take in (id, currency, rate, ts) quotes of any age. Repeating a load changes nothing.
 
         Each currency is rebuilt from its earliest new quote on, so the work follows the load and
-        not the length of the history.
+        not the length of the history. A load that was interrupted must be offered again.
         """
         quotes = quotes.where(F.col("ts").isNotNull())
         self._intervals.recover()

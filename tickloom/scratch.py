@@ -74,6 +74,16 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+@contextmanager
+def outside_scope() -> Iterator[None]:
+    """Keep what is stored inside the block until the application ends, despite an open scope."""
+    token = _scope.set(None)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+
+
 @dataclass(frozen=True)
 class Stored:
     """A result in scratch space, with what was measured while it was written."""

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import date, datetime, time, timedelta
+from functools import cache
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,7 +22,7 @@ from tickloom.operators.ticks import (
     usable_quotes,
     usable_ticks,
 )
-from tickloom.scratch import Stored, materialize, store
+from tickloom.scratch import Stored, materialize, outside_scope, store
 from tickloom.sources.folders import FolderTable
 from tickloom.sources.tables import ByDay, ByHash, Span, Table, TableSpec
 from tickloom.streaming.runner import Batch, Schedule, start_batches
@@ -81,16 +85,19 @@ def start_jump_alerts(
         remembered = last_rates.read().selectExpr("currency", "struct(ts, rate) AS remembered")
         joined = join_lookup(one_rate_per_instant(ticks), remembered, ["currency"], "left")
         rates = materialize(joined.where("remembered IS NULL OR ts > remembered.ts"))
-        _append_alerts(alerts, rate_jumps(rates, threshold), "ts")
+        span = Span.of(rates, "ts")
+        if span is None:
+            return
+        alerts.append_new(rate_jumps(rates, threshold), span)
         newest = [F.max("ts").alias("ts"), F.max_by("rate", "ts").alias("rate")]
         last_rates.upsert(rates.groupBy("currency").agg(*newest))
 
     return start_batches(usable_ticks(snapshot_ticks(snapshots)), handle, schedule)
 
 
-def previous_day_ranges(quotes: DataFrame) -> Stored:
+def previous_day_ranges(quotes: DataFrame) -> DataFrame:
     """Per currency and UTC `rate_date`, the least and greatest stored price of the day before."""
-    return store(
+    return (
         usable_quotes(quotes)
         .groupBy("currency", F.date_add(utc_date("ts"), 1).alias("rate_date"))
         .agg(F.min("rate").alias("low_rate"), F.max("rate").alias("high_rate"))
@@ -98,25 +105,35 @@ def previous_day_ranges(quotes: DataFrame) -> Stored:
 
 
 def start_range_breakouts(
-    spots: DataFrame, ranges: Stored, alerts: Table, schedule: Schedule, home: str = HOME_CURRENCY
+    spots: DataFrame,
+    history: Callable[[Span], DataFrame],
+    alerts: Table,
+    schedule: Schedule,
+    home: str = HOME_CURRENCY,
 ) -> StreamingQuery:
-    """Append one alert per spot message whose price lies outside its `previous_day_ranges`.
+    """Append one alert per spot message whose price lies outside its previous day's range.
 
-    Redeliveries are recognized in the alert table, so messages may come in any order.
+    `history` gives the stored quotes of a span, as `Table.read` does. It is consulted only when
+    the stream reaches other days. Redeliveries are recognized in the alert table, so messages may
+    come in any order.
     """
     amount, low, high = F.col("amount"), F.col("low_rate"), F.col("high_rate")
     direction = F.when(amount > high, "above").when(amount < low, "below")
 
-    def handle(prices: DataFrame, _: Batch) -> None:
-        ranged = join_lookup(prices, ranges, ["currency", "rate_date"])
-        outside = ranged.withColumn("direction", direction).where(F.col("direction").isNotNull())
-        _append_alerts(alerts, outside.distinct(), "sent_at")
+    @cache
+    def ranges_for(first: date, last: date) -> Stored:
+        days = (datetime.combine(first, time.min), datetime.combine(last, time.max))
+        days_before = Span("ts", *(end - timedelta(days=1) for end in days))
+        with outside_scope():
+            return store(previous_day_ranges(history(days_before)))
+
+    def handle(rows: DataFrame, _: Batch) -> None:
+        prices = materialize(rows)
+        if span := Span.of(prices, "sent_at"):
+            ranges = ranges_for(span.first.date(), span.last.date())
+            ranged = join_lookup(prices, ranges, ["currency", "rate_date"])
+            outside = ranged.withColumn("direction", direction).dropna(subset="direction")
+            alerts.append_new(outside.distinct(), span)
 
     prices = spot_prices(spots, home).withColumn("rate_date", utc_date("sent_at"))
     return start_batches(prices, handle, schedule)
-
-
-def _append_alerts(table: Table, alerts: DataFrame, time: str) -> None:
-    found = materialize(alerts)
-    if span := Span.of(found, time):
-        table.append_new(found, span)

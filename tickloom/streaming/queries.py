@@ -15,6 +15,7 @@ from tickloom.functions import sql
 from tickloom.sources.folders import Warehouse
 from tickloom.sources.landing import LandingZone
 from tickloom.sources.recording import read_table
+from tickloom.sources.tables import Span
 from tickloom.sources.topics import FolderTopic, Start
 from tickloom.streaming import alerts, dedup, ingest, late_lines, latest, windows
 from tickloom.streaming.offsets import OffsetIngest
@@ -266,6 +267,6 @@ WHERE rate_date = {sql.utc_date("sent_at")} - 1 AND amount NOT BETWEEN low_rate
 def stream_range_breakouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag spot prices that leave the previous day's range in the stored history."""
     feed, table = _spots(spark, data_dir), Warehouse.scratch(spark).table(alerts.BREAKOUTS)
-    ranges = alerts.previous_day_ranges(read_table(spark, data_dir, "raw_rates"))
-    replay(partial(alerts.start_range_breakouts, feed.stream, ranges, table), feed)
+    history = partial(Span.select, rows=read_table(spark, data_dir, "raw_rates"))
+    replay(partial(alerts.start_range_breakouts, feed.stream, history, table), feed)
     return table.read().drop("sent_at")
