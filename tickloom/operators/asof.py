@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import micros_between
-from tickloom.operators.ordered import Blocks, earlier, with_running
+from tickloom.operators.ordered import Blocks, previous, with_running
 from tickloom.operators.ticks import one_rate_per_instant
 from tickloom.scratch import materialize
 
@@ -28,16 +28,16 @@ def with_rate_asof(rows: DataFrame, ticks: DataFrame, max_age: int | None = None
 
     is_placed = F.col("currency").isNotNull() & F.col("ts").isNotNull()
     placed = timeline.where(is_placed)
-    tick = F.when(F.col("row_no").isNull(), F.struct("ts", "told_rate"))
-    blocks = Blocks.fit(placed, "ts", "row_no")
-    matched = with_running(placed, ["currency"], blocks, latest=earlier(F.max, tick))
-
-    latest = F.col("latest")
+    told = {
+        "tick_ts": previous(F.when(F.isnotnull("told_rate"), F.col("ts"))),
+        "tick_rate": previous("told_rate"),
+    }
+    matched = with_running(placed, ["currency"], Blocks.fit(placed, "ts", "row_no"), **told)
     if max_age is not None:
-        latest = F.when(micros_between(latest["ts"], "ts") <= max_age, latest)
+        is_fresh = micros_between("tick_ts", "ts") <= max_age
+        matched = matched.withColumns({name: F.when(is_fresh, F.col(name)) for name in told})
     return (
         matched.unionByName(timeline.where(~is_placed), allowMissingColumns=True)
         .where(F.col("row_no").isNotNull())
-        .withColumns({"tick_ts": latest["ts"], "tick_rate": latest["told_rate"]})
-        .select(*rows.columns, "tick_ts", "tick_rate")
+        .select(*rows.columns, *told)
     )

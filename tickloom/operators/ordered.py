@@ -102,21 +102,30 @@ def _with_range(rows: DataFrame, position: Column, edges: Sequence[float], name:
 Aggregate = Callable[[ColumnOrName], Column]
 
 
+def _last_known(value: ColumnOrName) -> Column:
+    return F.last(value, ignorenulls=True)
+
+
 def combine(aggregate: Aggregate, left: Column, right: Column) -> Column:
     """The `aggregate` of two sets of rows, given that of each; null stands for an empty set."""
     if aggregate is F.sum:
         return F.coalesce(left + right, left, right)
-    return {F.max: F.greatest, F.min: F.least}[aggregate](left, right)
+    return {F.max: F.greatest, F.min: F.least, _last_known: F.coalesce}[aggregate](left, right)
 
 
 @dataclass(frozen=True)
 class Running:
-    """`F.min`, `F.max` or `F.sum` of a value over the rows on one side of each row."""
+    """An aggregate of a value over the rows on one side of each row."""
 
     aggregate: Aggregate
     value: ColumnOrName
     backwards: bool
 
+    def block_total(self, order: str) -> Column:
+        if self.aggregate is _last_known:
+            return F.max_by(self.value, F.when(F.isnotnull(self.value), F.col(order)))
+        return self.aggregate(self.value)
+
     def window(self, keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
         direction = F.desc if self.backwards else F.asc
         ordered = Window.partitionBy(*keys).orderBy(*map(direction, order))
@@ -124,15 +133,20 @@ class Running:
 
 
 def earlier(aggregate: Aggregate, value: ColumnOrName) -> Running:
-    """The aggregate over the rows before each row; `earlier(F.max, "ts")` is a lag."""
+    """`F.min`, `F.max` or `F.sum` over the rows before each row."""
     return Running(aggregate, value, backwards=False)
 
 
 def later(aggregate: Aggregate, value: ColumnOrName) -> Running:
-    """The aggregate over the rows after each row; `later(F.min, "ts")` is a lead."""
+    """`F.min`, `F.max` or `F.sum` over the rows after each row; `later(F.min, "ts")` is a lead."""
     return Running(aggregate, value, backwards=True)
 
 
+def previous(value: ColumnOrName) -> Running:
+    """The last non-null value before each row. Rows that have one must not tie in the order."""
+    return Running(_last_known, value, backwards=False)
+
+
 def with_running(
     rows: DataFrame, keys: Sequence[str], blocks: Blocks, **columns: Running
 ) -> DataFrame:
@@ -145,7 +159,7 @@ def with_running(
     totals, across, within, combined = [], [], {}, {}
     for name, running in columns.items():
         aggregate, carried = running.aggregate, f"carried_{name}"
-        totals.append(aggregate(running.value).alias(name))
+        totals.append(running.block_total(blocks.order).alias(name))
         across.append(aggregate(name).over(running.window(keys, [BLOCK])).alias(carried))
         within[name] = aggregate(running.value).over(running.window(cell, blocks.columns))
         combined[name] = combine(aggregate, F.col(name), F.col(carried))

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.defaults import HOME_CURRENCY
 from tickloom.functions.times import utc_date
 from tickloom.operators.lookup import join_lookup
-from tickloom.operators.ordered import Blocks, earlier, with_running
+from tickloom.operators.ordered import Blocks, previous, with_running
 from tickloom.operators.ticks import (
     MESSAGE_KEY,
     one_rate_per_instant,
@@ -56,14 +56,14 @@ def rate_jumps(rates: DataFrame, threshold: float) -> DataFrame:
 
     A currency's first row is compared with its `remembered` (ts, rate), if that is not null.
     """
-    before = earlier(F.max, F.struct("ts", "rate"))
-    previous = F.coalesce("before", "remembered")
+    before = {f"previous_{name}": previous(name) for name in ("ts", "rate")}
     return (
-        with_running(rates, ["currency"], Blocks.fit(rates, "ts"), before=before)
-        .withColumns({"previous_ts": previous["ts"], "previous_rate": previous["rate"]})
+        with_running(rates, ["currency"], Blocks.fit(rates, "ts"), **before)
+        .withColumn("previous_ts", F.coalesce("previous_ts", "remembered.ts"))
+        .withColumn("previous_rate", F.coalesce("previous_rate", "remembered.rate"))
         .withColumn("change_ratio", F.col("rate") / F.col("previous_rate"))
         .where(~F.col("change_ratio").between(1 - threshold, 1 + threshold))
-        .drop("before", "remembered")
+        .drop("remembered")
     )
 
 
