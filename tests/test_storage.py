@@ -55,6 +55,18 @@ def test_scratch_is_measured_and_freed_with_its_scope(spark):
     assert files.exists(kept.path) and not files.exists(stored.path)
 
 
+def test_rows_are_measured_even_if_the_observation_is_lost(spark, monkeypatch):
+    rows, observe = spark.range(5), type(spark.range(0)).observe
+
+    def observe_rows_that_never_run(self, *arguments):
+        observe(spark.range(1), *arguments)
+        return self
+
+    monkeypatch.setattr(type(rows), "observe", observe_rows_that_never_run)
+    stored = store(rows, top=F.max("id"))
+    assert (stored.row_count, stored.byte_count, stored.metrics) == (5, 40, {"top": 4})
+
+
 def test_an_own_folder_cannot_reach_outside_itself(spark, tmp_path):
     write_lines(tmp_path / "theirs", "keep")
     own = OwnFolder(spark, str(tmp_path), "work")

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import threading
+import time
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -29,6 +30,8 @@ from pyspark.sql.types import (
 
 from tickloom.sources.filesystem import OwnFolder
 
+_OBSERVATION_SECONDS = 2
+
 _run_folders: dict[str, OwnFolder] = {}
 _run_folders_lock = threading.Lock()
 _scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
@@ -109,17 +112,24 @@ def store(rows: DataFrame, spark: SparkSession | None = None, **metrics: Column)
     """
     observation = Observation()
     row_bytes = sum(_bytes(F.col(field.name), field.dataType) for field in rows.schema)
-    observed = rows.observe(
-        observation,
+    measures = [
         F.count("*").alias("row_count"),
         F.sum(F.lit(row_bytes)).alias("byte_count"),
         *(metric.alias(name) for name, metric in metrics.items()),
-    )
-    path, frame = _write_and_read(observed, spark or rows.sparkSession)
-    seen = observation.get
+    ]
+    path, frame = _write_and_read(rows.observe(observation, *measures), spark or rows.sparkSession)
+    seen = observation.get if _arrives(observation) else frame.agg(*measures).first().asDict()
     return Stored(path, frame, seen.pop("row_count"), seen.pop("byte_count") or 0, seen)
 
 
+def _arrives(observation: Observation) -> bool:
+    """Observed values come by an event that a busy cluster may drop; `get` would wait forever."""
+    future, deadline = observation._jo.future(), time.monotonic() + _OBSERVATION_SECONDS
+    while not future.isCompleted() and time.monotonic() < deadline:
+        time.sleep(0.002)
+    return future.isCompleted()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and return them read back from scratch space."""
     return _write_and_read(rows, rows.sparkSession)[1]
