@@ -53,7 +53,7 @@ class OddRows:
             "spot_messages": self.deliveries(self.spot_quote, 500),
             "tick_lines": [self.text_line(number) for number in range(300)],
             "landed_json": [self.json_line(number) for number in range(200)],
-            "landed_ticks": self.with_repeats([self.landed_tick() for _ in range(4000)]),
+            "landed_ticks": self.landed_files(),
             "raw_rates": [self.stored_quote(number) for number in range(0, 3000, 2)],
             "process_log": list(zip(log)),
             "events": self.with_repeats([self.event(number) for number in range(60)]),
@@ -113,6 +113,13 @@ class OddRows:
         line = self.rarely(whole, "", whole[:-3], whole[3:], whole * 2)
         return number, 1, folder_of(self.time()), line
 
+    def landed_files(self) -> list[tuple]:
+        """Fifty files, of which the first is written again: once whole, and once but for a tick."""
+        ticks = self.with_repeats([self.landed_tick() for _ in range(4000)])
+        first = [tick[:4] for tick in ticks if tick[4] == 0]
+        ticks += [(*tick, 50, utc(2024, 3, 30)) for tick in first]
+        return ticks + [(*tick, 51, utc(2024, 3, 30)) for tick in first[1:]]
+
     def landed_tick(self) -> tuple:
         time = self.time()
         written = self.rarely(time, self.time())

@@ -125,6 +125,7 @@ def results(request, spark, data_dirs) -> Iterator[dict[tuple, Future]]:
 def test_query_equals_its_statement(results, data_dirs, query, kind):
     plan, rows = results[query, kind].result()
     assert not any(step in plan for step in ("Cartesian", "NestedLoop", "BatchEvalPython"))
+    assert rows.num_rows or kind == "recorded", "the odd rows must give every query work"
     assert_same_rows(rows, run_sql(STATEMENTS[query], data_dirs[kind]))
 
 

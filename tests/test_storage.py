@@ -45,6 +45,14 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_local_session_may_leave_the_shared_folder_unset():
+    chosen = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
+    assert Path(shared_folder(SimpleNamespace(sparkContext=context, conf={}))).is_dir()
+
+
 def test_scratch_is_measured_and_freed_with_its_scope(spark):
     kept = store(spark.range(0))
     with scratch_scope(spark):

@@ -11,7 +11,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.defaults import BATCH_INTERVAL, HOME_CURRENCY, LOCAL_ZONE
+from tickloom.defaults import HOME_CURRENCY, LOCAL_ZONE
 from tickloom.functions.times import wall_now
 from tickloom.sources.folders import Warehouse
 from tickloom.sources.jdbc import Database
@@ -84,11 +84,14 @@ DATABASE = (
     option("--jdbc-url", "keep the job's tables in this database instead of the warehouse"),
     option("--jdbc-properties", "file of key=value lines, such as user and password", type=Path),
 )
-SCHEDULE = (
-    option("--checkpoint", "checkpoint folder, if not the job's own in the warehouse"),
-    option("--interval", "time between batches", default=BATCH_INTERVAL),
-    option("--drain", "process what is there and stop", action="store_true"),
-)
+
+
+def schedule_options(interval: str) -> tuple[Option, ...]:
+    return (
+        option("--checkpoint", "checkpoint folder, if not the job's own in the warehouse"),
+        option("--interval", "time between batches", default=interval),
+        option("--drain", "process what is there and stop", action="store_true"),
+    )
 
 
 def warehouse(spark: SparkSession, settings: Namespace) -> Warehouse:

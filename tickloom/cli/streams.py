@@ -14,16 +14,17 @@ from tickloom.cli.options import (
     HOME,
     KEYED,
     LANDING,
-    SCHEDULE,
     TEXT_FOLDER,
     TOPIC,
     WAREHOUSE,
     ZONE,
     command,
     option,
+    schedule_options,
     start_position,
     table_name,
 )
+from tickloom.defaults import BATCH_INTERVAL
 from tickloom.sources.landing import LandingZone
 from tickloom.sources.text_feed import TextFolder
 from tickloom.sources.topics import open_topic
@@ -31,8 +32,11 @@ from tickloom.streaming import alerts, dedup, ingest, late_lines, latest, window
 from tickloom.streaming.offsets import OffsetIngest
 from tickloom.streaming.spot_ingest import RAW_QUOTES, SpotIngest
 
-_STREAM = (WAREHOUSE, *SCHEDULE)
-_INTO_LANDING = (LANDING, KEYED, ZONE, *_STREAM)
+_INTO_LANDING = (LANDING, KEYED, ZONE, WAREHOUSE, *schedule_options(BATCH_INTERVAL))
+
+# Each batch adds files to a table that later batches may read, so these run less often.
+_INTO_TABLES = (WAREHOUSE, *schedule_options("1 minute"))
+
 _RAW_TABLE = table_name("--raw-table", RAW_QUOTES)
 _SPOT_TOPIC = option("--spot-topic", "like --topic, for spot quotes", required=True)
 
@@ -91,7 +95,7 @@ def ingest_text(spark: SparkSession, settings: Namespace) -> None:
     ).awaitTermination()
 
 
-@command(TOPIC, _RAW_TABLE, *DATABASE, *_STREAM)
+@command(TOPIC, _RAW_TABLE, *DATABASE, *_INTO_TABLES)
 def ingest_spot(spark: SparkSession, settings: Namespace) -> None:
     """Store the spot topic's quotes in the raw table."""
     raw = options.tables(spark, settings).table(RAW_QUOTES, settings.raw_table)
@@ -108,7 +112,9 @@ _LIVE_TABLES = {
 }
 
 
-@command(option("table", "sessions needs the spot topic", choices=_LIVE_TABLES), TOPIC, *_STREAM)
+@command(
+    option("table", "sessions needs the spot topic", choices=_LIVE_TABLES), TOPIC, *_INTO_TABLES
+)
 def watch(spark: SparkSession, settings: Namespace) -> None:
     """Keep closed hours, sliding statistics, quote sessions or distinct messages in a table."""
     spec, start = _LIVE_TABLES[settings.table]
@@ -117,7 +123,7 @@ def watch(spark: SparkSession, settings: Namespace) -> None:
     start(_messages(spark, settings.topic), table, schedule).awaitTermination()
 
 
-@command(TEXT_FOLDER, ARRIVAL_CLOCK, *_STREAM)
+@command(TEXT_FOLDER, ARRIVAL_CLOCK, *_INTO_TABLES)
 def watch_lines(spark: SparkSession, settings: Namespace) -> None:
     """Keep an hourly summary of the text feed, and divert late lines."""
     warehouse = options.warehouse(spark, settings)
@@ -129,7 +135,7 @@ def watch_lines(spark: SparkSession, settings: Namespace) -> None:
     ).awaitTermination()
 
 
-@command(TOPIC, TEXT_FOLDER, *_STREAM)
+@command(TOPIC, TEXT_FOLDER, *_INTO_TABLES)
 def watch_rates(spark: SparkSession, settings: Namespace) -> None:
     """Keep the current rate of every currency from the snapshot topic and the text feed."""
     latest.start_current_rates(
@@ -140,7 +146,7 @@ def watch_rates(spark: SparkSession, settings: Namespace) -> None:
     ).awaitTermination()
 
 
-@command(TOPIC, _SPOT_TOPIC, HOME, *_STREAM)
+@command(TOPIC, _SPOT_TOPIC, HOME, *_INTO_TABLES)
 def watch_spreads(spark: SparkSession, settings: Namespace) -> None:
     """Keep spot prices beside snapshot rates for every quarter hour."""
     windows.start_feed_spreads(
@@ -152,7 +158,7 @@ def watch_spreads(spark: SparkSession, settings: Namespace) -> None:
     ).awaitTermination()
 
 
-@command(TOPIC, option("--threshold", "relative move", type=float, default=0.05), *_STREAM)
+@command(TOPIC, option("--threshold", "relative move", type=float, default=0.05), *_INTO_TABLES)
 def watch_jumps(spark: SparkSession, settings: Namespace) -> None:
     """Raise an alert when a rate jumps from one snapshot to the next."""
     warehouse = options.warehouse(spark, settings)
@@ -165,7 +171,7 @@ def watch_jumps(spark: SparkSession, settings: Namespace) -> None:
     ).awaitTermination()
 
 
-@command(TOPIC, _RAW_TABLE, HOME, *DATABASE, *_STREAM)
+@command(TOPIC, _RAW_TABLE, HOME, *DATABASE, *_INTO_TABLES)
 def watch_ranges(spark: SparkSession, settings: Namespace) -> None:
     """Raise an alert when a spot price leaves the previous day's range in the raw table."""
     raw = options.tables(spark, settings).table(RAW_QUOTES, settings.raw_table)
