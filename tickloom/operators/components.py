@@ -1,30 +1,43 @@
-"""Connected components of linked currencies.
+"""Connected components.
 
-Large graphs are shrunk by randomized contraction (Bögeholz, Brand and Todor, "In-database
-connected component analysis", 2020): every node merges into the member of its neighbourhood with
-the least hash. Each step removes a constant share of the nodes, also along chains, so the number
-of steps is logarithmic. What is left once it has a checked, small size is labelled directly.
+Graphs are shrunk by randomized contraction (Bögeholz, Brand and Todor, "In-database connected
+component analysis", 2020) until no link is left: every node merges into the member of its
+neighbourhood with the least hash. Each step removes a constant share of the nodes, also along
+chains, so the number of steps is logarithmic.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.lookup import join_lookup
-from tickloom.operators.scan import scan_groups
-from tickloom.scratch import Stored, materialize, store
+from tickloom.scratch import Stored, store
 
-LINKS_PER_TASK = 100_000
+
+def component_labels(links: DataFrame, scope: Sequence[str] = ()) -> Stored:
+    """(node, label) for each end of the non-null (a, b) links; connected nodes share a label.
+
+    A label is some node of its component. Every value of the `scope` columns has its own graph.
+    """
+    steps: list[Stored] = []
+    remaining = store(links.select(*scope, "a", "b"))
+    while remaining.row_count or not steps:
+        # Keeping a seed for two steps finishes any star, however many rays it has.
+        steps.append(store(_leaders(remaining.frame, scope, seed=len(steps) // 2)))
+        remaining = store(_contracted(remaining.frame, steps[-1], scope))
+
+    labels = steps.pop().renamed(leader="label").select(*scope, "node", "label")
+    for leaders in reversed(steps):
+        led = join_lookup(leaders.frame, labels.renamed(node="leader"), [*scope, "leader"], "left")
+        labels = store(led.select(*scope, "node", F.coalesce("label", "leader").alias("label")))
+    return labels
 
 
 def connected_groups(
-    links: DataFrame,
-    scope: Sequence[str] = (),
-    facts: Sequence[Column] = (),
-    links_per_task: int = LINKS_PER_TASK,
+    links: DataFrame, scope: Sequence[str] = (), facts: Sequence[Column] = ()
 ) -> DataFrame:
     """(currency, group_code, group_size) for each end of the (currency_a, currency_b) links.
 
@@ -32,65 +45,27 @@ def connected_groups(
     code. A link from a currency to itself enters it without joining it to any other. `facts` are
     further aggregates over a group's `currency` values to put beside each member.
     """
-    remaining = store(_distinct_links(links, scope, "currency_a", "currency_b"))
-    steps: list[Stored] = []
-    while _has_larger_graph(remaining, scope, links_per_task):
-        leaders = store(_leaders(remaining.frame, scope, seed=len(steps)))
-        remaining = store(_contracted(remaining.frame, leaders, scope))
-        steps.append(leaders)
-
-    # The constant gives the one graph of an empty scope something to be grouped by.
-    graphs = remaining.frame.withColumn("graph", F.lit(0))
-    labels = scan_groups(
-        graphs, [*scope, "graph"], ["a", "b"], _union_find, "currency string, label string"
-    ).drop("graph")
-    for leaders in reversed(steps):
-        of_leaders = labels.withColumnRenamed("currency", "leader")
-        labels = join_lookup(leaders.frame, of_leaders, [*scope, "leader"], "left").select(
-            *scope, "currency", F.coalesce("label", "leader").alias("label")
-        )
-
-    labels = materialize(labels)
+    ends = links.withColumnsRenamed({"currency_a": "a", "currency_b": "b"})
+    labels = component_labels(ends, scope).renamed(node="currency").frame
     groups = labels.groupBy(*scope, "label").agg(
         F.min("currency").alias("group_code"), F.count("*").alias("group_size"), *facts
     )
-    return join_lookup(labels, groups, [*scope, "label"]).drop("label")
-
-
-def _distinct_links(links: DataFrame, scope: Sequence[str], *ends: str) -> DataFrame:
-    return links.select(*scope, F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
-
-
-def _has_larger_graph(links: Stored, scope: Sequence[str], size: int) -> bool:
-    oversized = links.frame.groupBy(*scope).count().where(F.col("count") > size)
-    return links.row_count > size and not oversized.isEmpty()
+    return join_lookup(labels, groups, [*scope, "label"], key_rows="group_size").drop("label")
 
 
 def _leaders(links: DataFrame, scope: Sequence[str], seed: int) -> DataFrame:
-    ranked = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("code")) for end in "ab")
+    ranked = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in "ab")
     return (
-        links.withColumn("currency", F.explode(F.array("a", "b")))
-        .groupBy(*scope, "currency")
-        .agg(F.min(F.least(*ranked))["code"].alias("leader"))
+        links.withColumn("node", F.explode(F.array("a", "b")))
+        .groupBy(*scope, "node")
+        .agg(F.min(F.least(*ranked))["node"].alias("leader"), F.count("*").alias("degree"))
     )
 
 
 def _contracted(links: DataFrame, leaders: Stored, scope: Sequence[str]) -> DataFrame:
     for end in "ab":
-        of_end = leaders.renamed(currency=end, leader=f"leader_{end}")
-        links = join_lookup(links, of_end, [*scope, end])
-    return _distinct_links(links.where("leader_a != leader_b"), scope, "leader_a", "leader_b")
-
-
-def _union_find(links: Iterator[tuple[str, str]]) -> list[tuple[str, str]]:
-    parent: dict[str, str] = {}
-
-    def root(code: str) -> str:
-        while parent.setdefault(code, code) != code:
-            parent[code] = parent[parent[code]]
-            code = parent[code]
-        return code
-
-    for a, b in links:
-        parent[root(b)] = root(a)
-    return [(code, root(code)) for code in parent]
+        of_end = leaders.renamed(node=end, leader=f"leader_{end}")
+        links = join_lookup(links, of_end, [*scope, end], key_rows="degree").drop("degree")
+    ends = ("leader_a", "leader_b")
+    apart = links.where("leader_a != leader_b")
+    return apart.select(*scope, F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.scratch import Stored, materialize, store
 from tickloom.session import shuffle_width
 
-BROADCAST_BYTES = 32 * 1024 * 1024
+BROADCAST_BYTES = 16 * 1024 * 1024
+
+_LANE, _LANES = "_lookup_lane", "_lookup_lanes"
 
 
 def join_lookup(
@@ -18,30 +20,45 @@ def join_lookup(
     lookup: DataFrame | Stored,
     keys: Sequence[str],
     how: str = "inner",
-    broadcast_bytes: int = BROADCAST_BYTES,
+    broadcast_bytes: int | None = None,
+    key_rows: str | None = None,
 ) -> DataFrame:
     """Join `rows` to `lookup`, which has at most one row per key. Null keys match each other.
 
-    The lookup is measured first. If it is small it is broadcast and `rows` are not shuffled.
-    Otherwise only its entries for the busiest keys are broadcast, one key per shuffle task.
-    Every other key then holds less than one task's share of `rows` and is safe to shuffle.
+    The lookup is measured first. Up to `broadcast_bytes` it is broadcast and `rows` are not
+    shuffled. Beyond that there is one salted join, which spreads each busy key over a number of
+    tasks in proportion to its rows. A lookup that was aggregated from `rows` should name its
+    count column in `key_rows`; without it, the keys of `rows` are counted in a pass of their own.
 
     `how` is "inner", "left", "left_semi" or "left_anti".
     """
     stored = lookup if isinstance(lookup, Stored) else store(lookup)
-    if stored.byte_count <= broadcast_bytes:
+    if stored.byte_count <= (BROADCAST_BYTES if broadcast_bytes is None else broadcast_bytes):
         return _join(rows, F.broadcast(stored.frame), keys, how)
 
-    counts = rows.groupBy(*keys).agg(F.count("*").alias("key_rows"))
-    busiest = counts.orderBy(F.desc("key_rows")).limit(shuffle_width(rows.sparkSession))
-    busy_keys = F.broadcast(materialize(busiest.select(*keys)))
-    busy_lookup = F.broadcast(_join(stored.frame, busy_keys, keys, "left_semi"))
-    busy = _join(_join(rows, busy_keys, keys, "left_semi"), busy_lookup, keys, how)
-    quiet = _join(_join(rows, busy_keys, keys, "left_anti"), stored.frame.hint("merge"), keys, how)
-    return busy.unionByName(quiet)
+    if key_rows:
+        counts = stored.frame.select(*keys, F.col(key_rows).alias(_LANES))
+    else:
+        counts = rows.groupBy(*keys).agg(F.count("*").alias(_LANES))
+    busy = F.broadcast(materialize(_lanes_of_busiest(counts)))
+    lanes = F.coalesce(_LANES, F.lit(1))
+    # Salting by input partition also spreads equal rows, and a retried task repeats its choice.
+    salted = _join(rows, busy, keys, "left").withColumn(_LANE, F.spark_partition_id() % lanes)
+    every_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
+    copies = _join(stored.frame, busy, keys, "left").withColumn(_LANE, every_lane)
+    joined = _join(salted.drop(_LANES), copies.drop(_LANES).hint("merge"), [*keys, _LANE], how)
+    return joined.drop(_LANE)
+
+
+def _lanes_of_busiest(counts: DataFrame) -> DataFrame:
+    """One key per shuffle task at most; every other key holds less than one task's share."""
+    width = shuffle_width(counts.sparkSession)
+    busiest = counts.where(F.col(_LANES) > 0).orderBy(F.desc(_LANES)).limit(width)
+    share = F.col(_LANES) / F.sum(_LANES).over(Window.partitionBy())
+    return busiest.withColumn(_LANES, F.ceil(share * width).cast("int"))
 
 
 def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    renamed = {key: f"lookup_{key}" for key in keys}
+    renamed = {key: f"_lookup_key_{n}" for n, key in enumerate(keys)}
     condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())

@@ -96,11 +96,20 @@ class Stored:
     row_count: int
     byte_count: int
     metrics: dict[str, Any]
+    home: OwnFolder
+
+    def discard(self) -> None:
+        """Free the space now; the rows must not be read again."""
+        self.home.remove(self.path.removeprefix(f"{self.home.path}/"))
 
     def where(self, condition: Column | str) -> Stored:
         """Some of the rows; the measured size remains an upper bound."""
         return replace(self, frame=self.frame.where(condition))
 
+    def select(self, *names: str) -> Stored:
+        """Some of the columns; the measured size remains an upper bound."""
+        return replace(self, frame=self.frame.select(*names))
+
     def renamed(self, **new_names: str) -> Stored:
         return replace(self, frame=self.frame.withColumnsRenamed(new_names))
 
@@ -119,7 +128,8 @@ def store(rows: DataFrame, spark: SparkSession | None = None, **metrics: Column)
     ]
     path, frame = _write_and_read(rows.observe(observation, *measures), spark or rows.sparkSession)
     seen = observation.get if _arrives(observation) else frame.agg(*measures).first().asDict()
-    return Stored(path, frame, seen.pop("row_count"), seen.pop("byte_count") or 0, seen)
+    sizes = seen.pop("row_count"), seen.pop("byte_count") or 0
+    return Stored(path, frame, *sizes, seen, _current_folder(frame.sparkSession))
 
 
 def _arrives(observation: Observation) -> bool:
