@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from argparse import Namespace
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 
@@ -20,12 +21,14 @@ from tickloom.cli.options import (
     WAREHOUSE,
     ZONE,
     command,
+    message_clock,
     option,
     table_name,
     wall_time,
 )
 from tickloom.plans import catch_up as hourly_job
 from tickloom.plans.compaction import COMPACTED_TICKS, compact_landing
+from tickloom.plans.drift import repair_summary
 from tickloom.plans.end_to_end import run_end_to_end
 from tickloom.plans.history import RateHistory
 from tickloom.plans.publish import UNUSABLE_RESPONSES, publish_snapshots, republish_snapshots
@@ -34,6 +37,7 @@ from tickloom.plans.revisable_summary import RevisableSummary
 from tickloom.plans.wide_table import WIDE_QUOTES, load_wide_table
 from tickloom.quality.landed import preview_parquet
 from tickloom.sources.landing import LandingZone
+from tickloom.sources.tables import Span, Table
 from tickloom.sources.text_feed import TextFolder
 from tickloom.sources.topics import open_topic
 from tickloom.streaming.spot_ingest import RAW_QUOTES
@@ -41,10 +45,17 @@ from tickloom.streaming.spot_ingest import RAW_QUOTES
 _TABLES = (WAREHOUSE, *DATABASE)
 _SUMMARY_TABLE = table_name("--summary-table", hourly_job.SUMMARY)
 _LOG_TABLE = table_name("--log-table", hourly_job.PROGRESS_LOG)
+_SUMMARY = (_SUMMARY_TABLE, _LOG_TABLE, *_TABLES)
 _KEEP_DAYS = option("--keep-days", "age from which folders expire", type=int, default=KEEP_DAYS)
 _RETENTION = (_KEEP_DAYS, _LOG_TABLE, ZONE, NOW, *_TABLES)
 
 
+def _summary_and_log(spark: SparkSession, settings: Namespace) -> tuple[Table, Table]:
+    tables = options.tables(spark, settings)
+    summary = tables.table(hourly_job.SUMMARY, settings.summary_table)
+    return summary, tables.table(hourly_job.PROGRESS_LOG, settings.log_table)
+
+
 @command(RESPONSES, TOPIC, WAREHOUSE)
 def publish(spark: SparkSession, settings: Namespace) -> None:
     """Publish the rate map of each polled API response."""
@@ -59,24 +70,31 @@ def republish(spark: SparkSession, settings: Namespace) -> None:
     republish_snapshots(options.ticks(spark, settings), open_topic(spark, settings.topic))
 
 
-@command(LANDING, _SUMMARY_TABLE, _LOG_TABLE, ZONE, NOW, *_TABLES)
+@command(LANDING, ZONE, NOW, *_SUMMARY)
 def catch_up(spark: SparkSession, settings: Namespace) -> None:
     """Summarize every closed hour that the progress log has not reached."""
-    tables = options.tables(spark, settings)
     hourly_job.catch_up(
         LandingZone(spark, settings.landing),
-        tables.table(hourly_job.SUMMARY, settings.summary_table),
-        tables.table(hourly_job.PROGRESS_LOG, settings.log_table),
+        *_summary_and_log(spark, settings),
         options.warehouse(spark, settings).table(hourly_job.BROKEN_LINES),
         options.now(settings),
     )
 
 
+@command(LANDING, option("--start", "first local hour", type=wall_time), *_SUMMARY)
+def repair(spark: SparkSession, settings: Namespace) -> None:
+    """Rebuild the summarized hours that no longer agree with their landing folders."""
+    landing = LandingZone(spark, settings.landing)
+    repaired = repair_summary(landing, *_summary_and_log(spark, settings), settings.start)
+    print(f"{repaired} hours repaired")
+
+
 @command(
     RESPONSES,
     TEXT_FOLDER,
     option("--topic", "kafka://SERVERS/NAME, if not a folder in the warehouse"),
     ARRIVAL_CLOCK,
+    message_clock("batch", "--snapshot-clock"),
     ZONE,
     NOW,
     *_TABLES,
@@ -91,17 +109,23 @@ def run_all(spark: SparkSession, settings: Namespace) -> None:
         settings.zone,
         open_topic(spark, settings.topic) if settings.topic else None,
         options.database(spark, settings),
+        settings.snapshot_clock,
     )
 
 
 @command(
-    table_name("--raw-table", RAW_QUOTES), table_name("--wide-table", WIDE_QUOTES), ZONE, *_TABLES
+    table_name("--raw-table", RAW_QUOTES),
+    table_name("--wide-table", WIDE_QUOTES),
+    option("--since", "look only at quotes from this UTC time on", type=datetime.fromisoformat),
+    ZONE,
+    *_TABLES,
 )
 def load_wide(spark: SparkSession, settings: Namespace) -> None:
     """Copy new raw quotes to the wide table, beside the statistics of their hour."""
     tables = options.tables(spark, settings)
     raw = tables.table(RAW_QUOTES, settings.raw_table)
-    load_wide_table(raw.read(), tables.table(WIDE_QUOTES, settings.wide_table), settings.zone)
+    quotes = raw.read(Span("ts", settings.since) if settings.since else None)
+    load_wide_table(quotes, tables.table(WIDE_QUOTES, settings.wide_table), settings.zone)
 
 
 @command(
@@ -122,25 +146,27 @@ def compact(spark: SparkSession, settings: Namespace) -> None:
     )
 
 
-@command(*TICKS, WAREHOUSE, ZONE)
+@command(*TICKS, ZONE, *_SUMMARY)
 def merge_files(spark: SparkSession, settings: Namespace) -> None:
-    """Merge landed files, late or not, into the revisable summary."""
+    """Count the landed files, late or not, that are new, and update their hours in the summary."""
     summary = RevisableSummary(options.warehouse(spark, settings), settings.zone)
     summary.merge_files(options.ticks(spark, settings))
+    summary.publish(*_summary_and_log(spark, settings))
 
 
 @command(
     *TICKS,
-    WAREHOUSE,
+    *_SUMMARY,
     ZONE,
     option("--start", "first local hour", type=wall_time, required=True),
     option("--end", "local hour to stop before", type=wall_time, required=True),
 )
 def recompute(spark: SparkSession, settings: Namespace) -> None:
-    """Rebuild a range of hours in the revisable summary without replayed ticks."""
+    """Rebuild a range of hours in the summary without replayed ticks."""
     summary = RevisableSummary(options.warehouse(spark, settings), settings.zone)
     hour_range = (settings.start, settings.end)
     summary.recompute(options.ticks(spark, settings, *hour_range), *hour_range)
+    summary.publish(*_summary_and_log(spark, settings), *hour_range)
 
 
 @command(option("--quotes", "Parquet with (id, currency, rate, ts)", required=True), WAREHOUSE)
@@ -151,7 +177,7 @@ def merge_history(spark: SparkSession, settings: Namespace) -> None:
 
 def _retention_policy(spark: SparkSession, settings: Namespace) -> RetentionPolicy:
     log = options.tables(spark, settings).table(hourly_job.PROGRESS_LOG, settings.log_table)
-    return RetentionPolicy.at(options.now(settings), log.read(), settings.keep_days)
+    return RetentionPolicy.at(options.now(settings), log, settings.keep_days)
 
 
 @command(*TICKS, *_RETENTION)

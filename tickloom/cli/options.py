@@ -12,7 +12,9 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.defaults import HOME_CURRENCY, LOCAL_ZONE
-from tickloom.functions.times import wall_now
+from tickloom.functions.times import MINUTE, wall_now
+from tickloom.plans.catch_up import BROKEN_LINES
+from tickloom.sources.files import Intake
 from tickloom.sources.folders import Warehouse
 from tickloom.sources.jdbc import Database
 from tickloom.sources.landing import LandingZone
@@ -80,20 +82,38 @@ NOW = option("--now", "local time to take for the present", type=wall_time)
 ARRIVAL_CLOCK = option(
     "--clock", "what times a file's arrival", choices=("batch", "file", "folder"), default="batch"
 )
+START = option("--start", "earliest, latest or a UTC time", type=start_position, default="earliest")
+DELAY = option("--delay", "minutes that a message may trail the newest one", type=float)
 DATABASE = (
     option("--jdbc-url", "keep the job's tables in this database instead of the warehouse"),
     option("--jdbc-properties", "file of key=value lines, such as user and password", type=Path),
 )
 
 
+def message_clock(default: str, flag: str = "--clock") -> Option:
+    return option(flag, "what times a message's ticks", choices=("batch", "message"), default=default)
+
+
 def schedule_options(interval: str) -> tuple[Option, ...]:
     return (
         option("--checkpoint", "checkpoint folder, if not the job's own in the warehouse"),
         option("--interval", "time between batches", default=interval),
         option("--drain", "process what is there and stop", action="store_true"),
+        option("--batch-messages", "most messages in a batch", type=int, default=Intake.batch_messages),
+        option("--batch-bytes", "most bytes of files in a batch", type=int, default=Intake.batch_bytes),
+        option("--max-file-days", "skip older files", type=int, default=Intake.max_file_days),
     )
 
 
+def intake(settings: Namespace) -> Intake:
+    return Intake(settings.batch_messages, settings.batch_bytes, settings.max_file_days)
+
+
+def delay(settings: Namespace) -> dict[str, int]:
+    """The argument that overrides a job's own delay, if one is set."""
+    return {} if settings.delay is None else {"delay": round(settings.delay * MINUTE)}
+
+
 def warehouse(spark: SparkSession, settings: Namespace) -> Warehouse:
     return Warehouse(spark, settings.warehouse)
 
@@ -126,8 +146,14 @@ def responses(spark: SparkSession, settings: Namespace) -> DataFrame:
 
 
 def ticks(spark: SparkSession, settings: Namespace, *hour_range: datetime) -> DataFrame:
-    """The landed ticks. Of a landing zone, only the folders in `hour_range` are read."""
+    """The landed ticks. Of a landing zone, only the folders in `hour_range` are read.
+
+    Their broken lines are quarantined if the command has a warehouse.
+    """
     if settings.from_landing:
         landing = LandingZone(spark, settings.ticks)
-        return landing.read_landed(landing.folders(*hour_range))
+        folders = landing.folders(*hour_range)
+        if "warehouse" in settings:
+            warehouse(spark, settings).table(BROKEN_LINES).append_new(landing.read_broken(folders))
+        return landing.read_landed(folders)
     return spark.read.parquet(settings.ticks)

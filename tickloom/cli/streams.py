@@ -3,22 +3,25 @@
 from __future__ import annotations
 
 from argparse import Namespace
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickloom.cli import options
 from tickloom.cli.options import (
     ARRIVAL_CLOCK,
     DATABASE,
+    DELAY,
     HOME,
     KEYED,
     LANDING,
+    START,
     TEXT_FOLDER,
     TOPIC,
     WAREHOUSE,
     ZONE,
     command,
+    message_clock,
     option,
     schedule_options,
     start_position,
@@ -29,7 +32,9 @@ from tickloom.sources.landing import LandingZone
 from tickloom.sources.text_feed import TextFolder
 from tickloom.sources.topics import open_topic
 from tickloom.streaming import alerts, dedup, ingest, late_lines, latest, windows
-from tickloom.streaming.offsets import OffsetIngest
+from tickloom.streaming.handover import Handover
+from tickloom.streaming.offsets import DistinctSnapshots, OffsetIngest
+from tickloom.streaming.runner import run_together
 from tickloom.streaming.spot_ingest import RAW_QUOTES, SpotIngest
 
 _INTO_LANDING = (LANDING, KEYED, ZONE, WAREHOUSE, *schedule_options(BATCH_INTERVAL))
@@ -41,44 +46,40 @@ _RAW_TABLE = table_name("--raw-table", RAW_QUOTES)
 _SPOT_TOPIC = option("--spot-topic", "like --topic, for spot quotes", required=True)
 
 
-def _messages(spark: SparkSession, address: str) -> DataFrame:
-    return open_topic(spark, address).stream()
+def _messages(
+    spark: SparkSession, settings: Namespace, job: str | None = None, source: str = "topic"
+) -> DataFrame:
+    topic = open_topic(spark, getattr(settings, source), options.intake(settings))
+    return topic.follow(settings.start, f"{options.schedule(settings, job).checkpoint}/{source}")
 
 
 def _lines(spark: SparkSession, settings: Namespace) -> DataFrame:
-    return TextFolder(spark, settings.folder, settings.clock).stream()
+    return TextFolder(spark, settings.folder, settings.clock, options.intake(settings)).stream()
 
 
-@command(
-    TOPIC,
-    option("--clock", "what times the ticks", choices=("message", "batch"), default="message"),
-    *_INTO_LANDING,
-)
+@command(TOPIC, START, message_clock("batch"), *_INTO_LANDING)
 def ingest_snapshots(spark: SparkSession, settings: Namespace) -> None:
     """Land the snapshot topic as JSON ticks in local hour folders."""
     ingest.start_snapshot_ingest(
-        _messages(spark, settings.topic),
+        _messages(spark, settings),
         LandingZone(spark, settings.landing, settings.keyed),
         options.warehouse(spark, settings).batch_table(ingest.TICKLESS_MESSAGES),
         options.schedule(settings),
         settings.zone,
-        "sent_at" if settings.clock == "message" else F.current_timestamp(),
+        settings.clock,
     ).awaitTermination()
 
 
-@command(
-    TOPIC,
-    option("--start", "earliest, latest or a UTC time", type=start_position, default="earliest"),
-    *_INTO_LANDING,
-)
+@command(TOPIC, START, message_clock("message"), *_INTO_LANDING)
 def reingest(spark: SparkSession, settings: Namespace) -> None:
     """Land the snapshot topic from a chosen position on, each message once."""
     job = OffsetIngest(
-        open_topic(spark, settings.topic),
+        open_topic(spark, settings.topic, options.intake(settings)),
         settings.start,
         LandingZone(spark, settings.landing, settings.keyed),
         options.warehouse(spark, settings),
         settings.zone,
+        settings.clock,
     )
     job.start(options.schedule(settings)).awaitTermination()
 
@@ -95,12 +96,40 @@ def ingest_text(spark: SparkSession, settings: Namespace) -> None:
     ).awaitTermination()
 
 
-@command(TOPIC, _RAW_TABLE, *DATABASE, *_INTO_TABLES)
+@command(TOPIC, START, message_clock("batch"), _RAW_TABLE, *DATABASE, *_INTO_TABLES)
 def ingest_spot(spark: SparkSession, settings: Namespace) -> None:
     """Store the spot topic's quotes in the raw table."""
     raw = options.tables(spark, settings).table(RAW_QUOTES, settings.raw_table)
     job = SpotIngest(raw, options.warehouse(spark, settings))
-    job.start(_messages(spark, settings.topic), options.schedule(settings)).awaitTermination()
+    schedule = options.schedule(settings)
+    job.start(_messages(spark, settings), schedule, settings.clock).awaitTermination()
+
+
+@command(
+    TOPIC,
+    _SPOT_TOPIC,
+    option("--start", "where live snapshots begin", type=start_position, default="latest"),
+    option("--spot-start", "where live quotes begin", type=start_position, default="latest"),
+    message_clock("batch"),
+    message_clock("batch", "--spot-clock"),
+    _RAW_TABLE,
+    *DATABASE,
+    *_INTO_LANDING,
+)
+def go_live(spark: SparkSession, settings: Namespace) -> None:
+    """Ingest both topics from their latest offsets on, and backfill what lies before those."""
+    warehouse = options.warehouse(spark, settings)
+    landing = LandingZone(spark, settings.landing, settings.keyed)
+    raw = options.tables(spark, settings).table(RAW_QUOTES, settings.raw_table)
+    jobs = {"": DistinctSnapshots(landing, warehouse, settings.zone), "spot_": SpotIngest(raw, warehouse)}
+    schedule, starters = options.schedule(settings), []
+    for prefix, job in jobs.items():
+        address, start, clock = (getattr(settings, prefix + n) for n in ("topic", "start", "clock"))
+        topic = open_topic(spark, address, options.intake(settings))
+        own = replace(schedule, checkpoint=f"{schedule.checkpoint}/{prefix}topic")
+        handover = Handover(topic, job.store, own, start, clock)
+        starters += [handover.start_live, handover.start_backfill]
+    run_together(spark, *starters)
 
 
 # Live tables that need nothing but one topic: the table's spec and the job that maintains it.
@@ -113,14 +142,18 @@ _LIVE_TABLES = {
 
 
 @command(
-    option("table", "sessions needs the spot topic", choices=_LIVE_TABLES), TOPIC, *_INTO_TABLES
+    option("table", "sessions needs the spot topic", choices=_LIVE_TABLES),
+    TOPIC,
+    START,
+    DELAY,
+    *_INTO_TABLES,
 )
 def watch(spark: SparkSession, settings: Namespace) -> None:
     """Keep closed hours, sliding statistics, quote sessions or distinct messages in a table."""
     spec, start = _LIVE_TABLES[settings.table]
     table = options.warehouse(spark, settings).table(spec)
-    schedule = options.schedule(settings, spec.name)
-    start(_messages(spark, settings.topic), table, schedule).awaitTermination()
+    messages, schedule = _messages(spark, settings, spec.name), options.schedule(settings, spec.name)
+    start(messages, table, schedule, **options.delay(settings)).awaitTermination()
 
 
 @command(TEXT_FOLDER, ARRIVAL_CLOCK, *_INTO_TABLES)
@@ -135,48 +168,52 @@ def watch_lines(spark: SparkSession, settings: Namespace) -> None:
     ).awaitTermination()
 
 
-@command(TOPIC, TEXT_FOLDER, *_INTO_TABLES)
+@command(TOPIC, START, TEXT_FOLDER, *_INTO_TABLES)
 def watch_rates(spark: SparkSession, settings: Namespace) -> None:
     """Keep the current rate of every currency from the snapshot topic and the text feed."""
     latest.start_current_rates(
-        _messages(spark, settings.topic),
-        TextFolder(spark, settings.folder).stream(),
+        _messages(spark, settings),
+        TextFolder(spark, settings.folder, intake=options.intake(settings)).stream(),
         options.warehouse(spark, settings).table(latest.CURRENT_RATES),
         options.schedule(settings),
     ).awaitTermination()
 
 
-@command(TOPIC, _SPOT_TOPIC, HOME, *_INTO_TABLES)
+@command(TOPIC, _SPOT_TOPIC, START, DELAY, HOME, *_INTO_TABLES)
 def watch_spreads(spark: SparkSession, settings: Namespace) -> None:
     """Keep spot prices beside snapshot rates for every quarter hour."""
     windows.start_feed_spreads(
-        _messages(spark, settings.spot_topic),
-        _messages(spark, settings.topic),
+        _messages(spark, settings, source="spot_topic"),
+        _messages(spark, settings),
         options.warehouse(spark, settings).table(windows.FEED_SPREADS),
         options.schedule(settings),
         home=settings.home,
+        **options.delay(settings),
     ).awaitTermination()
 
 
-@command(TOPIC, option("--threshold", "relative move", type=float, default=0.05), *_INTO_TABLES)
+@command(
+    TOPIC, START, option("--threshold", "relative move", type=float, default=0.05), *_INTO_TABLES
+)
 def watch_jumps(spark: SparkSession, settings: Namespace) -> None:
     """Raise an alert when a rate jumps from one snapshot to the next."""
     warehouse = options.warehouse(spark, settings)
     alerts.start_jump_alerts(
-        _messages(spark, settings.topic),
+        _messages(spark, settings),
         warehouse.table(alerts.JUMP_ALERTS),
         warehouse.table(alerts.LAST_RATES),
+        warehouse.batch_table(alerts.LATE_RATES),
         options.schedule(settings),
         settings.threshold,
     ).awaitTermination()
 
 
-@command(TOPIC, _RAW_TABLE, HOME, *DATABASE, *_INTO_TABLES)
+@command(TOPIC, START, _RAW_TABLE, HOME, *DATABASE, *_INTO_TABLES)
 def watch_ranges(spark: SparkSession, settings: Namespace) -> None:
     """Raise an alert when a spot price leaves the previous day's range in the raw table."""
     raw = options.tables(spark, settings).table(RAW_QUOTES, settings.raw_table)
     alerts.start_range_breakouts(
-        _messages(spark, settings.topic),
+        _messages(spark, settings),
         raw.read,
         options.warehouse(spark, settings).table(alerts.BREAKOUTS),
         options.schedule(settings),
@@ -189,6 +226,7 @@ COMMANDS = (
     reingest,
     ingest_text,
     ingest_spot,
+    go_live,
     watch,
     watch_lines,
     watch_rates,

@@ -13,6 +13,7 @@ unquoted numbers keep their spelling, so that nothing is lost before a rate is l
 from __future__ import annotations
 
 import re
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -28,7 +29,9 @@ _STANDARD_JSON = {
     "columnNameOfCorruptRecord": "damage",
 }
 _RATE_MAP = "map<string,string>"
-_END = "_end_"
+
+# The parsers wrap and mark a payload with these names. Being random, none can be forged by it.
+_PAIR, _END, _UNQUOTED = (f"_{secrets.token_hex(8)}" for _ in range(3))
 _END_MARK = f'{{"{_END}":""}}'
 
 # Tokens of the JSON grammar.
@@ -43,13 +46,13 @@ def payload_text(payload: ColumnOrName) -> Column:
 
 
 def _parse_to_end(text: ColumnOrName, schema: str) -> Column:
-    """The elements of `[text, end mark]` as `_pair_`, and a `damage` if any did not fit.
+    """The elements of `[text, end mark]` as `_PAIR`, and a `damage` if any did not fit.
 
     `from_json` stops after the first value and would accept two run-together lines. The mark is
     the second of two elements only if the text is one value with nothing after it.
     """
-    wrapped = F.concat(F.lit('{"_pair_":['), text, F.lit(f",{_END_MARK}]}}"))
-    return F.from_json(wrapped, f"_pair_ array<{schema}>, damage string", _STANDARD_JSON)
+    wrapped = F.concat(F.lit(f'{{"{_PAIR}":['), text, F.lit(f",{_END_MARK}]}}"))
+    return F.from_json(wrapped, f"{_PAIR} array<{schema}>, damage string", _STANDARD_JSON)
 
 
 def _is_json(text: ColumnOrName) -> Column:
@@ -64,7 +67,7 @@ def _parse_object(
     """`use` of a whole object, read as a struct of `fields` or else as a map of texts."""
 
     def checked(parsed: Column) -> Column:
-        pair = parsed["_pair_"]
+        pair = parsed[_PAIR]
         is_object = (F.size(pair) == 2) & pair[1][_END].isNotNull() & pair[0].isNotNull()
         # Spark reads on past a field of the wrong type, and at times past a syntax error too.
         is_intact = parsed["damage"].isNull() | _is_json(text)
@@ -77,17 +80,18 @@ def _parse_object(
 def _members(text: ColumnOrName, fields: str | None, rates: Callable[[Column], Column]) -> Column:
     """The (currency, rate) members of the map that `rates` picks, repeated names included."""
 
-    def respelled(member: Column, as_written: Column) -> Column:
-        is_nested = member["value"].rlike(r"^[{\[]")
-        return member.withField("value", F.when(is_nested, member["value"]).otherwise(as_written))
+    def respelled(member: Column, marked: Column) -> Column:
+        as_written = F.regexp_replace(marked, f'"?{_UNQUOTED}({_NUMBER})"?', "$1")
+        return member.withField("value", as_written)
 
     def parse(text: Column) -> Column:
         members = _parse_object(text, fields, lambda value: F.map_entries(rates(value)))
         # Spark prints unquoted numbers anew (0.00001 as 1.0E-5). The rare payloads that have
-        # any are read a second time with their numbers in quotes.
-        quoted = F.regexp_replace(text, rf'\G((?:[^"\d-]++|{_STRING})*+)({_NUMBER})', '$1"$2"')
+        # any are read a second time with their numbers, at any depth, as marked strings.
+        number = rf'\G((?:[^"\d-]++|{_STRING})*+)({_NUMBER})'
+        quoted = F.regexp_replace(text, number, f'$1"{_UNQUOTED}$2"')
         spellings = _parse_object(quoted, fields, lambda value: F.map_values(rates(value)))
-        has_numbers = text.rlike(r":\s*+[-\d]")
+        has_numbers = text.rlike(r":\s*+[-\d\[]")
         return F.when(has_numbers, F.zip_with(members, spellings, respelled)).otherwise(members)
 
     return let(as_column(text), parse).cast(_MEMBERS_TYPE)

@@ -34,9 +34,9 @@ def one_rate_per_instant(ticks: DataFrame) -> DataFrame:
     return ticks.groupBy("currency", "ts").agg(F.max("rate").alias("rate"))
 
 
-def distinct_messages(deliveries: DataFrame) -> DataFrame:
+def distinct_messages(deliveries: DataFrame, *more: str) -> DataFrame:
     """One row per message; redeliveries are equal rows and mostly vanish before the shuffle."""
-    return deliveries.select(*MESSAGE_KEY, "sent_at", "msg_value").distinct()
+    return deliveries.select(*MESSAGE_KEY, "sent_at", "msg_value", *more).distinct()
 
 
 def message_members() -> Column:

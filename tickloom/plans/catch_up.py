@@ -40,9 +40,9 @@ BROKEN_LINES = TableSpec(
 )
 
 
-def read_cursor(log: DataFrame) -> datetime | None:
+def read_cursor(log: Table) -> datetime | None:
     """The first hour that is not summarized yet; None if the log has no entry."""
-    latest = log.agg(F.max("insert_timestamp")).first()[0]
+    latest = log.greatest("insert_timestamp")
     return start_of_hour(latest) if latest else None
 
 
@@ -59,9 +59,15 @@ def catch_up(
     Pending hours share one scan and one shuffle, `hours_per_step` at a time so that a long backlog
     saves its progress. Hours without a folder are skipped and not logged. The log is written last
     and summary rows are added by key, so a run that stops at any point is completed by the next
-    one. Returns the hours that were processed.
+    one. It stops short of an hour into which a batch has only begun to land. Returns the hours
+    that were processed.
     """
-    folders = landing.folders(start=read_cursor(log.read()), end=start_of_hour(now))
+    summary.recover()
+    end = start_of_hour(now)
+    if (unfinished := landing.first_unfinished()) and unfinished < end:
+        logger.warning("waiting for a feed to finish its batch from %s on", unfinished)
+        end = unfinished
+    folders = landing.folders(start=read_cursor(log), end=end)
     pending = sorted({folder.hour for folder in folders})
     for done in range(0, len(pending), hours_per_step):
         hours = pending[done : done + hours_per_step]

@@ -18,6 +18,7 @@ from tickloom.sources.topics import FolderTopic, Topic
 from tickloom.streaming.ingest import (
     INVALID_LINES,
     TICKLESS_MESSAGES,
+    Clock,
     start_snapshot_ingest,
     start_text_ingest,
 )
@@ -32,12 +33,13 @@ def run_end_to_end(
     zone: str = LOCAL_ZONE,
     topic: Topic | None = None,
     database: Database | None = None,
+    clock: Clock = "batch",
 ) -> Table:
     """Process everything that has arrived, and return the summary table.
 
     The landing zone, checkpoints and quarantines live in `warehouse`; so do the topic and the
     summary and log tables unless `topic` and `database` are given. Every stage remembers what it
-    has done, so running again with the same input changes nothing.
+    has done, so running again with the same input changes nothing. `clock` times the snapshots.
     """
     topic = topic or FolderTopic(warehouse.spark, warehouse.path("snapshot_topic"))
     landing = LandingZone(warehouse.spark, warehouse.path("landing"))
@@ -50,6 +52,7 @@ def run_end_to_end(
             warehouse.batch_table(TICKLESS_MESSAGES),
             Schedule.drain(warehouse.path("checkpoints/snapshots")),
             zone,
+            clock,
         ),
         lambda: start_text_ingest(
             text_folder.stream(),

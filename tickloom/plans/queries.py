@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from tickloom.defaults import LOCAL_ZONE
 from tickloom.functions import sql
-from tickloom.functions.times import folder_hour
+from tickloom.functions.times import folder_hour, wall_literal
 from tickloom.operators.ordered import with_slice
-from tickloom.plans import publish, summaries
-from tickloom.plans.catch_up import BROKEN_LINES, PROGRESS_LOG, SUMMARY, catch_up
+from tickloom.plans import drift, publish, summaries
+from tickloom.plans.catch_up import BROKEN_LINES, PROGRESS_LOG, SUMMARY, catch_up, read_cursor
 from tickloom.plans.compaction import COMPACTED_TICKS, compact_landing
 from tickloom.plans.end_to_end import run_end_to_end
 from tickloom.plans.history import RateHistory
@@ -23,7 +23,7 @@ from tickloom.plans.landing_repair import DISTINCT_TICKS, refile_by_tick_time, r
 from tickloom.plans.retention import LandingCopy, RetentionPolicy
 from tickloom.plans.revisable_summary import RevisableSummary, with_lateness
 from tickloom.plans.wide_table import WIDE_QUOTES, load_wide_table
-from tickloom.sources.folders import Warehouse
+from tickloom.sources.folders import FolderTable, Warehouse
 from tickloom.sources.landing import LandingZone
 from tickloom.sources.recording import RECORDING_END, read_table
 from tickloom.sources.text_feed import TextFolder
@@ -48,6 +48,12 @@ def restore_landing_zone(lines: DataFrame, root: str) -> LandingZone:
     return landing
 
 
+def _recorded_log(spark: SparkSession, data_dir: str) -> FolderTable:
+    log = Warehouse.scratch(spark).table(PROGRESS_LOG)
+    log.append(read_table(spark, data_dir, "process_log"))
+    return log
+
+
 SNAPSHOT_PUBLISH_SQL = f"""
 WITH {_POLLED_RATES},
 members AS (SELECT poll_id, place, {_MEMBER} AS member FROM polled_rates)
@@ -94,8 +100,7 @@ def hourly_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize every closed hour folder from the progress log's cursor on."""
     work = Warehouse.scratch(spark)
     landing = restore_landing_zone(read_table(spark, data_dir, "landed_json"), work.path("landing"))
-    summary, log = work.table(SUMMARY), work.table(PROGRESS_LOG)
-    log.append(read_table(spark, data_dir, "process_log"))
+    summary, log = work.table(SUMMARY), _recorded_log(spark, data_dir)
     catch_up(landing, summary, log, work.table(BROKEN_LINES), RECORDING_END)
     return summary.read()
 
@@ -129,7 +134,7 @@ def rates_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     text_folder = TextFolder(spark, work.path("incoming"), clock="folder")
     text_folder.deliver(read_table(spark, data_dir, "tick_lines"), LOCAL_ZONE)
     responses = read_table(spark, data_dir, "api_responses")
-    return run_end_to_end(responses, text_folder, work, RECORDING_END).read()
+    return run_end_to_end(responses, text_folder, work, RECORDING_END, clock="message").read()
 
 
 HOURLY_RATE_SUMMARY_SQL = f"""
@@ -231,7 +236,7 @@ FROM (SELECT hour_dir, count(*) AS ticks_before, {sql.CURSOR} AS reached
 
 def landing_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop summarized folders older than 30 days from a copy of the landing zone."""
-    policy = RetentionPolicy.at(RECORDING_END, read_table(spark, data_dir, "process_log"))
+    policy = RetentionPolicy.at(RECORDING_END, _recorded_log(spark, data_dir))
     copy = LandingCopy(read_table(spark, data_dir, "landed_ticks"), Warehouse.scratch(spark).root)
     copy.drop_expired(policy)
     return copy.report(policy)
@@ -302,3 +307,56 @@ def rate_history_merge(spark: SparkSession, data_dir: str, loads: int = 2) -> Da
     for load in range(loads):
         history.merge(quotes.where(F.col("slice") == load))
     return history.read()
+
+
+_ARCHIVE = f"""{sql.LANDED_LINES.replace("landed_json", "archived_json")},
+folders AS (SELECT DISTINCT hour_start FROM landed_lines WHERE hour_start < {sql.CURSOR}),
+expected AS (
+    SELECT hour_start, currency, {_TEXT_STATISTICS} FROM landed_lines
+    WHERE currency IS NOT NULL AND hour_start < {sql.CURSOR} GROUP BY ALL),
+logged AS (SELECT * FROM stored_summary WHERE hour_start < {sql.CURSOR})"""
+
+_ROWS_AGREE = " AND ".join(
+    f"""(s.{name} IS NOT DISTINCT FROM e.{name} OR coalesce(isfinite(s.{name}) AND isfinite(e.{name})
+        AND abs(s.{name}::DOUBLE - e.{name}) <= 1e-9 * greatest(abs(s.{name}), abs(e.{name})), false))"""
+    for name in ("average_rate", "min_rate", "max_rate")
+)
+
+SUMMARY_DRIFT_SQL = f"""
+WITH {_ARCHIVE},
+currencies AS (
+    SELECT hour_start, count(s.currency) AS copies,
+           bool_and(e.currency IS NOT NULL AND {_ROWS_AGREE}) AS is_right
+    FROM logged s FULL JOIN expected e USING (hour_start, currency) GROUP BY hour_start, currency)
+SELECT hour_start, count(*) FILTER (copies = 0) AS missing_count,
+       count(*) FILTER (copies > 1) AS doubled_count,
+       count(*) FILTER (copies > 0 AND NOT is_right AND hour_start IN (FROM folders)) AS stale_count
+FROM currencies GROUP BY hour_start HAVING missing_count + doubled_count + stale_count > 0
+"""
+
+
+def summary_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the logged hours that the stored summary lacks, holds twice or has out of date."""
+    cursor = read_cursor(_recorded_log(spark, data_dir))
+    is_logged = F.col("hour_start") < wall_literal(cursor or datetime.min)
+    stored = read_table(spark, data_dir, "stored_summary").where(is_logged)
+    expected = drift.summarize_lines(read_table(spark, data_dir, "archived_json"))
+    return drift.find_drift(stored, expected.where(is_logged)).drop("has_folder")
+
+
+REPAIRED_SUMMARY_SQL = f"""
+WITH {_ARCHIVE}
+FROM expected
+UNION ALL SELECT DISTINCT * FROM logged WHERE hour_start NOT IN (FROM folders)
+UNION ALL FROM stored_summary WHERE coalesce(hour_start >= {sql.CURSOR}, true)
+"""
+
+
+def summary_drift_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair a copy of the stored summary so that every logged hour agrees with its folder."""
+    work = Warehouse.scratch(spark)
+    lines = read_table(spark, data_dir, "archived_json")
+    landing, summary = restore_landing_zone(lines, work.path("landing")), work.table(SUMMARY)
+    summary.append(read_table(spark, data_dir, "stored_summary"))
+    drift.repair_summary(landing, summary, _recorded_log(spark, data_dir))
+    return summary.read()

@@ -12,6 +12,7 @@ from tickloom.functions.times import folder_hour, start_of_hour, wall_literal
 from tickloom.plans.catch_up import read_cursor
 from tickloom.sources.filesystem import OwnFolder
 from tickloom.sources.landing import HourFolder, LandingZone
+from tickloom.sources.tables import Table
 
 KEEP_DAYS = 30
 
@@ -24,7 +25,7 @@ class RetentionPolicy:
     cursor: datetime | None
 
     @classmethod
-    def at(cls, now: datetime, log: DataFrame, keep_days: int = KEEP_DAYS) -> RetentionPolicy:
+    def at(cls, now: datetime, log: Table, keep_days: int = KEEP_DAYS) -> RetentionPolicy:
         return cls(start_of_hour(now) - timedelta(days=keep_days), read_cursor(log))
 
     @property

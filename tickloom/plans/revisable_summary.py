@@ -23,10 +23,12 @@ from tickloom.operators.statistics import (
     tick_count,
 )
 from tickloom.operators.ticks import with_float_rate
+from tickloom.plans.catch_up import read_cursor
+from tickloom.plans.drift import align_summary, logged_hours
 from tickloom.scratch import materialize, scratch_scope
 from tickloom.sources.folders import Warehouse
 from tickloom.sources.landing import name_of_folder
-from tickloom.sources.tables import ByDay, ByHour, Span, TableSpec
+from tickloom.sources.tables import ByDay, ByHour, Span, Table, TableSpec
 
 REVISABLE_SUMMARY = TableSpec(
     "revisable_summary",
@@ -38,12 +40,11 @@ REVISABLE_SUMMARY = TableSpec(
 
 SUMMARIZED_FILES = TableSpec(
     "summarized_files",
-    "hour_start timestamp_ntz, hour_dir string, file_id bigint, landed_at timestamp,"
-    " revision string",
+    "hour_start timestamp_ntz, hour_dir string, file_id bigint, revision string",
     partitioning=ByDay("hour_start"),
 )
 
-_FILE = ["hour_dir", "file_id", "landed_at"]
+_FILE = ["hour_dir", "file_id"]
 
 
 def with_lateness(ticks: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
@@ -109,6 +110,18 @@ class RevisableSummary:
             rows = self._revise(_files_of(ticks), distinct, recomputed=True)
             self._summary.merge(rows, lambda old, new: _add_up(new))
 
+    def publish(
+        self, summary: Table, log: Table, start: datetime | None = None, end: datetime | None = None
+    ) -> None:
+        """Copy the hours from `start` up to `end` that differ into the hourly job's `summary`.
+
+        Only logged hours are copied, since that job will get to the others. All files of an hour,
+        not just the late ones, must have been merged here.
+        """
+        if cursor := read_cursor(log):
+            span = logged_hours(min(cursor, end or cursor), start)
+            align_summary(summary, self._summary.read(span), span)
+
     def _counted(self, files: DataFrame) -> DataFrame | None:
         """Those of `files` that the summary covers; None in the usual case that all are new."""
         recorded = self._files.read(Span.of(files, "hour_start")).join(files, _FILE, "left_semi")

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.defaults import LOCAL_ZONE, MAX_CODE_LENGTH
 from tickloom.functions.times import wall_hour_number
 from tickloom.operators.lookup import join_lookup
-from tickloom.operators.statistics import rate_statistics
-from tickloom.sources.tables import ByDay, Table, TableSpec
+from tickloom.operators.statistics import rate_statistics, tick_count
+from tickloom.scratch import materialize, scratch_scope, store
+from tickloom.sources.tables import ByDay, Span, Table, TableSpec
 
 WIDE_QUOTES = TableSpec(
     "wide_rates",
@@ -18,8 +21,14 @@ WIDE_QUOTES = TableSpec(
     " max_rate float NOT NULL, insert_date timestamp NOT NULL",
     key=("id",),
     partitioning=ByDay("ts"),
+    stamped="insert_date",
 )
 
+_GROUP = ["currency", "hour"]
+
+# Two quotes of one wall hour lie less than this apart, even when the hour is repeated.
+_LONGEST_HOUR = timedelta(hours=2)
+
 
 def with_hour_statistics(quotes: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Add the mean and extremes of each quote's currency and wall hour.
@@ -27,20 +36,43 @@ def with_hour_statistics(quotes: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame
     Quotes without a time form one group per currency. The statistics are aggregated and joined
     back; a window would bring all quotes of a busy hour into one task.
     """
-    group = ["currency", "hour"]
     quotes = quotes.withColumn("hour", wall_hour_number("ts", zone))
-    statistics = quotes.groupBy(*group).agg(*rate_statistics())
-    return join_lookup(quotes, statistics, group).drop("hour")
+    statistics = quotes.groupBy(*_GROUP).agg(tick_count(), *rate_statistics())
+    return join_lookup(quotes, statistics, _GROUP, key_rows="tick_count").drop("hour", "tick_count")
 
 
 def load_wide_table(quotes: DataFrame, wide: Table, zone: str = LOCAL_ZONE) -> None:
     """Add the (id, currency, rate, ts) quotes that `wide` does not hold yet.
 
-    Stored rows never change, so their statistics are those at the time of their `insert_date`.
+    Stored rows of a currency and hour that gets a new quote have their statistics renewed, so it
+    does not matter how the quotes are divided into loads. Only the load's span of time is read.
     """
     repeated = quotes.groupBy("id").count().where(F.col("count") > 1).first()
     if repeated:
         raise ValueError(f"quote id {repeated['id']} occurs {repeated['count']} times")
     wide.create()
-    rows = with_hour_statistics(quotes, zone)
-    wide.append_new(rows.withColumn("insert_date", F.current_timestamp()))
+    wide.recover()
+    quotes = quotes.select("id", "currency", "rate", "ts", F.current_timestamp().alias("insert_date"))
+    if wide.read().isEmpty():
+        wide.append_unseen(with_hour_statistics(quotes, zone))
+        return
+
+    with scratch_scope(wide.spark):
+        hour = wall_hour_number("ts", zone).alias("hour")
+        stored = _stored_near(quotes, wide).select(*quotes.columns, hour)
+        new = store(quotes.select("*", hour).join(stored, "id", "left_anti"))
+        if new.row_count:
+            touched = new.frame.select(*_GROUP).distinct()
+            neighbours = join_lookup(stored, touched, _GROUP, "left_semi")
+            rows = materialize(with_hour_statistics(neighbours.unionByName(new.frame), zone))
+            wide.replace_groups(rows.select("id", "ts"), rows, "id")
+
+
+def _stored_near(quotes: DataFrame, wide: Table) -> DataFrame:
+    """The stored rows that can share a wall hour, or the lack of a time, with one of `quotes`."""
+    has_untimed = not quotes.where("ts IS NULL").isEmpty()
+    untimed = wide.read().where(F.isnull("ts") & F.lit(has_untimed))
+    if span := Span.of(quotes, "ts"):
+        widened = Span("ts", span.first - _LONGEST_HOUR, span.last + _LONGEST_HOUR)
+        return untimed.unionByName(wide.read(widened))
+    return untimed

@@ -10,7 +10,7 @@ import tempfile
 import threading
 import time
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, replace
@@ -45,8 +45,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tickloom-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
 
 
 def _current_folder(spark: SparkSession) -> OwnFolder:
@@ -119,30 +118,41 @@ def store(rows: DataFrame, spark: SparkSession | None = None, **metrics: Column)
 
     The rows are read back in `spark` if given, which takes them out of a stream's own session.
     """
-    observation = Observation()
     row_bytes = sum(_bytes(F.col(field.name), field.dataType) for field in rows.schema)
     measures = [
         F.count("*").alias("row_count"),
         F.sum(F.lit(row_bytes)).alias("byte_count"),
         *(metric.alias(name) for name, metric in metrics.items()),
     ]
-    path, frame = _write_and_read(rows.observe(observation, *measures), spark or rows.sparkSession)
-    seen = observation.get if _arrives(observation) else frame.agg(*measures).first().asDict()
+    spark = spark or rows.sparkSession
+    path = scratch_path(spark, "rows")
+    seen = observe(rows, lambda observed: observed.write.parquet(path), *measures)
+    frame = spark.read.schema(rows.schema).parquet(path)
+    seen = seen or frame.agg(*measures).first().asDict()
     sizes = seen.pop("row_count"), seen.pop("byte_count") or 0
-    return Stored(path, frame, *sizes, seen, _current_folder(frame.sparkSession))
+    return Stored(path, frame, *sizes, seen, _current_folder(spark))
+
 
+def observe(
+    rows: DataFrame, action: Callable[[DataFrame], None], *measures: Column
+) -> dict[str, Any] | None:
+    """Run `action` on `rows`, and return the aggregate `measures` of that same pass.
 
-def _arrives(observation: Observation) -> bool:
-    """Observed values come by an event that a busy cluster may drop; `get` would wait forever."""
+    They come by an event that a busy cluster may drop; then the result is None.
+    """
+    observation = Observation()
+    action(rows.observe(observation, *measures))
     future, deadline = observation._jo.future(), time.monotonic() + _OBSERVATION_SECONDS
     while not future.isCompleted() and time.monotonic() < deadline:
         time.sleep(0.002)
-    return future.isCompleted()
+    return observation.get if future.isCompleted() and observation._jo.getRow().size() else None
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and return them read back from scratch space."""
-    return _write_and_read(rows, rows.sparkSession)[1]
+    path = scratch_path(rows.sparkSession, "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def read_together(results: Sequence[Stored]) -> DataFrame:
@@ -151,12 +161,6 @@ def read_together(results: Sequence[Stored]) -> DataFrame:
     return first.sparkSession.read.schema(first.schema).parquet(*(each.path for each in results))
 
 
-def _write_and_read(rows: DataFrame, spark: SparkSession) -> tuple[str, DataFrame]:
-    path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
-    return path, spark.read.schema(rows.schema).parquet(path)
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors inside the block; lost parts are recomputed from lineage."""

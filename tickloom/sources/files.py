@@ -4,15 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tickloom.session import session_settings
 
 # Makes an overwrite replace only the partitions that it writes to.
-ONLY_WRITTEN_PARTITIONS = {"partitionOverwriteMode": "dynamic"}
+_ONLY_WRITTEN_PARTITIONS = {"partitionOverwriteMode": "dynamic"}
+
+# Unlike Spark's default, this type has statistics by which filters on time skip data.
+_FILTERABLE_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 _MIN_TASK_BYTES = 2 * 1024 * 1024
 _MAX_TASK_BYTES = 128 * 1024 * 1024
@@ -21,6 +26,24 @@ _MAX_TASK_BYTES = 128 * 1024 * 1024
 _UNKNOWN_SIZE = 2**58
 
 
+@dataclass(frozen=True)
+class Intake:
+    """How much a stream takes in at a time. The rest waits for the next batch.
+
+    `batch_messages` bounds a Kafka batch, and `batch_bytes` one of files. A stream of files
+    remembers each name for `max_file_days`, and skips a file that is older than that when it
+    appears. By default none is skipped.
+    """
+
+    batch_messages: int = 2_000_000
+    batch_bytes: int | None = 2**30
+    max_file_days: int = 365_000
+
+    def file_reader(self, spark: SparkSession) -> DataStreamReader:
+        reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=f"{self.max_file_days}d")
+        return reader.option("maxBytesPerTrigger", self.batch_bytes) if self.batch_bytes else reader
+
+
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return spark.range(0).limit(0).select(F.lit(None).cast(fields).alias("row")).select("row.*")
@@ -37,6 +60,12 @@ def load(spark: SparkSession, reader: DataFrameReader, paths: Sequence[str]) ->
         return reader.load(list(paths))
 
 
+def write_parquet(rows: DataFrame, path: str) -> None:
+    """Append to an unpartitioned folder."""
+    with session_settings(rows.sparkSession, _FILTERABLE_TIMES):
+        rows.write.parquet(path, "append")
+
+
 def write_partitioned(
     rows: DataFrame,
     path: str,
@@ -49,13 +78,13 @@ def write_partitioned(
 
     Rebalancing makes few files per partition and still splits an oversized one over many tasks.
     """
-    writer = rows.hint("rebalance", *columns).write.options(**ONLY_WRITTEN_PARTITIONS, **options)
+    writer = rows.hint("rebalance", *columns).write.options(**_ONLY_WRITTEN_PARTITIONS, **options)
     # Creating files takes time of its own, so even a small write should keep all cores busy.
     task_size = {
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(_bytes_per_task(rows)),
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     }
-    with session_settings(rows.sparkSession, task_size):
+    with session_settings(rows.sparkSession, task_size | _FILTERABLE_TIMES):
         writer.save(path, file_format, "overwrite" if replace else "append", list(columns))
 
 

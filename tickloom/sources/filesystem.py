@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import re
 import uuid
+from contextlib import closing
 
 from py4j.java_collections import JavaArray
 from pyspark.sql import SparkSession
@@ -21,6 +21,14 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """`path` with its scheme and authority, so that it means the same on every machine."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
+    def read_text(self, path: str) -> str:
+        with closing(self._fs.open(self._path(path))) as file:
+            return bytes(file.readAllBytes()).decode()
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in `folder`; none if it is absent. Any other failure is raised."""
         path = self._path(folder)
@@ -28,12 +36,6 @@ class FileSystem:
             return []
         return [found.rpartition("/")[2] for found in self._texts(self._fs.listStatus(path))]
 
-    def matches(self, folder: str, pattern: str) -> list[list[str]]:
-        """The paths that a glob `pattern` matches below `folder`, each as its relative parts."""
-        literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", folder)
-        found = self._texts(self._fs.globStatus(self._path(f"{literal}/{pattern}")))
-        return [path.split("/")[-1 - pattern.count("/") :] for path in found]
-
     def make_folder(self, path: str) -> None:
         if not self._fs.mkdirs(self._path(path)):
             raise OSError(f"cannot create {path}")
@@ -45,6 +47,12 @@ class FileSystem:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"cannot move {source} to {target}")
 
+    def supersede(self, folder: str, name: str) -> None:
+        """Hide the entry `name` of `folder`, if any, from readers. It is kept in `_superseded`."""
+        if self.exists(f"{folder}/{name}"):
+            self.make_folder(f"{folder}/_superseded")
+            self.move(f"{folder}/{name}", f"{folder}/_superseded/{name}.{uuid.uuid4().hex}")
+
     def _texts(self, statuses: JavaArray | None) -> list[str]:
         """The paths of a listing, fetched from the JVM in one call instead of several each."""
         if not statuses:
@@ -78,6 +86,29 @@ class OwnFolder(FileSystem):
         self._fs.deleteOnExit(self._path(self._root))
 
 
+class Marker:
+    """A short value kept in the name of an empty file, so that it changes in one step."""
+
+    def __init__(self, files: FileSystem, folder: str, name: str):
+        self._files, self._folder, self._name = files, folder, name
+
+    @staticmethod
+    def values(files: FileSystem, folder: str) -> dict[str, str]:
+        """The values of all markers in `folder` by name; a cleared one is empty."""
+        return dict(name.split("@") for name in files.names(folder) if not is_hidden(name))
+
+    def get(self) -> str | None:
+        return self.values(self._files, self._folder).get(self._name)
+
+    def set(self, value: object) -> None:
+        stem, old = f"{self._folder}/{self._name}@", self.get()
+        new = "" if value is None else str(value)
+        if old is None:
+            self._files.touch(stem + new)
+        elif old != new:
+            self._files.move(stem + old, stem + new)
+
+
 def is_hidden(name: str) -> bool:
     """Whether Spark's file readers skip a file or folder of this name."""
     return name.startswith(("_", "."))

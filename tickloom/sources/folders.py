@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.scratch import scratch_path, store
-from tickloom.sources.files import ONLY_WRITTEN_PARTITIONS, empty_frame, load, write_partitioned
-from tickloom.sources.filesystem import FileSystem, OwnFolder, is_hidden
+from tickloom.operators.lookup import join_lookup
+from tickloom.scratch import observe, scratch_path, store
+from tickloom.sources.files import empty_frame, load, write_parquet, write_partitioned
+from tickloom.sources.filesystem import FileSystem, Marker, OwnFolder, is_hidden
 from tickloom.sources.tables import Span, Table, TableSpec
 
 _COMPLETE = "_COMPLETE"
@@ -23,6 +25,7 @@ class FolderTable(Table):
         super().__init__(spark, spec)
         self.path = path
         self._files = FileSystem(spark, path)
+        self._greatest_id = Marker(self._files, f"{path}/_marks", "greatest_id")
 
     def create(self) -> None:
         self._files.make_folder(self.path)
@@ -31,22 +34,46 @@ class FolderTable(Table):
         names = self._entries()
         layout = self.spec.partitioning
         if span and layout and layout.column == span.column:
-            first, last = (f"{layout.name}={end.isoformat()}" for end in (span.first, span.last))
-            names = [name for name in names if first[: len(name)] <= name <= last]
+            names = [name for name in names if span.meets(name.removeprefix(f"{layout.name}="))]
         rows = self._read_entries(names)
         return span.select(rows) if span else rows
 
     def append(self, rows: DataFrame) -> None:
-        if layout := self.spec.partitioning:
-            write_partitioned(self.laid_out(rows), self.path, [layout.name])
-        else:
-            self.laid_out(rows).write.parquet(self.path, "append")
+        if not self.spec.identity:
+            self._write(rows)
+            return
+        # The mark is void during the write, so that a stop cannot leave it too low.
+        before = self.greatest(self.spec.identity)
+        self._greatest_id.set(None)
+        seen = observe(rows, self._write, F.greatest(F.max(self.spec.identity), F.lit(before)))
+        self._greatest_id.set(*(seen.values() if seen else [None]))
+
+    def greatest(self, column: str) -> Any:
+        """For the identity column this is remembered from the last append, and costs no scan."""
+        if column == self.spec.identity and (mark := self._greatest_id.get()):
+            return int(mark)
+        return super().greatest(column) if self._entries() else None
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the partitions that `rows` fall in, and no others."""
+        if self.spec.identity:
+            self._greatest_id.set(None)
         layout = self.spec.partitioning
         write_partitioned(self.laid_out(rows), self.path, [layout.name], replace=True)
 
+    def replace_groups(self, groups: DataFrame, rows: DataFrame, column: str) -> None:
+        self.recover()
+        layout = self.spec.partitioning
+        named, new = (
+            store(each, self.spark, partitions=F.collect_set(layout.folder(each)))
+            for each in (groups, self.spec.conform(rows))
+        )
+        touched = {*named.metrics["partitions"], *new.metrics["partitions"]}
+        old = self._read_entries(touched.intersection(self._entries()))
+        kept = join_lookup(old, named.select(column), [column], "left_anti")
+        if touched:
+            self._swap(kept.unionByName(new.frame), touched.difference(new.metrics["partitions"]))
+
     def upsert(self, changes: DataFrame) -> None:
         """Store `changes`, replacing stored rows that have the same key."""
         key = list(self.spec.key)
@@ -55,27 +82,17 @@ class FolderTable(Table):
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
-        """Replace the partitions that `changes` fall in by `combine(their rows, changes)`.
-
-        Swapping partitions is not atomic, and the rows it replaces exist nowhere else. The merged
-        rows are therefore saved first, and the next merge finishes a swap that was interrupted.
-        """
+        """Replace the partitions that `changes` fall in by `combine(their rows, changes)`."""
         self.recover()
         layout = self.spec.partitioning
         changes = self.spec.conform(changes)
         if not self._entries():
             self.replace(combine(self.read(), changes))
             return
-        stored = store(changes, self.spark, partitions=F.collect_set(layout.value(changes)))
-        if not stored.row_count:
-            return
-        touched = {f"{layout.name}={value}" for value in stored.metrics["partitions"]}
-        merged = combine(self._read_entries(touched.intersection(self._entries())), stored.frame)
-        saved = OwnFolder(self.spark, f"{self.path}/_merges", "merge")
-        self.spec.conform(merged).write.parquet(f"{saved.path}/rows")
-        saved.touch(f"{saved.path}/{_COMPLETE}")
-        self._apply(saved.path)
-        saved.remove()
+        stored = store(changes, self.spark, partitions=F.collect_set(layout.folder(changes)))
+        if stored.row_count:
+            touched = set(stored.metrics["partitions"]).intersection(self._entries())
+            self._swap(combine(self._read_entries(touched), stored.frame))
 
     def laid_out(self, rows: DataFrame) -> DataFrame:
         """`rows` as they are written: checked, and with the partition column if there is one."""
@@ -83,17 +100,43 @@ class FolderTable(Table):
         return rows.withColumn(layout.name, layout.value(rows)) if layout else rows
 
     def recover(self) -> None:
-        """Finish a merge that was interrupted. Writers call this before they rely on `read`."""
         for name in self._files.names(f"{self.path}/_merges"):
             saved = f"{self.path}/_merges/{name}"
             marks = self._files.names(saved)
             if _COMPLETE in marks and _APPLIED not in marks:
                 self._apply(saved)
 
+    def _write(self, rows: DataFrame) -> None:
+        if layout := self.spec.partitioning:
+            write_partitioned(self.laid_out(rows), self.path, [layout.name])
+        else:
+            write_parquet(self.laid_out(rows), self.path)
+
+    def _swap(self, merged: DataFrame, may_empty: Iterable[str] = ()) -> None:
+        """Swapping partitions is not atomic, and the rows it replaces exist nowhere else.
+
+        The merged rows are therefore saved first, and `recover` finishes an interrupted swap.
+        """
+        saved = OwnFolder(self.spark, f"{self.path}/_merges", "merge")
+        write_parquet(self.spec.conform(merged), f"{saved.path}/rows")
+        if emptied := set(may_empty):
+            rows = self._saved_rows(saved.path)
+            [filled] = rows.agg(F.collect_set(self.spec.partitioning.folder(rows))).first()
+            for name in emptied.difference(filled):
+                saved.make_folder(f"{saved.path}/emptied/{name}")
+        saved.touch(f"{saved.path}/{_COMPLETE}")
+        self._apply(saved.path)
+        saved.remove()
+
     def _apply(self, saved: str) -> None:
-        self.replace(self.spark.read.schema(self.spec.schema).parquet(f"{saved}/rows"))
+        self.replace(self._saved_rows(saved))
+        for name in self._files.names(f"{saved}/emptied"):
+            self._files.supersede(self.path, name)
         self._files.touch(f"{saved}/{_APPLIED}")
 
+    def _saved_rows(self, saved: str) -> DataFrame:
+        return self.spark.read.schema(self.spec.schema).parquet(f"{saved}/rows")
+
     def _entries(self) -> list[str]:
         """The names of the partition folders, or of the files in an unpartitioned table."""
         return [name for name in self._files.names(self.path) if not is_hidden(name)]
@@ -102,26 +145,28 @@ class FolderTable(Table):
         paths = [f"{self.path}/{name}" for name in names]
         if not paths:
             return empty_frame(self.spark, self.spec.schema)
-        # A streaming file sink lists its committed files in a log that only the root reveals.
-        if self._files.exists(f"{self.path}/_spark_metadata"):
-            paths = [self.path]
         reader = self.spark.read.schema(self.spec.schema).format("parquet")
         return load(self.spark, reader, paths).select(*self.spec.schema.names)
 
 
 class BatchTable:
-    """A Parquet table with one folder per named batch. Writing a batch again replaces it.
+    """A Parquet table with one folder per named batch. Writing a batch again supersedes it.
 
     It suits rows without a key, such as quarantined input, that a retry must not repeat.
     """
 
     def __init__(self, spark: SparkSession, spec: TableSpec, path: str):
         self._table = FolderTable(spark, spec, path)
+        self._files = FileSystem(spark, path)
 
     def write(self, rows: DataFrame, batch: str) -> None:
-        named = self._table.spec.conform(rows).withColumn("batch", F.lit(batch))
-        writer = named.write.options(**ONLY_WRITTEN_PARTITIONS).partitionBy("batch")
-        writer.parquet(self._table.path, "overwrite")
+        table, name = self._table, f"batch={batch}"
+        self._files.supersede(table.path, name)
+        write_parquet(table.spec.conform(rows), f"{table.path}/{name}")
+
+    def has(self, batch: str) -> bool:
+        """Whether a write of `batch` has been completed."""
+        return self._files.exists(f"{self._table.path}/batch={batch}/_SUCCESS")
 
     def read(self) -> DataFrame:
         return self._table.read()

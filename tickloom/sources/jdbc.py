@@ -3,27 +3,30 @@
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType, StructField
+from pyspark.sql.types import FractionalType, IntegralType, StringType, StructField, StructType
 
 from tickloom.functions.rates import is_finite
 from tickloom.sources.files import empty_frame
 from tickloom.sources.tables import Span, Table, TableSpec
 
-# Column types in standard SQL, and where MySQL and MariaDB need others.
+# Column types and defaults in standard SQL, and where MySQL and MariaDB need others.
 _STANDARD_TYPES = {
     "string": "VARCHAR(32672)",
     "float": "REAL",
     "double": "DOUBLE PRECISION",
     "timestamp": "TIMESTAMP",
     "timestamp_ntz": "TIMESTAMP",
+    "identity": "GENERATED BY DEFAULT AS IDENTITY",
+    "stamped": "DEFAULT CURRENT_TIMESTAMP",
 }
 _MYSQL_TYPES = {
     **_STANDARD_TYPES,
@@ -31,6 +34,8 @@ _MYSQL_TYPES = {
     "float": "FLOAT",
     "timestamp": "DATETIME(6)",
     "timestamp_ntz": "DATETIME(6)",
+    "identity": "AUTO_INCREMENT",
+    "stamped": "DEFAULT CURRENT_TIMESTAMP(6)",
 }
 
 # The SQL states with which MySQL, PostgreSQL and Derby report an unknown table or schema.
@@ -38,6 +43,7 @@ _NO_SUCH_TABLE = ("42S02", "42P01", "42X05", "42Y07")
 
 _TABLE_NAME = re.compile(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)?")
 _ROW_KEY = "row_key"
+_NON_FINITE, _NON_FINITE_TYPE = "non_finite", "VARCHAR(1000)"
 _APPEND_ATTEMPTS = 3
 
 
@@ -57,6 +63,17 @@ class Database:
         options = {**self.properties, "url": self.url, "dbtable": table}
         return self.spark.read.format("jdbc").options(**options)
 
+    def execute(self, *statements: str) -> None:
+        """Run the statements in one transaction."""
+        with self.connect() as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().execute(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
+
     @contextmanager
     def connect(self) -> Iterator[Any]:
         """A java.sql.Connection, found the way Spark finds one, so that --jars are honoured."""
@@ -78,8 +95,9 @@ class JdbcTable(Table):
     must compare exactly. A key that holds text is therefore enforced through its hash, kept in
     the extra column `row_key`.
 
-    Only PostgreSQL can hold NaN and infinity. Elsewhere they are stored as null, since one junk
-    tick must not stop the hourly job for good.
+    Most databases cannot hold NaN or infinity. Such a value is stored as null and named in the
+    extra column `non_finite`, from which `read` restores it. A table that another program created
+    gets that column when it is first written to.
     """
 
     def __init__(self, database: Database, spec: TableSpec, name: str):
@@ -89,53 +107,74 @@ class JdbcTable(Table):
         self.database = database
         self.name = name
         self._hashes_key = any(isinstance(spec.schema[k].dataType, StringType) for k in spec.key)
+        self._is_mysql = database.url.startswith(("jdbc:mysql", "jdbc:mariadb"))
+        floats = (column for column in spec.declared if isinstance(column.dataType, FractionalType))
+        self._floats = StructType([column for column in floats if column.nullable])
 
     def definition(self) -> str:
         """The CREATE TABLE statement for this database."""
-        is_mysql = self.database.url.startswith(("jdbc:mysql", "jdbc:mariadb"))
-        types = _MYSQL_TYPES if is_mysql else _STANDARD_TYPES
-        parts = [_column_definition(column, types) for column in self.spec.declared]
+        types = _MYSQL_TYPES if self._is_mysql else _STANDARD_TYPES
+        parts = [_column_definition(column, self.spec, types) for column in self.spec.declared]
+        if self._floats:
+            parts.append(f"{_NON_FINITE} {_NON_FINITE_TYPE}")
         if self._hashes_key:
             parts.append(f"{_ROW_KEY} CHAR(64) NOT NULL PRIMARY KEY")
         elif self.spec.key:
             parts.append(f"PRIMARY KEY ({', '.join(self.spec.key)})")
         return f"CREATE TABLE {self.name} ({', '.join(parts)})"
 
-    def exists(self) -> bool:
+    def stored_columns(self) -> list[str]:
+        """The lower-case names of the table's columns in the database; none if it is absent."""
         with self.database.connect() as connection:
             try:
-                connection.createStatement().execute(f"SELECT 1 FROM {self.name} WHERE 1 = 0")
+                query = f"SELECT * FROM {self.name} WHERE 1 = 0"
+                found = connection.createStatement().executeQuery(query).getMetaData()
             except Py4JJavaError as error:
                 if error.java_exception.getSQLState() in _NO_SUCH_TABLE:
-                    return False
+                    return []
                 raise
-        return True
+            return [found.getColumnName(n + 1).lower() for n in range(found.getColumnCount())]
 
     def create(self) -> None:
-        if not self.exists():
-            with self.database.connect() as connection:
-                connection.createStatement().execute(self.definition())
+        if not (columns := self.stored_columns()):
+            self.database.execute(self.definition())
+        elif self._floats and _NON_FINITE not in columns:
+            self.database.execute(f"ALTER TABLE {self.name} ADD {_NON_FINITE} {_NON_FINITE_TYPE}")
 
     def read(self, span: Span | None = None) -> DataFrame:
         schema = self.spec.schema
-        if not self.exists():
+        if not (columns := self.stored_columns()):
             return empty_frame(self.spark, schema)
         types = ", ".join(f"{column.name} {column.dataType.simpleString()}" for column in schema)
         reader = self.database.reader(self.name).options(customSchema=types, fetchsize=10_000)
-        rows = reader.options(**self._read_splits()).load().select(*schema.names)
+        rows = reader.options(**self._read_splits()).load()
+        if _NON_FINITE in columns:
+            named = F.from_json(_NON_FINITE, self._floats)
+            rows = rows.withColumns({n: F.coalesce(n, named[n]) for n in self._floats.names})
+        rows = rows.select(*schema.names)
         return span.select(rows) if span else rows
 
     def append(self, rows: DataFrame) -> None:
         self.create()
         rows = self.spec.conform(rows)
-        if not self.database.url.startswith("jdbc:postgresql"):
-            floats = [name for name, kind in rows.dtypes if kind in ("float", "double")]
-            rows = rows.withColumns({name: F.when(is_finite(name), F.col(name)) for name in floats})
-        if self._hashes_key:
+        if names := self._floats.names:
+            odd = F.to_json(F.struct(*(F.when(~is_finite(n), F.col(n)).alias(n) for n in names)))
+            finite = {name: F.when(is_finite(name), F.col(name)) for name in names}
+            rows = rows.withColumns({_NON_FINITE: F.nullif(odd, F.lit("{}")), **finite})
+        if _ROW_KEY in self.stored_columns():
             key_text = F.to_json(F.struct(*self.spec.key), {"timeZone": "UTC"})
             rows = rows.withColumn(_ROW_KEY, F.sha2(key_text, 256))
         writer = rows.write.options(numPartitions=self.database.max_connections, batchsize=10_000)
         writer.jdbc(self.database.url, self.name, "append", dict(self.database.properties))
+        self._advance_identity()
+
+    def append_unseen(self, rows: DataFrame, span: Span | None = None) -> None:
+        try:
+            self.append(rows)
+        except Py4JJavaError as error:
+            if not _is_duplicate_key(error):
+                raise
+            self.append_new(rows, span)
 
     def append_new(self, rows: DataFrame, span: Span | None = None) -> None:
         # Each task commits its own transaction. If its executor is lost just afterwards, Spark's
@@ -144,15 +183,50 @@ class JdbcTable(Table):
             try:
                 return super().append_new(rows, span)
             except Py4JJavaError as error:
-                if attempt == _APPEND_ATTEMPTS or "duplicate" not in str(error).lower():
+                if attempt == _APPEND_ATTEMPTS or not _is_duplicate_key(error):
                     raise
 
-    def greatest(self, column: str) -> int | None:
-        return self._bounds(column)[1] if self.exists() else None
+    def replace_groups(self, groups: DataFrame, rows: DataFrame, column: str) -> None:
+        """Tasks fill two staging tables, and one transaction then makes the whole change."""
+        self.create()
+        stored = self.stored_columns()
+        kind = self.spec.schema[column].dataType.simpleString()
+        like_this = replace(self.spec, key=self.spec.key * (_ROW_KEY in stored), identity=None)
+        with (
+            self._staged(groups, TableSpec("groups", f"{column} {kind}")) as named,
+            self._staged(rows, like_this) as new,
+        ):
+            columns = ", ".join(name for name in new.stored_columns() if name in stored)
+            self.database.execute(
+                f"DELETE FROM {self.name} WHERE {column} IN (SELECT {column} FROM {named.name})",
+                f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {new.name}",
+            )
+
+    def greatest(self, column: str) -> Any:
+        """Found by the database, which sends one row."""
+        return self._bounds(column)[1] if self.stored_columns() else None
+
+    @contextmanager
+    def _staged(self, rows: DataFrame, spec: TableSpec) -> Iterator[JdbcTable]:
+        table = self.database.table(spec, f"{self.name}_{uuid.uuid4().hex[:12]}")
+        self.database.execute(table.definition())
+        try:
+            table.append(rows)
+            yield table
+        finally:
+            self.database.execute(f"DROP TABLE {table.name}")
 
-    def _bounds(self, column: str) -> tuple[int | None, int | None]:
+    def _advance_identity(self) -> None:
+        """Only MySQL moves its counter past the ids that a writer supplies."""
+        column = self.spec.identity
+        if column and not self._is_mysql and (last := self.greatest(column)) is not None:
+            self.database.execute(f"ALTER TABLE {self.name} ALTER {column} RESTART WITH {last + 1}")
+
+    def _bounds(self, column: str) -> tuple[Any, Any]:
         query = f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {self.name}) bounds"
-        return tuple(self.database.reader(query).load().first())
+        kind = self.spec.schema[column].dataType.simpleString()
+        reader = self.database.reader(query).option("customSchema", f"low {kind}, high {kind}")
+        return tuple(reader.load().first())
 
     def _read_splits(self) -> dict[str, str | int]:
         """Options that read ranges of an integer key over several connections."""
@@ -169,6 +243,12 @@ class JdbcTable(Table):
         return {}
 
 
-def _column_definition(column: StructField, types: Mapping[str, str]) -> str:
+def _column_definition(column: StructField, spec: TableSpec, types: Mapping[str, str]) -> str:
     kind = column.dataType.simpleString()
-    return f"{column.name} {types.get(kind, kind.upper())}{'' if column.nullable else ' NOT NULL'}"
+    default = {spec.identity: types["identity"], spec.stamped: types["stamped"]}.get(column.name)
+    parts = (column.name, types.get(kind, kind.upper()), not column.nullable and "NOT NULL", default)
+    return " ".join(filter(None, parts))
+
+
+def _is_duplicate_key(error: Py4JJavaError) -> bool:
+    return "duplicate" in str(error).lower()

@@ -7,29 +7,25 @@ Hive partition (`year=2024/month=1/day=5/hour=7`). Readers take both, even under
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime, timedelta
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import hour_parts, wall_hours_between, wall_literal
+from tickloom.functions.times import folder_hour, folder_name, hour_parts
 from tickloom.operators.ticks import parse_json_lines
+from tickloom.sources.delivery import Delivery
 from tickloom.sources.files import empty_frame, load, write_partitioned
-from tickloom.sources.filesystem import FileSystem, OwnFolder
+from tickloom.sources.filesystem import FileSystem, Marker
 from tickloom.sources.recording import SCHEMAS
 
 TICK_COLUMNS = "currency string, rate string, ts timestamp"
 
 _LEVELS = ("year", "month", "day", "hour")
-_JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
-_COMPLETE = "_COMPLETE"
-_MOVING_THREADS = 8
-
-# Staged files are sorted into folders by their number of wall hours since this time.
-_ORIGIN = datetime(1970, 1, 1)
+_TICK_BYTES = 80
 
 
 class HourFolder(NamedTuple):
@@ -50,7 +46,6 @@ class LandingZone:
         self.root = root.rstrip("/")
         self._keyed = keyed
         self._files = FileSystem(spark, root)
-        self._last_staged: dict[str, OwnFolder] = {}
 
     def folders(
         self, start: datetime | None = None, end: datetime | None = None
@@ -79,8 +74,9 @@ class LandingZone:
     def read_landed(self, folders: Sequence[HourFolder] | None = None) -> DataFrame:
         """(currency, rate, ts, hour_dir, file_id, landed_at), as the checks and repairs take them.
 
-        Lines without a currency or a readable time are left out. A file's id is a hash of its
-        name, and it landed when it was last modified.
+        A tick whose time is unreadable has a null `ts`. Lines that are no ticks are left to
+        `read_broken`. A file's id is a hash of its folder and name, and it landed when it was last
+        modified.
         """
         folders = self.folders() if folders is None else folders
         if not folders:
@@ -91,9 +87,15 @@ class LandingZone:
                 "landed_at": F.col("_metadata.file_modification_time"),
             }
         )
-        ticks = parse_json_lines(lines).dropna(subset=["currency", "ts"])
+        ticks = parse_json_lines(lines).dropna(subset="currency")
         return ticks.select("currency", "rate", "ts", "hour_dir", "file_id", "landed_at")
 
+    def read_broken(self, folders: Sequence[HourFolder] | None = None) -> DataFrame:
+        """(hour_start, line_text, line_count) of the lines that are neither ticks nor blank."""
+        broken = parse_json_lines(self.read_lines(folders)).where("line_kind = 'broken'")
+        by_line = broken.groupBy(folder_hour("hour_dir").alias("hour_start"), "line_text")
+        return by_line.agg(F.count("*").alias("line_count"))
+
     def read_ticks(self, folders: Sequence[HourFolder] | None = None) -> DataFrame:
         """(currency, rate, ts, hour_dir) of JSON files known to be whole; a torn line fails."""
         return self._read("json", TICK_COLUMNS, folders, mode="FAILFAST")
@@ -104,18 +106,35 @@ class LandingZone:
         """`columns` and `hour_dir` of a zone that holds Parquet files."""
         return self._read("parquet", columns, folders)
 
-    def land(self, ticks: DataFrame, feed: str, batch_id: int) -> None:
-        """Append (currency, rate, ts) as JSON lines, each in the folder of its `hour_start`.
+    @contextmanager
+    def receive(self, rows: DataFrame, size: Column, feed: str, batch_id: int) -> Iterator[Delivery]:
+        """Take in a batch of a feed, whose `rows` have an `hour_start` and `size` bytes each.
 
-        A batch of a feed lands exactly once, however often and wherever the call is interrupted
-        and repeated, as long as the feed's batches come one after the other.
+        Until the block ends well, now or when the batch is repeated, `first_unfinished` shows it.
         """
+        root, name = self._files.qualified(self.root), f"{feed}-{batch_id}"
+        delivery = Delivery(rows, size, root, self._folder_of, name)
+        marker = Marker(self._files, f"{self.root}/_unfinished", feed)
+        marker.set(delivery.first_hour and delivery.first_hour.isoformat(timespec="hours"))
+        yield delivery
+        marker.set(None)
+
+    def first_unfinished(self) -> datetime | None:
+        """The earliest hour that may still lack files of a batch that has begun to land."""
+        hours = Marker.values(self._files, f"{self.root}/_unfinished").values()
+        return min(map(datetime.fromisoformat, filter(None, hours)), default=None)
+
+    def land(self, ticks: DataFrame, feed: str, batch_id: int) -> None:
+        """Append (currency, rate, ts) as JSON lines, each in the folder of its `hour_start`."""
         rows = ticks.select("currency", "rate", "ts", "hour_start")
-        self._land(rows, feed, batch_id, "json", **_JSON_OPTIONS)
+        with self.receive(rows, F.lit(_TICK_BYTES), feed, batch_id) as delivery:
+            delivery.write_ticks(delivery.rows)
 
     def land_lines(self, lines: DataFrame, feed: str, batch_id: int) -> None:
         """Like `land`, for ready-made (line_text, hour_start); this restores a zone's backup."""
-        self._land(lines.select("line_text", "hour_start"), feed, batch_id, "text")
+        rows = lines.select("line_text", "hour_start")
+        with self.receive(rows, F.octet_length("line_text"), feed, batch_id) as delivery:
+            delivery.write_lines(delivery.rows)
 
     def replace_with_parquet(self, ticks: DataFrame) -> None:
         """Make `ticks` the whole content of the keyed folders that their `hour_start` names."""
@@ -137,39 +156,8 @@ class LandingZone:
                 name = F.replace(name, F.lit(f"{level}="), F.lit(""))
         return rows.withColumn("hour_dir", name)
 
-    def _land(
-        self, rows: DataFrame, feed: str, batch_id: int, file_format: str, **options: str
-    ) -> None:
-        """Write the batch to a staging folder, mark it complete, then move its files into place.
-
-        A repeated call finds the mark and only moves what is left. Spark's own file sink cannot
-        serve here: it writes only keyed folders, and only one stream to a root.
-        """
-        staging, label = f"{self.root}/_staging", f"{feed}-{batch_id}"
-        if complete := self._files.matches(staging, f"{label}.*/{_COMPLETE}"):
-            [(attempt, _)] = complete
-            self._move_into_place(f"{staging}/{attempt}/files")
-            return
-
-        staged = OwnFolder(self.spark, staging, label)
-        number = wall_hours_between(wall_literal(_ORIGIN), "hour_start")
-        hours = rows.withColumn("hour_start", number)
-        write_partitioned(hours, f"{staged.path}/files", ["hour_start"], file_format, **options)
-        staged.touch(f"{staged.path}/{_COMPLETE}")
-        self._move_into_place(f"{staged.path}/files")
-
-        # The feed has moved on, so its previous batch will not be offered again.
-        if previous := self._last_staged.get(feed):
-            previous.remove()
-        self._last_staged[feed] = staged
-
-    def _move_into_place(self, staged: str) -> None:
-        def move(partition: str, file: str) -> None:
-            hour = _ORIGIN + timedelta(hours=int(partition.removeprefix("hour_start=")))
-            folder = f"{self.root}/{name_of_folder(hour, self._keyed)}"
-            self._files.make_folder(folder)
-            self._files.move(f"{staged}/{partition}/{file}", f"{folder}/{file}")
-
-        files = self._files.matches(staged, "hour_start=*/part-*")
-        with ThreadPoolExecutor(_MOVING_THREADS) as pool:
-            list(pool.map(lambda parts: move(*parts), files))
+    def _folder_of(self, hour: str) -> Column:
+        if not self._keyed:
+            return folder_name(hour)
+        pattern = "/".join(f"{level}=%d" for level in _LEVELS)
+        return F.format_string(pattern, *hour_parts(hour).values())

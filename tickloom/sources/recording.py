@@ -27,6 +27,11 @@ SCHEMAS = {
     ),
     "raw_rates": "id bigint, currency string, rate float, ts timestamp",
     "process_log": "insert_timestamp timestamp_ntz",
+    "archived_json": "file_id bigint, line_no bigint, hour_dir string, line_text string",
+    "stored_summary": (
+        "hour_start timestamp_ntz, currency string, average_rate double, min_rate float,"
+        " max_rate float"
+    ),
 }
 
 

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,27 +24,65 @@ def _clock_time(rows: DataFrame, column: str) -> Column:
     return F.col(column) if _is_wall(rows, column) else utc_wall_time(column)
 
 
+def hour_label(rows: DataFrame, column: str) -> Column:
+    """The hour of a time column as text, such as 2024-01-05T07; for an instant, in UTC."""
+    time = _clock_time(rows, column)
+    hour = F.lpad(F.hour(time).cast("string"), 2, "0")
+    return F.concat(time.cast("date").cast("string"), F.lit("T"), hour)
+
+
 class Span(NamedTuple):
-    """A range of a time column, both ends included. For instants the ends are in UTC."""
+    """A range of a time column, both ends included. For instants the ends are in UTC.
+
+    If `periods` names some days and hours, a reader may skip the others within the range.
+    """
 
     column: str
-    first: datetime
+    first: datetime = datetime.min
     last: datetime = datetime.max
+    periods: frozenset[str] | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, column: str) -> Span | None:
-        """The range that `rows` cover; None if they hold no time."""
-        time = _clock_time(rows, column)
-        first, last = rows.agg(F.min(time), F.max(time)).first()
-        return cls(column, first, last) if first else None
+        """The hours in which `rows` lie; None if they hold no time."""
+        return cls.of_hours(column, rows.agg(F.collect_set(hour_label(rows, column))).first()[0])
+
+    @classmethod
+    def of_hours(cls, column: str, labels: Iterable[str]) -> Span | None:
+        hours = sorted(labels)
+        if not hours:
+            return None
+        ends = map(datetime.fromisoformat, (hours[0], f"{hours[-1]}:59:59.999999"))
+        return cls(column, *ends, frozenset(hours).union(hour.partition("T")[0] for hour in hours))
+
+    def meets(self, period: str) -> bool:
+        """Whether the day or hour with this label has to be read."""
+        if self.periods is not None:
+            return period in self.periods
+        return self.first.isoformat()[: len(period)] <= period <= self.last.isoformat()
 
     def select(self, rows: DataFrame) -> DataFrame:
         literal = wall_literal if _is_wall(rows, self.column) else instant_literal
         return rows.where(F.col(self.column).between(literal(self.first), literal(self.last)))
 
 
+class Partitioning(ABC):
+    """How a table is divided into folders called `name=value`."""
+
+    name: str
+    column: str
+
+    @abstractmethod
+    def value(self, rows: DataFrame) -> Column:
+        """Each row's partition."""
+
+    def folder(self, rows: DataFrame) -> Column:
+        value = F.coalesce(self.value(rows), F.lit("__HIVE_DEFAULT_PARTITION__"))
+        return F.concat(F.lit(f"{self.name}="), value)
+
+
 @dataclass(frozen=True)
-class ByDay:
+class ByDay(Partitioning):
     """One folder per day of a time column, such as `day=2024-01-05`."""
 
     column: str
@@ -54,20 +93,18 @@ class ByDay:
 
 
 @dataclass(frozen=True)
-class ByHour:
+class ByHour(Partitioning):
     """One folder per hour of a time column, such as `hour=2024-01-05T07`."""
 
     column: str
     name = "hour"
 
     def value(self, rows: DataFrame) -> Column:
-        time = _clock_time(rows, self.column)
-        hour = F.lpad(F.hour(time).cast("string"), 2, "0")
-        return F.concat(time.cast("date").cast("string"), F.lit("T"), hour)
+        return hour_label(rows, self.column)
 
 
 @dataclass(frozen=True)
-class ByHash:
+class ByHash(Partitioning):
     """A fixed number of folders, for tables whose key holds no time."""
 
     column: str
@@ -82,13 +119,16 @@ class ByHash:
 class TableSpec:
     """A table's usual name, its columns as DDL, its key, and its layout when kept in a folder.
 
-    `NOT NULL` and `VARCHAR(n)` in `columns` are enforced on every write.
+    `NOT NULL` and `VARCHAR(n)` in `columns` are enforced on every write. A database numbers the
+    `identity` column and sets the `stamped` one to the current time if an insert leaves them out.
     """
 
     name: str
     columns: str
     key: tuple[str, ...] = ()
-    partitioning: ByDay | ByHour | ByHash | None = None
+    partitioning: Partitioning | None = None
+    identity: str | None = None
+    stamped: str | None = None
 
     @cached_property
     def declared(self) -> StructType:
@@ -144,6 +184,21 @@ class Table(ABC):
     def append(self, rows: DataFrame) -> None:
         """Add `rows`, creating the table if need be."""
 
+    @abstractmethod
+    def replace_groups(self, groups: DataFrame, rows: DataFrame, column: str) -> None:
+        """Put `rows` in place of the stored rows whose `column` has a value that `groups` has.
+
+        `groups` has one row per value, with the column that the table is partitioned by. A stop
+        loses nothing: the change is made as a whole, at the latest by `recover`, or not at all.
+        """
+
+    def recover(self) -> None:
+        """Finish a change that was interrupted. Writers call this before they rely on `read`."""
+
+    def append_unseen(self, rows: DataFrame, span: Span | None = None) -> None:
+        """Like `append_new`, for rows known to be new, which normally need no comparison."""
+        self.append(rows)
+
     def append_new(self, rows: DataFrame, span: Span | None = None) -> None:
         """Add the rows whose key is not stored yet.
 
@@ -153,6 +208,6 @@ class Table(ABC):
         key = list(self.spec.key)
         self.append(rows.join(self.read(span).select(*key), key, "left_anti"))
 
-    def greatest(self, column: str) -> int | None:
-        """The greatest value of an integer column; None in an empty table."""
+    def greatest(self, column: str) -> Any:
+        """The greatest value of a column; None in an empty table."""
         return self.read().agg(F.max(column)).first()[0]

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import HOUR, elapsed_in
-from tickloom.sources.files import write_partitioned
+from tickloom.sources.files import Intake, write_partitioned
 from tickloom.sources.filesystem import FileSystem
 
 # What says when a file arrived: the time of the batch that reads it, the file's modification
@@ -19,15 +19,18 @@ ArrivalClock = Literal["batch", "file", "folder"]
 class TextFolder:
     """A watched folder. Producers must move finished files into it, not write them in place."""
 
-    def __init__(self, spark: SparkSession, path: str, clock: ArrivalClock = "batch"):
+    def __init__(
+        self, spark: SparkSession, path: str, clock: ArrivalClock = "batch", intake: Intake = Intake()
+    ):
         self.spark = spark
         self.path = path
         self.clock = clock
+        self._intake = intake
         FileSystem(spark, path).make_folder(path)
 
     def stream(self) -> DataFrame:
         """(line_text, arrived_at) for every line of every new file."""
-        files = self.spark.readStream.option("recursiveFileLookup", "true").text(self.path)
+        files = self._intake.file_reader(self.spark).text(self.path)
         return files.select(F.col("value").alias("line_text"), self._arrival().alias("arrived_at"))
 
     def deliver(self, lines: DataFrame, zone: str) -> None:

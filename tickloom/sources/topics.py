@@ -6,6 +6,7 @@ message was made from, which is how a publisher knows what it has already sent.
 
 from __future__ import annotations
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from datetime import datetime, timezone
@@ -14,7 +15,10 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickloom.functions.binding import array_literal
+from tickloom.functions.times import instant_literal
 from tickloom.session import shuffle_width
+from tickloom.sources.files import Intake
 from tickloom.sources.filesystem import FileSystem
 from tickloom.sources.recording import MESSAGE_COLUMNS
 from tickloom.sources.tables import Span
@@ -22,19 +26,45 @@ from tickloom.sources.tables import Span
 # Where a new consumer begins. A time without a zone is in UTC.
 Start = Literal["earliest", "latest"] | datetime
 
+# The first offset to read in each partition. A partition that is not named is read whole.
+Offsets = Mapping[int, int]
+
 _STORED_COLUMNS = f"{MESSAGE_COLUMNS}, origin string"
+_KAFKA_EARLIEST = -2
 
 
 class Topic(ABC):
     """What publishers and consumers need of a topic, wherever it is kept."""
 
+    spark: SparkSession
+
     @abstractmethod
     def read(self, since: datetime | None = None) -> DataFrame:
         """The messages that the topic holds now, or those sent from the time `since` on."""
 
     @abstractmethod
-    def stream(self, start: Start = "earliest") -> DataFrame:
-        """The messages as a stream. A topic that can seek leaves out those before `start`."""
+    def stream(self, offsets: Offsets | None = None) -> DataFrame:
+        """The messages as a stream: all, or those from `offsets` on."""
+
+    def follow(self, start: Start, checkpoint: str) -> DataFrame:
+        """The stream of a consumer that began at `start` when its `checkpoint` was new."""
+        return self.stream(self.pin(start, checkpoint))
+
+    def pin(self, start: Start, checkpoint: str) -> Offsets:
+        """The offsets that `start` stood for when it was first asked with this `checkpoint`.
+
+        A time stands for each partition's first message from then on, or else for its end.
+        """
+        path = f"{checkpoint}/start_offsets"
+        if not FileSystem(self.spark, path).exists(f"{path}/_SUCCESS"):
+            if start == "earliest":
+                return {}
+            is_due = F.lit(False) if start == "latest" else F.col("sent_at") >= instant_literal(start)
+            first = F.coalesce(F.min(F.when(is_due, F.col("msg_offset"))), F.max("msg_offset") + 1)
+            offsets = self.read().groupBy("msg_partition").agg(first.alias("msg_offset"))
+            offsets.repartition(1).write.parquet(path, "append")
+        stored = self.spark.read.schema("msg_partition bigint, msg_offset bigint").parquet(path)
+        return dict(stored.collect())
 
     @abstractmethod
     def send(self, messages: DataFrame) -> None:
@@ -50,16 +80,18 @@ class Topic(ABC):
 class FolderTopic(Topic):
     """A topic kept as Parquet files, for replays and for sites without a broker."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, intake: Intake = Intake()):
         self.spark = spark
         self.path = path
+        self._intake = intake
         FileSystem(spark, path).make_folder(path)
 
     def read(self, since: datetime | None = None) -> DataFrame:
         return _sent_since(self.spark.read.schema(_STORED_COLUMNS).parquet(self.path), since)
 
-    def stream(self, start: Start = "earliest") -> DataFrame:
-        return self.spark.readStream.schema(_STORED_COLUMNS).parquet(self.path)
+    def stream(self, offsets: Offsets | None = None) -> DataFrame:
+        messages = self._intake.file_reader(self.spark).schema(_STORED_COLUMNS).parquet(self.path)
+        return messages.where(is_from(offsets)) if offsets else messages
 
     def send(self, messages: DataFrame) -> None:
         partition = F.pmod(F.xxhash64("origin"), F.lit(shuffle_width(self.spark)))
@@ -85,14 +117,23 @@ class KafkaTopic(Topic):
     """
 
     def __init__(
-        self, spark: SparkSession, servers: str, name: str, options: Mapping[str, str] | None = None
+        self,
+        spark: SparkSession,
+        servers: str,
+        name: str,
+        options: Mapping[str, str] | None = None,
+        intake: Intake = Intake(),
     ):
         self.spark = spark
         self.name = name
+        self._intake = intake
         self._options = {"kafka.bootstrap.servers": servers, **(options or {})}
 
-    def source_options(self, start: Start = "earliest") -> dict[str, str]:
+    def source_options(self, start: Start | Offsets = "earliest") -> dict[str, str]:
         options = {**self._options, "subscribe": self.name, "includeHeaders": "true"}
+        if isinstance(start, Mapping):
+            every = {number: start.get(number, _KAFKA_EARLIEST) for number in range(max(start) + 1)}
+            return {**options, "startingOffsets": json.dumps({self.name: every})}
         if not isinstance(start, datetime):
             return {**options, "startingOffsets": start}
         moment = start if start.tzinfo else start.replace(tzinfo=timezone.utc)
@@ -106,13 +147,26 @@ class KafkaTopic(Topic):
         source = self.spark.read.format("kafka").options(**self.source_options(since or "earliest"))
         return _sent_since(from_kafka(source.load()), since)
 
-    def stream(self, start: Start = "earliest") -> DataFrame:
-        source = self.spark.readStream.format("kafka").options(**self.source_options(start))
-        return from_kafka(source.load())
+    def stream(self, offsets: Offsets | None = None) -> DataFrame:
+        return self._stream(offsets or "earliest")
+
+    def follow(self, start: Start, checkpoint: str) -> DataFrame:
+        """The connector seeks and pins the start itself, without reading the topic."""
+        return self._stream(start)
 
     def send(self, messages: DataFrame) -> None:
         to_kafka(messages).write.format("kafka").options(topic=self.name, **self._options).save()
 
+    def _stream(self, start: Start | Offsets) -> DataFrame:
+        source = self.spark.readStream.format("kafka").options(**self.source_options(start))
+        return from_kafka(source.option("maxOffsetsPerTrigger", self._intake.batch_messages).load())
+
+
+def is_from(offsets: Offsets) -> Column:
+    """Whether a message lies at or after its partition's offset."""
+    firsts = F.map_from_arrays(*(array_literal(each, "long") for each in (offsets, offsets.values())))
+    return F.coalesce(F.col("msg_offset") >= firsts[F.col("msg_partition")], F.lit(True))
+
 
 def _sent_since(messages: DataFrame, since: datetime | None) -> DataFrame:
     return Span("sent_at", since).select(messages) if since else messages
@@ -145,9 +199,9 @@ def from_kafka(records: DataFrame) -> DataFrame:
     )
 
 
-def open_topic(spark: SparkSession, address: str) -> Topic:
+def open_topic(spark: SparkSession, address: str, intake: Intake = Intake()) -> Topic:
     """The topic at `kafka://host:port[,host:port]/name`, or else the folder at `address`."""
     if address.startswith("kafka://"):
         servers, _, name = address.removeprefix("kafka://").partition("/")
-        return KafkaTopic(spark, servers, name)
-    return FolderTopic(spark, address)
+        return KafkaTopic(spark, servers, name, intake=intake)
+    return FolderTopic(spark, address, intake)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import date, datetime, time, timedelta
-from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +22,7 @@ from tickloom.operators.ticks import (
     usable_ticks,
 )
 from tickloom.scratch import Stored, materialize, outside_scope, store
-from tickloom.sources.folders import FolderTable
+from tickloom.sources.folders import BatchTable, FolderTable
 from tickloom.sources.tables import ByDay, ByHash, Span, Table, TableSpec
 from tickloom.streaming.runner import Batch, Schedule, start_batches
 
@@ -42,6 +41,8 @@ LAST_RATES = TableSpec(
     partitioning=ByHash("currency", 4),
 )
 
+LATE_RATES = TableSpec("late_snapshot_rates", LAST_RATES.columns)
+
 BREAKOUTS = TableSpec(
     "range_breakouts",
     "msg_partition bigint, msg_offset bigint, currency string, amount double, low_rate float,"
@@ -71,20 +72,28 @@ def start_jump_alerts(
     snapshots: DataFrame,
     alerts: Table,
     last_rates: FolderTable,
+    late_rates: BatchTable,
     schedule: Schedule,
     threshold: float = 0.05,
 ) -> StreamingQuery:
     """Append an alert whenever a rate moves by more than `threshold` between two snapshots.
 
     The last rates are kept in a table, not in keyed state, which would hand a currency's whole
-    backlog to one task. A tick no newer than the remembered one has nothing to be compared with.
+    backlog to one task. A tick no newer than the remembered one has nothing to be compared with,
+    and goes to `late_rates` unless it merely repeats that.
     """
 
-    def handle(ticks: DataFrame, _: Batch) -> None:
+    def handle(ticks: DataFrame, batch: Batch) -> None:
         last_rates.recover()
         remembered = last_rates.read().selectExpr("currency", "struct(ts, rate) AS remembered")
         joined = join_lookup(one_rate_per_instant(ticks), remembered, ["currency"], "left")
-        rates = materialize(joined.where("remembered IS NULL OR ts > remembered.ts"))
+        is_newer = F.expr("remembered IS NULL OR ts > remembered.ts")
+        is_late = ~is_newer & F.expr("struct(ts, rate) != remembered")
+        compared = materialize(joined)
+        # Once the last rates have moved on, a repeated batch would take all its ticks for late.
+        if not late_rates.has(batch.name):
+            late_rates.write(compared.where(is_late), batch.name)
+        rates = compared.where(is_newer)
         span = Span.of(rates, "ts")
         if span is None:
             return
@@ -120,12 +129,17 @@ def start_range_breakouts(
     amount, low, high = F.col("amount"), F.col("low_rate"), F.col("high_rate")
     direction = F.when(amount > high, "above").when(amount < low, "below")
 
-    @cache
+    held: dict[tuple[date, date], Stored] = {}
+
     def ranges_for(first: date, last: date) -> Stored:
-        days = (datetime.combine(first, time.min), datetime.combine(last, time.max))
-        days_before = Span("ts", *(end - timedelta(days=1) for end in days))
-        with outside_scope():
-            return store(previous_day_ranges(history(days_before)))
+        if (first, last) not in held:
+            while held:
+                held.popitem()[1].discard()
+            days = (datetime.combine(first, time.min), datetime.combine(last, time.max))
+            days_before = Span("ts", *(end - timedelta(days=1) for end in days))
+            with outside_scope():
+                held[first, last] = store(previous_day_ranges(history(days_before)))
+        return held[first, last]
 
     def handle(rows: DataFrame, _: Batch) -> None:
         prices = materialize(rows)

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickloom.functions.times import HOUR
 from tickloom.sources.folders import FolderTable
 from tickloom.sources.tables import TableSpec
-from tickloom.streaming.runner import Schedule, start_appending
+from tickloom.streaming.runner import Schedule
+from tickloom.streaming.watermarked import start_appending
 
 CLEAN_MESSAGES = TableSpec(
     "clean_messages",
@@ -19,11 +21,12 @@ CLEAN_MESSAGES = TableSpec(
 
 
 def start_message_dedup(
-    messages: DataFrame, clean: FolderTable, schedule: Schedule, horizon: str = "48 hours"
+    messages: DataFrame, clean: FolderTable, schedule: Schedule, delay: int = 48 * HOUR
 ) -> StreamingQuery:
     """Append the first copy of each (sent_at, payload) to `clean`; null payloads are dropped.
 
-    `horizon` is the longest that any message may trail the newest one. Older ones are forgotten.
+    Messages are forgotten once they trail the newest by `delay` microseconds. One that arrives
+    later than that may or may not be a copy, and goes to the table of late messages.
 
     Copies are first removed per input partition. A producer stuck in a retry loop then floods no
     single task: at most one copy from each partition reaches the final step.
@@ -32,8 +35,8 @@ def start_message_dedup(
     firsts = (
         messages.where(F.col("msg_value").isNotNull())
         .withColumns({"payload_sha256": F.sha2("msg_value", 256), "lane": F.spark_partition_id()})
-        .withWatermark("sent_at", horizon)
+        .withWatermark("sent_at", f"{delay} microseconds")
         .dropDuplicates([*key, "lane"])
         .dropDuplicates(key)
     )
-    return start_appending(firsts, clean, schedule)
+    return start_appending(firsts, messages, F.col("sent_at"), clean, schedule)

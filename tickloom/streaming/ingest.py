@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from typing import Literal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.defaults import LOCAL_ZONE
-from tickloom.functions.binding import ColumnOrName, as_column, once
+from tickloom.functions.binding import once
 from tickloom.functions.times import wall_hour
 from tickloom.operators.ticks import message_members, parse_text_lines
 from tickloom.scratch import cached
@@ -20,17 +24,36 @@ from tickloom.streaming.runner import Batch, Schedule, start_batches
 TICKLESS_MESSAGES = TableSpec("tickless_messages", MESSAGE_COLUMNS)
 INVALID_LINES = TableSpec("invalid_lines", "line_text string, arrived_at timestamp")
 
+# What times a message's ticks: the batch that stores them, or the producer. A late message that is
+# timed by its producer may land in an hour that is already summarized, and then needs a repair.
+Clock = Literal["batch", "message"]
+
+
+def stamped(messages: DataFrame, clock: Clock) -> DataFrame:
+    """Add `ts`. A batch's time is kept in the checkpoint, so a repeated batch gets it again."""
+    times = {"batch": F.current_timestamp(), "message": F.col("sent_at")}
+    return messages.withColumn("ts", times[clock])
 
-def with_members(messages: DataFrame) -> DataFrame:
-    """Add each snapshot's `members` and their number, `tick_count`, which is 0 if it is broken."""
-    parsed = messages.withColumn("members", once(message_members()))
-    return parsed.withColumn("tick_count", F.coalesce(F.array_size("members"), F.lit(0)))
 
+@contextmanager
+def landed_snapshots(
+    messages: DataFrame, landing: LandingZone, batch: Batch, zone: str
+) -> Iterator[DataFrame]:
+    """Land each message's members as ticks at its `ts`, in the folder of that time.
 
-def land_members(messages: DataFrame, landing: LandingZone, batch: Batch, zone: str) -> None:
-    """Land the `members` of each message as ticks at its `ts`, in the folder of that time."""
+    The block gets the messages with their `tick_count`. Only those without ticks keep a payload.
+    """
     placed = messages.withColumn("hour_start", wall_hour("ts", zone))
-    landing.land(placed.select(F.inline("members"), "ts", "hour_start"), *batch)
+    with ExitStack() as stack:
+        with landing.receive(placed, F.octet_length("msg_value"), *batch) as delivery:
+            parsed = (
+                delivery.rows.withColumn("members", once(message_members()))
+                .withColumn("tick_count", F.coalesce(F.array_size("members"), F.lit(0)))
+                .withColumn("msg_value", F.when(F.col("tick_count") == 0, F.col("msg_value")))
+            )
+            stack.enter_context(cached(parsed))
+            delivery.write_ticks(parsed.select("file", F.inline("members"), "ts"))
+        yield parsed.drop("members")
 
 
 def start_snapshot_ingest(
@@ -39,22 +62,15 @@ def start_snapshot_ingest(
     tickless: BatchTable,
     schedule: Schedule,
     zone: str = LOCAL_ZONE,
-    clock: ColumnOrName = "sent_at",
+    clock: Clock = "batch",
 ) -> StreamingQuery:
-    """Land every member of every snapshot, and set aside the messages that give no tick.
-
-    `clock` gives both a tick's time and its folder. Pass `F.current_timestamp()` for the time of
-    ingest; Spark keeps that in the checkpoint, so a repeated batch gets the same time again.
-    """
+    """Land every member of every snapshot, and set aside the messages that give no tick."""
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        is_tickless = F.col("tick_count") == 0
-        kept_payload = F.when(is_tickless, F.col("msg_value"))
-        with cached(with_members(rows).withColumn("msg_value", kept_payload)) as parsed:
-            land_members(parsed, landing, batch, zone)
-            tickless.write(parsed.where(is_tickless), batch.name)
+        with landed_snapshots(rows, landing, batch, zone) as landed:
+            tickless.write(landed.where("tick_count = 0"), batch.name)
 
-    return start_batches(messages.withColumn("ts", as_column(clock)), handle, schedule)
+    return start_batches(stamped(messages, clock), handle, schedule)
 
 
 def start_text_ingest(
@@ -68,9 +84,12 @@ def start_text_ingest(
 
     def handle(rows: DataFrame, batch: Batch) -> None:
         is_valid = F.col("ts").isNotNull()
-        with cached(parse_text_lines(rows)) as parsed:
-            ticks = parsed.where(is_valid).withColumn("hour_start", wall_hour("arrived_at", zone))
-            landing.land(ticks, *batch)
+        placed = rows.withColumn("hour_start", wall_hour("arrived_at", zone))
+        with (
+            landing.receive(placed, F.octet_length("line_text"), *batch) as delivery,
+            cached(parse_text_lines(delivery.rows)) as parsed,
+        ):
+            delivery.write_ticks(parsed.where(is_valid))
             invalid.write(parsed.where(~is_valid), batch.name)
 
     return start_batches(lines, handle, schedule)

@@ -12,13 +12,13 @@ from tickloom.defaults import LOCAL_ZONE
 from tickloom.functions.times import instant_literal
 from tickloom.operators.lookup import join_lookup
 from tickloom.operators.ticks import MESSAGE_KEY, distinct_messages
-from tickloom.scratch import cached
+from tickloom.scratch import store
 from tickloom.sources.filesystem import FileSystem
 from tickloom.sources.folders import Warehouse
 from tickloom.sources.landing import LandingZone
-from tickloom.sources.tables import ByDay, ByHash, Span, TableSpec
+from tickloom.sources.tables import ByHash, ByHour, Span, TableSpec, hour_label
 from tickloom.sources.topics import Start, Topic
-from tickloom.streaming.ingest import land_members, with_members
+from tickloom.streaming.ingest import TICKLESS_MESSAGES, Clock, landed_snapshots, stamped
 from tickloom.streaming.runner import Batch, Schedule, add_batch, start_batches
 
 POSITIONS = TableSpec(
@@ -33,7 +33,7 @@ READ_MESSAGES = TableSpec(
     "read_messages",
     "msg_partition bigint, msg_offset bigint, sent_at timestamp, batch_name string",
     key=tuple(MESSAGE_KEY),
-    partitioning=ByDay("sent_at"),
+    partitioning=ByHour("sent_at"),
 )
 
 
@@ -47,6 +47,45 @@ def start_offsets(messages: DataFrame, start: Start) -> DataFrame:
     return messages.groupBy("msg_partition").agg(offset.alias("start_offset"))
 
 
+class DistinctSnapshots:
+    """Lands each snapshot once, however often it is delivered, and tracks each partition."""
+
+    def __init__(self, landing: LandingZone, warehouse: Warehouse, zone: str = LOCAL_ZONE):
+        self._landing = landing
+        self._zone = zone
+        self._read = warehouse.table(READ_MESSAGES)
+        self._tickless = warehouse.batch_table(TICKLESS_MESSAGES)
+        self.positions = warehouse.table(POSITIONS)
+
+    def store(self, rows: DataFrame, batch: Batch) -> None:
+        """Take a batch of messages that have a `ts`."""
+        offered = store(distinct_messages(rows, "ts"), hours=F.collect_set(hour_label(rows, "sent_at")))
+        span = Span.of_hours("sent_at", offered.metrics["hours"])
+        if span is None:
+            return
+        read_before = self._read.read(span).where(F.col("batch_name") != batch.name)
+        unread = offered.frame.join(read_before, MESSAGE_KEY, "left_anti")
+        with landed_snapshots(unread, self._landing, batch, self._zone) as messages:
+            self._tickless.write(messages.where("tick_count = 0"), batch.name)
+            self._advance(messages, batch)
+            self._read.append_new(messages.withColumn("batch_name", F.lit(batch.name)), span)
+
+    def _advance(self, messages: DataFrame, batch: Batch) -> None:
+        progress = messages.groupBy("msg_partition").agg(
+            F.min("msg_offset").alias("start_offset"),
+            (F.max("msg_offset") + 1).alias("next_offset"),
+            F.count("*").alias("message_count"),
+            F.sum("tick_count").alias("tick_count"),
+        )
+        totals = [
+            F.min("start_offset").alias("start_offset"),
+            F.max("next_offset").alias("next_offset"),
+            F.sum("message_count").alias("message_count"),
+            F.sum("tick_count").alias("tick_count"),
+        ]
+        add_batch(self._positions, progress, batch, totals)
+
+
 class OffsetIngest:
     """Lands a topic's snapshots from `start` on, and keeps the position reached in a table."""
 
@@ -57,13 +96,13 @@ class OffsetIngest:
         landing: LandingZone,
         warehouse: Warehouse,
         zone: str = LOCAL_ZONE,
+        clock: Clock = "message",
     ):
         self._topic = topic
         self._start = start
-        self._landing = landing
-        self._zone = zone
-        self._positions = warehouse.table(POSITIONS)
-        self._read = warehouse.table(READ_MESSAGES)
+        self._clock = clock
+        self._snapshots = DistinctSnapshots(landing, warehouse, zone)
+        self._positions = self._snapshots.positions
 
     def positions(self) -> DataFrame:
         """Per partition: where reading began, where it resumes, and what it has landed."""
@@ -71,7 +110,7 @@ class OffsetIngest:
 
     def start(self, schedule: Schedule) -> StreamingQuery:
         # The start is pinned to offsets once; "latest" must not move on with every restart.
-        if not FileSystem(self._landing.spark, schedule.checkpoint).names(schedule.checkpoint):
+        if not FileSystem(self._topic.spark, schedule.checkpoint).names(schedule.checkpoint):
             since = self._start if isinstance(self._start, datetime) else None
             self._positions.append_new(
                 start_offsets(self._topic.read(since), self._start).selectExpr(
@@ -82,21 +121,12 @@ class OffsetIngest:
                     "'' AS last_batch",
                 )
             )
-        return start_batches(self._topic.stream(self._start), self._handle, schedule)
+        messages = stamped(self._topic.follow(self._start, schedule.checkpoint), self._clock)
+        return start_batches(messages, self._handle, schedule)
 
     def _handle(self, rows: DataFrame, batch: Batch) -> None:
-        span = Span.of(rows, "sent_at")
-        if span is None:
-            return
         self._positions.recover()
-        read_before = self._read.read(span).where(F.col("batch_name") != batch.name)
-        offered = distinct_messages(self._from_start(rows))
-        unread = offered.join(read_before, MESSAGE_KEY, "left_anti")
-        with cached(with_members(unread).drop("msg_value")) as messages:
-            timed = messages.withColumn("ts", F.col("sent_at"))
-            land_members(timed, self._landing, batch, self._zone)
-            self._advance(messages, batch)
-            self._read.append_new(messages.withColumn("batch_name", F.lit(batch.name)), span)
+        self._snapshots.store(self._from_start(rows), batch)
 
     def _from_start(self, rows: DataFrame) -> DataFrame:
         """Drop what lies before the start. A partition without one yet finds it in this batch."""
@@ -104,18 +134,3 @@ class OffsetIngest:
         found = start_offsets(rows, "earliest" if self._start == "latest" else self._start)
         starts = found.join(pinned, "msg_partition", "left_anti").unionByName(pinned)
         return join_lookup(rows, starts, ["msg_partition"]).where("msg_offset >= start_offset")
-
-    def _advance(self, messages: DataFrame, batch: Batch) -> None:
-        progress = messages.groupBy("msg_partition").agg(
-            F.min("msg_offset").alias("start_offset"),
-            (F.max("msg_offset") + 1).alias("next_offset"),
-            F.count("*").alias("message_count"),
-            F.sum("tick_count").alias("tick_count"),
-        )
-        totals = [
-            F.min("start_offset").alias("start_offset"),
-            F.max("next_offset").alias("next_offset"),
-            F.sum("message_count").alias("message_count"),
-            F.sum("tick_count").alias("tick_count"),
-        ]
-        add_batch(self._positions, progress, batch, totals)

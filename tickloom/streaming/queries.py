@@ -6,19 +6,22 @@ table that the job has written.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.functions import sql
+from tickloom.functions.times import instant_literal
 from tickloom.sources.folders import Warehouse
 from tickloom.sources.landing import LandingZone
 from tickloom.sources.recording import read_table
 from tickloom.sources.tables import Span
-from tickloom.sources.topics import FolderTopic, Start
+from tickloom.sources.topics import FolderTopic, Start, is_from
 from tickloom.streaming import alerts, dedup, ingest, late_lines, latest, windows
-from tickloom.streaming.offsets import OffsetIngest
+from tickloom.streaming.handover import Handover
+from tickloom.streaming.offsets import DistinctSnapshots, OffsetIngest, start_offsets
 from tickloom.streaming.replay import Feed, TextFileFeed, replay
 from tickloom.streaming.runner import Schedule, run_together
 from tickloom.streaming.spot_ingest import RAW_QUOTES, SpotIngest
@@ -48,7 +51,8 @@ def snapshot_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     feed, work = _snapshots(spark, data_dir), Warehouse.scratch(spark)
     landing = LandingZone(spark, work.path("landing"))
     tickless = work.batch_table(ingest.TICKLESS_MESSAGES)
-    replay(partial(ingest.start_snapshot_ingest, feed.stream, landing, tickless), feed)
+    job = partial(ingest.start_snapshot_ingest, feed.stream, landing, tickless, clock="message")
+    replay(job, feed)
     return landing.read_ticks()
 
 
@@ -82,7 +86,7 @@ def spot_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = work.table(RAW_QUOTES)
     raw.append(read_table(spark, data_dir, "raw_rates"))
     job = SpotIngest(raw, work)
-    replay(partial(job.start, feed.stream), feed)
+    replay(partial(job.start, feed.stream, clock="message"), feed)
     return job.appended()
 
 
@@ -109,6 +113,60 @@ def snapshot_ingest_from_offsets(
     return job.positions()
 
 
+HANDOVER_COUNTS_SQL = f"""
+WITH messages AS (
+    SELECT *, {sql.PAYLOAD} AS body,
+           coalesce(msg_offset >= min(msg_offset)
+                        FILTER (sent_at >= TIMESTAMPTZ '2024-01-04 14:00:00+00')
+                        OVER (PARTITION BY topic, msg_partition), false) AS is_live
+    FROM (SELECT 'snapshot' AS topic, * FROM snapshot_messages
+          UNION SELECT 'spot', * FROM spot_messages)),
+ticks AS (
+    SELECT topic, unnest(json_keys(body)) AS currency, sent_at, is_live FROM messages
+    WHERE topic = 'snapshot'
+    UNION ALL
+    SELECT topic, body ->> '$.data.base' AS currency, sent_at, is_live FROM messages
+    WHERE topic = 'spot' AND length(currency) <= 10
+      AND isfinite({sql.number("(body ->> '$.data.amount')")}))
+SELECT topic, currency, count(*) FILTER (NOT is_live) AS backfill_count,
+       count(*) FILTER (is_live) AS live_count,
+       max(sent_at) FILTER (NOT is_live) AS last_backfill_ts
+FROM ticks GROUP BY ALL
+"""
+
+
+def backfill_live_handover(
+    spark: SparkSession, data_dir: str, launch: datetime = datetime(2024, 1, 4, 14)
+) -> DataFrame:
+    """Go live on both topics as they were at `launch`, backfill the rest, and count the ticks."""
+    work, began = Warehouse.scratch(spark), datetime.now(timezone.utc)
+    landing, raw = LandingZone(spark, work.path("landing")), work.table(RAW_QUOTES)
+    stores = {"snapshot": DistinctSnapshots(landing, work), "spot": SpotIngest(raw, work)}
+    topics = {name: FolderTopic(spark, work.path(f"{name}_topic")) for name in stores}
+    recorded = {name: read_table(spark, data_dir, f"{name}_messages") for name in stores}
+    firsts = {name: dict(start_offsets(rows, launch).collect()) for name, rows in recorded.items()}
+
+    # The jobs are launched on the backlog alone, and started again when the rest has arrived.
+    for has_arrived in (False, True):
+        starters = []
+        for name, topic in topics.items():
+            topic.deliver(recorded[name].where(is_from(firsts[name]) == has_arrived))
+            schedule = Schedule.drain(work.path(f"checkpoints/{name}"))
+            handover = Handover(topic, stores[name].store, schedule, "latest", "batch")
+            starters += [handover.start_live, handover.start_backfill]
+        run_together(spark, *starters)
+
+    ticks = landing.read_ticks().selectExpr("'snapshot' AS topic", "currency", "ts")
+    ticks = ticks.unionByName(raw.read().selectExpr("'spot' AS topic", "currency", "ts"))
+    is_live = F.col("ts").between(instant_literal(began), F.current_timestamp())
+    return ticks.groupBy("topic", "currency").agg(
+        F.count_if(~is_live).alias("backfill_count"),
+        F.count_if(is_live).alias("live_count"),
+        F.max(F.when(~is_live, F.col("ts"))).alias("last_backfill_ts"),
+        F.min(F.when(is_live, F.col("ts"))).alias("first_live_ts"),
+    )
+
+
 CLOSED_HOURS_SQL = f"""
 WITH {sql.SNAPSHOT_TICKS}
 SELECT {sql.utc_floor("ts")} AS hour_start, currency, count(*) AS tick_count,
@@ -205,7 +263,8 @@ def stream_jump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert when a rate moves more than five percent from one snapshot to the next."""
     feed, work = _snapshots(spark, data_dir), Warehouse.scratch(spark)
     jumps, last_rates = work.table(alerts.JUMP_ALERTS), work.table(alerts.LAST_RATES)
-    replay(partial(alerts.start_jump_alerts, feed.stream, jumps, last_rates), feed)
+    late_rates = work.batch_table(alerts.LATE_RATES)
+    replay(partial(alerts.start_jump_alerts, feed.stream, jumps, last_rates, late_rates), feed)
     return jumps.read()
 
 

@@ -17,11 +17,14 @@ from tickloom.defaults import LOCAL_ZONE
 from tickloom.operators.ordered import with_slice
 from tickloom.scratch import scratch_path
 from tickloom.session import shuffle_width
-from tickloom.sources.files import input_bytes, write_partitioned
+from tickloom.sources.files import Intake, input_bytes, write_partitioned
 from tickloom.sources.filesystem import FileSystem
 from tickloom.sources.text_feed import TextFolder, by_arrival_hour
 from tickloom.streaming.runner import Schedule, run_together
 
+# A delivery is bounded already, and splitting it by files would break the order of time.
+_WHOLE_DELIVERIES = Intake(batch_bytes=None)
+
 _MIN_DELIVERIES = 2
 _DELIVERY_BYTES_PER_CORE = 128 * 1024 * 1024
 _BYTES_PER_STATE_PARTITION = 16 * 1024 * 1024
@@ -40,7 +43,7 @@ class Feed:
 
     @property
     def stream(self) -> DataFrame:
-        reader = self.rows.sparkSession.readStream.option("recursiveFileLookup", "true")
+        reader = _WHOLE_DELIVERIES.file_reader(self.rows.sparkSession)
         return reader.schema(self.rows.schema).parquet(self._watched)
 
     def prepare(self, deliveries: int) -> None:
@@ -62,7 +65,8 @@ class TextFileFeed(Feed):
 
     @property
     def stream(self) -> DataFrame:
-        return TextFolder(self.rows.sparkSession, self._watched, "folder").stream()
+        folder = TextFolder(self.rows.sparkSession, self._watched, "folder", _WHOLE_DELIVERIES)
+        return folder.stream()
 
     def prepare(self, deliveries: int) -> None:
         sliced = with_slice(self.rows, self._time, deliveries)

@@ -87,18 +87,6 @@ def start_batches(
     return schedule.start(stream, stream.writeStream.foreachBatch(run), output_mode)
 
 
-def start_appending(stream: DataFrame, table: FolderTable, schedule: Schedule) -> StreamingQuery:
-    """Append finished rows through Spark's file sink, which commits each batch once."""
-    writer = table.laid_out(stream).writeStream.format("parquet").option("path", table.path)
-    layout = table.spec.partitioning
-    return schedule.start(stream, writer.partitionBy(layout.name) if layout else writer, "append")
-
-
-def start_upserting(stream: DataFrame, table: FolderTable, schedule: Schedule) -> StreamingQuery:
-    """After each batch, upsert the groups of a streaming aggregation that it changed."""
-    return start_batches(stream, lambda rows, _: table.upsert(rows), schedule, "update")
-
-
 def add_batch(
     table: FolderTable, partials: DataFrame, batch: Batch, totals: Sequence[Column]
 ) -> None:
@@ -118,14 +106,15 @@ def add_batch(
 
 
 def run_together(spark: SparkSession, *starters: Callable[[], StreamingQuery]) -> None:
-    """Start draining streams side by side and wait for all. A failure stops the others."""
+    """Start streams side by side and wait for all. A failure stops the others."""
     running: list[StreamingQuery] = []
     try:
         with batched_listing(spark):
             for start in starters:
                 running.append(start())
-            for query in running:
-                query.awaitTermination()
+            waiting = running
+            while waiting:
+                waiting = [query for query in waiting if not query.awaitTermination(1)]
     finally:
         for query in running:
             query.stop()

@@ -15,7 +15,8 @@ from tickloom.operators.ticks import MESSAGE_KEY, distinct_messages, parse_spot_
 from tickloom.scratch import store
 from tickloom.sources.folders import Warehouse
 from tickloom.sources.recording import MESSAGE_COLUMNS
-from tickloom.sources.tables import ByDay, Span, Table, TableSpec
+from tickloom.sources.tables import ByDay, ByHour, Span, Table, TableSpec, hour_label
+from tickloom.streaming.ingest import Clock, stamped
 from tickloom.streaming.runner import Batch, Schedule, start_batches
 
 RAW_QUOTES = TableSpec(
@@ -24,31 +25,30 @@ RAW_QUOTES = TableSpec(
     " ts timestamp",
     key=("id",),
     partitioning=ByDay("ts"),
+    identity="id",
+    stamped="ts",
 )
 
+# Every message that was read. A rejected one has no id.
 QUOTE_IDS = TableSpec(
     "spot_quote_ids",
-    "msg_partition bigint, msg_offset bigint, sent_at timestamp, id bigint",
+    "msg_partition bigint, msg_offset bigint, sent_at timestamp, id bigint, batch_name string",
     key=tuple(MESSAGE_KEY),
-    partitioning=ByDay("sent_at"),
+    partitioning=ByHour("sent_at"),
+    identity="id",
 )
 
-REJECTED_QUOTES = TableSpec(
-    "rejected_spot_messages",
-    f"{MESSAGE_COLUMNS}, verdict string",
-    key=tuple(MESSAGE_KEY),
-    partitioning=ByDay("sent_at"),
-)
+REJECTED_QUOTES = TableSpec("rejected_spot_messages", f"{MESSAGE_COLUMNS}, verdict string")
 
 _MESSAGES_PER_LANE = 1000
 
 
 def with_verdict(messages: DataFrame) -> DataFrame:
-    """Add the quote as the raw table would hold it, (currency, rate, ts), and its `verdict`."""
+    """Add the quote as the raw table would hold it, (currency, rate), and its `verdict`."""
     return (
         parse_spot_messages(messages)
         .withColumn("rate", once(read_float("amount")))
-        .withColumns({"ts": F.col("sent_at"), "verdict": quote_verdict("base", "amount", "rate")})
+        .withColumn("verdict", quote_verdict("base", "amount", "rate"))
         .withColumnRenamed("base", "currency")
         .drop("counter", "amount")
     )
@@ -67,38 +67,51 @@ def with_new_ids(messages: DataFrame, above: int, lanes: int) -> DataFrame:
 class SpotIngest:
     """Appends spot quotes to `raw`, of which it must be the only writer while it runs.
 
-    A message's id is recorded in the warehouse before its row is stored. A redelivery or a
-    repeated batch therefore finds the same id again, and the row is added only if it is missing.
+    A message is recorded in the warehouse, with its id and batch, before its row is stored. A
+    redelivery is recognized there, and a repeated batch finds the same ids again. A batch reads
+    that record only for the hours of its own messages, and `raw` only if it is being repeated.
     """
 
     def __init__(self, raw: Table, warehouse: Warehouse):
         self._raw = raw
         self._ids = warehouse.table(QUOTE_IDS)
-        self._rejected = warehouse.table(REJECTED_QUOTES)
-        self._last_id = 0
+        self._rejected = warehouse.batch_table(REJECTED_QUOTES)
+        raw.create()
 
     def appended(self) -> DataFrame:
         """The rows that this job has stored, each with its message's partition and offset."""
         rows = self._ids.read().join(self._raw.read(), "id")
         return rows.select(*MESSAGE_KEY, "id", "currency", "rate", "ts")
 
-    def start(self, messages: DataFrame, schedule: Schedule) -> StreamingQuery:
-        self._raw.create()
-        self._last_id = max(0, *(table.greatest("id") or 0 for table in (self._raw, self._ids)))
-        return start_batches(messages, self._handle, schedule)
+    def start(self, messages: DataFrame, schedule: Schedule, clock: Clock = "batch") -> StreamingQuery:
+        return start_batches(stamped(messages, clock), self.store, schedule)
 
-    def _handle(self, rows: DataFrame, _: Batch) -> None:
-        is_valid = F.col("verdict") == "valid"
+    def store(self, rows: DataFrame, batch: Batch) -> None:
+        """Take a batch of messages that have a `ts`."""
+        is_valid, is_new = F.col("verdict") == "valid", F.isnull("batch_name")
         kept_payload = F.when(~is_valid, F.col("msg_value"))
-        checked = store(with_verdict(distinct_messages(rows)).withColumn("msg_value", kept_payload))
-        span = Span.of(checked.frame, "sent_at")
-        if span is None:
+        checked = store(
+            with_verdict(distinct_messages(rows, "ts")).withColumn("msg_value", kept_payload),
+            **{time: F.collect_set(hour_label(rows, time)) for time in ("sent_at", "ts")},
+        )
+        if not checked.row_count:
             return
-        self._rejected.append_new(checked.frame.where(~is_valid), span)
+        sent, timed = (Span.of_hours(time, checked.metrics[time]) for time in ("sent_at", "ts"))
 
-        accepted = checked.frame.where(is_valid)
+        recorded = self._ids.read(sent).drop("sent_at").withColumnRenamed("id", "recorded_id")
+        matched = checked.frame.join(recorded, MESSAGE_KEY, "left")
+        ours = matched.where(is_new | (F.col("batch_name") == batch.name))
+        last_id = max(0, *(table.greatest("id") or 0 for table in (self._raw, self._ids)))
         lanes = math.ceil(checked.row_count / _MESSAGES_PER_LANE)
-        self._ids.append_new(with_new_ids(accepted, self._last_id, lanes), span)
-        ids = self._ids.read(span).drop("sent_at")
-        self._last_id = max(self._last_id, ids.agg(F.max("id")).first()[0] or 0)
-        self._raw.append_new(accepted.join(ids, MESSAGE_KEY), Span("ts", span.first, span.last))
+        chosen_id = F.when(is_valid, F.coalesce("recorded_id", "id"))
+        numbered = store(
+            with_new_ids(ours, last_id, lanes).withColumn("id", chosen_id),
+            repeated=F.count_if(~is_new),
+            rejected=F.count_if(~is_valid),
+        )
+
+        self._ids.append(numbered.frame.where(is_new).withColumn("batch_name", F.lit(batch.name)))
+        append = self._raw.append_new if numbered.metrics["repeated"] else self._raw.append_unseen
+        append(numbered.frame.where(is_valid), timed)
+        if numbered.metrics["rejected"]:
+            self._rejected.write(numbered.frame.where(~is_valid), batch.name)

@@ -1,12 +1,17 @@
-"""Statistics over time windows, kept in Spark's state store until the watermark closes them."""
+"""Statistics over time windows, kept in Spark's state store until the watermark closes them.
+
+Durations are in microseconds. A message that trails the newest by more than its job's `delay` may
+find its window closed; it then goes to the table that `watermarked.late_messages` names.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.defaults import HOME_CURRENCY
+from tickloom.functions.times import HOUR, MINUTE, floor_time, shift
 from tickloom.operators.statistics import rate_statistics, tick_count
 from tickloom.operators.ticks import (
     parse_spot_messages,
@@ -16,14 +21,18 @@ from tickloom.operators.ticks import (
     with_float_rate,
 )
 from tickloom.sources.folders import FolderTable
-from tickloom.sources.tables import ByDay, TableSpec
-from tickloom.streaming.runner import Schedule, start_appending, start_upserting
+from tickloom.sources.tables import ByHour, TableSpec
+from tickloom.streaming.runner import Schedule
+from tickloom.streaming.watermarked import start_appending, start_upserting
 
 # How long a finished window waits for stragglers before it is emitted, once and for all.
-CLOSING_DELAY = "10 minutes"
+CLOSING_DELAY = 10 * MINUTE
 
 # How long a window that is upserted stays open to corrections. Waiting delays no result.
-CORRECTION_PERIOD = "48 hours"
+CORRECTION_PERIOD = 48 * HOUR
+
+# Watermarks count whole milliseconds. On a clock that runs this much faster, those are microseconds.
+_SESSION_CLOCK_RATE = 1000
 
 _STATISTICS = "tick_count bigint, average_rate double, min_rate float, max_rate float"
 
@@ -37,7 +46,7 @@ SLIDING_STATISTICS = TableSpec(
     "sliding_statistics",
     f"window_start timestamp, currency string, {_STATISTICS}",
     key=("window_start", "currency"),
-    partitioning=ByDay("window_start"),
+    partitioning=ByHour("window_start"),
 )
 
 FEED_SPREADS = TableSpec(
@@ -45,7 +54,7 @@ FEED_SPREADS = TableSpec(
     "window_start timestamp, currency string, spot_average double, snapshot_average double,"
     " price_ratio double",
     key=("window_start", "currency"),
-    partitioning=ByDay("window_start"),
+    partitioning=ByHour("window_start"),
 )
 
 QUOTE_SESSIONS = TableSpec(
@@ -56,36 +65,36 @@ QUOTE_SESSIONS = TableSpec(
 
 
 def start_hourly_summary(
-    snapshots: DataFrame, table: FolderTable, schedule: Schedule, delay: str = CLOSING_DELAY
+    snapshots: DataFrame, table: FolderTable, schedule: Schedule, delay: int = CLOSING_DELAY
 ) -> StreamingQuery:
     """Append each UTC hour's statistics once a tick lies `delay` past its end."""
     hours = (
         with_float_rate(snapshot_ticks(snapshots))
-        .withWatermark("ts", delay)
+        .withWatermark("ts", _interval(delay))
         .groupBy(F.window("ts", "1 hour"), "currency")
         .agg(tick_count(), *rate_statistics())
         .withColumn("hour_start", F.col("window.start"))
     )
-    return start_appending(hours, table, schedule)
+    return start_appending(hours, snapshots, _first_window_end(HOUR, HOUR), table, schedule)
 
 
 def start_sliding_statistics(
     snapshots: DataFrame,
     table: FolderTable,
     schedule: Schedule,
-    length: str = "1 hour",
-    slide: str = "15 minutes",
-    lateness: str = CORRECTION_PERIOD,
+    length: int = HOUR,
+    slide: int = 15 * MINUTE,
+    delay: int = CORRECTION_PERIOD,
 ) -> StreamingQuery:
     """Keep statistics of usable rates for overlapping windows, unfinished ones included."""
     windows = (
         usable_ticks(snapshot_ticks(snapshots))
-        .withWatermark("ts", lateness)
-        .groupBy(F.window("ts", length, slide), "currency")
+        .withWatermark("ts", _interval(delay))
+        .groupBy(F.window("ts", _interval(length), _interval(slide)), "currency")
         .agg(tick_count(), *rate_statistics())
         .withColumn("window_start", F.col("window.start"))
     )
-    return start_upserting(windows, table, schedule)
+    return start_upserting(windows, snapshots, _first_window_end(length, slide), table, schedule)
 
 
 def start_feed_spreads(
@@ -93,8 +102,8 @@ def start_feed_spreads(
     snapshots: DataFrame,
     table: FolderTable,
     schedule: Schedule,
-    length: str = "15 minutes",
-    lateness: str = CORRECTION_PERIOD,
+    length: int = 15 * MINUTE,
+    delay: int = CORRECTION_PERIOD,
     home: str = HOME_CURRENCY,
 ) -> StreamingQuery:
     """Keep the mean spot price beside the mean snapshot rate; their product should be near 1.
@@ -105,35 +114,47 @@ def start_feed_spreads(
     prices = spot_prices(spots, home).select("currency", "amount", F.col("sent_at").alias("ts"))
     rates = usable_ticks(snapshot_ticks(snapshots))
     spreads = (
-        prices.withWatermark("ts", lateness)
-        .unionByName(rates.withWatermark("ts", lateness), allowMissingColumns=True)
-        .groupBy(F.window("ts", length), "currency")
+        prices.withWatermark("ts", _interval(delay))
+        .unionByName(rates.withWatermark("ts", _interval(delay)), allowMissingColumns=True)
+        .groupBy(F.window("ts", _interval(length)), "currency")
         .agg(F.avg("amount").alias("spot_average"), F.avg("rate").alias("snapshot_average"))
         .withColumn("window_start", F.col("window.start"))
         .withColumn("price_ratio", F.col("spot_average") * F.col("snapshot_average"))
         .where(F.col("price_ratio").isNotNull())
     )
-    return start_upserting(spreads, table, schedule)
+    messages = spots.unionByName(snapshots, allowMissingColumns=True)
+    return start_upserting(spreads, messages, _first_window_end(length, length), table, schedule)
 
 
 def start_quote_sessions(
     spots: DataFrame,
     table: FolderTable,
     schedule: Schedule,
-    pause: str = "30 minutes",
-    delay: str = CLOSING_DELAY,
+    pause: int = 30 * MINUTE,
+    delay: int = CLOSING_DELAY,
 ) -> StreamingQuery:
     """Append each period in which a currency was quoted with no break longer than `pause`."""
+    fast_time = F.timestamp_micros(F.unix_micros("sent_at") * _SESSION_CLOCK_RATE)
+    fast_pause, fast_delay = pause * _SESSION_CLOCK_RATE, delay * _SESSION_CLOCK_RATE
     sessions = (
         parse_spot_messages(spots)
-        .select(F.col("base").alias("currency"), "sent_at")
+        .select(F.col("base").alias("currency"), "sent_at", fast_time.alias("fast_time"))
         .where(F.col("currency").isNotNull())
-        .withWatermark("sent_at", delay)
-        .groupBy("currency", F.session_window("sent_at", pause))
+        .withWatermark("fast_time", _interval(fast_delay))
+        .groupBy("currency", F.session_window("fast_time", _interval(fast_pause)))
         .agg(
             F.min("sent_at").alias("first_ts"),
             F.max("sent_at").alias("last_ts"),
             F.count("*").alias("quote_count"),
         )
     )
-    return start_appending(sessions, table, schedule)
+    return start_appending(sessions, spots, shift(fast_time, fast_pause), table, schedule)
+
+
+def _interval(micros: int) -> str:
+    return f"{micros} microseconds"
+
+
+def _first_window_end(length: int, slide: int) -> Column:
+    """When the earliest of the windows that hold a message ends."""
+    return shift(floor_time(shift("sent_at", -length), slide), slide + length)
