@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tickloom.operators import lookup
 from tickloom.session import LEAN_SETTINGS
 from tickloom.sources.folders import Warehouse
 from tickloom.sources.jdbc import Database
@@ -45,6 +46,12 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture
+def no_broadcasts(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Send even the smallest lookups down the path that large ones take."""
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -81,6 +81,22 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """After the block, the list holds the plan of everything that ran in it, writes included."""
+    status = spark._jsparkSession.sharedState().statusStore()
+
+    def last_id() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = status.executionsList()
+        return executions.last().executionId() if executions.nonEmpty() else -1
+
+    plans, before = [], last_id()
+    yield plans
+    executions = map(status.execution, range(before + 1, last_id() + 1))
+    plans += (each.get().physicalPlanDescription() for each in executions if each.isDefined())
+
+
 @contextmanager
 def stop_after(target: object, method: str, calls: int = 1) -> Iterator[None]:
     """Expect the block to die right after `target.method` has done its work `calls` times."""

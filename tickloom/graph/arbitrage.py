@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import utc_hour
 from tickloom.graph.quotes import TRADE_FEE, latest_trades, pair_quotes
+from tickloom.operators.components import component_labels
 from tickloom.operators.lookup import join_lookup
 from tickloom.scratch import Stored, materialize, read_together, store
 
@@ -24,7 +25,7 @@ def _with_degrees(trades: DataFrame) -> DataFrame:
     degrees = store(trades.groupBy("hour_start", F.col("source").alias("code")).count())
     for end in ("source", "target"):
         of_end = degrees.renamed(code=end, count=f"{end}_degree")
-        trades = join_lookup(trades, of_end, ["hour_start", end])
+        trades = join_lookup(trades, of_end, ["hour_start", end], key_rows=f"{end}_degree")
     return trades
 
 
@@ -66,52 +67,65 @@ def profitable_loops(spots: DataFrame, fee: float = TRADE_FEE) -> DataFrame:
 
     The search is Bellman-Ford from all currencies at once. Each currency keeps its most gainful
     path so far and offers it to its neighbours; an offer to a currency already on the path closes
-    a loop. Paths never repeat a currency, so the search ends by itself.
+    a loop. Paths never repeat a currency, so the search ends by itself. A pass stores only the
+    paths that it has improved.
     """
-    trades = materialize(
-        _with_degrees(_hourly_trades(spots).frame)
-        .where("source_degree > 1 AND target_degree > 1")
-        .select("hour_start", "source", "target", F.ln((1 - fee) * F.col("amount")).alias("step"))
-    )
-    state = trades.selectExpr(
-        "hour_start",
-        "source AS currency",
-        "0D AS gain",
-        "array(source) AS path",
-        "array(0D) AS gains",
-        "'fresh' AS status",
-    ).distinct()
-
-    passes = [store(state, fresh=F.count("*"))]
+    trades = materialize(_levelled_trades(_hourly_trades(spots).frame, fee))
+    starts = {"gain": F.lit(0.0), "path": F.array("source"), "gains": F.array(F.lit(0.0))}
+    fresh = F.count_if(~F.col("is_closed"))
+    passes = [store(_best_offers(trades.withColumns(starts)), fresh=fresh)]
     while passes[-1].metrics["fresh"]:
-        state = _extend_paths(trades, passes[-1])
-        passes.append(store(state, fresh=F.count_if(F.col("status") == "fresh")))
-    return _as_loops(read_together(passes).where(F.col("status") == "closed"))
+        frontier = passes[-1].where("NOT is_closed").renamed(currency="source")
+        offers = store(_best_offers(join_lookup(trades, frontier, ["hour_start", "source"])))
+        passes.append(store(_improvements(offers, read_together(passes)), fresh=fresh))
+        offers.discard()
+    return _as_loops(read_together(passes).where("is_closed"))
 
 
-def _extend_paths(trades: DataFrame, state: Stored) -> DataFrame:
-    """The next state: a "fresh" or "settled" path per currency, and the newly "closed" paths."""
-    fresh = state.where("status = 'fresh'").renamed(currency="source")
-    offers = join_lookup(trades, fresh, ["hour_start", "source"]).selectExpr(
+def _levelled_trades(trades: DataFrame, fee: float) -> DataFrame:
+    """Each trade's logarithmic gain as `step`, at the prices that a spanning forest implies.
+
+    This changes no loop's gain, but now only a trade that contradicts others gains by itself.
+    Bridges, dangling trees and consistent quotes, however far they reach, start no path.
+    """
+    pairs = trades.where("source < target").withColumnsRenamed({"source": "a", "target": "b"})
+    prices = component_labels(pairs, ["hour_start"], F.ln("amount"))
+    for end in ("source", "target"):
+        of_end = prices.select("hour_start", "node", "height").renamed(node=end, height=f"at_{end}")
+        trades = join_lookup(trades, of_end, ["hour_start", end])
+    step = F.ln((1 - fee) * F.col("amount")) + F.col("at_source") - F.col("at_target")
+    return trades.select("hour_start", "source", "target", step.alias("step"))
+
+
+def _best_offers(paths_and_trades: DataFrame) -> DataFrame:
+    """The most gainful extension into each currency, and every one that closes a gainful loop."""
+    offers = paths_and_trades.selectExpr(
         "hour_start",
         "target AS currency",
         "gain + step AS gain",
         "array_append(path, target) AS path",
         "array_append(gains, gain + step) AS gains",
-        "IF(array_contains(path, target), 'closed', 'fresh') AS status",
+        "array_contains(path, target) AS is_closed",
     )
-    is_closed = F.col("status") == "closed"
-    held = state.frame.where(~is_closed).withColumn("status", F.lit("settled"))
-    merit = F.col("gain") + F.when(F.col("status") == "settled", _NOISE).otherwise(0)
+    is_closed = F.col("is_closed")
     return (
-        offers.where(~is_closed | (_loop_gain() > _NOISE))
-        .unionByName(held)
+        offers.where(F.when(is_closed, _loop_gain()).otherwise(F.col("gain")) > _NOISE)
         .groupBy("hour_start", "currency", F.when(is_closed, F.element_at("path", -2)))
-        .agg(F.max(F.struct(merit, "path", "gain", "gains", "status")).alias("best"))
-        .select("hour_start", "currency", "best.gain", "best.path", "best.gains", "best.status")
+        .agg(F.max(F.struct("gain", "path", "gains", "is_closed")).alias("best"))
+        .select("hour_start", "currency", "best.*")
     )
 
 
+def _improvements(offers: Stored, earlier: DataFrame) -> DataFrame:
+    """The offers that close a loop or beat all `earlier` paths to their currency."""
+    key = ["hour_start", "currency"]
+    offered = offers.where("NOT is_closed").select(*key)
+    rivals = join_lookup(earlier.where("NOT is_closed"), offered, key, "left_semi")
+    held = rivals.groupBy(*key).agg(F.max("gain").alias("held"))
+    is_better = F.col("is_closed") | F.isnull("held") | (F.col("gain") > F.col("held") + _NOISE)
+    return offers.frame.join(held, key, "left").where(is_better).drop("held")
+
+
 def _loop_start() -> Column:
     """Where on a closed path, counting from 1, its last currency first occurs."""
     return F.array_position("path", F.col("currency")).cast("int")

@@ -26,6 +26,6 @@ def daily_convertible_groups(spots: DataFrame, home: str = HOME_CURRENCY) -> Dat
 def correlated_groups(ticks: DataFrame, min_correlation: float = 0.6) -> DataFrame:
     """Blocs joined by chains of strong correlation; a currency without any is its own bloc."""
     series = return_series(ticks)
-    strong = correlate_returns(series).where(F.col("correlation") >= min_correlation)
+    strong = correlate_returns(series, at_least=min_correlation)
     members = series.frame.selectExpr("currency AS currency_a", "currency AS currency_b")
     return connected_groups(members.unionByName(strong.select(*members.columns)))

@@ -9,7 +9,7 @@ from tickloom.defaults import HOME_CURRENCY
 from tickloom.functions.times import utc_date
 from tickloom.graph.quotes import TRADE_FEE, latest_trades, pair_quotes
 from tickloom.operators.lookup import join_lookup
-from tickloom.scratch import materialize, store
+from tickloom.scratch import materialize, read_together, store
 
 
 def shortest_routes(spots: DataFrame, home: str = HOME_CURRENCY) -> DataFrame:
@@ -17,31 +17,38 @@ def shortest_routes(spots: DataFrame, home: str = HOME_CURRENCY) -> DataFrame:
 
     Routes spread outwards from `home`: in each pass, those that have just changed are offered to
     the legs that end at their currency. Among equally near neighbours the smallest code is next.
+    A pass stores only the routes that it has changed.
     """
     legs = _legs(materialize(latest_trades(pair_quotes(spots))), home)
-    route = ("hop_count", "next_currency", "is_settled", "home_price")
-    changed = F.count_if(~F.col("is_settled"))
-
-    def offers(priced_legs: DataFrame) -> DataFrame:
-        return priced_legs.selectExpr(
-            "source AS currency",
-            "hop_count + hops AS hop_count",
-            "via AS next_currency",
-            "false AS is_settled",
-            "amount * home_price AS home_price",
-        )
-
     homeward = legs.where(F.col("target") == home)
-    candidates = offers(homeward.withColumns({"hop_count": F.lit(0), "home_price": F.lit(1.0)}))
-    while True:
-        # An offer beats the same route held from before, since its price is the newer one.
-        best = candidates.groupBy("currency").agg(F.min(F.struct(*route)).alias("best"))
-        routes = store(best.select("currency", "best.*"), changed=changed)
-        if not routes.metrics["changed"]:
-            return routes.frame.drop("is_settled")
-        fresh = routes.where("NOT is_settled").renamed(currency="target")
-        held = routes.frame.withColumn("is_settled", F.lit(True))
-        candidates = held.unionByName(offers(join_lookup(legs, fresh, ["target"])))
+    at_home = {"hop_count": F.lit(0), "home_price": F.lit(1.0)}
+    passes = [store(_best_offers(homeward.withColumns(at_home), 0))]
+    while passes[-1].row_count:
+        frontier, number = passes[-1].renamed(currency="target"), len(passes)
+        offers = store(_best_offers(join_lookup(legs, frontier, ["target"]), number))
+        rivals = join_lookup(read_together(passes), offers.select("currency"), ["currency"])
+        best = _shortest(rivals.unionByName(offers.frame))
+        passes.append(store(best.where(F.col("pass_no") == number)))
+        offers.discard()
+    return _shortest(read_together(passes)).drop("pass_no")
+
+
+def _best_offers(priced_legs: DataFrame, number: int) -> DataFrame:
+    offers = priced_legs.selectExpr(
+        "source AS currency",
+        "hop_count + hops AS hop_count",
+        "via AS next_currency",
+        "amount * home_price AS home_price",
+        f"{number} AS pass_no",
+    )
+    return _shortest(offers)
+
+
+def _shortest(routes: DataFrame) -> DataFrame:
+    """Each currency's best route. Of the same route found twice, the later has the newer price."""
+    ranked = F.struct("hop_count", "next_currency", -F.col("pass_no"), "home_price", "pass_no")
+    best = routes.groupBy("currency").agg(F.min(ranked).alias("best"))
+    return best.select("currency", *(f"best.{name}" for name in routes.columns[1:]))
 
 
 def _legs(trades: DataFrame, home: str) -> DataFrame:

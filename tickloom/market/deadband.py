@@ -7,18 +7,16 @@ not go to one task. The day is cut into blocks and worked in three passes:
 2. These short answers are chained, which gives every block its true entry anchor.
 3. Each block is thinned from its entry anchor.
 
-The anchor is the last kept quote. The result equals that of one sequential pass.
+The anchor is the last kept quote. The result equals that of one sequential pass. No pass loops over
+quotes: each finds for all rows at once the next that leaves their band, and follows those links.
 """
 
 from __future__ import annotations
 
-import math
-from bisect import insort
-from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby
-from operator import itemgetter
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,9 +36,7 @@ QUOTE_ARCHIVE = TableSpec(
     partitioning=ByDay("ts"),
 )
 
-Quote = tuple[int, int, float]
-_QUOTE = ["micros", "id", "rate"]
-_QUOTE_COLUMNS = "micros bigint, id bigint, rate float"
+_QUOTE_COLUMNS = f"currency string, day int, {BLOCK} bigint, micros bigint, id bigint, rate float"
 
 
 def thin_quotes(quotes: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
@@ -51,27 +47,24 @@ def thin_quotes(quotes: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     band = _Deadband(tolerance)
     quotes = usable_quotes(quotes)
     day = ["currency", "day"]
-    cell = [*day, BLOCK]
+    cell, order = [*day, BLOCK], ["micros", "id"]
     rows = (
         Blocks.fit(quotes, "ts", "id")
         .assign(quotes)
         .withColumns({"day": F.unix_date(utc_date("ts")), "micros": F.unix_micros("ts")})
-        .select(*cell, *_QUOTE)
+        .select(*cell, *order, "rate")
     )
 
-    exits = scan_groups(
-        rows, cell, _QUOTE, band.exits, f"step bigint, low float, high float, {_QUOTE_COLUMNS}"
-    )
-    exit_columns = [BLOCK, "step", "low", "high", *_QUOTE]
-    anchor_columns = f"{BLOCK} bigint, {_QUOTE_COLUMNS}"
-    anchors = scan_groups(exits, day, exit_columns, band.entries, anchor_columns)
+    exits = scan_groups(rows, cell, order, band.exits, f"{_QUOTE_COLUMNS}, low float, high float")
+    # From one exit of a block to the next, the range of rates can only widen.
+    widening = [BLOCK, "high", F.desc("low")]
+    anchors = scan_groups(exits, day, widening, band.entries, _QUOTE_COLUMNS)
 
     # An entry anchor is older than its block's quotes and so comes first, but it is counted in
     # its own block. What it covers here is added to that at the end.
     weightless = anchors.withColumn("weight", F.lit(0))
     anchored = rows.withColumn("weight", F.lit(1)).unionByName(weightless)
-    kept_columns = f"{_QUOTE_COLUMNS}, covered bigint"
-    kept = scan_groups(anchored, cell, [*_QUOTE, "weight"], band.thin, kept_columns)
+    kept = scan_groups(anchored, cell, order, band.thin, f"{_QUOTE_COLUMNS}, covered bigint")
     return kept.groupBy("id", "currency", F.timestamp_micros("micros").alias("ts"), "rate").agg(
         F.sum("covered").alias("covered_count")
     )
@@ -86,56 +79,79 @@ def archive_quotes(quotes: DataFrame, archive: FolderTable, tolerance: float = T
 class _Deadband:
     tolerance: float
 
-    def leaves(self, anchor: Quote, rate: float) -> bool:
-        return abs(rate - anchor[2]) > self.tolerance * anchor[2]
-
-    def exits(self, quotes: Iterator[Quote]) -> Iterator[tuple]:
-        """(step, low, high, final anchor) for each quote that could be the block's first kept one.
+    def exits(self, quotes: pa.Table, bounds: np.ndarray) -> pa.Table:
+        """The final anchor, and the range so far, for each quote that could be the first kept one.
 
         The first quote to leave any band sets a new low or high, so only such records qualify.
-        All of them are followed at once; those that come to keep the same quote merge for good.
+        Of consecutive ones that end alike, the last stands for all.
         """
-        low, high = math.inf, -math.inf
-        ranges: list[tuple[float, float]] = []
-        tracks: list[tuple[Quote, list[int]]] = []
-        for quote in quotes:
-            rate, moved = quote[2], []
-            if not low <= rate <= high:
-                low, high = min(low, rate), max(high, rate)
-                moved.append([len(ranges)])
-                ranges.append((low, high))
-            # Tracks are sorted by their anchor's rate, so those that move lie at the two ends.
-            for end in (0, -1):
-                while tracks and self.leaves(tracks[end][0], rate):
-                    moved.append(tracks.pop(end)[1])
-            if moved:
-                *others, steps = sorted(moved, key=len)
-                for other in others:
-                    steps += other
-                insort(tracks, (quote, steps), key=lambda track: track[0][2])
-
-        final = {step: anchor for anchor, steps in tracks for step in steps}
-        for step, so_far in enumerate(ranges):
-            if final[step] != final.get(step + 1):
-                yield (step, *so_far, *final[step])
-
-    def entries(self, exits: Iterator[tuple]) -> Iterator[tuple]:
-        """(block, anchor) for every block but the first, from the day's `exits` in order."""
-        anchor = None
-        for block, steps in groupby(exits, itemgetter(0)):
-            if anchor:
-                yield (block, *anchor)
-            for _, _, low, high, *final in steps:
-                if not anchor or self.leaves(anchor, low) or self.leaves(anchor, high):
-                    anchor = final
-                    break
-
-    def thin(self, quotes: Iterator[tuple]) -> Iterator[tuple]:
+        rates, sizes = quotes["rate"].to_numpy(), np.diff(bounds)
+        final = self._next_kept(rates, rates, rates, np.arange(len(rates)) + 1, bounds)
+        while not np.array_equal(final, further := final[final]):
+            final = further
+
+        # Positive floats sort like their bits, above which the block's number restarts the scan.
+        block, bits = np.repeat(np.arange(len(sizes)), sizes) << 32, rates.view(np.int32)
+        low, high = np.minimum.accumulate(bits - block), np.maximum.accumulate(bits + block)
+        records = np.flatnonzero(np.diff(high - low, prepend=-1))
+        records = records[np.diff(final[records], append=-1) != 0]
+        exits = quotes.take(final[records])
+        for name, extreme in (("low", low), ("high", high)):
+            exits = exits.append_column(name, [extreme[records].astype(np.int32).view(np.float32)])
+        return exits
+
+    def entries(self, exits: pa.Table, bounds: np.ndarray) -> pa.Table:
+        """The entry anchor of every block but a day's first, from the days' `exits`."""
+        rates, low, high, block = (exits[name].to_numpy() for name in ("rate", "low", "high", BLOCK))
+        block_bounds = np.union1d(bounds, np.flatnonzero(np.diff(block)) + 1)
+        next_block = np.repeat(block_bounds[1:], np.diff(block_bounds))
+        taken = _followed(self._next_kept(rates, low, high, next_block, bounds), bounds[:-1])
+        entered = np.setdiff1d(block_bounds, bounds)
+        anchors = exits.drop_columns(["low", "high"]).take(taken[taken.searchsorted(entered) - 1])
+        return anchors.set_column(anchors.column_names.index(BLOCK), BLOCK, [block[entered]])
+
+    def thin(self, quotes: pa.Table, bounds: np.ndarray) -> pa.Table:
         """Each kept quote with the summed weight of the quotes that it stands for."""
-        *anchor, covered = next(quotes)
-        for *quote, weight in quotes:
-            if self.leaves(anchor, quote[2]):
-                yield (*anchor, covered)
-                anchor, covered = quote, 0
-            covered += weight
-        yield (*anchor, covered)
+        rates = quotes["rate"].to_numpy()
+        links = self._next_kept(rates, rates, rates, np.arange(len(rates)) + 1, bounds)
+        kept = _followed(links, bounds[:-1])
+        covered = np.add.reduceat(quotes["weight"].to_numpy(), kept, dtype=np.int64)
+        return quotes.drop_columns("weight").take(kept).append_column("covered", [covered])
+
+    def _next_kept(
+        self, rates: np.ndarray, low: np.ndarray, high: np.ndarray, start: np.ndarray, bounds: np.ndarray
+    ) -> np.ndarray:
+        """For each row, the first from its `start` whose `low` or `high` leaves the row's band.
+
+        A row for which its group has none gets its own number. All rows search a binary tree of
+        extremes together: upwards while whole nodes stay inside the band, then down again.
+        """
+        anchors, place = rates.astype(float), start.copy()
+        padding = (0, 2 ** len(rates).bit_length() - len(rates))
+        tree = [[np.pad(side, padding, constant_values=np.inf) for side in (low, high)]]
+        while len(tree[-1][0]) > 2:
+            lows, highs = tree[-1]
+            tree.append([np.minimum(lows[::2], lows[1::2]), np.maximum(highs[::2], highs[1::2])])
+
+        def skip_quiet_nodes(rows: np.ndarray, level: int) -> np.ndarray:
+            anchor, (lows, highs), node = anchors[rows], tree[level], place[rows] >> level
+            quiet = np.maximum(anchor - lows[node], highs[node] - anchor) <= self.tolerance * anchor
+            place[rows[quiet]] += 1 << level
+            return rows[~quiet]
+
+        found_at = np.full(len(rates), -1)
+        for level in range(len(tree)):
+            searching = np.flatnonzero((found_at < 0) & (place >> level & 1))
+            found_at[skip_quiet_nodes(searching, level)] = level
+        for level in reversed(range(len(tree))):
+            skip_quiet_nodes(np.flatnonzero(found_at > level), level)
+        return np.where(place < np.repeat(bounds[1:], np.diff(bounds)), place, np.arange(len(rates)))
+
+
+def _followed(links: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The rows, in order, that `links` lead to from `starts`. Each step doubles their reach."""
+    reached = np.zeros(len(links), bool)
+    while not reached[starts].all():
+        reached[starts] = True
+        starts, links = links[reached], links[links]
+    return np.flatnonzero(reached)

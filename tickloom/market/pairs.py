@@ -66,21 +66,23 @@ def return_series(ticks: DataFrame, min_hours: int = MIN_HOURS) -> Stored:
 
 
 def correlate_returns(
-    series: Stored, min_hours: int = MIN_HOURS, band_size: int = BAND_SIZE
+    series: Stored,
+    min_hours: int = MIN_HOURS,
+    band_size: int = BAND_SIZE,
+    at_least: float | None = None,
 ) -> DataFrame:
     """Pearson correlation of every two `return_series` over their common hours, if enough.
 
     A join on the hour would shuffle one row per pair and hour. A tile gets the same sums from a
-    few matrix products and emits one row per qualifying pair.
+    few matrix products and emits one row per pair, or only those correlated `at_least` so much.
     """
-    return (
-        _in_tiles(series.frame, series, band_size)
-        .groupBy(*TILE)
-        .applyInPandas(
-            lambda bands, tile: _correlate_tile(bands, tile, min_hours),
-            "currency_a string, currency_b string, hour_count bigint, correlation double",
-        )
-    )
+
+    def correlate(bands: tuple[int, int], tile: pd.DataFrame) -> pd.DataFrame:
+        pairs = _correlate_tile(bands, tile, min_hours)
+        return pairs if at_least is None else pairs[pairs["correlation"] >= at_least]
+
+    columns = "currency_a string, currency_b string, hour_count bigint, correlation double"
+    return _in_tiles(series.frame, series, band_size).groupBy(*TILE).applyInPandas(correlate, columns)
 
 
 def _in_tiles(rows: DataFrame, currencies: Stored, band_size: int, *keys: str) -> DataFrame:

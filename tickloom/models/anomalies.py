@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import logging
 import math
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -17,8 +18,8 @@ from tickloom.operators.median import median_rates
 from tickloom.operators.ticks import usable_ticks
 from tickloom.scratch import store
 
-# An hour with fewer ticks than this cannot outvote a wrong one and consults its neighbours.
-_SELF_RELIANT_TICKS = 5
+logger = logging.getLogger(__name__)
+
 _NEIGHBOUR_HOURS = 3
 
 # Even a pegged rate may move this much in an hour, and a currency with no history this much.
@@ -30,30 +31,32 @@ _ERROR_DENSITY = 1 / (2 * math.log(1000))
 
 _LEVELS = ("level", "level_before", "level_after")
 _BINS_PER_DOUBLING = 4
-_FITTING_STEPS = 200
 
 
-def score_ticks(ticks: DataFrame) -> DataFrame:
+def score_ticks(ticks: DataFrame, min_ticks: int = 5, max_steps: int = 200) -> DataFrame:
     """Add `expected_rate`, `deviation` and `error_probability` to (currency, rate, ts) ticks.
 
     `deviation` is the logarithmic distance from the expected rate, in the currency's usual hourly
     moves. A real move carries the ticks around it along and so shifts the expected rate; an error
     stands alone. A rate that is not a finite positive number is an error for certain.
+
+    An hour with fewer than `min_ticks` cannot outvote a wrong one and consults its neighbours. The
+    error model is fitted until it settles; if that takes over `max_steps`, a warning is logged.
     """
     ticks = ticks.withColumn("hour", hour_number("ts"))
-    normal = store(_normal_behaviour(usable_ticks(ticks)))
+    normal = store(_normal_behaviour(usable_ticks(ticks), min_ticks))
     value = F.when(is_usable("value"), F.col("value"))
     deviation, usual_move = F.col("deviation"), F.col("usual_move")
     compared = (
-        join_lookup(ticks, normal, ["currency", "hour"], "left")
+        join_lookup(ticks, normal, ["currency", "hour"], "left", key_rows="tick_count")
         .withColumn("value", once(read_float("rate")))
         .withColumn("expected_rate", _nearest_level(value))
         .withColumn("deviation", F.ln(value / F.col("expected_rate")) / usual_move)
     )
-    mixture = _fit_mixture(compared.where(deviation.isNotNull()))
+    mixture = _fit_mixture(compared.where(deviation.isNotNull()), max_steps)
     probability = F.coalesce(mixture.error_probability(deviation, usual_move), F.lit(1.0))
     scored = compared.withColumn("error_probability", probability)
-    return scored.drop("hour", "value", "usual_move", *_LEVELS)
+    return scored.drop("hour", "tick_count", "value", "usual_move", *_LEVELS)
 
 
 def _nearest_level(value: Column) -> Column:
@@ -64,7 +67,7 @@ def _nearest_level(value: Column) -> Column:
     return F.coalesce(*nearest, "level")
 
 
-def _normal_behaviour(ticks: DataFrame) -> DataFrame:
+def _normal_behaviour(ticks: DataFrame, min_ticks: int) -> DataFrame:
     """Per currency and hour, from medians: its and its neighbours' levels, and the `usual_move`."""
     history = Window.partitionBy("currency")
     in_order = history.orderBy("hour")
@@ -74,7 +77,7 @@ def _normal_behaviour(ticks: DataFrame) -> DataFrame:
     overall = F.percentile_approx(median, 0.5).over(history)
     votes = F.when(F.size(nearby) % 2 == 0, F.array_append(nearby, overall)).otherwise(nearby)
     voted = F.sort_array("votes")[F.shiftright(F.size("votes"), 1)]
-    level = F.when(F.col("tick_count") >= _SELF_RELIANT_TICKS, median).otherwise(voted)
+    level = F.when(F.col("tick_count") >= min_ticks, median).otherwise(voted)
 
     elapsed = F.col("hour") - F.lag("hour").over(in_order)
     move = F.abs(F.ln(median / F.lag(median).over(in_order))) / F.sqrt(elapsed)
@@ -87,6 +90,7 @@ def _normal_behaviour(ticks: DataFrame) -> DataFrame:
         .select(
             "currency",
             "hour",
+            "tick_count",
             "level",
             F.lag("level").over(in_order).alias("level_before"),
             F.lead("level").over(in_order).alias("level_after"),
@@ -111,7 +115,7 @@ class _Mixture:
         return error / (error + real)
 
 
-def _fit_mixture(compared: DataFrame) -> _Mixture:
+def _fit_mixture(compared: DataFrame, max_steps: int) -> _Mixture:
     """Expectation-maximization on a logarithmic histogram of at most a few thousand cells."""
 
     def binned(value: Column) -> Column:
@@ -121,13 +125,16 @@ def _fit_mixture(compared: DataFrame) -> _Mixture:
     histogram = compared.groupBy(binned(F.abs("deviation")), binned(F.col("usual_move"))).count()
     deviation, usual_move, count = np.array(sorted(histogram.collect())).reshape(-1, 3).T
     mixture = _Mixture(error_share=0.01, width=1.0)
-    for _ in range(_FITTING_STEPS):
+    for _ in range(max_steps):
         errors = count * mixture.error_probability(deviation, usual_move)
         # A tick that is its own hour's median says nothing about the width.
         real = (count - errors) * (deviation > 0)
         pull = 4 / (3 + (deviation / mixture.width) ** 2)
-        mixture = _Mixture(
+        previous, mixture = mixture, _Mixture(
             error_share=float((errors.sum() + 1) / (count.sum() + 100)),
             width=math.sqrt(((real * pull * deviation**2).sum() + 1) / (real.sum() + 1)),
         )
+        if np.allclose(astuple(previous), astuple(mixture), rtol=1e-9, atol=0):
+            return mixture
+    logger.warning("the error model has not settled after %d steps", max_steps)
     return mixture

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
@@ -12,8 +14,9 @@ from tickloom.functions.binding import array_literal
 from tickloom.market.bars import MIN_HOURS, hourly_returns
 from tickloom.scratch import store
 
+logger = logging.getLogger(__name__)
+
 _TRAITS = ["mean_return", "return_stddev", "flat_share"]
-_MAX_STARTS = 10
 
 
 def behaviour_profiles(ticks: DataFrame, min_hours: int = MIN_HOURS) -> DataFrame:
@@ -32,8 +35,14 @@ def behaviour_profiles(ticks: DataFrame, min_hours: int = MIN_HOURS) -> DataFram
     )
 
 
-def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
-    """Add `cluster_id` from k-means on the standardized profiles, numbered from calm to wild."""
+def cluster_profiles(
+    profiles: DataFrame, clusters: int = 4, max_iterations: int = 100, max_starts: int = 10
+) -> DataFrame:
+    """Add `cluster_id` from k-means on the standardized profiles, numbered from calm to wild.
+
+    A fit stops after `max_iterations`. If it leaves a cluster empty, another seed gets a turn, up
+    to `max_starts` in all. Reaching either limit is logged.
+    """
     stored = store(
         profiles,
         **{f"mean_{name}": F.avg(name) for name in _TRAITS},
@@ -48,17 +57,20 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
         for name in _TRAITS
     )
     points = stored.frame.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = _fit_without_empty_clusters(points, count)
+    model = _fit(points, count, max_iterations, max_starts)
     wildness = [centre[_TRAITS.index("return_stddev")] for centre in model.clusterCenters()]
     ranks = array_literal(np.argsort(np.argsort(wildness)).tolist(), "int")
     cluster_id = ranks[F.col("prediction")].alias("cluster_id")
     return model.transform(points).select(*profiles.columns, cluster_id)
 
 
-def _fit_without_empty_clusters(points: DataFrame, count: int) -> KMeansModel:
-    """An unlucky start can leave k-means with an empty cluster; another seed then gets a turn."""
-    for seed in range(_MAX_STARTS):
-        model = KMeans(k=count, seed=seed, maxIter=100, tol=0.0).fit(points)
+def _fit(points: DataFrame, count: int, max_iterations: int, max_starts: int) -> KMeansModel:
+    for seed in range(max_starts):
+        model = KMeans(k=count, seed=seed, maxIter=max_iterations, tol=0.0).fit(points)
         if all(model.summary.clusterSizes):
             break
+    else:
+        logger.warning("a cluster is still empty after %d starts", max_starts)
+    if model.summary.numIter == max_iterations:
+        logger.warning("k-means was stopped after %d iterations", max_iterations)
     return model

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector
-from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.linalg.distributed import RowMatrix, SingularValueDecomposition
 from pyspark.mllib.util import MLUtils
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,16 +15,14 @@ from tickloom.operators.lookup import join_lookup
 from tickloom.scratch import materialize, store
 from tickloom.sources.files import empty_frame
 
-# Up to this many hours, their Gram matrix (32 MB) is decomposed directly.
-DIRECT_HOURS = 2048
+# The eigensolver fails, and does not return a rough result, if it needs more restarts.
+_MAX_RESTARTS = 300
 
 # Eigenvalues below this share of the largest are zero but for rounding.
 _RANK_TOLERANCE = 1e-10
 
 
-def extract_factors(
-    ticks: DataFrame, factors: int = 3, min_hours: int = MIN_HOURS, direct_hours: int = DIRECT_HOURS
-) -> DataFrame:
+def extract_factors(ticks: DataFrame, factors: int = 3, min_hours: int = MIN_HOURS) -> DataFrame:
     """(factor_no, currency, loading, explained_share): leading eigenvectors of the correlations.
 
     With each currency's returns centred and scaled to unit length as a row of Z, the correlation
@@ -45,7 +43,7 @@ def extract_factors(
 
     rows = store(_unit_rows(join_lookup(returns, hours, ["hour_start"]), hours.row_count))
     count = min(factors, rows.row_count)
-    values, vectors = _decompose(rows.frame, count, hours.row_count <= direct_hours)
+    values, vectors = _decompose(rows.frame, count)
     loadings = [_dot("unit", vector) for vector in (vectors / np.sqrt(values)).T]
     table = rows.frame.select("currency", F.array(*loadings).alias("loadings"))
     table = materialize(_with_idle_factors(table, len(values), count))
@@ -92,16 +90,15 @@ def _unit_rows(returns: DataFrame, hour_count: int) -> DataFrame:
     )
 
 
-def _decompose(rows: DataFrame, count: int, direct: bool) -> tuple[np.ndarray, np.ndarray]:
+def _decompose(rows: DataFrame, count: int) -> tuple[np.ndarray, np.ndarray]:
     """Up to `count` of the largest non-zero eigenvalues of Zᵀ Z, and their vectors as columns."""
     vectors = rows.select(array_to_vector(F.col("unit")).alias("unit"))
     matrix = RowMatrix(MLUtils.convertVectorColumnsFromML(vectors))
-    if direct:
-        values, basis = np.linalg.eigh(matrix.computeGramianMatrix().toArray())
-        values, basis = values[::-1][:count], basis[:, ::-1][:, :count]
-    else:
-        decomposition = matrix.computeSVD(count)
-        values, basis = decomposition.s.toArray() ** 2, decomposition.V.toArray()
+    # Left to choose, Spark would gather the Gram matrix of a short history on one machine.
+    java_matrix = matrix._java_matrix_wrapper
+    solved = java_matrix.call("computeSVD", count, False, 1e-9, _MAX_RESTARTS, 1e-10, "dist-eigs")
+    decomposition = SingularValueDecomposition(solved)
+    values, basis = decomposition.s.toArray() ** 2, decomposition.V.toArray()
     non_zero = values > _RANK_TOLERANCE * values[0]
     return values[non_zero], basis[:, non_zero]
 

@@ -6,6 +6,7 @@ it falls back on even odds, the currency's usual move and an unchanged rate.
 
 from __future__ import annotations
 
+import logging
 import math
 from bisect import bisect_left
 from collections.abc import Sequence
@@ -21,11 +22,15 @@ from tickloom.functions.binding import array_literal
 from tickloom.market.bars import MAX_MOVE
 from tickloom.models.features import ACTIVITY_FEATURES, TREND_FEATURES
 
+logger = logging.getLogger(__name__)
+
+# A class of examples with fewer than this is calibrated on all classes together.
+MIN_EXAMPLES = 30
+
 _RIDGE = 1e-3
 _MAX_LOG_ODDS = 10.0
 _STEPS_PER_LOG_UNIT = 500
 _AGE_CLASSES = 5
-_MIN_CALIBRATION_EXAMPLES = 30
 
 # Weights are cut to this many decimals, so that the order of summation leaves no trace in them.
 _DECIMALS = 6
@@ -44,23 +49,26 @@ def forecast_direction(examples: DataFrame) -> DataFrame:
     return _scored(examples, went_up.alias("went_up"), probability.alias("up_probability"))
 
 
-def forecast_move(examples: DataFrame) -> DataFrame:
+def forecast_move(examples: DataFrame, min_examples: int = MIN_EXAMPLES) -> DataFrame:
     """(hour_start, currency, actual_move, predicted_move); the median minimizes absolute error."""
     move = F.abs("log_return")
-    median = _error_quantile(examples, move, 0.5)
+    median = _error_quantile(examples, move, 0.5, min_examples)
     return _scored(examples, move.alias("actual_move"), median.alias("predicted_move"))
 
 
-def forecast_close(examples: DataFrame, coverage: float = 0.9) -> DataFrame:
+def forecast_close(
+    examples: DataFrame, coverage: float = 0.9, min_examples: int = MIN_EXAMPLES
+) -> DataFrame:
     """(hour_start, currency, close_rate, forecast_rate, low_rate, high_rate).
 
-    The interval is calibrated to hold the share `coverage` of the training closes.
+    The interval is calibrated to hold the share `coverage` of the training closes, separately for
+    each length of history that has `min_examples` of them.
     """
     usual = F.col("usual_move")
     linear = GeneralizedLinearRegression(regParam=_RIDGE, fitIntercept=False)
     trend = _clip(F.try_divide("log_return", usual), 3.0)
     drift = usual * _fit(linear, examples.where(usual > 0), trend, TREND_FEATURES)
-    margin = _error_quantile(examples, F.abs(F.col("log_return") - drift), coverage)
+    margin = _error_quantile(examples, F.abs(F.col("log_return") - drift), coverage, min_examples)
     forecast = F.col("previous_close") * F.exp(drift)
     return _scored(
         examples,
@@ -71,7 +79,7 @@ def forecast_close(examples: DataFrame, coverage: float = 0.9) -> DataFrame:
     )
 
 
-def _error_quantile(examples: DataFrame, size: Column, share: float) -> Column:
+def _error_quantile(examples: DataFrame, size: Column, share: float, min_examples: int) -> Column:
     """A prediction that the non-negative `size` stays within for `share` of training examples.
 
     A regression adjusts the usual move to recent activity and the time of day. The quantile of
@@ -83,11 +91,11 @@ def _error_quantile(examples: DataFrame, size: Column, share: float) -> Column:
     linear = GeneralizedLinearRegression(regParam=_RIDGE)
     moving = examples.where(usual > 0)
     scale = usual * F.exp(_fit(linear, moving, relative_size, ACTIVITY_FEATURES))
-    factor = _calibration(moving.where("is_training"), size / scale, share)
+    factor = _calibration(moving.where("is_training"), size / scale, share, min_examples)
     return F.least(factor * scale, F.lit(2 * MAX_MOVE))
 
 
-def _calibration(training: DataFrame, ratio: Column, share: float) -> Column:
+def _calibration(training: DataFrame, ratio: Column, share: float, min_examples: int) -> Column:
     """The quantile of `ratio` among training examples with about as much history as each row.
 
     Young currencies are harder to predict, and their share grows with the data. The quantiles
@@ -99,7 +107,8 @@ def _calibration(training: DataFrame, ratio: Column, share: float) -> Column:
 
     def quantile(cells: list[Row], fallback: float) -> float:
         passed = [0, *accumulate(cell["count"] for cell in cells)]
-        if passed[-1] < _MIN_CALIBRATION_EXAMPLES:
+        if passed[-1] < min_examples:
+            logger.info("%d examples are too few for a quantile of their own", passed[-1])
             return fallback
         holding = cells[bisect_left(passed, share * passed[-1]) - 1]
         return math.expm1(holding["step"] / _STEPS_PER_LOG_UNIT)

@@ -8,62 +8,73 @@ of regime has a price. Widths and regimes are fitted in turn until neither chang
 from __future__ import annotations
 
 import math
+import warnings
 from collections.abc import Iterator
-from functools import partial
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tickloom.functions.times import HOUR, hour_number
 from tickloom.market.bars import hourly_returns
 from tickloom.operators.scan import scan_groups
 
-_MAX_REFITS = 50
+_STRETCH_COLUMNS = (
+    "currency string, regime_no int, regime string, start_hour bigint, end_hour bigint,"
+    " hour_count bigint, volatility double"
+)
 
 # A regime's width is taken as at least this share of the overall one, as rates can freeze.
 _MIN_WIDTH = 0.2
 
 
-def find_regimes(ticks: DataFrame, switch_cost: float = 3.0) -> DataFrame:
+def find_regimes(ticks: DataFrame, switch_cost: float = 3.0, max_refits: int = 50) -> DataFrame:
     """One row per stretch of a currency's hourly returns that lies in one regime.
 
     The columns are currency, regime_no (from 1), regime ("calm" or "turbulent"), start_hour and
     end_hour (its first and last return), hour_count, and volatility, the root mean square return.
     `switch_cost` is the gain in log-likelihood that a change of regime must bring. Regimes are
-    relative to the currency itself: one whose behaviour never changes is calm throughout.
+    relative to the currency itself: one whose behaviour never changes is calm throughout. A fit
+    that has not settled after `max_refits` is used as it is, with a warning in the task's log.
     """
-    stretches = scan_groups(
-        hourly_returns(ticks).withColumn("hour", hour_number("hour_start")),
-        ["currency"],
-        ["hour", "log_return"],
-        partial(_stretches, switch_cost=switch_cost),
-        "regime_no int, regime string, start_hour bigint, end_hour bigint, hour_count bigint,"
-        " volatility double",
-    )
+    schema = to_arrow_schema(StructType.fromDDL(_STRETCH_COLUMNS))
+
+    def divide(series: pa.Table, bounds: np.ndarray) -> pa.Table:
+        each = (series[start:end] for start, end in pairwise(bounds))
+        rows = [row for one in each for row in _stretches(one, switch_cost, max_refits)]
+        return pa.table(list(zip(*rows)), schema=schema)
+
+    hour = hour_number("hour_start").alias("hour")
+    returns = hourly_returns(ticks).select("currency", hour, "log_return")
+    stretches = scan_groups(returns, ["currency"], ["hour"], divide, _STRETCH_COLUMNS)
     return stretches.withColumns(
         {name: F.timestamp_micros(F.col(name) * HOUR) for name in ("start_hour", "end_hour")}
     )
 
 
-def _stretches(series: Iterator[tuple[int, float]], switch_cost: float) -> Iterator[tuple]:
+def _stretches(series: pa.Table, switch_cost: float, max_refits: int) -> Iterator[tuple]:
     """The series has one value per hour, so its length is bounded by the calendar."""
-    hours, returns = map(np.array, zip(*series))
-    turbulent = _fit_regimes(np.abs(returns), switch_cost)
+    hours, returns = series["hour"].to_numpy(), series["log_return"].to_numpy()
+    currency = series["currency"][0].as_py()
+    turbulent = _fit_regimes(np.abs(returns), switch_cost, max_refits)
     starts = [0, *np.flatnonzero(np.diff(turbulent)) + 1]
     for number, (start, end) in enumerate(zip(starts, [*starts[1:], len(hours)]), start=1):
         regime = "turbulent" if turbulent[start] else "calm"
         volatility = math.sqrt(np.mean(returns[start:end] ** 2))
-        yield number, regime, hours[start], hours[end - 1], end - start, volatility
+        yield currency, number, regime, hours[start], hours[end - 1], end - start, volatility
 
 
-def _fit_regimes(moves: np.ndarray, switch_cost: float) -> np.ndarray:
+def _fit_regimes(moves: np.ndarray, switch_cost: float, max_refits: int) -> np.ndarray:
     all_calm = np.zeros(len(moves), dtype=bool)
     overall = moves.mean()
     if overall == 0:
         return all_calm
     turbulent, narrow, wide = all_calm, overall / 1.5, overall * 1.5
-    for _ in range(_MAX_REFITS):
+    for _ in range(max_refits):
         evidence = moves * (1 / narrow - 1 / wide) - math.log(wide / narrow)
         previous, turbulent = turbulent, _best_path(evidence, switch_cost)
         if turbulent.all() or not turbulent.any():
@@ -71,6 +82,8 @@ def _fit_regimes(moves: np.ndarray, switch_cost: float) -> np.ndarray:
         if np.array_equal(previous, turbulent):
             break
         narrow, wide = max(moves[~turbulent].mean(), _MIN_WIDTH * overall), moves[turbulent].mean()
+    else:
+        warnings.warn(f"regimes have not settled after {max_refits} refits", stacklevel=1)
 
     widths = np.where(turbulent, wide, narrow)
     cost = np.sum(np.log(widths) + moves / widths) + switch_cost * np.diff(turbulent).sum()

@@ -17,22 +17,31 @@ from tickloom.operators.lookup import join_lookup
 from tickloom.scratch import Stored, store
 
 
-def component_labels(links: DataFrame, scope: Sequence[str] = ()) -> Stored:
-    """(node, label) for each end of the non-null (a, b) links; connected nodes share a label.
-
-    A label is some node of its component. Every value of the `scope` columns has its own graph.
+def component_labels(
+    links: DataFrame, scope: Sequence[str] = (), rise: Column | float = 0.0
+) -> Stored:
+    """(node, label, height) for each end of the non-null (a, b) links.
+
+    Connected nodes share a label, which is one of them. Every value of the `scope` columns has its
+    own graph. If each link has a `rise` from a to b, `height` sums those along a spanning forest
+    from the label to the node.
     """
     steps: list[Stored] = []
-    remaining = store(links.select(*scope, "a", "b"))
+    remaining = store(_distinct_links(links, scope, "a", "b", F.lit(rise)))
     while remaining.row_count or not steps:
         # Keeping a seed for two steps finishes any star, however many rays it has.
         steps.append(store(_leaders(remaining.frame, scope, seed=len(steps) // 2)))
-        remaining = store(_contracted(remaining.frame, steps[-1], scope))
+        contracted = store(_contracted(remaining.frame, steps[-1], scope))
+        remaining.discard()
+        remaining = contracted
 
-    labels = steps.pop().renamed(leader="label").select(*scope, "node", "label")
+    columns = (*scope, "node", "label", "height")
+    labels = steps.pop().renamed(leader="label").select(*columns)
     for leaders in reversed(steps):
-        led = join_lookup(leaders.frame, labels.renamed(node="leader"), [*scope, "leader"], "left")
-        labels = store(led.select(*scope, "node", F.coalesce("label", "leader").alias("label")))
+        of_leaders = labels.renamed(node="leader", height="base")
+        led = join_lookup(leaders.frame, of_leaders, [*scope, "leader"], "left").fillna({"base": 0})
+        merged = {"label": F.coalesce("label", "leader"), "height": F.expr("base + height")}
+        labels = store(led.withColumns(merged).select(*columns))
     return labels
 
 
@@ -46,26 +55,35 @@ def connected_groups(
     further aggregates over a group's `currency` values to put beside each member.
     """
     ends = links.withColumnsRenamed({"currency_a": "a", "currency_b": "b"})
-    labels = component_labels(ends, scope).renamed(node="currency").frame
+    labels = component_labels(ends, scope).renamed(node="currency").frame.drop("height")
     groups = labels.groupBy(*scope, "label").agg(
         F.min("currency").alias("group_code"), F.count("*").alias("group_size"), *facts
     )
     return join_lookup(labels, groups, [*scope, "label"], key_rows="group_size").drop("label")
 
 
+def _distinct_links(links: DataFrame, scope: Sequence[str], a: str, b: str, rise: Column) -> DataFrame:
+    upward = F.when(F.col(a) <= F.col(b), rise).otherwise(-rise)
+    ends = F.least(a, b).alias("a"), F.greatest(a, b).alias("b")
+    return links.groupBy(*scope, *ends).agg(F.min(upward).alias("rise"))
+
+
 def _leaders(links: DataFrame, scope: Sequence[str], seed: int) -> DataFrame:
-    ranked = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in "ab")
+    a, b, node, leader = map(F.col, ("a", "b", "node", "leader"))
+    first = F.least(*(F.struct(F.xxhash64(F.lit(seed), end), end.alias("leader")) for end in (a, b)))
+    height = F.when(node == leader, 0.0).when(node == b, F.col("rise")).otherwise(-F.col("rise"))
     return (
-        links.withColumn("node", F.explode(F.array("a", "b")))
+        links.select("*", first.alias("first"), F.explode(F.array(a, b)).alias("node"))
+        .withColumn("leader", F.col("first.leader"))
         .groupBy(*scope, "node")
-        .agg(F.min(F.least(*ranked))["node"].alias("leader"), F.count("*").alias("degree"))
+        .agg(F.min(F.struct("first", height.alias("height"))).alias("best"), F.count("*").alias("degree"))
+        .select(*scope, "node", "best.first.leader", "best.height", "degree")
     )
 
 
 def _contracted(links: DataFrame, leaders: Stored, scope: Sequence[str]) -> DataFrame:
     for end in "ab":
-        of_end = leaders.renamed(node=end, leader=f"leader_{end}")
+        of_end = leaders.renamed(node=end, leader=f"leader_{end}", height=f"height_{end}")
         links = join_lookup(links, of_end, [*scope, end], key_rows="degree").drop("degree")
-    ends = ("leader_a", "leader_b")
-    apart = links.where("leader_a != leader_b")
-    return apart.select(*scope, F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
+    apart, rise = links.where("leader_a != leader_b"), F.expr("height_a + rise - height_b")
+    return _distinct_links(apart, scope, "leader_a", "leader_b", rise)

@@ -1,49 +1,43 @@
-"""Streaming each group's rows, in order, through a small Python function."""
+"""Handing sorted groups, many at a time, to a function of NumPy arrays."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import groupby, islice
-from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
-_BATCH_ROWS = 10_000
-
 
 def scan_groups(
     rows: DataFrame,
     keys: Sequence[str],
-    columns: Sequence[str],
-    scan: Callable[[Iterator[tuple]], Iterable[tuple]],
-    result_columns: str,
+    order: Sequence[Column | str],
+    scan: Callable[[pa.Table, np.ndarray], pa.Table],
+    schema: StructType | str,
 ) -> DataFrame:
-    """Pass each group's non-null `columns`, as tuples in ascending order, to `scan`.
+    """Call `scan(table, bounds)` on whole groups of the non-null `keys`, each sorted by `order`.
 
-    The tuples that it yields become rows of `keys` and `result_columns`. This is for recurrences
-    that no window function expresses. Unlike `applyInPandas` it never holds a group in memory,
-    and it has no fixed cost per group.
+    Group n has the rows from `bounds[n]` up to `bounds[n + 1]`. This is for recurrences that no
+    window function expresses. Unlike `applyInPandas` it has no fixed cost per group.
     """
-    schema = StructType([*rows.select(*keys).schema, *StructType.fromDDL(result_columns)])
-    arrow_schema = to_arrow_schema(schema)
-    key_count = len(keys)
 
-    def keyed_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, tuple]]:
-        for batch in batches:
-            values = [column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns]
-            yield from zip(zip(*values[:key_count]), zip(*values[key_count:]))
+    def starts(table: pa.Table) -> np.ndarray:
+        changes = [pc.not_equal(table[key][1:], table[key][:-1]).to_numpy() for key in keys]
+        return np.append(0, np.flatnonzero(np.any(changes, axis=0)) + 1)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = (
-            (*key, *result)
-            for key, group in groupby(keyed_rows(batches), itemgetter(0))
-            for result in scan(map(itemgetter(1), group))
-        )
-        while chunk := list(islice(results, _BATCH_ROWS)):
-            yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
-
-    ordered = rows.select(*keys, *columns).repartition(*keys).sortWithinPartitions(*keys, *columns)
-    return ordered.mapInArrow(run, schema)
+        unfinished: list[pa.RecordBatch] = []
+        for batch in batches:
+            table = pa.Table.from_batches([*unfinished, batch])
+            bounds = starts(table)
+            if bounds[-1]:
+                yield from scan(table[: bounds[-1]], bounds).to_batches()
+            unfinished = table[bounds[-1] :].to_batches()
+        if unfinished:
+            table = pa.Table.from_batches(unfinished)
+            yield from scan(table, np.array([0, table.num_rows])).to_batches()
+
+    return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(run, schema)

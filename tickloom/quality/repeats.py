@@ -29,7 +29,7 @@ def find_replayed_files(ticks: DataFrame) -> DataFrame:
     first = F.min(F.struct("landed_at", "file_id"))["file_id"].alias("original_file_id")
     originals = files.groupBy(*content).agg(first, F.count("*").alias("files")).where("files > 1")
     return (
-        join_lookup(files, originals, content)
+        join_lookup(files, originals, content, key_rows="files")
         .where("file_id != original_file_id")
         .select("file_id", "original_file_id", "tick_count")
     )

@@ -70,7 +70,7 @@ def flag_spikes(ticks: DataFrame, max_ratio: float = 1.25) -> DataFrame:
     day = ["currency", "rate_date"]
     ticks = usable_ticks(ticks).withColumn("rate_date", utc_date("ts"))
     rates = ("rate", "median_rate")
-    beside_median = join_lookup(ticks, median_rates(ticks, day), day)
+    beside_median = join_lookup(ticks, median_rates(ticks, day), day, key_rows="tick_count")
     return beside_median.withColumn("is_spike", F.greatest(*rates) > max_ratio * F.least(*rates))
 
 
