@@ -21,9 +21,10 @@ from tickloom.llm.workspace import keep, workspace
 from tickloom.operators.lookup import join_lookup
 from tickloom.scratch import Stored, materialize, store
 
-# A chunk ends after two bytes that each pass a one-in-eight test, within these bounds.
+# Within these bounds, a chunk ends after an anchor: seven bytes whose first and last each pass a
+# one-in-eight test. Those two are at the same place in their character in nearly every script.
 MIN_CHUNK_BYTES, MAX_CHUNK_BYTES = 768, 4096
-_ANCHOR_BYTES, _ANCHOR_ODDS = 2, 8
+_ANCHOR_BYTES, _ANCHOR_ODDS = 7, 8
 
 
 def without_white_space(text: Column) -> Column:
@@ -74,7 +75,7 @@ def content_chunks(text: Column) -> Column:
     Cuts depend on nearby bytes and not on positions, so texts that share a passage soon cut it
     alike. Working on bytes makes that hold for every script.
     """
-    anchor = "".join(f"[{_anchor_class(place)}]" for place in range(_ANCHOR_BYTES))
+    anchor = f"[{_anchor_class(0)}].{{{_ANCHOR_BYTES - 2}}}[{_anchor_class(1)}]"
     slack = MAX_CHUNK_BYTES - MIN_CHUNK_BYTES - _ANCHOR_BYTES
     pattern = f"(?s).{{{MIN_CHUNK_BYTES}}}.{{0,{slack}}}?{anchor}|.{{1,{MAX_CHUNK_BYTES}}}"
     return F.regexp_extract_all(F.decode(text.cast("binary"), "ISO-8859-1"), F.lit(pattern), 0)

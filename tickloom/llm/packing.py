@@ -11,7 +11,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
@@ -19,8 +19,11 @@ from tickloom.llm.arrays import bounds_of, owners, pack, ranges, small_batches,
 from tickloom.llm.hilbert import KEY_COUNT, document_keys
 from tickloom.llm.tokenizing import SharedTokenizer
 from tickloom.llm.workspace import bulk_writes
+from tickloom.operators.lookup import join_lookup
 from tickloom.operators.ordered import Blocks, earlier, with_running
-from tickloom.scratch import materialize
+from tickloom.scratch import materialize, store
+
+_LAPS = 16
 
 _PIECE_COLUMNS = (
     "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -28,21 +31,16 @@ _PIECE_COLUMNS = (
 
 
 def pack_documents(
-    docs: DataFrame,
-    tokenizer_file: str,
-    sequence_length: int,
-    end_id: int,
-    lap: Column | int = 0,
+    docs: DataFrame, tokenizer_file: str, sequence_length: int, end_id: int
 ) -> DataFrame:
     """Cut (doc_id, text) rows, each followed by `end_id`, into the pieces of packed sequences.
 
     Returns per piece doc_id, start (the document's ids before it), length, doc_tokens,
-    sequence_id, offset (within the sequence) and ids (little-endian unsigned 32-bit). The curve is
-    walked once for each value of `lap`, which can keep the repeats of a document apart.
+    sequence_id, offset (within the sequence) and ids (little-endian unsigned 32-bit).
 
     A null or empty text is just the end id. Equal keys are ordered by doc_id, nulls first.
-    Repeated rows are packed as often as they occur. Other columns are ignored, and an empty table
-    gives no rows.
+    Repeated rows are packed as often as they occur, each time on another lap of the curve. Other
+    columns are ignored, and an empty table gives no rows.
     """
     spark = docs.sparkSession
     tokenizer = SharedTokenizer(spark, tokenizer_file)
@@ -54,7 +52,7 @@ def pack_documents(
             ended = bounds + np.arange(len(bounds))
             yield pa.record_batch({
                 "doc_id": batch["doc_id"],
-                "key": batch["lap"].to_numpy() * KEY_COUNT + document_keys(ids, bounds),
+                "key": document_keys(ids, bounds),
                 "doc_tokens": np.diff(ended),
                 "ids": pack(np.insert(ids, bounds[1:], end_id), ended),
             })
@@ -62,11 +60,10 @@ def pack_documents(
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_pieces(batch, id_type, sequence_length) for batch in small_batches(batches, "ids"))
 
-    laps = F.coalesce(F.lit(lap), F.lit(0)).cast("long")
-    texts = docs.select(F.col("doc_id").cast("long"), "text", laps.alias("lap"))
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    tokens = texts.mapInArrow(tokenize, "doc_id long, key long, doc_tokens long, ids binary")
     with bulk_writes(spark):
-        columns = "doc_id long, key long, doc_tokens long, ids binary"
-        tokens = materialize(texts.mapInArrow(tokenize, columns))
+        tokens = _on_laps(materialize(tokens.withColumn("row_id", F.monotonically_increasing_id())))
     along_curve = Blocks.fit(tokens, "key", "doc_id")
     placed = with_running(tokens, [], along_curve, position=earlier(F.sum, "doc_tokens"))
     return placed.fillna({"position": 0}).mapInArrow(cut, f"doc_id long, {_PIECE_COLUMNS}")
@@ -98,6 +95,24 @@ def assemble_sequences(pieces: DataFrame, sequence_length: int, pad_id: int) ->
     )
 
 
+def _on_laps(tokens: DataFrame) -> DataFrame:
+    """Move the repeats of a row to later laps, so that a document does not follow itself.
+
+    Up to `_LAPS` copies are numbered together. A larger crowd is first split into groups of that
+    size, since it cannot be kept apart anyway.
+    """
+    same = ["doc_id", "key"]
+    repeated = store(tokens.groupBy(*same).count().where("count > 1"))
+    if not repeated.row_count:
+        return tokens
+    group = F.pmod(F.xxhash64("row_id"), F.ceil(F.col("count") / _LAPS))
+    number = F.row_number().over(Window.partitionBy(*same, group).orderBy("row_id"))
+    copies = join_lookup(tokens.select(*same, "row_id"), repeated, same, key_rows="count")
+    laps = copies.select("row_id", ((number - 1) % _LAPS).alias("lap")).where("lap > 0")
+    key = F.col("key") + F.coalesce("lap", F.lit(0)) * KEY_COUNT
+    return join_lookup(tokens, laps, ["row_id"], "left").withColumn("key", key)
+
+
 def _pieces(docs: pa.RecordBatch, id_type: np.dtype, sequence_length: int) -> pa.RecordBatch:
     begin, doc_tokens = docs["position"].to_numpy(), docs["doc_tokens"].to_numpy()
     end = begin + doc_tokens

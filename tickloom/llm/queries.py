@@ -164,12 +164,10 @@ def mix_for_training(docs: DataFrame) -> Mix:
     return mix_sources(docs, weights, budget_share=1.0, max_epochs=3)
 
 
-def pack_for_training(
-    docs: DataFrame, lap: Column | int = 0, tokenizer_dir: str | None = None
-) -> DataFrame:
+def pack_for_training(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack with the production vocabulary, by default from the folder in $TOKENIZER_DIR."""
     file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return pack_documents(docs, file, SEQUENCE_LENGTH, END_ID, lap)
+    return pack_documents(docs, file, SEQUENCE_LENGTH, END_ID)
 
 
 def _fold(count: int) -> Column:

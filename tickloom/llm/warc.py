@@ -16,10 +16,9 @@ from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
 from itertools import chain, islice
 from typing import Any
-from urllib.parse import quote, urlparse
+from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +30,8 @@ from tickloom.llm.warc_records import Record, encode_record, http_head, scan_rec
 from tickloom.llm.workspace import workspace
 from tickloom.operators.lookup import join_lookup
 from tickloom.session import shuffle_width
+from tickloom.sources.filesystem import FileSystem
+from tickloom.sources.task_files import locate
 
 RESPONSE, REVISIT = "response", "revisit"
 
@@ -71,6 +72,7 @@ def write_archives(
     empty table gives an empty index.
     """
     date = f"{(captured_at or datetime.now()).astimezone(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
+    folder = FileSystem(pages.sparkSession, folder).qualified(folder)
     schema = _arrow_schema(INDEX_COLUMNS)
 
     def write_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,7 +94,7 @@ def index_archives(files: DataFrame) -> DataFrame:
     schema = _arrow_schema(INDEX_COLUMNS)
 
     def entries(file: str) -> Iterator[Row]:
-        system, path = _locate(file)
+        system, path = locate(file)
         with system.open_input_stream(path, compression=None) as archive:
             for offset, length, record in scan_records(archive):
                 yield _describe(record) | {"file": file, "offset": offset, "length": length}
@@ -116,7 +118,7 @@ def read_records(
     schema = _arrow_schema(RECORD_COLUMNS)
 
     def records(entries: list[Row]) -> Iterator[Row]:
-        system, path = _locate(entries[0]["file"])
+        system, path = locate(entries[0]["file"])
         start = entries[0]["offset"]
         with system.open_input_file(path) as archive:
             data = memoryview(archive.read_at(_end(entries[-1]) - start, start))
@@ -211,7 +213,7 @@ def _encode_page(page: Row, date: str, level: int) -> tuple[Row, bytes]:
 
 def _write_archive(stem: str, members: Iterator[tuple[Row, bytes]], size: int) -> Iterator[Row]:
     """Write members until `size` is reached. A retry of the same work ends under the same name."""
-    system, path = _locate(stem)
+    system, path = locate(stem)
     system.create_dir(path.rpartition("/")[0])
     unfinished, content = f"{path}-{uuid.uuid4().hex}.open", hashlib.sha1()
     entries, offset = [], 0
@@ -254,13 +256,6 @@ def _end(entry: Row) -> int:
     return entry["offset"] + entry["length"]
 
 
-def _locate(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """Unlike in a URI, the characters of a Hadoop `file:` location stand for themselves."""
-    if urlparse(location).scheme in ("", "file"):
-        return pyarrow.fs.LocalFileSystem(), location.removeprefix("file:").removeprefix("//")
-    return pyarrow.fs.FileSystem.from_uri(location)
-
-
 def _arrow_schema(columns: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(columns))
 
