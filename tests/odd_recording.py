@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 import random
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -57,6 +58,8 @@ class OddRows:
             "raw_rates": [self.stored_quote(number) for number in range(0, 3000, 2)],
             "process_log": list(zip(log)),
             "events": self.with_repeats([self.event(number) for number in range(60)]),
+            "archived_json": [self.json_line(number) for number in range(100)],
+            "stored_summary": self.with_repeats([self.summary_row() for _ in range(200)]),
         }
 
     def rarely(self, usual: object, *odd: object) -> object:
@@ -134,3 +137,7 @@ class OddRows:
     def event(self, number: int) -> tuple:
         time = self.rarely(self.time().replace(tzinfo=None), None, datetime(1960, 1, 1))
         return number, time, self.rarely(2.5, None)
+
+    def summary_row(self) -> tuple:
+        hour = datetime.strptime(folder_of(self.time()), "%Y/%m/%d/%H")
+        return hour, self.code(), *(self.rarely(1.0, None, math.nan, math.inf) for _ in range(3))

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+import math
 import random
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
@@ -21,6 +23,7 @@ from tickloom.plans.compaction import (
     check_hour_counts,
     compact_landing,
 )
+from tickloom.plans.drift import repair_summary
 from tickloom.plans.end_to_end import run_end_to_end
 from tickloom.plans.history import RateHistory
 from tickloom.plans.landing_repair import DISTINCT_TICKS, refile_by_tick_time, remove_replays
@@ -29,6 +32,7 @@ from tickloom.plans.queries import RATE_HISTORY_MERGE_SQL
 from tickloom.plans.retention import LandingCopy, RetentionPolicy
 from tickloom.plans.revisable_summary import REVISABLE_SUMMARY, RevisableSummary
 from tickloom.plans.wide_table import WIDE_QUOTES, load_wide_table
+from tickloom.sources.delivery import Delivery
 from tickloom.sources.folders import FolderTable
 from tickloom.sources.recording import SCHEMAS
 from tickloom.sources.text_feed import TextFolder
@@ -110,6 +114,32 @@ def test_a_long_backlog_keeps_the_steps_that_it_has_finished(filled_landing, war
     assert summary.read().count() == 4
 
 
+def test_an_hour_is_not_logged_while_a_batch_is_landing_in_it(filled_landing, warehouse):
+    tables = list(map(warehouse.table, (SUMMARY, PROGRESS_LOG, BROKEN_LINES)))
+    lines = frame([(tick_line("A", "1"), hour(18))], "line_text string, hour_start timestamp_ntz")
+    with stop_after(Delivery, "write_lines"):
+        filled_landing.land_lines(lines, "feed", 0)
+    assert catch_up(filled_landing, *tables, hour(20)) == [hour(15), hour(16)]
+    filled_landing.land_lines(lines, "feed", 0)
+    assert catch_up(filled_landing, *tables, hour(20)) == [hour(18), hour(19)]
+
+
+def test_a_repair_replaces_only_the_faulty_logged_hours(filled_landing, tables):
+    write_lines(Path(filled_landing.root, "2024/1/4/0/a.json"), "")
+    write_lines(Path(filled_landing.root, "2024/1/5/14/a.json"), tick_line("A", "1e40"))
+    rounded, unlogged = (hour(15), "A", 5.000000001, 5, 5), (hour(19), "A", 9, 9, 9)
+    folder_gone, now_empty = (hour(3), "A", None, 1, 1), (datetime(2024, 1, 4), "A", 1, 1, 1)
+    stored = [rounded, *[unlogged, folder_gone] * 2, now_empty, (hour(16), "A", 1, 1, 1)]
+    tables.table(replace(SUMMARY, key=())).append(frame(stored, SUMMARY.columns))
+    summary, log = tables.table(SUMMARY), tables.table(PROGRESS_LOG)
+    assert repair_summary(filled_landing, summary, log) == 0
+
+    log.append(frame([(hour(19, 7),)], PROGRESS_LOG.columns))
+    assert [repair_summary(filled_landing, summary, log) for _ in range(2)] == [4, 0]
+    rebuilt = [(hour(14), "A", *[math.inf] * 3), (hour(16), "A", 1.5, 1, 2), (hour(16), "B", *[None] * 3)]
+    assert_rows(summary.read(), [rounded, unlogged, unlogged, folder_gone, *rebuilt])
+
+
 def test_each_poll_is_published_or_set_aside_once(topic, warehouse):
     unusable = warehouse.table(UNUSABLE_RESPONSES)
     for _ in range(2):
@@ -133,7 +163,7 @@ def test_running_the_whole_flow_again_changes_nothing(spark, warehouse, tmp_path
     text_folder.deliver(frame(lines, INVALID_LINES.columns), "Asia/Jerusalem")
     responses = frame(RESPONSES, SCHEMAS["api_responses"])
     for _ in range(2):
-        summary = run_end_to_end(responses, text_folder, warehouse, hour(13, 30))
+        summary = run_end_to_end(responses, text_folder, warehouse, hour(13, 30), clock="message")
         assert_rows(summary.read(), [(hour(12), "A", 2, 1, 3), (hour(12), "Ð", None, None, None)])
         assert_rows(warehouse.table(PROGRESS_LOG).read(), [(hour(13),)])
         assert_rows(warehouse.batch_table(INVALID_LINES).read(), [("junk", at())])
@@ -152,6 +182,15 @@ def test_the_wide_table_takes_each_id_once(tables):
         load_wide_table(frame(rows[:1] * 2, SCHEMAS["raw_rates"]), wide)
 
 
+def test_two_loads_that_split_an_hour_equal_one_load(tables):
+    first = [(1, "A", 1.0, at()), (2, "A", 4.0, None), (3, "B", 1.0, at()), (4, "A", 9.0, at(60))]
+    second = [(5, "A", 3.0, at(59)), (0, "A", 6.0, None)]
+    split, whole = tables.table(WIDE_QUOTES), tables.table(WIDE_QUOTES, "loaded_once")
+    for table, rows in [(split, first), (split, second), (whole, first + second)]:
+        load_wide_table(frame(rows, SCHEMAS["raw_rates"]), table)
+    assert_rows(split.read().drop("insert_date"), listed(whole.read().drop("insert_date")))
+
+
 def test_compacting_again_replaces_hours(filled_landing, warehouse):
     compacted, quarantine = warehouse.table(COMPACTED_TICKS), warehouse.table(BROKEN_LINES)
     compact_landing(filled_landing, compacted, quarantine)
@@ -236,7 +275,8 @@ def test_the_history_does_not_depend_on_how_loads_are_cut(warehouse, tmp_path):
 
 @pytest.mark.parametrize(("cursor", "first"), [(hour(13, 5), "dropped"), (None, "unsummarized")])
 def test_retention_spares_recent_and_unsummarized_hours(warehouse, cursor, first):
-    log = frame([(cursor,)], PROGRESS_LOG.columns)
+    log = warehouse.table(PROGRESS_LOG)
+    log.append(frame([(cursor,)], PROGRESS_LOG.columns))
     policy = RetentionPolicy.at(datetime(2024, 2, 4, 14, 20), log)
     copy = LandingCopy(landed(*(("A", "1", h, 1, 0) for h in (12, 13, 14))), warehouse.root)
     before = data_files(copy.zone.root)

@@ -12,8 +12,9 @@ import pytest
 from tests.helpers import assert_rows, at, data_files, messages, spot, write_lines
 from tests.odd_recording import write_recording
 from tickloom.cli import build_parser, main
-from tickloom.plans.catch_up import SUMMARY
+from tickloom.plans.catch_up import BROKEN_LINES, SUMMARY
 from tickloom.plans.wide_table import WIDE_QUOTES
+from tickloom.sources.folders import Warehouse
 from tickloom.sources.topics import FolderTopic
 
 ARRIVED = f"arrived={int(at().timestamp()) * 10**6}"
@@ -50,7 +51,7 @@ def test_the_stages_chain_from_responses_to_a_database(run, database, tmp_path,
     write_lines(tmp_path / "db.properties", "# comment", "user = APP", "password=made=up")
     common = "--landing @/landing --warehouse @/w"
     run("publish --responses @/data/api_responses.parquet --topic @/topic --warehouse @/w")
-    run(f"ingest-snapshots --topic @/topic --drain {common}")
+    run(f"ingest-snapshots --topic @/topic --clock message --drain {common}")
     run(f"ingest-text --folder @/in --clock folder --keyed --drain {common}")
     run(
         f"catch-up --now 2024-01-05T13:00 --jdbc-url {database.url} --summary-table rates"
@@ -65,18 +66,35 @@ def test_the_stages_chain_from_responses_to_a_database(run, database, tmp_path,
     assert expired == ["2024/1/5/12", "year=2024/month=1/day=5/hour=12"]
 
 
-def test_a_late_file_in_the_landing_zone_is_merged_once(spark, run, tmp_path):
-    line = json.dumps({"currency": "A", "rate": "1", "ts": at().isoformat()})
-    for count, name in enumerate(["first.json", "late.json"], start=1):
-        write_lines(tmp_path / "landing/2024/1/5/12" / name, line, '{"torn')
-        run("merge-files --ticks @/landing --from-landing --warehouse @/w")
-        summary = spark.read.parquet(str(tmp_path / "w/revisable_summary"))
-        assert_rows(summary.select("currency", "tick_count"), [("A", count)])
+def test_late_files_reach_the_hourly_summary_once(spark, run, database, tmp_path):
+    folder, common = tmp_path / "landing/2024/1/5/12", f"--jdbc-url {database.url} --warehouse @/w"
+    ticks = "--ticks @/landing --from-landing"
+    steps = [
+        ("catch-up --landing @/landing", 1, 1),
+        (f"merge-files {ticks}", 7, 4),
+        (f"merge-files {ticks}", 7, 5),
+        (f"recompute {ticks} --start 2024-01-05 --end 2024-01-06", 1, 4),
+        ("repair --landing @/landing", 9, 5),
+    ]
+    for number, (command, rate, average) in enumerate(steps):
+        line = json.dumps({"currency": "A", "rate": str(rate), "ts": "unreadable"})
+        write_lines(folder / f"{number}.json", line, '{"torn')
+        (folder / "0.json").touch()
+        run(f"{command} {common}")
+        assert_rows(database.table(SUMMARY).read().select("average_rate"), [(average,)])
+    assert Warehouse(spark, str(tmp_path / "w")).table(BROKEN_LINES).read().count() == 1
+
+
+def test_a_stream_that_began_at_the_latest_offset_resumes_where_it_stopped(spark, run, tmp_path):
+    for offset in (2, 3, 4):
+        run("ingest-spot --topic @/spots --start latest --drain --warehouse @/w")
+        FolderTopic(spark, str(tmp_path / "spots")).deliver(messages((offset, at(), spot("A", offset))))
+    assert_rows(spark.read.parquet(str(tmp_path / "w/raw_rates")).select("rate"), [(2,), (3,)])
 
 
 def test_spot_quotes_reach_the_wide_table_and_the_range_alerts(spark, run, database, tmp_path):
     common = f"--jdbc-url {database.url} --warehouse @/w"
-    run(f"ingest-spot --topic @/spots --drain {common}")
+    run(f"ingest-spot --topic @/spots --clock message --drain {common}")
     run(f"load-wide {common}")
     assert_rows(database.table(WIDE_QUOTES).read().select("rate", "max_rate"), [(1, 1), (2, 2)])
     run(f"watch-ranges --topic @/spots --drain {common}")
@@ -95,7 +113,8 @@ def test_spot_quotes_reach_the_wide_table_and_the_range_alerts(spark, run, datab
         (f"merge-files {TICKS}", "revisable_summary", 1),
         (f"recompute {TICKS} --start 2024-01-05 --end 2024-01-06", "revisable_summary", 1),
         ("merge-history --quotes @/data/raw_rates.parquet", "rate_history", 1),
-        ("watch hours --topic @/snapshots --drain", "closed_hours", 1),
+        ("go-live --topic @/snapshots --spot-topic @/spots --landing @/l --drain", "raw_rates", 2),
+        ("watch hours --topic @/snapshots --delay 400 --drain", "closed_hours", 1),
         ("watch-lines --folder @/in --drain", "line_summary", 1),
         ("watch-rates --topic @/snapshots --folder @/in --drain", "current_rates", 1),
         ("watch-spreads --topic @/snapshots --spot-topic @/spots --drain", "feed_spreads", 2),

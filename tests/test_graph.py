@@ -12,9 +12,11 @@ import pytest
 from tests.compare import assert_same_rows, run_sql
 from tests.helpers import assert_rows, at, listed, messages, spot
 from tests.odd_recording import write_recording
+from tickloom.graph import arbitrage, routes
 from tickloom.graph.arbitrage import profitable_loops
 from tickloom.graph.queries import CONVERSION_ROUTES_SQL, conversion_routes
 from tickloom.graph.routes import shortest_routes
+from tickloom.scratch import store
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -30,6 +32,40 @@ def steps(route) -> list[tuple[str, str]]:
     return list(zip(route, [*route[1:], route[0]]))
 
 
+def ladder(rungs: int) -> list[tuple]:
+    """Consistent quotes along two rails from the home currency, joined at every step."""
+    price = {f"{rail}{n}": 1.1**n * (1 + (rail == "L")) for rail in "LR" for n in range(rungs)}
+    pairs = [(f"L{n}", f"R{n}") for n in range(rungs)]
+    pairs += [(f"{rail}{n}", f"{rail}{n - 1}") for rail in "LR" for n in range(1, rungs)]
+    return [(0, "L0", "ORU", 2.0), *((0, a, b, price[a] / price[b]) for a, b in pairs)]
+
+
+def stored_row_counts(monkeypatch, module) -> list[int]:
+    """How many paths each write of `module` holds."""
+
+    def counting(*arguments, **metrics):
+        stored = store(*arguments, **metrics)
+        if "currency" in stored.frame.columns:
+            counts.append(stored.row_count)
+        return stored
+
+    counts = []
+    monkeypatch.setattr(module, "store", counting)
+    return counts
+
+
+def test_routes_up_a_ladder_never_rewrite_settled_rows(monkeypatch):
+    counts = stored_row_counts(monkeypatch, routes)
+    assert shortest_routes(spots(*ladder(12))).count() == 24
+    assert max(counts) <= 6
+
+
+def test_consistent_quotes_on_a_long_ladder_need_one_pass(monkeypatch):
+    counts = stored_row_counts(monkeypatch, arbitrage)
+    assert profitable_loops(spots(*ladder(200))).isEmpty()
+    assert counts == [0]
+
+
 def test_routes_follow_long_chains_and_prefer_the_smallest_neighbour():
     chain = ["ORU", *(f"T{n:02}" for n in range(1, 901))]
     quotes = [(0, far, near, 2.0) for near, far in zip(chain, chain[1:])]
@@ -78,8 +114,8 @@ def test_listed_loops_gain_and_touch_every_loop_that_does():
     for hour in range(40):
         amounts = {(a, b): amount for h, a, b, amount in quotes if h == hour}
         amounts |= {(b, a): 1 / amount for (a, b), amount in amounts.items()}
-        routes = (route for length in range(2, 7) for route in permutations(codes, length))
-        gains = {r: math.prod(0.999 * amounts.get(step, 0) for step in steps(r)) for r in routes}
+        every = (route for length in range(2, 7) for route in permutations(codes, length))
+        gains = {r: math.prod(0.999 * amounts.get(step, 0) for step in steps(r)) for r in every}
         loops = {tuple(json.loads(row[1])): row[3] for row in found if row[0] == at(hours=hour)}
         assert all(1 < gain == pytest.approx(gains[route]) for route, gain in loops.items())
         covered = {step for route in loops for step in steps(route)}

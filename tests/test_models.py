@@ -148,8 +148,7 @@ def loadings_and_shares(factors) -> tuple[np.ndarray, np.ndarray]:
     return table[:, :, 0], table[:, 0, 1]
 
 
-@pytest.mark.parametrize("direct_hours", [0, 1000])
-def test_factors_are_the_leading_eigenvectors(direct_hours):
+def test_factors_are_the_leading_eigenvectors():
     chance = np.random.default_rng(12)
     common = chance.normal(size=(8, 3)) @ chance.normal(size=(3, 120))
     dense = (common + chance.normal(size=(8, 120))) / 99
@@ -157,7 +156,7 @@ def test_factors_are_the_leading_eigenvectors(direct_hours):
     returns = {f"C{n}": row for n, row in enumerate(dense)}
     returns |= {"C0": dense[0, 30:], "C1": dense[1, :80]}
     returns |= {"PEGGED": np.zeros(150), "NEW": dense[2, :9]}
-    found = extract_factors(ticks_from(returns, {"C0": 30}), direct_hours=direct_hours)
+    found = extract_factors(ticks_from(returns, {"C0": 30}))
 
     values, vectors = np.linalg.eigh(np.corrcoef(dense))
     leading = [vector * np.sign(max(vector, key=abs)) for vector in vectors.T[:-4:-1]]

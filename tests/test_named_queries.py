@@ -8,7 +8,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 
 from tests.compare import assert_same_rows, run_sql
-from tests.helpers import plan_of
+from tests.helpers import recorded_plans
 from tests.odd_recording import OddRows, write_recording
 from tickloom.catalog import named_queries
 from tickloom.graph import queries as graph
@@ -34,6 +34,9 @@ STATEMENTS = {
     plans.summary_late_file_upsert: plans.SUMMARY_LATE_FILE_UPSERT_SQL,
     plans.summary_range_recompute: plans.SUMMARY_RANGE_RECOMPUTE_SQL,
     plans.rate_history_merge: plans.RATE_HISTORY_MERGE_SQL,
+    plans.summary_drift_check: plans.SUMMARY_DRIFT_SQL,
+    plans.summary_drift_repair: plans.REPAIRED_SUMMARY_SQL,
+    streaming.backfill_live_handover: streaming.HANDOVER_COUNTS_SQL,
     streaming.snapshot_ingest_stream: streaming.SNAPSHOT_INGEST_SQL,
     streaming.text_ingest_stream: streaming.TEXT_INGEST_SQL,
     streaming.spot_ingest_stream: streaming.SPOT_INGEST_SQL,
@@ -92,6 +95,7 @@ STATEMENTS = {
 OPEN_COLUMNS = {
     plans.wide_table_load: ["insert_date"],
     streaming.spot_ingest_stream: ["id"],
+    streaming.backfill_live_handover: ["first_live_ts"],
     streaming.stream_message_dedup: ["msg_partition", "msg_offset"],
 }
 
@@ -107,24 +111,27 @@ def data_dirs(spark, data_root, tmp_path_factory) -> dict[str, str]:
 
 @pytest.fixture(scope="module")
 def results(request, spark, data_dirs) -> Iterator[dict[tuple, Future]]:
-    """The plan and rows of every selected case, computed by several threads in one session."""
+    """The rows of every selected case, computed by several threads in one session.
+
+    Afterwards, every plan that ran is checked, including those of writes and micro-batches.
+    """
 
     def run(query, kind):
-        result = query(spark, data_dirs[kind]).drop(*OPEN_COLUMNS.get(query, []))
-        return plan_of(result), result.toArrow()
+        return query(spark, data_dirs[kind]).drop(*OPEN_COLUMNS.get(query, [])).toArrow()
 
     own = (item for item in request.session.items if item.module is request.module)
     cases = [(item.callspec.params["query"], item.callspec.params["kind"]) for item in own]
-    with ThreadPoolExecutor(4) as pool:
+    with recorded_plans(spark) as ran, ThreadPoolExecutor(4) as pool:
         yield {case: pool.submit(run, *case) for case in cases}
         pool.shutdown(cancel_futures=True)
+    for plan in ran:
+        assert not any(step in plan for step in ("Cartesian", "NestedLoop", "BatchEvalPython")), plan
 
 
 @pytest.mark.parametrize("kind", ["recorded", "odd"])
 @pytest.mark.parametrize("query", STATEMENTS)
 def test_query_equals_its_statement(results, data_dirs, query, kind):
-    plan, rows = results[query, kind].result()
-    assert not any(step in plan for step in ("Cartesian", "NestedLoop", "BatchEvalPython"))
+    rows = results[query, kind].result()
     assert rows.num_rows or kind == "recorded", "the odd rows must give every query work"
     assert_same_rows(rows, run_sql(STATEMENTS[query], data_dirs[kind]))
 
@@ -132,5 +139,4 @@ def test_query_equals_its_statement(results, data_dirs, query, kind):
 @pytest.mark.parametrize("kind", ["empty"])
 @pytest.mark.parametrize("query", named_queries().values())
 def test_no_input_gives_no_rows(results, query, kind):
-    _, rows = results[query, kind].result()
-    assert rows.num_rows == 0
+    assert results[query, kind].result().num_rows == 0

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_rows, at, frame, listed, plan_of
+from tests.helpers import assert_rows, at, frame, listed, plan_of, recorded_plans
 from tickloom.functions.times import MINUTE
 from tickloom.operators.asof import with_rate_asof
 from tickloom.operators.components import connected_groups
@@ -19,6 +19,8 @@ from tickloom.operators.lookup import join_lookup
 from tickloom.operators.median import median_rates
 from tickloom.operators.ordered import Blocks, earlier, later, with_running
 from tickloom.operators.runs import equal_rate_runs
+from tickloom.scratch import store
+from tickloom.session import session_settings
 from tickloom.sources.recording import SCHEMAS
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -111,6 +113,17 @@ def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(how):
     assert_rows(large, listed(small))
 
 
+def test_a_large_lookup_scans_the_rows_once_and_spreads_a_busy_key(spark):
+    rows = spark.range(0, 4000, numPartitions=8).selectExpr("IF(id % 2 = 0, 0, id) AS k")
+    counts = store(rows.groupBy("k").count())
+    unmerged = {"spark.sql.adaptive.enabled": "false"}
+    with session_settings(spark, unmerged), recorded_plans(spark) as plans:
+        joined = join_lookup(rows, counts, ["k"], broadcast_bytes=0, key_rows="count")
+        tasks = [task for key, task in listed(joined.select("k", F.spark_partition_id())) if not key]
+    assert sum(plan.count("Range (") for plan in plans) == 1
+    assert len(tasks) == 2000 and len(set(tasks)) > 3
+
+
 @pytest.mark.parametrize("max_minutes", [None, 3])
 def test_asof_takes_the_highest_of_the_latest_ticks(crowded, max_minutes):
     told = crowded[:400]
@@ -129,8 +142,7 @@ def test_asof_takes_the_highest_of_the_latest_ticks(crowded, max_minutes):
     assert_rows(with_rate_asof(rows, frame(told, SCHEMAS["raw_rates"]), max_age), expected)
 
 
-@pytest.mark.parametrize("links_per_task", [0, 40, 10_000])
-def test_components_of_chains_hubs_and_loners(links_per_task):
+def test_components_of_chains_hubs_and_loners():
     chance = random.Random(4)
     codes = [f"C{number:03}" for number in chance.sample(range(300), 300)]
     links = [(1, a, b) for a, b in zip(codes[:60], codes[1:61])]
@@ -143,5 +155,5 @@ def test_components_of_chains_hubs_and_loners(links_per_task):
         groups.update({(day, code): merged for code in merged})
 
     graph = frame(links, "day int, currency_a string, currency_b string")
-    found = connected_groups(graph, ["day"], links_per_task=links_per_task)
+    found = connected_groups(graph, ["day"])
     assert_rows(found, [(*key, min(group), len(group)) for key, group in groups.items()])

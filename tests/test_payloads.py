@@ -207,3 +207,15 @@ def test_json_lines_are_ticks_blank_or_broken():
     }
     parsed = parse_json_lines(frame(zip(lines), "line_text string"))
     assert_rows(parsed, [(text, *fields) for text, fields in lines.items()])
+
+
+def test_a_payload_cannot_pass_for_whole_by_closing_the_parsers_wrapping():
+    forged = ['{"A":"1"},{"_end_":""}]} junk', '{"A":"1"}],"_pair_":[{"B":"2"}']
+    verdicts = payloads.snapshot_members("text"), payloads.snapshot_fault("text")
+    assert_rows(frame(zip(forged), "text string").select(*verdicts), [(None, "malformed")] * 2)
+
+
+def test_nested_numbers_keep_their_spelling():
+    nested = ['{"x":0.00001,"y":"2"}', "[1.10,[123456789012345678901234567890.5]]"]
+    texts = frame([(f'{{"A":{value}}}',) for value in nested], "text string")
+    assert_rows(texts.select(payloads.snapshot_members("text")[0]["rate"]), zip(nested))

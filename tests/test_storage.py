@@ -17,7 +17,8 @@ from tests.helpers import assert_rows, at, data_files, frame, listed, stop_after
 from tickloom.plans.catch_up import SUMMARY
 from tickloom.scratch import scratch_scope, shared_folder, store
 from tickloom.session import session_settings
-from tickloom.sources.filesystem import FileSystem, OwnFolder
+from tickloom.sources import delivery
+from tickloom.sources.filesystem import FileSystem, Marker, OwnFolder
 from tickloom.sources.folders import FolderTable
 from tickloom.sources.jdbc import Database, JdbcTable
 from tickloom.sources.landing import TICK_COLUMNS, LandingZone
@@ -46,10 +47,7 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_a_local_session_may_leave_the_shared_folder_unset():
-    chosen = [None]
-    context = SimpleNamespace(
-        master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
-    )
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
     assert Path(shared_folder(SimpleNamespace(sparkContext=context, conf={}))).is_dir()
 
 
@@ -130,10 +128,18 @@ def test_a_database_compares_codes_exactly_and_refuses_repeats(database):
     assert_rows(table.read(), rows)
 
 
-def test_numbers_that_a_database_cannot_hold_become_null(database):
-    table, hour = database.table(SUMMARY), datetime(2024, 1, 5)
-    table.append(frame([(hour, "A", math.nan, 1.0, math.inf)], SUMMARY.columns))
-    assert_rows(table.read(), [(hour, "A", None, 1.0, None)])
+def test_nan_and_infinity_read_back_as_they_were_stored(tables):
+    table, hour = tables.table(SUMMARY), datetime(2024, 1, 5)
+    rows = [(hour, "A", math.nan, 1.0, math.inf), (hour, "B", None, -math.inf, math.nan)]
+    table.append(frame(rows, SUMMARY.columns))
+    assert repr(listed(table.read().orderBy("currency"))) == repr(rows)
+
+
+def test_a_database_fills_in_the_id_and_time_of_a_quote(database):
+    table = database.table(RAW_QUOTES)
+    table.append(quotes(QUOTES))
+    database.execute("INSERT INTO raw_rates (currency, rate) VALUES ('NEW', 4)")
+    assert_rows(table.read().where("rate = 4").selectExpr("id", "ts IS NOT NULL"), [(10, True)])
 
 
 def test_a_database_write_survives_a_task_that_commits_twice(database, monkeypatch):
@@ -153,8 +159,8 @@ def test_table_definitions_suit_the_database_and_hide_credentials(spark):
     # The address and the password are made up for the test.
     database = Database(spark, "jdbc:mysql://db.example/rates", {"password": "made-up"})
     assert database.table(RAW_QUOTES).definition() == (
-        "CREATE TABLE raw_rates (id BIGINT NOT NULL, currency VARCHAR(10) NOT NULL,"
-        " rate FLOAT NOT NULL, ts DATETIME(6), PRIMARY KEY (id))"
+        "CREATE TABLE raw_rates (id BIGINT NOT NULL AUTO_INCREMENT, currency VARCHAR(10) NOT NULL,"
+        " rate FLOAT NOT NULL, ts DATETIME(6) DEFAULT CURRENT_TIMESTAMP(6), PRIMARY KEY (id))"
     )
     assert "made-up" not in repr(database)
     with pytest.raises(ValueError):
@@ -201,7 +207,7 @@ def test_a_merge_that_dies_while_swapping_partitions_loses_nothing(warehouse, mo
 
 def test_a_batch_that_is_written_again_is_replaced(warehouse):
     table = warehouse.batch_table(TableSpec("notes", "n int"))
-    for batch, numbers in [("a", [1, 1]), ("b", [2]), ("c", []), ("a", [1, 1])]:
+    for batch, numbers in [("a", [1, 1]), ("b", [2]), ("c", [3]), ("c", []), ("a", [1, 1])]:
         table.write(frame(zip(numbers), "n int"), batch)
     assert_rows(table.read(), [(1,), (1,), (2,)])
 
@@ -236,6 +242,7 @@ def test_kafka_starts_at_an_end_or_at_a_time(spark):
         "startingOffsets": "latest",
     }
     assert topic.source_options(datetime(2024, 1, 1))["startingTimestamp"] == "1704067200000"
+    assert topic.source_options({1: 7})["startingOffsets"] == '{"rates": {"0": -2, "1": 7}}'
 
 
 @pytest.mark.parametrize(
@@ -252,15 +259,27 @@ def test_ticks_land_as_json_lines_to_the_microsecond(spark, tmp_path, keyed, fol
     assert_rows(landing.read_ticks(), [(*tick, "2024/1/5/7")])
 
 
-@pytest.mark.parametrize("step", ["make_folder", "touch", "move"])
+@pytest.mark.parametrize("step", [(Marker, "set"), (delivery.Delivery, "write_lines")])
 def test_a_batch_lands_once_wherever_it_is_interrupted(spark, landing, step):
     ticks = [("A", "1", at(), datetime(2024, 1, 5, hour)) for hour in range(20)]
-    with stop_after(FileSystem, step):
-        landing.land(frame(ticks, PLACED_TICKS), "feed", 1)
+    with stop_after(*step):
+        landing.land(frame(ticks[:9], PLACED_TICKS), "feed", 1)
+    assert landing.first_unfinished() == datetime(2024, 1, 5)
     restarted = LandingZone(spark, landing.root)
     for feed, batch in [("feed", 1), ("feed", 1), ("feed", 10), ("other", 1)]:
         restarted.land(frame(ticks, PLACED_TICKS), feed, batch)
     assert restarted.read_ticks().count() == 3 * len(ticks)
+    assert landing.first_unfinished() is None
+
+
+def test_a_crowded_hour_from_one_input_split_is_landed_by_several_tasks(landing, monkeypatch):
+    monkeypatch.setattr(delivery, "FILE_BYTES", 1000)
+    ticks = frame([("A", str(n), at(), datetime(2024, 1, 5)) for n in range(800)], PLACED_TICKS)
+    for splits in (1, 5):
+        with landing.receive(ticks.repartition(splits), F.lit(10), "feed", 0) as batch:
+            assert batch.rows.select(F.spark_partition_id()).distinct().count() > 3
+            batch.write_ticks(batch.rows)
+    assert len(data_files(landing.root)) == 8 and landing.read_ticks().count() == 800
 
 
 def test_folders_of_both_layouts_are_found_in_time_order(landing):

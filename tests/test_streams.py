@@ -6,21 +6,34 @@ import os
 import time
 from datetime import datetime, timezone
 from functools import partial
+from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
-from tests.helpers import assert_rows, at, frame, listed, messages, spot, stop_after, write_lines
+from tests.helpers import (
+    assert_rows,
+    at,
+    data_files,
+    frame,
+    listed,
+    messages,
+    spot,
+    stop_after,
+    write_lines,
+)
+from tickloom.sources.delivery import Delivery
+from tickloom.sources.files import Intake
 from tickloom.sources.folders import BatchTable, FolderTable
-from tickloom.sources.landing import LandingZone
 from tickloom.sources.recording import SCHEMAS
 from tickloom.sources.text_feed import TextFolder
 from tickloom.sources.topics import FolderTopic
 from tickloom.streaming import alerts, dedup, ingest, late_lines, latest, windows
+from tickloom.streaming.handover import Handover
 from tickloom.streaming.offsets import OffsetIngest
 from tickloom.streaming.replay import Feed, replay
-from tickloom.streaming.runner import Schedule, start_batches
+from tickloom.streaming.runner import Schedule, run_together, start_batches
 from tickloom.streaming.spot_ingest import RAW_QUOTES, REJECTED_QUOTES, SpotIngest, with_new_ids
+from tickloom.streaming.watermarked import late_messages
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -45,10 +58,11 @@ def test_a_replay_keeps_time_order_and_equal_times_together(deliveries):
     assert sum((at(5),) in batch for batch in batches) == 1 and len(batches) > deliveries / 2
 
 
-@pytest.mark.parametrize("stop", [(LandingZone, "land"), (BatchTable, "write")])
+@pytest.mark.parametrize("stop", [(Delivery, "write_lines"), (BatchTable, "write")])
 def test_snapshots_land_once_across_a_stop(topic, landing, warehouse, schedule, stop):
     tickless = warehouse.batch_table(ingest.TICKLESS_MESSAGES)
     job = partial(ingest.start_snapshot_ingest, topic.stream(), landing, tickless, schedule)
+    job = partial(job, clock="message")
     topic.deliver(messages((0, at(), {"A": "1"}), (0, at(), {"A": "1"}), (1, at(), b"oops")))
     with stop_after(*stop):
         drain(job)
@@ -59,11 +73,11 @@ def test_snapshots_land_once_across_a_stop(topic, landing, warehouse, schedule,
     assert_rows(tickless.read(), [(1, 0, at(), b"oops"), (3, 0, at(), None)])
 
 
-def test_the_ingest_clock_and_zone_are_settings(topic, landing, warehouse, schedule):
+def test_a_late_message_lands_in_its_arrival_hour(topic, landing, warehouse, schedule):
     tickless, before = warehouse.batch_table(ingest.TICKLESS_MESSAGES), datetime.now(timezone.utc)
     topic.deliver(messages((0, at(), {"A": "1"})))
     job = partial(ingest.start_snapshot_ingest, topic.stream(), landing, tickless, schedule)
-    drain(partial(job, zone="UTC", clock=F.current_timestamp()))
+    drain(partial(job, zone="UTC"))
     [(_, _, ts, folder)] = listed(landing.read_ticks())
     assert ts > before and folder == f"{ts.year}/{ts.month}/{ts.day}/{ts.hour}"
 
@@ -84,10 +98,10 @@ def test_a_running_text_stream_picks_up_new_files(spark, landing, warehouse, tmp
         query.stop()
     assert_rows(landing.read_ticks(), [("A", str(n), at(), f"2024/1/5/{12 + n}") for n in range(3)])
     assert_rows(invalid.read(), [("currency,rate,ts", at(hours=n)) for n in range(3)])
-    assert len(list((tmp_path / "landing/_staging").iterdir())) == 1
+    assert len(list((tmp_path / "landing/_unfinished").iterdir())) == 1
 
 
-@pytest.mark.parametrize("writes_before_stop", [2, 3])
+@pytest.mark.parametrize("writes_before_stop", [1, 2])
 def test_spot_quotes_get_one_row_and_one_id(topic, tables, warehouse, schedule, writes_before_stop):
     raw, old = tables.table(RAW_QUOTES), (70, "OLD", 1.0, None)
     raw.append(frame([old], SCHEMAS["raw_rates"]))
@@ -95,9 +109,9 @@ def test_spot_quotes_get_one_row_and_one_id(topic, tables, warehouse, schedule,
     topic.deliver(messages(*first, *first))
 
     def start():
-        return SpotIngest(raw, warehouse).start(topic.stream(), schedule)
+        return SpotIngest(raw, warehouse).start(topic.stream(), schedule, clock="message")
 
-    stop = (raw, "append") if writes_before_stop == 3 else (FolderTable, "append", 2)
+    stop = (raw, "append") if writes_before_stop == 2 else (FolderTable, "append")
     with stop_after(*stop):
         drain(start)
     resent, later = (2, at(), spot("A", " 2 ")), (3, at(days=3), spot("", "-1", "X"))
@@ -234,17 +248,20 @@ def test_late_ticks_never_roll_the_current_rate_back(spark, topic, warehouse, sc
 @pytest.mark.parametrize("step", ["append", "replace"])
 def test_jumps_are_seen_across_restarts_and_raised_once(topic, warehouse, schedule, step):
     jumps, last_rates = warehouse.table(alerts.JUMP_ALERTS), warehouse.table(alerts.LAST_RATES)
-    job = partial(alerts.start_jump_alerts, topic.stream(), jumps, last_rates, schedule)
+    late = warehouse.batch_table(alerts.LATE_RATES)
+    job = partial(alerts.start_jump_alerts, topic.stream(), jumps, last_rates, late, schedule)
     first = (0, at(), {"A": "100", "B": "100"})
     topic.deliver(messages(first))
     drain(job)
     risen, fallen = at(days=40), at(days=41)
     topic.deliver(messages(first, (1, risen, {"A": "200", "B": "105"}), (2, fallen, {"A": 50})))
+    topic.deliver(messages((3, at(-1), {"A": "7"})))
     with stop_after(FolderTable, step):
         drain(job)
     drain(job)
     expected = [("A", risen, 200, at(), 100, 2), ("A", fallen, 50, risen, 200, 0.25)]
     assert_rows(jumps.read(), expected)
+    assert_rows(late.read(), [("A", at(-1), 7)])
 
 
 def test_breakouts_follow_the_growing_history_and_are_raised_once(topic, warehouse, schedule):
@@ -266,3 +283,87 @@ def test_breakouts_follow_the_growing_history_and_are_raised_once(topic, warehou
         query.stop()
     expected = [(1, "below"), (5, "above"), (9, "above")]
     assert_rows(table.read().select("amount", "direction"), expected)
+
+
+def test_a_file_modified_long_ago_is_not_skipped(spark, landing, warehouse, schedule, tmp_path):
+    lines, invalid = TextFolder(spark, str(tmp_path / "in")), warehouse.batch_table(ingest.INVALID_LINES)
+    for days_old in (0, 8, 8000):
+        write_lines(file := tmp_path / f"in/{days_old}.csv", f"A,{days_old},2024-01-05 10:00:00")
+        os.utime(file, (time.time(), time.time() - days_old * 86400))
+        drain(partial(ingest.start_text_ingest, lines.stream(), landing, invalid, schedule))
+    assert_rows(landing.read_ticks().select("rate"), [("0",), ("8",), ("8000",)])
+
+
+def test_a_bounded_batch_defers_the_rest_of_a_backlog(spark, topic, schedule):
+    for offset in range(3):
+        topic.deliver(messages((offset, at(), None)).coalesce(1))
+    bounded, sizes = FolderTopic(spark, topic.path, Intake(batch_bytes=1)), []
+    drain(partial(start_batches, bounded.stream(), lambda rows, _: sizes.append(rows.count()), schedule))
+    assert sizes == [1, 1, 1]
+
+
+@pytest.mark.parametrize(
+    ("spec", "start", "counted"),
+    [
+        (windows.CLOSED_HOURS, windows.start_hourly_summary, "sum(tick_count)"),
+        (windows.QUOTE_SESSIONS, windows.start_quote_sessions, "sum(quote_count)"),
+        (dedup.CLEAN_MESSAGES, partial(dedup.start_message_dedup, delay=600_000_000), "count(*) - 1"),
+    ],
+)
+def test_messages_out_of_order_are_counted_or_kept_as_late(
+    topic, warehouse, schedule, spec, start, counted
+):
+    table = warehouse.table(spec)
+    deliveries = [[0, 370], [5, 329, 330, 331, 359, 360, 361], [9000]]
+    for minutes in deliveries:
+        topic.deliver(messages(*((n, at(n), spot("A", "1")) for n in minutes)))
+        drain(partial(start, topic.stream(), table, schedule))
+    [(in_results,)], late = listed(table.read().selectExpr(counted)), late_messages(table).read()
+    assert (5,) in listed(late.select("msg_offset")) and in_results + late.count() == 9
+
+
+@pytest.mark.parametrize(("micros", "sessions"), [(499, 0), (500, 1)])
+def test_a_session_closes_to_the_microsecond(topic, warehouse, schedule, micros, sessions):
+    table = warehouse.table(windows.QUOTE_SESSIONS)
+    times = at(microseconds=500), at(40, microseconds=micros)
+    topic.deliver(messages(*((0, time_, spot("A", "1")) for time_ in times)))
+    drain(partial(windows.start_quote_sessions, topic.stream(), table, schedule))
+    assert table.read().count() == sessions
+
+
+def test_a_batch_reads_and_rewrites_only_its_own_hours(spark, topic, warehouse, tmp_path):
+    spots, lines = FolderTopic(spark, str(tmp_path / "spots")), TextFolder(spark, str(tmp_path / "in"))
+    specs = (RAW_QUOTES, windows.SLIDING_STATISTICS, windows.FEED_SPREADS, late_lines.LINE_SUMMARY)
+    raw, sliding, spreads, summary = map(warehouse.table, specs)
+    diverted = warehouse.batch_table(late_lines.LATE_LINES)
+    jobs = [
+        lambda schedule: SpotIngest(raw, warehouse).start(spots.stream(), schedule, "message"),
+        partial(windows.start_sliding_statistics, topic.stream(), sliding),
+        partial(windows.start_feed_spreads, spots.stream(), topic.stream(), spreads),
+        partial(late_lines.start_line_summary, lines.stream(), summary, diverted),
+    ]
+
+    def run(*hours: int) -> set[Path]:
+        topic.deliver(messages(*((n, at(hours=n), {"A": "1"}) for n in hours)))
+        spots.deliver(messages(*((n, at(hours=n), spot("A", "1")) for n in hours)))
+        write_lines(tmp_path / f"in/{hours[0]}.csv", *(f"A,1,{at(hours=n):%F %T}" for n in hours))
+        schedules = (Schedule.drain(str(tmp_path / f"checkpoint{n}"), 2) for n in range(len(jobs)))
+        run_together(spark, *map(partial, jobs, schedules))
+        return {warehouse.root / file for file in data_files(warehouse.root)}
+
+    # The first batch's files are deliberately corrupted, so that reading any of them would fail.
+    first = run(3)
+    for file in first:
+        file.write_text("corrupted")
+    assert first < run(1, 5)
+
+
+def test_a_handover_splits_a_topic_once_and_for_all(spark, topic, tables, warehouse, schedule):
+    raw, began = tables.table(RAW_QUOTES), datetime.now(timezone.utc)
+    for offsets in ([0, 1], [1, 2], [2, 3]):
+        topic.deliver(messages(*((n, at(-n), spot("A", str(n))) for n in offsets)))
+        handover = Handover(topic, SpotIngest(raw, warehouse).store, schedule)
+        run_together(spark, handover.start_live, handover.start_backfill)
+    stored = listed(raw.read().select("rate", "ts").orderBy("rate"))
+    assert handover.offsets == {0: 2} and stored[:2] == [(0, at()), (1, at(-1))]
+    assert [(rate, ts > began) for rate, ts in stored[2:]] == [(2, True), (3, True)]

@@ -220,6 +220,7 @@ COMMANDS = (
     publish,
     republish,
     catch_up,
+    repair,
     run_all,
     load_wide,
     compact,

@@ -33,7 +33,7 @@ def join_lookup(
     `how` is "inner", "left", "left_semi" or "left_anti".
     """
     stored = lookup if isinstance(lookup, Stored) else store(lookup)
-    if stored.byte_count <= (BROADCAST_BYTES if broadcast_bytes is None else broadcast_bytes):
+    if fits_broadcast(stored, broadcast_bytes):
         return _join(rows, F.broadcast(stored.frame), keys, how)
 
     if key_rows:
@@ -50,6 +50,10 @@ def join_lookup(
     return joined.drop(_LANE)
 
 
+def fits_broadcast(lookup: Stored, broadcast_bytes: int | None = None) -> bool:
+    return lookup.byte_count <= (BROADCAST_BYTES if broadcast_bytes is None else broadcast_bytes)
+
+
 def _lanes_of_busiest(counts: DataFrame) -> DataFrame:
     """One key per shuffle task at most; every other key holds less than one task's share."""
     width = shuffle_width(counts.sparkSession)

@@ -40,9 +40,10 @@ BROKEN_LINES = TableSpec(
 )
 
 
-def read_cursor(log: Table) -> datetime | None:
+def read_cursor(log: Table | DataFrame) -> datetime | None:
     """The first hour that is not summarized yet; None if the log has no entry."""
-    latest = log.greatest("insert_timestamp")
+    column = "insert_timestamp"
+    latest = log.greatest(column) if isinstance(log, Table) else log.agg(F.max(column)).first()[0]
     return start_of_hour(latest) if latest else None
 
 

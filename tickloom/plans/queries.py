@@ -236,7 +236,7 @@ FROM (SELECT hour_dir, count(*) AS ticks_before, {sql.CURSOR} AS reached
 
 def landing_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop summarized folders older than 30 days from a copy of the landing zone."""
-    policy = RetentionPolicy.at(RECORDING_END, _recorded_log(spark, data_dir))
+    policy = RetentionPolicy.at(RECORDING_END, read_table(spark, data_dir, "process_log"))
     copy = LandingCopy(read_table(spark, data_dir, "landed_ticks"), Warehouse.scratch(spark).root)
     copy.drop_expired(policy)
     return copy.report(policy)
@@ -253,7 +253,9 @@ GROUP BY ALL
 
 def summary_late_file_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the summary of on-time files, then merge in the files that came late."""
-    ticks = with_lateness(read_table(spark, data_dir, "landed_ticks"))
+    # A recorded id whose rows landed at several times stands for several files.
+    file_id = F.xxhash64("file_id", "landed_at")
+    ticks = with_lateness(read_table(spark, data_dir, "landed_ticks").withColumn("file_id", file_id))
     summary = RevisableSummary(Warehouse.scratch(spark))
     summary.merge_files(ticks.where(~F.col("is_late")))
     summary.merge_files(ticks.where("is_late"))
@@ -337,7 +339,7 @@ FROM currencies GROUP BY hour_start HAVING missing_count + doubled_count + stale
 
 def summary_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the logged hours that the stored summary lacks, holds twice or has out of date."""
-    cursor = read_cursor(_recorded_log(spark, data_dir))
+    cursor = read_cursor(read_table(spark, data_dir, "process_log"))
     is_logged = F.col("hour_start") < wall_literal(cursor or datetime.min)
     stored = read_table(spark, data_dir, "stored_summary").where(is_logged)
     expected = drift.summarize_lines(read_table(spark, data_dir, "archived_json"))

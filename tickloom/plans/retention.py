@@ -25,7 +25,9 @@ class RetentionPolicy:
     cursor: datetime | None
 
     @classmethod
-    def at(cls, now: datetime, log: Table, keep_days: int = KEEP_DAYS) -> RetentionPolicy:
+    def at(
+        cls, now: datetime, log: Table | DataFrame, keep_days: int = KEEP_DAYS
+    ) -> RetentionPolicy:
         return cls(start_of_hour(now) - timedelta(days=keep_days), read_cursor(log))
 
     @property

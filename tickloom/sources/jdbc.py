@@ -160,7 +160,7 @@ class JdbcTable(Table):
         if names := self._floats.names:
             odd = F.to_json(F.struct(*(F.when(~is_finite(n), F.col(n)).alias(n) for n in names)))
             finite = {name: F.when(is_finite(name), F.col(name)) for name in names}
-            rows = rows.withColumns({_NON_FINITE: F.nullif(odd, F.lit("{}")), **finite})
+            rows = rows.withColumns({_NON_FINITE: odd, **finite})
         if _ROW_KEY in self.stored_columns():
             key_text = F.to_json(F.struct(*self.spec.key), {"timeZone": "UTC"})
             rows = rows.withColumn(_ROW_KEY, F.sha2(key_text, 256))

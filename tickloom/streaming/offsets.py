@@ -83,7 +83,7 @@ class DistinctSnapshots:
             F.sum("message_count").alias("message_count"),
             F.sum("tick_count").alias("tick_count"),
         ]
-        add_batch(self._positions, progress, batch, totals)
+        add_batch(self.positions, progress, batch, totals)
 
 
 class OffsetIngest:
