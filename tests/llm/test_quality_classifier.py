@@ -39,7 +39,7 @@ def test_unlabelled_documents_are_classified_and_calibrated_despite_wrong_labels
 
 
 @pytest.mark.parametrize(("labels", "score"), [([], 1.0), ([(1, 0)], 0.0), ([(1, 1)], 1.0)])
-def test_without_two_classes_the_score_is_constant(spark, labels, score):
+def test_without_two_classes_the_score_is_constant(spark, no_broadcasts, labels, score):
     docs = documents([(1, "a b"), (1, "a b"), (2, None)])
     model = fit_quality_model(docs, frame(labels, LABEL_COLUMNS))
     assert_rows(docs.select(model.score("text")), [(score,)] * 3)

@@ -21,7 +21,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 from tickloom.llm.text_statistics import STATISTICS, text_statistics
 from tickloom.llm.workspace import workspace
-from tickloom.operators.lookup import join_lookup
+from tickloom.operators.lookup import fits_broadcast, join_lookup
 from tickloom.scratch import store
 
 # Ridge scores aim at 0 and 1. For calibration they are rounded to a grid that reaches past both.
@@ -88,21 +88,11 @@ def fit_quality_model(
     Repeated documents count as often as they occur. Without any labelled document nothing is known
     to be bad, and every text scores 1. Other columns are ignored.
     """
-
-    def measure(texts: pa.Array) -> pa.Array:
-        return _to_lists(text_statistics(texts))
-
-    known = labels.select("doc_id", "quality").dropna()
-    truth = known.groupBy("doc_id").agg(F.avg((F.col("quality") > 0).cast("int")).alias("label"))
     each = [F.col("statistics")[n] for n in range(len(STATISTICS))]
     with workspace(docs.sparkSession):
-        labelled = join_lookup(docs.select("doc_id", "text"), truth, ["doc_id"])
+        fold = F.pmod(F.xxhash64("doc_id"), F.lit(folds)).alias("fold")
         examples = store(
-            labelled.select(
-                F.arrow_udf(measure, ArrayType(DoubleType()))("text").alias("statistics"),
-                F.pmod(F.xxhash64("doc_id"), F.lit(folds)).alias("fold"),
-                "label",
-            ),
+            _labelled_statistics(docs, labels).select("statistics", fold, "label"),
             base_rate=F.avg("label"),
             centre=F.array(*map(F.avg, each)),
             deviation=F.array(*map(F.stddev_pop, each)),
@@ -133,6 +123,21 @@ def isotonic_fit(sums: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(pooled_sums / pooled_counts, widths.astype(int))
 
 
+def _labelled_statistics(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Texts are never shuffled: if the labels are too many to broadcast, all are measured first."""
+
+    def measure(texts: pa.Array) -> pa.Array:
+        return _to_lists(text_statistics(texts))
+
+    statistics = F.arrow_udf(measure, ArrayType(DoubleType()))("text").alias("statistics")
+    label = F.avg((F.col("quality") > 0).cast("int")).alias("label")
+    truth = store(labels.select("doc_id", "quality").dropna().groupBy("doc_id").agg(label))
+    if fits_broadcast(truth):
+        labelled = join_lookup(docs.select("doc_id", "text"), truth, ["doc_id"])
+        return labelled.select("doc_id", statistics, "label")
+    return join_lookup(docs.select("doc_id", statistics), truth, ["doc_id"])
+
+
 def _normal_equations(
     examples: DataFrame, features: FourierMap, base_rate: float, folds: int
 ) -> np.ndarray:
