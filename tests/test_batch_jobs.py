@@ -136,7 +136,9 @@ def test_a_repair_replaces_only_the_faulty_logged_hours(filled_landing, tables):
 
     log.append(frame([(hour(19, 7),)], PROGRESS_LOG.columns))
     assert [repair_summary(filled_landing, summary, log) for _ in range(2)] == [4, 0]
-    rebuilt = [(hour(14), "A", *[math.inf] * 3), (hour(16), "A", 1.5, 1, 2), (hour(16), "B", *[None] * 3)]
+    rebuilt = [
+        (hour(14), "A", *[math.inf] * 3), (hour(16), "A", 1.5, 1, 2), (hour(16), "B", *[None] * 3)
+    ]
     assert_rows(summary.read(), [rounded, unlogged, unlogged, folder_gone, *rebuilt])
 
 

@@ -88,7 +88,9 @@ def test_late_files_reach_the_hourly_summary_once(spark, run, database, tmp_path
 def test_a_stream_that_began_at_the_latest_offset_resumes_where_it_stopped(spark, run, tmp_path):
     for offset in (2, 3, 4):
         run("ingest-spot --topic @/spots --start latest --drain --warehouse @/w")
-        FolderTopic(spark, str(tmp_path / "spots")).deliver(messages((offset, at(), spot("A", offset))))
+        FolderTopic(spark, str(tmp_path / "spots")).deliver(
+            messages((offset, at(), spot("A", offset)))
+        )
     assert_rows(spark.read.parquet(str(tmp_path / "w/raw_rates")).select("rate"), [(2,), (3,)])
 
 

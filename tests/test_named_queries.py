@@ -124,8 +124,8 @@ def results(request, spark, data_dirs) -> Iterator[dict[tuple, Future]]:
     with recorded_plans(spark) as ran, ThreadPoolExecutor(4) as pool:
         yield {case: pool.submit(run, *case) for case in cases}
         pool.shutdown(cancel_futures=True)
-    for plan in ran:
-        assert not any(step in plan for step in ("Cartesian", "NestedLoop", "BatchEvalPython")), plan
+    unscalable = ("Cartesian", "NestedLoop", "BatchEvalPython")
+    assert not [plan for plan in ran if any(step in plan for step in unscalable)]
 
 
 @pytest.mark.parametrize("kind", ["recorded", "odd"])

@@ -119,7 +119,9 @@ def test_a_large_lookup_scans_the_rows_once_and_spreads_a_busy_key(spark):
     unmerged = {"spark.sql.adaptive.enabled": "false"}
     with session_settings(spark, unmerged), recorded_plans(spark) as plans:
         joined = join_lookup(rows, counts, ["k"], broadcast_bytes=0, key_rows="count")
-        tasks = [task for key, task in listed(joined.select("k", F.spark_partition_id())) if not key]
+        tasks = [
+            task for key, task in listed(joined.select("k", F.spark_partition_id())) if not key
+        ]
     assert sum(plan.count("Range (") for plan in plans) == 1
     assert len(tasks) == 2000 and len(set(tasks)) > 3
 

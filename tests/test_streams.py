@@ -286,7 +286,8 @@ def test_breakouts_follow_the_growing_history_and_are_raised_once(topic, warehou
 
 
 def test_a_file_modified_long_ago_is_not_skipped(spark, landing, warehouse, schedule, tmp_path):
-    lines, invalid = TextFolder(spark, str(tmp_path / "in")), warehouse.batch_table(ingest.INVALID_LINES)
+    lines = TextFolder(spark, str(tmp_path / "in"))
+    invalid = warehouse.batch_table(ingest.INVALID_LINES)
     for days_old in (0, 8, 8000):
         write_lines(file := tmp_path / f"in/{days_old}.csv", f"A,{days_old},2024-01-05 10:00:00")
         os.utime(file, (time.time(), time.time() - days_old * 86400))
@@ -298,7 +299,11 @@ def test_a_bounded_batch_defers_the_rest_of_a_backlog(spark, topic, schedule):
     for offset in range(3):
         topic.deliver(messages((offset, at(), None)).coalesce(1))
     bounded, sizes = FolderTopic(spark, topic.path, Intake(batch_bytes=1)), []
-    drain(partial(start_batches, bounded.stream(), lambda rows, _: sizes.append(rows.count()), schedule))
+    drain(
+        partial(
+            start_batches, bounded.stream(), lambda rows, _: sizes.append(rows.count()), schedule
+        )
+    )
     assert sizes == [1, 1, 1]
 
 
@@ -307,7 +312,11 @@ def test_a_bounded_batch_defers_the_rest_of_a_backlog(spark, topic, schedule):
     [
         (windows.CLOSED_HOURS, windows.start_hourly_summary, "sum(tick_count)"),
         (windows.QUOTE_SESSIONS, windows.start_quote_sessions, "sum(quote_count)"),
-        (dedup.CLEAN_MESSAGES, partial(dedup.start_message_dedup, delay=600_000_000), "count(*) - 1"),
+        (
+            dedup.CLEAN_MESSAGES,
+            partial(dedup.start_message_dedup, delay=600_000_000),
+            "count(*) - 1",
+        ),
     ],
 )
 def test_messages_out_of_order_are_counted_or_kept_as_late(
@@ -332,7 +341,8 @@ def test_a_session_closes_to_the_microsecond(topic, warehouse, schedule, micros,
 
 
 def test_a_batch_reads_and_rewrites_only_its_own_hours(spark, topic, warehouse, tmp_path):
-    spots, lines = FolderTopic(spark, str(tmp_path / "spots")), TextFolder(spark, str(tmp_path / "in"))
+    spots = FolderTopic(spark, str(tmp_path / "spots"))
+    lines = TextFolder(spark, str(tmp_path / "in"))
     specs = (RAW_QUOTES, windows.SLIDING_STATISTICS, windows.FEED_SPREADS, late_lines.LINE_SUMMARY)
     raw, sliding, spreads, summary = map(warehouse.table, specs)
     diverted = warehouse.batch_table(late_lines.LATE_LINES)

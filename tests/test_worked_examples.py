@@ -67,7 +67,10 @@ def test_zoned_hourly_summary(check):
 
 def test_summary_period_rollup(check):
     rows = ticks(
-        *[("A", 1, AUTUMN[0])] * 2, ("A", 4, AUTUMN[1]), ("A", 10, utc(2023, 10, 31, 22)), ("A", 0, at())
+        *[("A", 1, AUTUMN[0])] * 2,
+        ("A", 4, AUTUMN[1]),
+        ("A", 10, utc(2023, 10, 31, 22)),
+        ("A", 0, at()),
     )
     expected = [
         ("A", "month", "2023-10", 3, 1, 2, 1, 4),
@@ -92,7 +95,9 @@ def test_hour_status_calendar(check):
 def test_rate_precision_audit(check):
     rates = {"A": ["16777216", "16777217", " 1.6777217e7 ", "0"], "B": ["1e40"], "C": ["1e-50"]}
     rows = ticks(*((code, rate, at()) for code, own in rates.items() for rate in own))
-    expected = [("A", 3, 0, 0, 2, 1, 1 / 16777217), ("B", 1, 1, 0, 1, 1, None), ("C", 1, 0, 1, 1, 1, 1)]
+    expected = [
+        ("A", 3, 0, 0, 2, 1, 1 / 16777217), ("B", 1, 1, 0, 1, 1, None), ("C", 1, 0, 1, 1, 1, 1)
+    ]
     check("rate_precision_audit", "currency", expected, landed_ticks=rows)
 
 
@@ -119,38 +124,58 @@ def test_poll_health(check):
 
 
 def test_topic_offset_audit(check):
-    rows = [(offset, 0, at(minute), None) for offset, minute in [(3, 5), (4, 5), (7, 1), (7, 1), (9, 2)]]
+    rows = [
+        (offset, 0, at(minute), None) for offset, minute in [(3, 5), (4, 5), (7, 1), (7, 1), (9, 2)]
+    ]
     expected = [("snapshot", 0, 3, 9, 4, 1, 3, 2, 2), ("spot", 0, 3, 3, 1, 0, 0, 0, 0)]
     check("topic_offset_audit", "topic", expected, snapshot_messages=rows, spot_messages=rows[:1])
 
 
 def test_feed_reconciliation(check):
     snapshots = delivered((at(59), {"A": "100", "B": 100, "C": "1", "D": "0"}))
-    lines = [(n, 1, at(600), f"{tick},2024-01-05 10:00:00") for n, tick in enumerate(["A,101", "B,102", "D,1"])]
+    lines = [
+        (n, 1, at(600), f"{tick},2024-01-05 10:00:00")
+        for n, tick in enumerate(["A,101", "B,102", "D,1"])
+    ]
     expected = [
         (at(), "A", 100, 101, "agree"),
         (at(), "B", 100, 102, "differ"),
         (at(), "C", 1, None, "snapshot_only"),
         (at(), "D", None, 1, "text_only"),
     ]
-    check("feed_reconciliation", "currency", expected, snapshot_messages=snapshots, tick_lines=lines)
+    check(
+        "feed_reconciliation", "currency", expected, snapshot_messages=snapshots, tick_lines=lines
+    )
 
 
 def test_listing_changes(check):
-    rows = delivered((at(), {"A": "1", "B": "x"}), (at(60), {"A": None}), (at(180), {"B": 2, "C": "", "A": []}))
+    rows = delivered(
+        (at(), {"A": "1", "B": "x"}), (at(60), {"A": None}), (at(180), {"B": 2, "C": "", "A": []})
+    )
     expected = [(at(180), "A", at(), "removed"), (at(180), "C", at(), "added")]
     check("listing_changes", "currency", expected, snapshot_messages=rows)
 
 
 def test_currency_quote_gaps(check):
     end = at(120, microseconds=1)
-    rows = ticks(("A", 1, at()), ("A", 2, at(60)), ("A", 3, at(60)), ("A", "NaN", at(90)), ("A", 4, end))
-    check("currency_quote_gaps", "currency", [("A", at(60), end, 3600.000001, 3, 4)], landed_ticks=rows)
+    rows = ticks(
+        ("A", 1, at()), ("A", 2, at(60)), ("A", 3, at(60)), ("A", "NaN", at(90)), ("A", 4, end)
+    )
+    check(
+        "currency_quote_gaps",
+        "currency",
+        [("A", at(60), end, 3600.000001, 3, 4)],
+        landed_ticks=rows,
+    )
 
 
 def test_code_spelling_variants(check):
-    rows = ticks(*((code, None, at()) for code in ["ab", "AB ", "c", "c", "C", "é", "É", "", " ", "\tAB"]))
-    expected = [("AB ", "AB", 1, True), ("C", "C", 1, False), ("ab", "AB", 1, False), ("c", "C", 2, True)]
+    rows = ticks(
+        *((code, None, at()) for code in ["ab", "AB ", "c", "c", "C", "é", "É", "", " ", "\tAB"])
+    )
+    expected = [
+        ("AB ", "AB", 1, True), ("C", "C", 1, False), ("ab", "AB", 1, False), ("c", "C", 2, True)
+    ]
     check("code_spelling_variants", "currency", expected, landed_ticks=rows)
 
 
@@ -207,7 +232,11 @@ def test_max_drawdown(check):
     series = [*(("A", rate, hour) for hour, rate in enumerate([8, 8, 2, 2, 8])), ("A", 50, 2)]
     series += [("B", 1, 0), ("B", 2, 1), ("C", 2, 0), ("C", 1, 1)]
     rows = [(n, code, rate, at(hours=hour)) for n, (code, rate, hour) in enumerate(series)]
-    expected = [("A", 0.75, at(), at(120), at(240)), ("B", 0, None, None, None), ("C", 0.5, at(), at(60), None)]
+    expected = [
+        ("A", 0.75, at(), at(120), at(240)),
+        ("B", 0, None, None, None),
+        ("C", 0.5, at(), at(60), None),
+    ]
     check("max_drawdown", "currency", expected, raw_rates=rows)
 
 
@@ -219,7 +248,9 @@ def test_market_index(check):
 
 def test_approx_busiest_currencies(check):
     rows = ticks(*((code, None, at()) for code in "A" * 97 + "BBa"))
-    check("approx_busiest_currencies", "currency", [("A", 97, 100), ("B", 2, 100)], landed_ticks=rows)
+    check(
+        "approx_busiest_currencies", "currency", [("A", 97, 100), ("B", 2, 100)], landed_ticks=rows
+    )
 
 
 def test_best_conversion_rates(check):
@@ -259,7 +290,9 @@ def test_return_autoregression(check):
 def test_text_line_rejects(check):
     lines = ["", " ", "currency,rate,ts", "A;1;x", "A,1", "A,1,x,y", "A,1,2024-02-30 01:00:00"]
     rows = [(1, n, at(), line) for n, line in enumerate([*lines, "A,,2024-02-29 01:00:00"])]
-    reasons = ["bad_time", "blank", "header", "too_few_fields", "too_many_fields", "wrong_separator"]
+    reasons = [
+        "bad_time", "blank", "header", "too_few_fields", "too_many_fields", "wrong_separator"
+    ]
     expected = [(DAY, reason, 2 if reason == "blank" else 1, 1) for reason in reasons]
     check("text_line_rejects", "reason", expected, tick_lines=rows)
 
@@ -272,14 +305,28 @@ def test_catch_up_wait_costs(check):
 
 
 def test_replayed_files(check):
-    files = {1: (5, [1, None]), 2: (0, [None, 1]), 3: (0, [1, None]), 4: (9, [1, None, None]), 5: (9, [1, ""])}
+    files = {
+        1: (5, [1, None]),
+        2: (0, [None, 1]),
+        3: (0, [1, None]),
+        4: (9, [1, None, None]),
+        5: (9, [1, ""]),
+    }
     rows = ticks(
-        *(("A", rate, at(), NOON, file, at(minute)) for file, (minute, rates) in files.items() for rate in rates)
+        *(
+            ("A", rate, at(), NOON, file, at(minute))
+            for file, (minute, rates) in files.items()
+            for rate in rates
+        )
     )
     check("replayed_files", "file_id", [(1, 2, 2), (3, 2, 2)], landed_ticks=rows)
 
 
 def test_repeated_quotes(check):
-    quotes = [("A", 1, at())] * 2 + [("B", 1, at()), ("B", 2, at()), ("a", 1, at())] + [("C", 1, None)] * 2
+    quotes = [("A", 1, at())] * 2 + [("B", 1, at()), ("B", 2, at()), ("a", 1, at())] + [
+        ("C", 1, None)
+    ] * 2
     expected = [("A", at(), 2, 0, 1, 1, "duplicate"), ("B", at(), 2, 2, 1, 2, "conflict")]
-    check("repeated_quotes", "currency", expected, raw_rates=[(n, *q) for n, q in enumerate(quotes)])
+    check(
+        "repeated_quotes", "currency", expected, raw_rates=[(n, *q) for n, q in enumerate(quotes)]
+    )

@@ -91,7 +91,7 @@ DATABASE = (
 
 
 def message_clock(default: str, flag: str = "--clock") -> Option:
-    return option(flag, "what times a message's ticks", choices=("batch", "message"), default=default)
+    return option(flag, "what times the ticks", choices=("batch", "message"), default=default)
 
 
 def schedule_options(interval: str) -> tuple[Option, ...]:
@@ -99,8 +99,8 @@ def schedule_options(interval: str) -> tuple[Option, ...]:
         option("--checkpoint", "checkpoint folder, if not the job's own in the warehouse"),
         option("--interval", "time between batches", default=interval),
         option("--drain", "process what is there and stop", action="store_true"),
-        option("--batch-messages", "most messages in a batch", type=int, default=Intake.batch_messages),
-        option("--batch-bytes", "most bytes of files in a batch", type=int, default=Intake.batch_bytes),
+        option("--batch-messages", "limit of a batch", type=int, default=Intake.batch_messages),
+        option("--batch-bytes", "limit of a batch of files", type=int, default=Intake.batch_bytes),
         option("--max-file-days", "skip older files", type=int, default=Intake.max_file_days),
     )
 

@@ -121,7 +121,10 @@ def go_live(spark: SparkSession, settings: Namespace) -> None:
     warehouse = options.warehouse(spark, settings)
     landing = LandingZone(spark, settings.landing, settings.keyed)
     raw = options.tables(spark, settings).table(RAW_QUOTES, settings.raw_table)
-    jobs = {"": DistinctSnapshots(landing, warehouse, settings.zone), "spot_": SpotIngest(raw, warehouse)}
+    jobs = {
+        "": DistinctSnapshots(landing, warehouse, settings.zone),
+        "spot_": SpotIngest(raw, warehouse),
+    }
     schedule, starters = options.schedule(settings), []
     for prefix, job in jobs.items():
         address, start, clock = (getattr(settings, prefix + n) for n in ("topic", "start", "clock"))
@@ -152,7 +155,8 @@ def watch(spark: SparkSession, settings: Namespace) -> None:
     """Keep closed hours, sliding statistics, quote sessions or distinct messages in a table."""
     spec, start = _LIVE_TABLES[settings.table]
     table = options.warehouse(spark, settings).table(spec)
-    messages, schedule = _messages(spark, settings, spec.name), options.schedule(settings, spec.name)
+    messages = _messages(spark, settings, spec.name)
+    schedule = options.schedule(settings, spec.name)
     start(messages, table, schedule, **options.delay(settings)).awaitTermination()
 
 

@@ -102,7 +102,9 @@ class _Deadband:
 
     def entries(self, exits: pa.Table, bounds: np.ndarray) -> pa.Table:
         """The entry anchor of every block but a day's first, from the days' `exits`."""
-        rates, low, high, block = (exits[name].to_numpy() for name in ("rate", "low", "high", BLOCK))
+        rates, low, high, block = (
+            exits[name].to_numpy() for name in ("rate", "low", "high", BLOCK)
+        )
         block_bounds = np.union1d(bounds, np.flatnonzero(np.diff(block)) + 1)
         next_block = np.repeat(block_bounds[1:], np.diff(block_bounds))
         taken = _followed(self._next_kept(rates, low, high, next_block, bounds), bounds[:-1])
@@ -119,7 +121,12 @@ class _Deadband:
         return quotes.drop_columns("weight").take(kept).append_column("covered", [covered])
 
     def _next_kept(
-        self, rates: np.ndarray, low: np.ndarray, high: np.ndarray, start: np.ndarray, bounds: np.ndarray
+        self,
+        rates: np.ndarray,
+        low: np.ndarray,
+        high: np.ndarray,
+        start: np.ndarray,
+        bounds: np.ndarray,
     ) -> np.ndarray:
         """For each row, the first from its `start` whose `low` or `high` leaves the row's band.
 
@@ -141,11 +148,12 @@ class _Deadband:
 
         found_at = np.full(len(rates), -1)
         for level in range(len(tree)):
-            searching = np.flatnonzero((found_at < 0) & (place >> level & 1))
+            searching = np.flatnonzero((found_at < 0) & ((place >> level) & 1))
             found_at[skip_quiet_nodes(searching, level)] = level
         for level in reversed(range(len(tree))):
             skip_quiet_nodes(np.flatnonzero(found_at > level), level)
-        return np.where(place < np.repeat(bounds[1:], np.diff(bounds)), place, np.arange(len(rates)))
+        group_ends = np.repeat(bounds[1:], np.diff(bounds))
+        return np.where(place < group_ends, place, np.arange(len(rates)))
 
 
 def _followed(links: np.ndarray, starts: np.ndarray) -> np.ndarray:

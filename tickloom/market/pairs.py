@@ -82,7 +82,8 @@ def correlate_returns(
         return pairs if at_least is None else pairs[pairs["correlation"] >= at_least]
 
     columns = "currency_a string, currency_b string, hour_count bigint, correlation double"
-    return _in_tiles(series.frame, series, band_size).groupBy(*TILE).applyInPandas(correlate, columns)
+    tiles = _in_tiles(series.frame, series, band_size).groupBy(*TILE)
+    return tiles.applyInPandas(correlate, columns)
 
 
 def _in_tiles(rows: DataFrame, currencies: Stored, band_size: int, *keys: str) -> DataFrame:

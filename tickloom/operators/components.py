@@ -62,7 +62,9 @@ def connected_groups(
     return join_lookup(labels, groups, [*scope, "label"], key_rows="group_size").drop("label")
 
 
-def _distinct_links(links: DataFrame, scope: Sequence[str], a: str, b: str, rise: Column) -> DataFrame:
+def _distinct_links(
+    links: DataFrame, scope: Sequence[str], a: str, b: str, rise: Column
+) -> DataFrame:
     upward = F.when(F.col(a) <= F.col(b), rise).otherwise(-rise)
     ends = F.least(a, b).alias("a"), F.greatest(a, b).alias("b")
     return links.groupBy(*scope, *ends).agg(F.min(upward).alias("rise"))
@@ -70,13 +72,16 @@ def _distinct_links(links: DataFrame, scope: Sequence[str], a: str, b: str, rise
 
 def _leaders(links: DataFrame, scope: Sequence[str], seed: int) -> DataFrame:
     a, b, node, leader = map(F.col, ("a", "b", "node", "leader"))
-    first = F.least(*(F.struct(F.xxhash64(F.lit(seed), end), end.alias("leader")) for end in (a, b)))
+    first = F.least(
+        *(F.struct(F.xxhash64(F.lit(seed), end), end.alias("leader")) for end in (a, b))
+    )
     height = F.when(node == leader, 0.0).when(node == b, F.col("rise")).otherwise(-F.col("rise"))
     return (
         links.select("*", first.alias("first"), F.explode(F.array(a, b)).alias("node"))
         .withColumn("leader", F.col("first.leader"))
+        .withColumn("height", height)
         .groupBy(*scope, "node")
-        .agg(F.min(F.struct("first", height.alias("height"))).alias("best"), F.count("*").alias("degree"))
+        .agg(F.min(F.struct("first", "height")).alias("best"), F.count("*").alias("degree"))
         .select(*scope, "node", "best.first.leader", "best.height", "degree")
     )
 

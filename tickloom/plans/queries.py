@@ -253,9 +253,9 @@ GROUP BY ALL
 
 def summary_late_file_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the summary of on-time files, then merge in the files that came late."""
+    recorded = read_table(spark, data_dir, "landed_ticks")
     # A recorded id whose rows landed at several times stands for several files.
-    file_id = F.xxhash64("file_id", "landed_at")
-    ticks = with_lateness(read_table(spark, data_dir, "landed_ticks").withColumn("file_id", file_id))
+    ticks = with_lateness(recorded.withColumn("file_id", F.xxhash64("file_id", "landed_at")))
     summary = RevisableSummary(Warehouse.scratch(spark))
     summary.merge_files(ticks.where(~F.col("is_late")))
     summary.merge_files(ticks.where("is_late"))
@@ -319,8 +319,9 @@ expected AS (
 logged AS (SELECT * FROM stored_summary WHERE hour_start < {sql.CURSOR})"""
 
 _ROWS_AGREE = " AND ".join(
-    f"""(s.{name} IS NOT DISTINCT FROM e.{name} OR coalesce(isfinite(s.{name}) AND isfinite(e.{name})
-        AND abs(s.{name}::DOUBLE - e.{name}) <= 1e-9 * greatest(abs(s.{name}), abs(e.{name})), false))"""
+    f"""(s.{name} IS NOT DISTINCT FROM e.{name} OR coalesce(
+        isfinite(s.{name}) AND isfinite(e.{name}) AND abs(s.{name}::DOUBLE - e.{name})
+            <= 1e-9 * greatest(abs(s.{name}), abs(e.{name})), false))"""
     for name in ("average_rate", "min_rate", "max_rate")
 )
 

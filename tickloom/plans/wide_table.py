@@ -52,7 +52,9 @@ def load_wide_table(quotes: DataFrame, wide: Table, zone: str = LOCAL_ZONE) -> N
         raise ValueError(f"quote id {repeated['id']} occurs {repeated['count']} times")
     wide.create()
     wide.recover()
-    quotes = quotes.select("id", "currency", "rate", "ts", F.current_timestamp().alias("insert_date"))
+    quotes = quotes.select(
+        "id", "currency", "rate", "ts", F.current_timestamp().alias("insert_date")
+    )
     if wide.read().isEmpty():
         wide.append_unseen(with_hour_statistics(quotes, zone))
         return

@@ -49,7 +49,8 @@ class Delivery:
 
         self._root = root
         self.first_hour: datetime | None = min(files, default=None)
-        self.rows = rows.withColumn("file", file).repartition(tasks, "file").sortWithinPartitions("file")
+        spread = rows.withColumn("file", file).repartition(tasks, "file")
+        self.rows = spread.sortWithinPartitions("file")
 
     def write_ticks(self, ticks: DataFrame) -> None:
         """Write (file, currency, rate, ts) as JSON lines."""
@@ -61,12 +62,16 @@ class Delivery:
         root = self._root
 
         def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            system, path = locate(root)
+            (system, path), done = locate(root), set()
             for file, parts in groupby(_file_parts(batches), itemgetter(0)):
+                if file in done:
+                    raise RuntimeError(f"the lines of {file} were reordered on their way")
+                done.add(file)
                 write_once(system, f"{path}/{file}", map(itemgetter(1), parts))
             return iter(())
 
-        ended = lines.select("file", F.concat("line_text", F.lit("\n")).cast("binary").alias("line"))
+        line = F.concat("line_text", F.lit("\n")).cast("binary")
+        ended = lines.select("file", line.alias("line"))
         ended.mapInArrow(write, "file string").write.format("noop").mode("append").save()
 
 

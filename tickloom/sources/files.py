@@ -40,7 +40,8 @@ class Intake:
     max_file_days: int = 365_000
 
     def file_reader(self, spark: SparkSession) -> DataStreamReader:
-        reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=f"{self.max_file_days}d")
+        age = f"{self.max_file_days}d"
+        reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=age)
         return reader.option("maxBytesPerTrigger", self.batch_bytes) if self.batch_bytes else reader
 
 

@@ -246,8 +246,8 @@ class JdbcTable(Table):
 def _column_definition(column: StructField, spec: TableSpec, types: Mapping[str, str]) -> str:
     kind = column.dataType.simpleString()
     default = {spec.identity: types["identity"], spec.stamped: types["stamped"]}.get(column.name)
-    parts = (column.name, types.get(kind, kind.upper()), not column.nullable and "NOT NULL", default)
-    return " ".join(filter(None, parts))
+    constraint = None if column.nullable else "NOT NULL"
+    return " ".join(filter(None, (column.name, types.get(kind, kind.upper()), constraint, default)))
 
 
 def _is_duplicate_key(error: Py4JJavaError) -> bool:

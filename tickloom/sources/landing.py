@@ -107,7 +107,9 @@ class LandingZone:
         return self._read("parquet", columns, folders)
 
     @contextmanager
-    def receive(self, rows: DataFrame, size: Column, feed: str, batch_id: int) -> Iterator[Delivery]:
+    def receive(
+        self, rows: DataFrame, size: Column, feed: str, batch_id: int
+    ) -> Iterator[Delivery]:
         """Take in a batch of a feed, whose `rows` have an `hour_start` and `size` bytes each.
 
         Until the block ends well, now or when the batch is repeated, `first_unfinished` shows it.

@@ -20,7 +20,11 @@ class TextFolder:
     """A watched folder. Producers must move finished files into it, not write them in place."""
 
     def __init__(
-        self, spark: SparkSession, path: str, clock: ArrivalClock = "batch", intake: Intake = Intake()
+        self,
+        spark: SparkSession,
+        path: str,
+        clock: ArrivalClock = "batch",
+        intake: Intake = Intake(),
     ):
         self.spark = spark
         self.path = path

@@ -59,7 +59,7 @@ class Topic(ABC):
         if not FileSystem(self.spark, path).exists(f"{path}/_SUCCESS"):
             if start == "earliest":
                 return {}
-            is_due = F.lit(False) if start == "latest" else F.col("sent_at") >= instant_literal(start)
+            is_due = F.lit(start != "latest" and F.col("sent_at") >= instant_literal(start))
             first = F.coalesce(F.min(F.when(is_due, F.col("msg_offset"))), F.max("msg_offset") + 1)
             offsets = self.read().groupBy("msg_partition").agg(first.alias("msg_offset"))
             offsets.repartition(1).write.parquet(path, "append")
@@ -164,7 +164,8 @@ class KafkaTopic(Topic):
 
 def is_from(offsets: Offsets) -> Column:
     """Whether a message lies at or after its partition's offset."""
-    firsts = F.map_from_arrays(*(array_literal(each, "long") for each in (offsets, offsets.values())))
+    partitions, values = (array_literal(each, "long") for each in (offsets, offsets.values()))
+    firsts = F.map_from_arrays(partitions, values)
     return F.coalesce(F.col("msg_offset") >= firsts[F.col("msg_partition")], F.lit(True))
 
 

@@ -59,7 +59,8 @@ class DistinctSnapshots:
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
         """Take a batch of messages that have a `ts`."""
-        offered = store(distinct_messages(rows, "ts"), hours=F.collect_set(hour_label(rows, "sent_at")))
+        hours = F.collect_set(hour_label(rows, "sent_at"))
+        offered = store(distinct_messages(rows, "ts"), hours=hours)
         span = Span.of_hours("sent_at", offered.metrics["hours"])
         if span is None:
             return

@@ -83,7 +83,9 @@ class SpotIngest:
         rows = self._ids.read().join(self._raw.read(), "id")
         return rows.select(*MESSAGE_KEY, "id", "currency", "rate", "ts")
 
-    def start(self, messages: DataFrame, schedule: Schedule, clock: Clock = "batch") -> StreamingQuery:
+    def start(
+        self, messages: DataFrame, schedule: Schedule, clock: Clock = "batch"
+    ) -> StreamingQuery:
         return start_batches(stamped(messages, clock), self.store, schedule)
 
     def store(self, rows: DataFrame, batch: Batch) -> None:

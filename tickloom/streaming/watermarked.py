@@ -72,7 +72,7 @@ def _start(
 
 
 def _lateness_limit(spark: SparkSession, schedule: Schedule, batch: Batch) -> int:
-    """In microseconds, the watermark by which Spark judges a batch: that logged for the last one."""
+    """Spark judges a batch by the watermark logged for the one before; here in microseconds."""
     if not batch.number:
         return 0
     entry = f"{schedule.checkpoint}/offsets/{batch.number - 1}"

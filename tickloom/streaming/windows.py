@@ -31,7 +31,7 @@ CLOSING_DELAY = 10 * MINUTE
 # How long a window that is upserted stays open to corrections. Waiting delays no result.
 CORRECTION_PERIOD = 48 * HOUR
 
-# Watermarks count whole milliseconds. On a clock that runs this much faster, those are microseconds.
+# Watermarks count whole milliseconds. On a clock this much faster, those are microseconds.
 _SESSION_CLOCK_RATE = 1000
 
 _STATISTICS = "tick_count bigint, average_rate double, min_rate float, max_rate float"
