@@ -34,7 +34,7 @@ def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, the one with the least id, of each group linked by 80% of five-word shingles."""
+    """Of each group linked by 80% of five-word shingles, keep one row: that with the least id."""
     return keep_documents(docs, find_near_duplicates(docs, shingle_words=5, percent=80))
 
 
