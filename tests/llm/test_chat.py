@@ -29,7 +29,7 @@ def test_each_reply_is_an_example_with_only_itself_trainable(spark):
 
 def test_control_strings_in_texts_and_roles_survive_the_round_trip(spark):
     draw = random.Random(12)
-    parts = ["\\", "\\b", "\\h", "\\e", "\\c", "#", "### ", "</turn>", "</tu", "rn>", "\n", ": ", "h"]
+    parts = [*"\\#\nh", "\\b", "\\h", "\\e", "\\c", "### ", "</turn>", "</tu", "rn>", ": "]
     noise = ["".join(draw.choices(parts, k=draw.randrange(7))) for _ in range(400)] + ODD_TEXTS
     pairs = [(draw.choice(noise), text) for text in noise]
     rows = [row for n, (r, t) in enumerate(pairs) for row in [(n, 0, r, t), (n, 1, "assistant", t)]]
@@ -51,7 +51,9 @@ def test_a_long_conversation_is_shared_out_without_changing_its_examples(spark,
 
 def test_digests_cover_unanswered_null_tied_and_repeated_turns(spark):
     def row(conv_id, n_turns, all_turns, loss):
-        turns_sha256, loss_sha256 = (hashlib.sha256(x.encode()).hexdigest() for x in (all_turns, loss))
+        turns_sha256, loss_sha256 = (
+            hashlib.sha256(x.encode()).hexdigest() for x in (all_turns, loss)
+        )
         return conv_id, n_turns, turns_sha256, len(loss), loss_sha256
 
     replies = [(1, 5, "assistant", text) for text in ("b", "a", "b")]

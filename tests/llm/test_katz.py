@@ -38,7 +38,9 @@ class PlainKatz:
 
     def shares(self, history):
         seen = self.after[history]
-        kept = {token: n - self.freed[len(history)].take(n, mode="clip") for token, n in seen.items()}
+        kept = {
+            token: n - self.freed[len(history)].take(n, mode="clip") for token, n in seen.items()
+        }
         total = seen.total() + (sum(kept.values()) == seen.total())
         lower = sum(self.probability(history[1:], token) for token in seen) if history else 0
         weight = (1 - sum(kept.values()) / total) / (1 - lower)
@@ -106,5 +108,7 @@ def test_a_spectrum_too_ragged_for_good_turing_still_frees_something():
 def test_empty_tables_and_odd_ids(spark):
     model = fit_katz(documents([]))
     rows = [(None, "a b"), (1, None), (1, None)]
-    assert_rows(model.score(documents(rows)), [(None, 3, 0, 0, 0), (1, 1, 0, 0, 0), (1, 1, 0, 0, 0)])
+    assert_rows(
+        model.score(documents(rows)), [(None, 3, 0, 0, 0), (1, 1, 0, 0, 0), (1, 1, 0, 0, 0)]
+    )
     assert_rows(model.score(documents([])), [])

@@ -33,7 +33,9 @@ def reshared_targets(sizes, shares):
     while True:
         left = {source: share for source, share in shares.items() if source not in targets}
         level = (budget - sum(targets.values())) / sum(left.values())
-        full = {source: 3 * sizes[source] for source in left if level * left[source] > 3 * sizes[source]}
+        full = {
+            source: 3 * sizes[source] for source in left if level * left[source] > 3 * sizes[source]
+        }
         if not full:
             return targets | {source: level * share for source, share in left.items()}
         targets |= full
@@ -52,7 +54,8 @@ def test_every_source_comes_within_a_document_of_its_target(mix):
     targets = reshared_targets(sizes, {"Z": 1, "a": 2, "b": 3, "c": 1, "é": 2, None: 3})
     assert targets["c"] == 3 * sizes["c"] and taken.total() <= sizes.total()
     for row in usage:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert abs(taken[row.source] - row.target) < LONGEST
         assert abs(row.copies - row.target / row.source_size) < 1 and row.copies <= 3
 

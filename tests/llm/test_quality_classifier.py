@@ -27,7 +27,9 @@ def test_unlabelled_documents_are_classified_and_calibrated_despite_wrong_labels
     texts = [*(example(draw, good) for good in truth), *ODD_TEXTS]
     labels = [(n, int(good != (draw.random() < 0.1))) for n, good in enumerate(truth[:1200])]
     docs = documents([*enumerate(texts), (None, texts[0])])
-    model = fit_quality_model(docs, frame([*labels, labels[0], (None, 0), (1, None)], LABEL_COLUMNS))
+    model = fit_quality_model(
+        docs, frame([*labels, labels[0], (None, 0), (1, None)], LABEL_COLUMNS)
+    )
 
     scored = docs.select("doc_id", model.score("text")).orderBy("doc_id")
     anonymous, *scores = np.array([score for _, score in listed(scored)])

@@ -46,7 +46,9 @@ def test_held_out_labels_are_predicted(spark, data_dir):
     labels = column_by_id(data_dir, "labels", "quality")
     rows = queries.quality_scores(spark, data_dir).collect()
     assert all(row.held_out == (fold(row.doc_id, 4) == 2) for row in rows)
-    hits = [row.predicted == labels[row.doc_id] for row in rows if row.held_out and row.doc_id in labels]
+    hits = [
+        row.predicted == labels[row.doc_id] for row in rows if row.held_out and row.doc_id in labels
+    ]
     assert sum(hits) > 0.93 * len(hits)
 
 
@@ -56,7 +58,8 @@ def test_the_language_model_learns_from_nine_tenths_and_scores_all(spark, data_d
     rows = queries.language_model_scores(spark, data_dir).collect()
     assert sorted(row.doc_id for row in rows) == sorted(texts)
     for row in rows:
-        assert (row.held_out, row.train_tokens) == (not fold(row.doc_id, 10), plain.after[()].total())
+        assert row.held_out == (fold(row.doc_id, 10) == 0)
+        assert row.train_tokens == plain.after[()].total()
         found = row.n_tokens, row.n_known, row.base_score, row.score
         assert found == pytest.approx(plain.row(texts[row.doc_id]), rel=1e-9)
     assert sum(row.score - row.base_score for row in rows if row.held_out) > 0
@@ -78,7 +81,9 @@ def test_checksums_of_pieces_match_the_tokenizer(spark, data_dir):
 def test_every_page_is_archived_and_judged(spark, data_dir):
     pages = column_by_id(data_dir, "pages", "html")
     archived = queries.archived_pages(spark, data_dir).drop("record_type", "refers_to")
-    assert_rows(archived, [(n, len((html or "").encode()), sha1(html or "")) for n, html in pages.items()])
+    assert_rows(
+        archived, [(n, len((html or "").encode()), sha1(html or "")) for n, html in pages.items()]
+    )
     assert_rows(queries.url_verdicts(spark, data_dir).select("page_id"), zip(pages))
 
 

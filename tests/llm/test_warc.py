@@ -72,11 +72,14 @@ def test_ranges_are_coalesced_within_a_file_a_gap_and_a_size():
     places = [("a", 0), ("a", 10), ("a", 25), ("a", 35), ("a", 51), ("b", 61)]
     entries = [{"file": file, "offset": offset, "length": 10} for file, offset in places]
     groups = coalesce_ranges(entries, gap_bytes=5, request_bytes=40)
-    assert [[each["offset"] for each in group] for group in groups] == [[0, 10, 25], [35], [51], [61]]
+    offsets = [[each["offset"] for each in group] for group in groups]
+    assert offsets == [[0, 10, 25], [35], [51], [61]]
 
 
 def test_equal_payloads_revisit_the_largest_page(spark, tmp_path, no_broadcasts):
-    rows = [(1, "u", "é"), (3, "v", "é"), (3, "v", "é"), (2, None, "é"), (4, "w", None), (5, "x", "")]
+    rows = [
+        (1, "u", "é"), (3, "v", "é"), (3, "v", "é"), (2, None, "é"), (4, "w", None), (5, "x", "")
+    ]
     pq.write_table(arrow_table([*rows, (6, "y", "own")], PAGE_COLUMNS), tmp_path / "pages.parquet")
     expected = [
         *((page_id, 2, sha1("é"), "revisit", 3) for page_id in (1, 2)),

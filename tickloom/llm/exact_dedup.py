@@ -103,7 +103,7 @@ def _chunked(
 
 
 def _recipes(chunked: DataFrame) -> DataFrame:
-    """Add `recipe`. A chunk's identifier is its fingerprint and, if that is ambiguous, a variant."""
+    """Add `recipe`. A chunk's identifier is its fingerprint and, where needed, a variant."""
     pairs = F.arrays_zip(F.col("fingerprints").alias("fingerprint"), F.col("chunks").alias("chunk"))
     placed = chunked.select("row_id", F.posexplode(pairs)).select("row_id", "pos", "col.*")
     variants = _ambiguous_chunks(chunked, placed)

@@ -37,14 +37,14 @@ def hilbert_keys(points: np.ndarray, bits: int) -> np.ndarray:
     for level in range(bits - 1, 0, -1):
         below = (1 << level) - 1
         for axis in axes:
-            is_set = axis >> level & 1
-            swapped = (axes[0] ^ axis) & below * (1 - is_set)
-            axes[0] ^= swapped | below * is_set
+            is_set = (axis >> level) & 1
+            swapped = (axes[0] ^ axis) & (below * (1 - is_set))
+            axes[0] ^= swapped | (below * is_set)
             axis ^= swapped
 
     keys, parity = np.zeros(len(points), np.int64), np.zeros(len(points), np.int64)
     for level in range(bits - 1, -1, -1):
         for axis in axes:
-            parity ^= axis >> level & 1
-            keys = keys << 1 | parity
+            parity ^= (axis >> level) & 1
+            keys = (keys << 1) | parity
     return keys

@@ -33,9 +33,10 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     counts = np.maximum(words.counts - width + 1, words.counts > 0)
     shingles = scramble(hashes[ranges(words.bounds[:-1] + numbers * (width - 1), counts)])
     prefixes = numbers.astype(np.uint64) << _SHINGLE_BITS
-    ordered = np.sort(np.repeat(prefixes, counts) | shingles >> 64 - _SHINGLE_BITS)
+    ordered = np.sort(np.repeat(prefixes, counts) | (shingles >> (64 - _SHINGLE_BITS)))
     distinct = ordered[run_starts(ordered)]
-    return distinct & 2**_SHINGLE_BITS - 1, np.append(distinct.searchsorted(prefixes), len(distinct))
+    bounds = np.append(distinct.searchsorted(prefixes), len(distinct))
+    return distinct & (2**_SHINGLE_BITS - 1), bounds
 
 
 def set_digests(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -79,7 +80,7 @@ class HammingIndex:
         permuted, starts = np.empty_like(values), bounds[filled]
         for row, factor in zip(minima, factors.astype(np.uint32)):
             row[filled] = np.minimum.reduceat(np.multiply(values, factor, out=permuted), starts)
-        return (scramble(minima.T) >> 64 - self.bits).astype(np.uint16, order="C")
+        return (scramble(minima.T) >> (64 - self.bits)).astype(np.uint16, order="C")
 
     def read(self, column: pa.Array) -> np.ndarray:
         return unpack(column, np.uint16)[0].reshape(-1, self.symbols)
@@ -90,7 +91,8 @@ class HammingIndex:
         terms = scramble(signatures + places).reshape(-1, self.chunks, self.chunk_symbols)
         whole = terms.sum(axis=2)
         blanks = combinations(range(self.chunk_symbols), self.errors)
-        return np.hstack([whole - terms[:, :, blank].sum(axis=2) for blank in blanks]).view(np.int64)
+        keys = [whole - terms[:, :, blank].sum(axis=2) for blank in blanks]
+        return np.hstack(keys).view(np.int64)
 
     def close_pairs(
         self, left: np.ndarray, right: np.ndarray, starts: np.ndarray, counts: np.ndarray

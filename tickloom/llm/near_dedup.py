@@ -21,7 +21,7 @@ from tickloom.llm.selection import text_hash
 from tickloom.llm.workspace import keep, workspace
 from tickloom.operators.components import component_labels
 from tickloom.operators.lookup import join_lookup
-from tickloom.scratch import materialize, store
+from tickloom.scratch import Stored, materialize, store
 
 
 def find_near_duplicates(
@@ -48,20 +48,10 @@ def find_near_duplicates(
         sets = store(_with_shingles(candidates, texts, shingle_words, index))
         labels = component_labels(confirm_links(sets, members, index, percent))
 
-        grouped = (
-            join_lookup(nodes.select("node", "digest", "doc_id", "docs"), labels, ["node"], "left")
-            .where("label IS NOT NULL OR docs > 1")
-            .withColumn("label", F.coalesce("label", "node"))
-        )
-        firsts = grouped.groupBy("label").agg(
-            F.min("doc_id").alias("first_id"), F.count("*").alias("nodes")
-        )
-        of_sets = join_lookup(grouped, firsts, ["label"], key_rows="nodes")
+        firsts = _first_documents(nodes, labels.select("node", "label"))
         component_id = F.coalesce("first_id", "doc_id")
         return keep(
-            join_lookup(
-                sketches, of_sets.select("digest", "first_id", "docs"), ["digest"], "left", key_rows="docs"
-            ).select(
+            join_lookup(sketches, firsts, ["digest"], "left", key_rows="docs").select(
                 "doc_id",
                 "n_shingles",
                 component_id.alias("component_id"),
@@ -123,13 +113,28 @@ def _with_shingles(
     def shingle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
             shingles, bounds = shingle_sets(batch["text"], shingle_words)
+            sets = pa.ListArray.from_arrays(bounds.astype(np.int32), shingles.view(np.int64))
             yield pa.record_batch({
                 **{name: batch[name] for name in carried},
                 "signature": pack(index.signatures(shingles, bounds), np.arange(len(bounds))),
-                "shingles": pa.ListArray.from_arrays(bounds.astype(np.int32), shingles.view(np.int64)),
+                "shingles": sets,
             })
 
     identity = ["doc_id", "text_hash"]
     wanted = join_lookup(texts, candidates.select(*identity, *carried), identity)
     columns = "node long, hub long, buckets long, signature binary, shingles array<long>"
     return wanted.select(*carried, "text").dropDuplicates(["node"]).mapInArrow(shingle, columns)
+
+
+def _first_documents(nodes: DataFrame, labels: Stored) -> DataFrame:
+    """(digest, docs, first_id) for each set whose group has more than one document."""
+    grouped = (
+        join_lookup(nodes.select("node", "digest", "doc_id", "docs"), labels, ["node"], "left")
+        .where("label IS NOT NULL OR docs > 1")
+        .withColumn("label", F.coalesce("label", "node"))
+    )
+    groups = grouped.groupBy("label").agg(
+        F.min("doc_id").alias("first_id"), F.count("*").alias("nodes")
+    )
+    named = join_lookup(grouped, groups, ["label"], key_rows="nodes")
+    return named.select("digest", "docs", "first_id")

@@ -92,10 +92,11 @@ def _place_in_cells(sets: Stored, percent: int) -> DataFrame:
         union = F.col("size") + F.array_size("hub_shingles") - F.col("shared")
         return F.when(100 * F.col("shared") >= least_percent * union, F.col("hub"))
 
+    shared = F.array_size(F.array_intersect("shingles", "hub_shingles")).cast("long")
     compared = materialize(
         join_lookup(sets.frame, hubs, ["hub"], "left", key_rows="count")
         .withColumn("size", F.array_size("shingles").cast("long"))
-        .withColumn("shared", once(F.size(F.array_intersect("shingles", "hub_shingles")).cast("long")))
+        .withColumn("shared", once(shared))
         .withColumn("label", F.coalesce(hub_from(percent), "node"))
         .withColumn("home", F.coalesce(hub_from(min(percent, _HOME_PERCENT)), "node"))
         .drop("hub_shingles", "count")
@@ -109,7 +110,8 @@ def _place_in_cells(sets: Stored, percent: int) -> DataFrame:
         loose.alias("loose"), linked.alias("linked"), F.count("*").alias("nodes")
     )
     draw = F.xxhash64("node")
-    slot = F.when(is_loose, F.pmod(draw, "loose")).otherwise(F.col("loose") + F.pmod(draw, "linked"))
+    linked_slot = F.col("loose") + F.pmod(draw, "linked")
+    slot = F.when(is_loose, F.pmod(draw, "loose")).otherwise(linked_slot)
     return (
         join_lookup(compared, homes, ["home"], key_rows="nodes")
         .withColumns({"slot": slot, "slots": F.col("loose") + F.col("linked")})

@@ -102,9 +102,9 @@ def fit_quality_model(
             flat = FourierMap.draw(ones, ones, 1, seed)
             return QualityModel(flat, np.zeros(1), 1.0, np.ones(1), np.ones(1))
 
-        base_rate = examples.metrics["base_rate"]
+        base_rate, centre = examples.metrics["base_rate"], np.array(examples.metrics["centre"])
         scales = bandwidth * np.maximum(examples.metrics["deviation"], _MIN_DEVIATION)
-        features = FourierMap.draw(np.array(examples.metrics["centre"]), scales, feature_count, seed)
+        features = FourierMap.draw(centre, scales, feature_count, seed)
         by_fold = _normal_equations(examples.frame, features, base_rate, folds)
         total = by_fold.sum(axis=0)
         unseen = np.array([_solve(total - own, ridge) for own in by_fold])

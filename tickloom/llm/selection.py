@@ -33,7 +33,9 @@ def repeat_documents(
     return _apply(docs, decisions, F.sum("copies"), identity)
 
 
-def _apply(docs: DataFrame, decisions: DataFrame, total: Column, identity: Sequence[str]) -> DataFrame:
+def _apply(
+    docs: DataFrame, decisions: DataFrame, total: Column, identity: Sequence[str]
+) -> DataFrame:
     keys = [*identity, "text_hash"]
     totals = decisions.groupBy(*keys).agg(total.alias("times"), F.count("*").alias("rows"))
     changes = store(totals.where("times != rows"), repeats=F.count_if(F.col("rows") > 1))
@@ -44,4 +46,5 @@ def _apply(docs: DataFrame, decisions: DataFrame, total: Column, identity: Seque
     if changes.metrics["repeats"]:
         chosen = chosen.unionByName(marked.where("rows > 1").dropDuplicates(keys))
     times = F.coalesce("times", F.lit(1))
-    return chosen.where(times > 0).select("doc", F.explode(F.sequence(F.lit(1), times))).select("doc.*")
+    repeated = chosen.where(times > 0).select("doc", F.explode(F.sequence(F.lit(1), times)))
+    return repeated.select("doc.*")

@@ -16,8 +16,8 @@ NEAR_DUPLICATE_GROUPS_SQL = f"""
 WITH RECURSIVE
 shingles AS (
     SELECT DISTINCT doc_id,
-           unnest([array_to_string(words[n:n + 3], ' ') FOR n IN range(1, greatest(len(words) - 2, 2))])
-               AS shingle
+           unnest([array_to_string(words[n:n + 3], ' ')
+                   FOR n IN range(1, greatest(len(words) - 2, 2))]) AS shingle
     FROM (SELECT doc_id, {_WORDS} AS words FROM documents) WHERE len(words) > 0),
 sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles
@@ -29,7 +29,8 @@ links AS (
     HAVING 100 * count(*) >= 80 * (a.n_shingles + b.n_shingles - count(*))),
 reached AS (
     SELECT doc_id, doc_id AS other FROM documents
-    UNION SELECT reached.doc_id, links.other FROM reached JOIN links ON reached.other = links.doc_id)
+    UNION
+    SELECT reached.doc_id, links.other FROM reached JOIN links ON reached.other = links.doc_id)
 SELECT doc_id, n_shingles, min(other) AS component_id, doc_id = min(other) AS kept
 FROM reached JOIN sizes USING (doc_id) GROUP BY doc_id, n_shingles
 """
@@ -41,7 +42,8 @@ WITH vectors AS (
 scores AS (
     SELECT a.vec_id AS query_id, b.vec_id, list_inner_product(a.vector, b.vector)::BIGINT AS score
     FROM vectors a JOIN vectors b ON a.vec_id != b.vec_id WHERE a.vec_id % 20 = 0)
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+SELECT query_id,
+       (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
        vec_id, score
 FROM scores QUALIFY rank <= 20
 """

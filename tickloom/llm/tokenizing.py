@@ -108,8 +108,9 @@ class WordEncoder(Encoder):
         data, starts = words.data.tobytes(), words.starts[example[new]]
         spans = zip(starts.tolist(), (starts + words.lengths[example[new]]).tolist())
         ids, counts = self._spell([data[start:end] for start, end in spans])
+        pool_starts = bounds_of(counts)[:-1] + len(self._pool)
         self._hashes = np.insert(self._hashes, places[new], hashes[new])
-        self._starts = np.insert(self._starts, places[new], bounds_of(counts)[:-1] + len(self._pool))
+        self._starts = np.insert(self._starts, places[new], pool_starts)
         self._counts = np.insert(self._counts, places[new], counts)
         self._pool = np.concatenate([self._pool, *ids])
 

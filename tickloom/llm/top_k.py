@@ -78,7 +78,8 @@ def exact_top_k(
             _with_tiles(side.frame, axis, grid).repartition(tasks, "tile").groupBy("tile")
             for axis, side in enumerate(sides)
         )
-        columns = f"row_id long, query_id long, vec_id long, score {'long' if integral else 'double'}"
+        score_type = "long" if integral else "double"
+        columns = f"row_id long, query_id long, vec_id long, score {score_type}"
         best_first = Window.partitionBy("row_id").orderBy(F.desc("score"), "vec_id")
         return keep(
             asking.cogroup(offered)

@@ -188,7 +188,8 @@ def _identify(page: Row, sha256: str, date: str) -> tuple[str, str]:
 
 def _encode_page(page: Row, date: str, level: int) -> tuple[Row, bytes]:
     record_id, url = _identify(page, page["sha256"], date)
-    kind, digest = REVISIT if page["original"] else RESPONSE, base64.b32encode(page["sha1"]).decode()
+    kind = REVISIT if page["original"] else RESPONSE
+    digest = base64.b32encode(page["sha1"]).decode()
     fields = {
         "WARC-Type": kind,
         "WARC-Record-ID": record_id,

@@ -47,8 +47,8 @@ class Words:
         data, text_bounds = unpack(spaced, np.uint8)
         inside = (data != 32) & (data - np.uint8(9) > 4)
         edges = np.flatnonzero(np.diff(inside, prepend=False))
-        starts = edges[::2].copy()
-        return cls(data, text_bounds, starts, edges[1::2] - starts, starts.searchsorted(text_bounds))
+        starts, lengths = edges[::2].copy(), edges[1::2] - edges[::2]
+        return cls(data, text_bounds, starts, lengths, starts.searchsorted(text_bounds))
 
     @property
     def counts(self) -> np.ndarray:
