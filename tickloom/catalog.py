@@ -5,6 +5,7 @@ from __future__ import annotations
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,9 +16,12 @@ _PACKAGES = ("plans", "streaming", "quality", "market", "graph", "models")
 
 def named_queries() -> dict[str, Query]:
     modules = (import_module(f"tickloom.{package}.queries") for package in _PACKAGES)
+    return {name: query for module in modules for name, query in queries_of(module).items()}
+
+
+def queries_of(module: ModuleType) -> dict[str, Query]:
     return {
         name: function
-        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
