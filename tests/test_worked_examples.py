@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from datetime import date, datetime
+from unittest.mock import ANY
 
 import pytest
 
@@ -330,3 +331,39 @@ def test_repeated_quotes(check):
     check(
         "repeated_quotes", "currency", expected, raw_rates=[(n, *q) for n, q in enumerate(quotes)]
     )
+
+
+def test_backfill_live_handover(check):
+    before, launch = utc(2024, 1, 4, 13, 59), utc(2024, 1, 4, 14)
+    twice = b'{"A": "1", "A": null}'
+    snapshots = [(1, 0, before, twice), *[(2, 0, launch, twice)] * 2, (3, 0, before, b'{"B": 1}')]
+    # These partitions have nothing from the launch on, so all of them is backlog.
+    snapshots += [(9, 1, before, twice)]
+    spots = delivered((before, spot("A", "1")), (before, spot("A", "NaN")))
+    expected = [
+        ("snapshot", "A", 4, 2, before, ANY),
+        ("snapshot", "B", 0, 1, None, ANY),
+        ("spot", "A", 1, 0, before, None),
+    ]
+    feeds = {"snapshot_messages": snapshots, "spot_messages": spots}
+    check("backfill_live_handover", "topic currency", expected, **feeds)
+
+
+def test_summary_drift_check(check):
+    landed = [(1, "NaN"), (2, "NaN"), (3, "1"), (4, "1"), (5, "1"), (9, "1")]
+    lines = [(n, 1, f"2024/1/5/{n}", f'{{"currency":"A","rate":"{rate}"}}') for n, rate in landed]
+    values = {1: [math.nan] * 3, 2: [None] * 3, 3: [1 + 9e-10, 1, 1], 4: [1 + 2e-9, 1, 1]}
+    stored = [
+        (datetime(2024, 1, 5, n), "A", *values.get(n, [7, 7, 7])) for n in (
+            1, 2, 3, 4, 6, 7, 7, 8, 9
+        )
+    ]
+    faults = {2: (0, 0, 1), 4: (0, 0, 1), 5: (1, 0, 0), 6: (0, 0, 1), 7: (0, 1, 0)}
+    check(
+        "summary_drift_check",
+        "hour_start",
+        [(datetime(2024, 1, 5, n), *counts) for n, counts in faults.items()],
+        archived_json=[*lines, (6, 1, "2024/1/5/6", "")],
+        stored_summary=stored,
+        process_log=[(datetime(2024, 1, 5, 9, 59),)],
+    )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,20 +22,23 @@ def join_lookup(
     keys: Sequence[str],
     how: str = "inner",
     broadcast_bytes: int | None = None,
-    key_rows: str | None = None,
+    key_rows: str | Literal[1] | None = None,
 ) -> DataFrame:
     """Join `rows` to `lookup`, which has at most one row per key. Null keys match each other.
 
     The lookup is measured first. Up to `broadcast_bytes` it is broadcast and `rows` are not
     shuffled. Beyond that there is one salted join, which spreads each busy key over a number of
     tasks in proportion to its rows. A lookup that was aggregated from `rows` should name its
-    count column in `key_rows`; without it, the keys of `rows` are counted in a pass of their own.
+    count column in `key_rows`, and 1 says that `rows` have no key twice. Without either, the keys
+    of `rows` are counted in a pass of their own.
 
     `how` is "inner", "left", "left_semi" or "left_anti".
     """
     stored = lookup if isinstance(lookup, Stored) else store(lookup)
     if fits_broadcast(stored, broadcast_bytes):
         return _join(rows, F.broadcast(stored.frame), keys, how)
+    if key_rows == 1:
+        return _join(rows, stored.frame.hint("merge"), keys, how)
 
     if key_rows:
         counts = stored.frame.select(*keys, F.col(key_rows).alias(_LANES))

@@ -19,8 +19,15 @@ from tickloom.operators.lookup import join_lookup
 from tickloom.operators.median import median_rates
 from tickloom.operators.ordered import Blocks
 from tickloom.operators.runs import equal_rate_runs
-from tickloom.operators.statistics import latest_rate, rate_statistics, tick_order
+from tickloom.operators.statistics import (
+    latest_rate,
+    merged_statistics,
+    partial_statistics,
+    tick_count,
+    tick_order,
+)
 from tickloom.operators.ticks import usable_quotes, usable_ticks
+from tickloom.scratch import materialize
 from tickloom.sources.folders import BatchTable
 from tickloom.sources.tables import TableSpec
 
@@ -76,10 +83,22 @@ def flag_spikes(ticks: DataFrame, max_ratio: float = 1.25) -> DataFrame:
 
 def summarize_without_spikes(ticks: DataFrame, quarantine: BatchTable, load: str) -> DataFrame:
     """Quarantine the spikes as batch `load`, and return hourly statistics of the other ticks."""
-    flagged, is_spike = flag_spikes(ticks), F.col("is_spike")
-    quarantine.write(flagged.where(is_spike), load)
-    return flagged.groupBy(utc_hour("ts").alias("hour_start"), "currency").agg(
-        F.count_if(~is_spike).alias("kept_count"),
-        F.count_if(is_spike).alias("spike_count"),
-        *rate_statistics(F.when(~is_spike, F.col("rate"))),
+    is_spike, spike = F.col("is_spike"), F.col("spike")
+    own_row = F.when(is_spike, F.struct(*SPIKES.schema.names)).alias("spike")
+    # One pass serves both results: each distinct spike is a group beside that of the kept ticks.
+    tallies = materialize(
+        flag_spikes(ticks)
+        .groupBy(utc_hour("ts").alias("hour_start"), "currency", own_row)
+        .agg(tick_count(), *partial_statistics(F.when(~is_spike, F.col("rate"))))
+    )
+    copies = F.explode(F.sequence(F.lit(1), "tick_count"))
+    quarantine.write(tallies.where(spike.isNotNull()).select("spike.*", copies), load)
+    return (
+        tallies.groupBy("hour_start", "currency")
+        .agg(
+            F.sum(F.nvl2(spike, F.lit(0), "tick_count")).alias("kept_count"),
+            F.sum(F.nvl2(spike, "tick_count", F.lit(0))).alias("spike_count"),
+            *merged_statistics(),
+        )
+        .drop("rate_count", "rate_sum")
     )

@@ -51,20 +51,14 @@ class Topic(ABC):
         return self.stream(self.pin(start, checkpoint))
 
     def pin(self, start: Start, checkpoint: str) -> Offsets:
-        """The offsets that `start` stood for when it was first asked with this `checkpoint`.
-
-        A time stands for each partition's first message from then on, or else for its end.
-        """
+        """The offsets that `start` stood for when it was first asked with this `checkpoint`."""
         path = f"{checkpoint}/start_offsets"
         if not FileSystem(self.spark, path).exists(f"{path}/_SUCCESS"):
             if start == "earliest":
                 return {}
-            is_due = F.lit(start != "latest" and F.col("sent_at") >= instant_literal(start))
-            first = F.coalesce(F.min(F.when(is_due, F.col("msg_offset"))), F.max("msg_offset") + 1)
-            offsets = self.read().groupBy("msg_partition").agg(first.alias("msg_offset"))
-            offsets.repartition(1).write.parquet(path, "append")
+            first_offsets(self.read(), start).repartition(1).write.parquet(path, "append")
         stored = self.spark.read.schema("msg_partition bigint, msg_offset bigint").parquet(path)
-        return dict(stored.collect())
+        return dict(sorted(stored.collect()))
 
     @abstractmethod
     def send(self, messages: DataFrame) -> None:
@@ -162,6 +156,13 @@ class KafkaTopic(Topic):
         return from_kafka(source.option("maxOffsetsPerTrigger", self._intake.batch_messages).load())
 
 
+def first_offsets(messages: DataFrame, start: Literal["latest"] | datetime) -> DataFrame:
+    """(msg_partition, msg_offset): the first message from the time `start` on, or else the end."""
+    is_due = F.lit(False) if start == "latest" else F.col("sent_at") >= instant_literal(start)
+    first = F.coalesce(F.min(F.when(is_due, F.col("msg_offset"))), F.max("msg_offset") + 1)
+    return messages.groupBy("msg_partition").agg(first.alias("msg_offset"))
+
+
 def is_from(offsets: Offsets) -> Column:
     """Whether a message lies at or after its partition's offset."""
     partitions, values = (array_literal(each, "long") for each in (offsets, offsets.values()))

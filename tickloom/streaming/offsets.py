@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -48,14 +49,23 @@ def start_offsets(messages: DataFrame, start: Start) -> DataFrame:
 
 
 class DistinctSnapshots:
-    """Lands each snapshot once, however often it is delivered, and tracks each partition."""
+    """Lands each snapshot once, however often it is delivered.
 
-    def __init__(self, landing: LandingZone, warehouse: Warehouse, zone: str = LOCAL_ZONE):
+    `on_landed` gets each batch's new messages with their `tick_count`, again if it is repeated.
+    """
+
+    def __init__(
+        self,
+        landing: LandingZone,
+        warehouse: Warehouse,
+        zone: str = LOCAL_ZONE,
+        on_landed: Callable[[DataFrame, Batch], None] | None = None,
+    ):
         self._landing = landing
         self._zone = zone
+        self._on_landed = on_landed
         self._read = warehouse.table(READ_MESSAGES)
         self._tickless = warehouse.batch_table(TICKLESS_MESSAGES)
-        self.positions = warehouse.table(POSITIONS)
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
         """Take a batch of messages that have a `ts`."""
@@ -68,24 +78,10 @@ class DistinctSnapshots:
         unread = offered.frame.join(read_before, MESSAGE_KEY, "left_anti")
         with landed_snapshots(unread, self._landing, batch, self._zone) as messages:
             self._tickless.write(messages.where("tick_count = 0"), batch.name)
-            self._advance(messages, batch)
+            if self._on_landed:
+                self._on_landed(messages, batch)
             self._read.append_new(messages.withColumn("batch_name", F.lit(batch.name)), span)
 
-    def _advance(self, messages: DataFrame, batch: Batch) -> None:
-        progress = messages.groupBy("msg_partition").agg(
-            F.min("msg_offset").alias("start_offset"),
-            (F.max("msg_offset") + 1).alias("next_offset"),
-            F.count("*").alias("message_count"),
-            F.sum("tick_count").alias("tick_count"),
-        )
-        totals = [
-            F.min("start_offset").alias("start_offset"),
-            F.max("next_offset").alias("next_offset"),
-            F.sum("message_count").alias("message_count"),
-            F.sum("tick_count").alias("tick_count"),
-        ]
-        add_batch(self.positions, progress, batch, totals)
-
 
 class OffsetIngest:
     """Lands a topic's snapshots from `start` on, and keeps the position reached in a table."""
@@ -102,8 +98,8 @@ class OffsetIngest:
         self._topic = topic
         self._start = start
         self._clock = clock
-        self._snapshots = DistinctSnapshots(landing, warehouse, zone)
-        self._positions = self._snapshots.positions
+        self._snapshots = DistinctSnapshots(landing, warehouse, zone, self._advance)
+        self._positions = warehouse.table(POSITIONS)
 
     def positions(self) -> DataFrame:
         """Per partition: where reading began, where it resumes, and what it has landed."""
@@ -135,3 +131,18 @@ class OffsetIngest:
         found = start_offsets(rows, "earliest" if self._start == "latest" else self._start)
         starts = found.join(pinned, "msg_partition", "left_anti").unionByName(pinned)
         return join_lookup(rows, starts, ["msg_partition"]).where("msg_offset >= start_offset")
+
+    def _advance(self, messages: DataFrame, batch: Batch) -> None:
+        progress = messages.groupBy("msg_partition").agg(
+            F.min("msg_offset").alias("start_offset"),
+            (F.max("msg_offset") + 1).alias("next_offset"),
+            F.count("*").alias("message_count"),
+            F.sum("tick_count").alias("tick_count"),
+        )
+        totals = [
+            F.min("start_offset").alias("start_offset"),
+            F.max("next_offset").alias("next_offset"),
+            F.sum("message_count").alias("message_count"),
+            F.sum("tick_count").alias("tick_count"),
+        ]
+        add_batch(self._positions, progress, batch, totals)

@@ -18,10 +18,10 @@ from tickloom.sources.folders import Warehouse
 from tickloom.sources.landing import LandingZone
 from tickloom.sources.recording import read_table
 from tickloom.sources.tables import Span
-from tickloom.sources.topics import FolderTopic, Start, is_from
+from tickloom.sources.topics import FolderTopic, Start, first_offsets, is_from
 from tickloom.streaming import alerts, dedup, ingest, late_lines, latest, windows
 from tickloom.streaming.handover import Handover
-from tickloom.streaming.offsets import DistinctSnapshots, OffsetIngest, start_offsets
+from tickloom.streaming.offsets import DistinctSnapshots, OffsetIngest
 from tickloom.streaming.replay import Feed, TextFileFeed, replay
 from tickloom.streaming.runner import Schedule, run_together
 from tickloom.streaming.spot_ingest import RAW_QUOTES, SpotIngest
@@ -144,7 +144,7 @@ def backfill_live_handover(
     stores = {"snapshot": DistinctSnapshots(landing, work), "spot": SpotIngest(raw, work)}
     topics = {name: FolderTopic(spark, work.path(f"{name}_topic")) for name in stores}
     recorded = {name: read_table(spark, data_dir, f"{name}_messages") for name in stores}
-    firsts = {name: dict(start_offsets(rows, launch).collect()) for name, rows in recorded.items()}
+    firsts = {name: dict(first_offsets(rows, launch).collect()) for name, rows in recorded.items()}
 
     # The jobs are launched on the backlog alone, and started again when the rest has arrived.
     for has_arrived in (False, True):
