@@ -44,7 +44,7 @@ def find_near_duplicates(
         sketches = materialize(_sketches(texts, shingle_words, index))
         nodes = materialize(_distinct_sets(sketches))
         members = materialize(_shared_buckets(nodes, index))
-        candidates = join_lookup(nodes, find_hubs(members), ["node"])
+        candidates = join_lookup(nodes, find_hubs(members), ["node"], key_rows=1)
         sets = store(_with_shingles(candidates, texts, shingle_words, index))
         labels = component_labels(confirm_links(sets, members, index, percent))
 
@@ -121,7 +121,8 @@ def _with_shingles(
             })
 
     identity = ["doc_id", "text_hash"]
-    wanted = join_lookup(texts, candidates.select(*identity, *carried), identity)
+    chosen = candidates.select(*identity, *carried, "docs")
+    wanted = join_lookup(texts, chosen, identity, key_rows="docs")
     columns = "node long, hub long, buckets long, signature binary, shingles array<long>"
     return wanted.select(*carried, "text").dropDuplicates(["node"]).mapInArrow(shingle, columns)
 
@@ -129,7 +130,7 @@ def _with_shingles(
 def _first_documents(nodes: DataFrame, labels: Stored) -> DataFrame:
     """(digest, docs, first_id) for each set whose group has more than one document."""
     grouped = (
-        join_lookup(nodes.select("node", "digest", "doc_id", "docs"), labels, ["node"], "left")
+        join_lookup(nodes, labels, ["node"], "left", key_rows=1)
         .where("label IS NOT NULL OR docs > 1")
         .withColumn("label", F.coalesce("label", "node"))
     )

@@ -84,7 +84,7 @@ def confirm_links(sets: Stored, members: DataFrame, index: HammingIndex, percent
 def _place_in_cells(sets: Stored, percent: int) -> DataFrame:
     """Add `home`, `cell` and `label`: the hub if the set is linked to it, else the node itself."""
     followers = sets.frame.where("node != hub").groupBy(F.col("hub").alias("node")).count()
-    hubs = join_lookup(sets.frame, followers, ["node"]).select(
+    hubs = join_lookup(sets.frame, followers, ["node"], key_rows=1).select(
         F.col("node").alias("hub"), F.col("shingles").alias("hub_shingles"), "count"
     )
 

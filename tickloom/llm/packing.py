@@ -110,7 +110,7 @@ def _on_laps(tokens: DataFrame) -> DataFrame:
     copies = join_lookup(tokens.select(*same, "row_id"), repeated, same, key_rows="count")
     laps = copies.select("row_id", ((number - 1) % _LAPS).alias("lap")).where("lap > 0")
     key = F.col("key") + F.coalesce("lap", F.lit(0)) * KEY_COUNT
-    return join_lookup(tokens, laps, ["row_id"], "left").withColumn("key", key)
+    return join_lookup(tokens, laps, ["row_id"], "left", key_rows=1).withColumn("key", key)
 
 
 def _pieces(docs: pa.RecordBatch, id_type: np.dtype, sequence_length: int) -> pa.RecordBatch:
