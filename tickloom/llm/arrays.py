@@ -66,11 +66,26 @@ def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return distinct[order], places.take(coded.indices.to_numpy())
 
 
+def read_cells(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """The `length` bytes from each start, as a row of 64-bit cells that is padded with zeros."""
+    padded = np.concatenate((data, np.zeros(8, np.uint8)))
+    windows = np.ndarray(len(data), "<u8", padded, strides=(1,))
+    cells = np.column_stack([windows[skip:][starts] for skip in range(0, length, 8)])
+    cells[:, -1] &= 2 ** (8 * (length % 8 or 8)) - 1
+    return cells
+
+
+def leading_bytes(cells: np.ndarray, length: int) -> np.ndarray:
+    """The first `length` bytes of each row of cells as one opaque value; undoes `read_cells`."""
+    cells = np.ascontiguousarray(cells)
+    return np.ndarray(len(cells), f"V{length}", cells, strides=cells.strides[:1]).copy()
+
+
 def pack(values: np.ndarray, bounds: np.ndarray | None = None) -> pa.Array:
     """A binary column with the raw bytes of each run of `values`; one run without `bounds`."""
     bounds = np.array([0, len(values)]) if bounds is None else bounds
     offsets = bounds.astype(np.int64) * values.itemsize * int(np.prod(values.shape[1:]))
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values).ravel())]
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values.ravel().view(np.uint8))]
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
 
 

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import pack
@@ -40,6 +40,7 @@ from tickloom.llm.vocabulary import (
     Runs,
     Vocabulary,
     as_list,
+    training_tokens,
     word_blocks,
 )
 from tickloom.llm.workspace import bulk_writes
@@ -110,28 +111,34 @@ class KatzModel:
         other. Other columns are ignored, and an empty table gives no rows.
         """
         with bulk_writes(docs.sparkSession):
-            blocks = word_blocks(docs)
-            pending = self.vocabulary.encode(blocks, history=len(self.levels) - 1)
+            blocks = word_blocks(docs, is_training=False)
+            corpus = self.vocabulary.encode(blocks, history=len(self.levels) - 1)
             blocks.discard()
-            scored = self._back_off(pending, blocks.metrics["tokens"], len(self.levels))
+            return self.score_encoded(corpus, blocks.metrics["tokens"])
+
+    def score_encoded(self, corpus: Stored, tokens: int) -> DataFrame:
+        """Like `score`, for that many `tokens` as the vocabulary encodes them. They are used up."""
+        scored = self._back_off(corpus, tokens, len(self.levels))
         return scored.frame.select(F.inline(F.arrays_zip(*_PER_DOCUMENT, "score")))
 
     def _back_off(self, pending: Stored, tokens: int, n: int) -> Stored:
         """Score the pending tokens whose n-gram was seen, and pass the rest to the order below."""
         level, order, width = self.levels[n - 1], len(self.levels), self.vocabulary.id_bytes
-        discounts, unknown = level.discounts, level.histories[_LOG_WEIGHT] if n == 1 else 0.0
+        discounts = level.discounts
+        unknown = 10 ** level.histories[_LOG_WEIGHT] if n == 1 else 1.0
 
         def grams(count: int, skip: int = 0) -> KeysOf:
             return lambda block: Runs.read(block, width, order - 1).grams(count, skip)
 
-        def add_scores(block: Block, counts: Values, totals: Values, log_weights: Values) -> pa.Table:
-            runs, seen = Runs.read(block, width, order - 1), counts > 0
-            shares = np.divide(counts - discounts.of(counts), totals, np.ones(len(seen)), where=seen)
-            logs = np.log10(shares) + log_weights + unknown * ~seen
-            scores = np.bincount(runs.token_docs(), logs, len(block["doc_id"][0])).astype(float)
-            before = block["score"][0].values.to_numpy() if n < order else 0
+        def add_scores(block: Block, counts: Values, totals: Values, weights: Values) -> pa.Table:
+            runs, unseen = Runs.read(block, width, order - 1), counts == 0
+            kept = counts - discounts.of(counts)
+            logs = np.log10(np.divide(kept, totals, np.full(len(kept), unknown), where=~unseen))
+            scores = runs.doc_sums(logs + weights, len(block["doc_id"][0]))
+            if n < order:
+                scores += block["score"][0].values.to_numpy()
             carried = {name: block[name] for name in ("block", *_PER_DOCUMENT)}
-            return pa.table(carried | {"score": as_list(before + scores)} | runs.only(~seen).columns())
+            return pa.table(carried | {"score": as_list(scores)} | runs.only(unseen).columns())
 
         asks = [
             Ask(level.counts, 0, grams(n)),
@@ -152,25 +159,38 @@ def fit_katz(docs: DataFrame, order: int = 2, discount_limit: int = 5) -> KatzMo
     so that no token is ever impossible. After an empty table every token is unknown, and certain.
     """
     with bulk_writes(docs.sparkSession):
-        blocks = word_blocks(docs)
-        vocabulary = Vocabulary.count(blocks)
-        corpus = vocabulary.encode(blocks, history=order - 1)
-        blocks.discard()
-        tables = [_count(corpus.frame, vocabulary, n, order) for n in range(1, order + 1)]
-        corpus.discard()
-
-        levels: list[Level] = []
-        for counts in tables:
-            spectrum = _spectrum(counts, discount_limit + 2)
-            discounts = Discounts.good_turing(spectrum)
-            if levels:
-                histories = _histories(counts, discounts, levels[-1], vocabulary)
-            else:
-                freed = spectrum @ discounts.of(np.arange(len(spectrum)))
-                total = vocabulary.tokens + (not freed)
-                histories = (total, math.log10((freed or 1) / total))
-            levels.append(Level(counts, discounts, histories))
-    return KatzModel(vocabulary, levels)
+        model, corpus = _fit(word_blocks(docs, is_training=True), order, discount_limit)
+    corpus.discard()
+    return model
+
+
+def fit_and_score(
+    docs: DataFrame, is_training: Column, order: int = 2, discount_limit: int = 5
+) -> tuple[KatzModel, DataFrame]:
+    """`fit_katz` on some of `docs` and the scores of all, with one pass over their texts."""
+    with bulk_writes(docs.sparkSession):
+        blocks = word_blocks(docs, is_training)
+        model, corpus = _fit(blocks, order, discount_limit)
+        return model, model.score_encoded(corpus, blocks.metrics["tokens"])
+
+
+def _fit(blocks: Stored, order: int, discount_limit: int) -> tuple[KatzModel, Stored]:
+    vocabulary = Vocabulary.count(blocks)
+    corpus = vocabulary.encode(blocks, history=order - 1)
+    blocks.discard()
+    levels: list[Level] = []
+    for n in range(1, order + 1):
+        counts = _count(corpus.frame, vocabulary, n, order)
+        spectrum = _spectrum(counts, discount_limit + 2)
+        discounts = Discounts.good_turing(spectrum)
+        if levels:
+            histories = _histories(counts, discounts, levels[-1], vocabulary)
+        else:
+            freed = spectrum @ discounts.of(np.arange(len(spectrum)))
+            total = vocabulary.tokens + (not freed)
+            histories = (total, math.log10((freed or 1) / total))
+        levels.append(Level(counts, discounts, histories))
+    return KatzModel(vocabulary, levels), corpus
 
 
 def _count(corpus: DataFrame, vocabulary: Vocabulary, n: int, order: int) -> ShardedTable:
@@ -178,7 +198,7 @@ def _count(corpus: DataFrame, vocabulary: Vocabulary, n: int, order: int) -> Sha
     layout = Layout(vocabulary.table.layout.shards, n * width)
 
     def count_grams(block: Block) -> pa.Table:
-        grams = Runs.read(block, width, order - 1).grams(n)
+        grams = Runs.read(block, width, order - 1).grams(n).compress(training_tokens(block), axis=0)
         return layout.partial_sums(grams, np.ones((len(grams), 1)))
 
     if n == 1:
@@ -193,7 +213,7 @@ def _spectrum(counts: ShardedTable, length: int) -> np.ndarray:
     layout = counts.layout
 
     def tally(shard: Block) -> pa.Table:
-        capped = np.minimum(layout.entries(shard)[1].ravel(), length).astype(np.int64)
+        capped = np.minimum(layout.values(shard).ravel(), length).astype(np.int64)
         return pa.table({"spectrum": as_list(np.bincount(capped, minlength=length))})
 
     partial = map_blocks(counts.rows, tally, "spectrum array<long>")
@@ -209,12 +229,12 @@ def _histories(
     summed = Layout(grams.shards, grams.key_bytes - width, columns=3)
 
     def by_history(shard: Block, shorter: np.ndarray) -> pa.Table:
-        keys, own = grams.entries(shard)
+        own = grams.values(shard)
         values = np.column_stack([own, discounts.of(own), shorter - lower_discounts.of(shorter)])
-        return summed.partial_sums(keys[:, :-width], values)
+        return summed.partial_sums(grams.keys(shard, drop=width), values)
 
     def weigh(shard: Block, lower_totals: Values) -> pa.Table:
-        totals, freed, covered = summed.entries(shard)[1].T
+        totals, freed, covered = summed.values(shard).T
         totals, freed = totals + (freed == 0), freed + (freed == 0)
         weights = freed / totals * lower_totals / (lower_totals - covered)
         values = pack(np.column_stack([totals, np.log10(weights)]))
@@ -224,11 +244,11 @@ def _histories(
         blocks = rows.withColumnRenamed("shard", "block")
         return look_up(blocks, vocabulary.tokens, [ask], finish, ENTRY_COLUMNS)
 
-    shorter_counts = Ask(lower.counts, 0, lambda shard: grams.keys(shard)[:, width:])
+    shorter_counts = Ask(lower.counts, 0, lambda shard: grams.keys(shard, skip=width))
     partial = for_shards(counts.rows, shorter_counts, by_history)
     sums = store(total_sums(partial.frame, summed))
     partial.discard()
-    shorter_totals = lower.ask_history(_TOTAL, lambda shard: summed.keys(shard)[:, width:])
+    shorter_totals = lower.ask_history(_TOTAL, lambda shard: summed.keys(shard, skip=width))
     weighed = for_shards(sums.frame, shorter_totals, weigh)
     sums.discard()
     return ShardedTable(weighed.frame, Layout(summed.shards, summed.key_bytes, columns=2))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.chat import expand_assistant_turns, parse_turns, trainable_text
 from tickloom.llm.exact_dedup import find_exact_duplicates
-from tickloom.llm.katz import fit_katz
+from tickloom.llm.katz import fit_and_score
 from tickloom.llm.mixing import Mix, mix_sources
 from tickloom.llm.near_dedup import find_near_duplicates
 from tickloom.llm.packing import pack_documents
@@ -91,8 +91,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log10 probability of each document under a bigram model of nine tenths of them."""
     docs, held_out = read_table(spark, data_dir, "documents"), _fold(10) == 0
-    model = fit_katz(docs.where(~held_out), order=2)
-    return model.score(docs).select(
+    model, scores = fit_and_score(docs, is_training=~held_out, order=2)
+    return scores.select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

@@ -4,8 +4,8 @@ A Spark row per token would cost more than all other work together. Here a block
 each shard one row, holding the block's distinct keys that hash to that shard. A frequent key thus
 travels once per block, and no task sees more than one block or one shard at a time.
 
-Keys are the rows of a byte matrix. Up to eight bytes they are compared exactly, and beyond that
-by a 64-bit hash. Values are rows of doubles.
+Keys are rows of 64-bit cells, of which only the used bytes travel. Up to eight bytes they are
+compared exactly, and beyond that by a 64-bit hash. Values are rows of doubles.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tickloom.llm.arrays import pack, run_starts, scramble, unpack
+from tickloom.llm.arrays import leading_bytes, pack, read_cells, run_starts, scramble, unpack
 from tickloom.scratch import Stored, read_together, store
 
 KEYS_PER_SHARD = 1_000_000
@@ -53,18 +53,10 @@ class SortedKeys:
         sums = [np.bincount(self.places, column, len(self.keys)) for column in values.T]
         return np.column_stack(sums).astype(float, copy=False)
 
-    def by_shard(self, shards: int) -> tuple[np.ndarray, np.ndarray]:
-        """The shards that get any key, and the bounds of their keys."""
-        shard = ((self.hashes >> 32) * shards >> 32).view(np.int64)
-        firsts = np.flatnonzero(run_starts(shard))
-        return shard[firsts], np.append(firsts, len(shard))
-
 
 def key_hashes(keys: np.ndarray) -> np.ndarray:
-    cells = np.zeros((len(keys), math.ceil(keys.shape[1] / 8)), "<u8")
-    cells.view(np.uint8)[:, : keys.shape[1]] = keys
-    hashes = scramble(cells[:, 0])
-    for cell in cells.T[1:]:
+    hashes = scramble(keys[:, 0])
+    for cell in keys.T[1:]:
         hashes = scramble(hashes + cell)
     return hashes
 
@@ -77,19 +69,27 @@ class Layout:
     key_bytes: int
     columns: int = 1
 
-    def entries(self, rows: Block) -> tuple[np.ndarray, np.ndarray]:
-        """The keys and values in rows of `ENTRY_COLUMNS`."""
-        return self.keys(rows), unpack(rows["values"], float)[0].reshape(-1, self.columns)
+    def values(self, rows: Block) -> np.ndarray:
+        return unpack(rows["values"], float)[0].reshape(-1, self.columns)
+
+    def keys(self, rows: Block, skip: int = 0, drop: int = 0) -> np.ndarray:
+        """The keys, less their first `skip` and last `drop` bytes."""
+        data, _ = unpack(rows["keys"], np.uint8)
+        starts = np.arange(skip, len(data), self.key_bytes)
+        return read_cells(data, starts, self.key_bytes - skip - drop)
 
-    def keys(self, rows: Block) -> np.ndarray:
-        return unpack(rows["keys"], np.uint8)[0].reshape(-1, self.key_bytes)
+    def addressed(self, distinct: SortedKeys) -> tuple[dict[str, pa.Array], np.ndarray]:
+        """The columns `shard` and `keys` for each shard that gets any key, and their bounds."""
+        shard = ((distinct.hashes >> 32) * self.shards >> 32).view(np.int64)
+        bounds = np.append(np.flatnonzero(run_starts(shard)), len(shard))
+        keys = pack(leading_bytes(distinct.keys, self.key_bytes), bounds)
+        return {"shard": pa.array(shard[bounds[:-1]]), "keys": keys}, bounds
 
     def partial_sums(self, keys: np.ndarray, values: np.ndarray) -> pa.Table:
         """`values` summed by key, as one row of `ENTRY_COLUMNS` per shard."""
         distinct = SortedKeys(keys)
-        shards, bounds = distinct.by_shard(self.shards)
-        sums = pack(distinct.sums(values), bounds)
-        return pa.table({"shard": shards, "keys": pack(distinct.keys, bounds), "values": sums})
+        columns, bounds = self.addressed(distinct)
+        return pa.table(columns | {"values": pack(distinct.sums(values), bounds)})
 
 
 @dataclass(frozen=True)
@@ -124,7 +124,7 @@ def total_sums(partial_sums: DataFrame, layout: Layout) -> DataFrame:
     """Add up the `Layout.partial_sums` of all blocks into the rows of a table."""
 
     def add(rows: pa.Table) -> pa.Table:
-        return layout.partial_sums(*layout.entries(rows))
+        return layout.partial_sums(layout.keys(rows), layout.values(rows))
 
     return partial_sums.groupBy("shard").applyInArrow(add, ENTRY_COLUMNS)
 
@@ -172,19 +172,16 @@ def _replies(blocks: DataFrame, key_count: int, ask: Ask, number: int) -> DataFr
     copies = math.ceil(key_count / (layout.shards * 2 * KEYS_PER_SHARD)) or 1
 
     def questions(block: Block) -> pa.Table:
-        distinct = SortedKeys(keys_of(block))
-        shards, bounds = distinct.by_shard(layout.shards)
-        sender = np.full(len(shards), block["block"][0].as_py())
+        columns, bounds = layout.addressed(SortedKeys(keys_of(block)))
+        sender = np.full(len(bounds) - 1, block["block"][0].as_py())
         copy = (scramble(sender.view(np.uint64)) % copies).view(np.int64)
-        keys = pack(distinct.keys, bounds)
-        return pa.table({"shard": shards, "copy": copy, "block": sender, "keys": keys})
+        return pa.table(columns | {"copy": copy, "block": sender})
 
     def answer(mail: pa.Table, shard: pa.Table) -> pa.Table:
-        keys, values = layout.entries(shard)
-        held, wanted = key_hashes(keys), key_hashes(layout.keys(mail))
+        held, wanted = key_hashes(layout.keys(shard)), key_hashes(layout.keys(mail))
         places = held.searchsorted(wanted)
         places[np.append(held, np.uint64(0))[places] != wanted] = len(held)
-        found = np.vstack([values, np.zeros(layout.columns)])[:, column][places]
+        found = np.vstack([layout.values(shard), np.zeros(layout.columns)])[:, column][places]
         bounds = unpack(mail["keys"], np.uint8)[1] // layout.key_bytes
         return pa.table({
             "block": mail["block"],
@@ -193,7 +190,7 @@ def _replies(blocks: DataFrame, key_count: int, ask: Ask, number: int) -> DataFr
             "values": pack(found, bounds),
         })
 
-    asking = map_blocks(blocks, questions, "shard long, copy long, block long, keys binary")
+    asking = map_blocks(blocks, questions, "shard long, keys binary, copy long, block long")
     holding = ask.table.rows.selectExpr("*", f"explode(sequence(0L, {copies - 1})) AS copy")
     by_shard = asking.groupBy("shard", "copy").cogroup(holding.groupBy("shard", "copy"))
     return by_shard.applyInArrow(answer, "block long, shard long, ask long, values binary")

@@ -8,11 +8,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.arrays import bounds_of, factorize, pack, ranges, run_sums, small_slices, unpack
+from tickloom.llm.arrays import (
+    bounds_of,
+    leading_bytes,
+    pack,
+    ranges,
+    read_cells,
+    run_sums,
+    small_slices,
+    unpack,
+)
 from tickloom.llm.sharded import (
     ENTRY_COLUMNS,
     KEYS_PER_SHARD,
@@ -35,6 +43,7 @@ DOCUMENT_COLUMNS = (
 )
 RUN_COLUMNS = "ids binary, run_lengths binary, run_docs binary"
 
+_FLAGS = "is_training array<boolean>"
 _END_HASH = 0
 _BLOCK_BYTES = 8 * 1024 * 1024
 
@@ -43,7 +52,7 @@ _BLOCK_BYTES = 8 * 1024 * 1024
 class Runs:
     """Stretches of tokens, each belonging to a document and preceded by `history` further tokens.
 
-    `ids` has one row of little-endian bytes per token.
+    `ids` are opaque values of just enough bytes for the vocabulary.
     """
 
     ids: np.ndarray
@@ -54,32 +63,34 @@ class Runs:
     @classmethod
     def read(cls, block: Block, id_bytes: int, history: int) -> Runs:
         lengths, docs = (unpack(block[name], np.int64)[0] for name in ("run_lengths", "run_docs"))
-        return cls(unpack(block["ids"], np.uint8)[0].reshape(-1, id_bytes), lengths, docs, history)
+        return cls(unpack(block["ids"], f"V{id_bytes}")[0], lengths, docs, history)
 
     def columns(self) -> dict[str, pa.Array]:
         return {"ids": pack(self.ids), "run_lengths": pack(self.lengths), "run_docs": pack(self.docs)}
 
     def grams(self, count: int, skip: int = 0) -> np.ndarray:
-        """For each token, the bytes of the `count` tokens that end `skip` tokens before it."""
-        width = self.ids.shape[1]
-        if not len(self.lengths):
-            return np.empty((0, count * width), np.uint8)
-        begins = bounds_of(self.lengths + self.history)[:-1] + self.history - skip - count + 1
-        windows = sliding_window_view(self.ids.ravel(), count * width)[::width]
-        return windows[ranges(begins, self.lengths)]
+        """For each token, the key of the `count` tokens that end `skip` tokens before it."""
+        width = self.ids.itemsize
+        starts = (self._positions() - (skip + count - 1)) * width
+        return read_cells(self.ids.view(np.uint8), starts, count * width)
 
-    def token_docs(self) -> np.ndarray:
-        return np.repeat(self.docs, self.lengths)
+    def doc_sums(self, values: np.ndarray, doc_count: int) -> np.ndarray:
+        """The sum of a value per token for each document."""
+        of_runs = run_sums(values, bounds_of(self.lengths), float)
+        return np.bincount(self.docs, of_runs, doc_count).astype(float)
 
     def only(self, chosen: np.ndarray) -> Runs:
         """The `chosen` tokens, each as a run of its own."""
-        ids = self.grams(self.history + 1)[chosen].reshape(-1, self.ids.shape[1])
-        docs = self.token_docs()[chosen]
-        return Runs(ids, np.ones_like(docs), docs, self.history)
+        ids = self.ids.take(self._positions()[chosen][:, None] + np.arange(-self.history, 1))
+        docs = np.repeat(self.docs, self.lengths)[chosen]
+        return Runs(ids.ravel(), np.ones_like(docs), docs, self.history)
+
+    def _positions(self) -> np.ndarray:
+        return ranges(bounds_of(self.lengths + self.history)[:-1] + self.history, self.lengths)
 
 
-def word_blocks(docs: DataFrame) -> Stored:
-    """Split (doc_id, text) rows into blocks of about a million tokens; the metric is `tokens`.
+def word_blocks(docs: DataFrame, is_training: Column | bool) -> Stored:
+    """Split (doc_id, text) rows into blocks of about a million tokens, and count those.
 
     Tokens are the words, with A to Z in lower case, and then one end mark. A block lists the
     64-bit hashes of its distinct tokens and, for each token, its place in that list.
@@ -89,19 +100,26 @@ def word_blocks(docs: DataFrame) -> Stored:
         for batch in batches:
             for part in small_slices(batch["text"], _BLOCK_BYTES):
                 words = Words.of(batch["text"][part], lower=True)
-                hashes, places = factorize(np.insert(words.hashes(), words.bounds[1:], _END_HASH))
+                hashes = np.insert(words.hashes(), words.bounds[1:], _END_HASH)
+                coded = pa.array(hashes).dictionary_encode()
                 yield pa.record_batch({
                     "doc_id": as_list(batch["doc_id"][part]),
                     "n_tokens": as_list(words.counts + 1),
-                    "keys": pack(hashes),
-                    "places": pack(places.astype(np.uint32)),
+                    "is_training": as_list(batch["is_training"][part]),
+                    "keys": pack(coded.dictionary.to_numpy()),
+                    "places": pack(coded.indices.to_numpy()),
                 })
 
-    blocks = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        split, "doc_id array<long>, n_tokens array<long>, keys binary, places binary"
+    flag = F.coalesce(F.lit(is_training), F.lit(False)).alias("is_training")
+    blocks = docs.select(F.col("doc_id").cast("long"), "text", flag).mapInArrow(
+        split, f"doc_id array<long>, n_tokens array<long>, {_FLAGS}, keys binary, places binary"
+    )
+    in_training = F.zip_with("n_tokens", "is_training", lambda count, flag: count * flag.cast("int"))
+    return store(
+        blocks.withColumn("block", F.monotonically_increasing_id()),
+        tokens=_grand_total(F.col("n_tokens")),
+        training_tokens=_grand_total(in_training),
     )
-    tokens = F.coalesce(F.sum(F.shiftright(F.octet_length("places"), 2)), F.lit(0))
-    return store(blocks.withColumn("block", F.monotonically_increasing_id()), tokens=tokens)
 
 
 @dataclass(frozen=True)
@@ -115,17 +133,18 @@ class Vocabulary:
 
     @classmethod
     def count(cls, blocks: Stored) -> Vocabulary:
-        """Gather the vocabulary of `word_blocks`."""
-        tokens = blocks.metrics["tokens"]
+        """Gather the vocabulary of the training documents in `word_blocks`."""
+        tokens = blocks.metrics["training_tokens"]
         cores = blocks.frame.sparkSession.sparkContext.defaultParallelism
         layout = Layout(max(math.ceil(tokens / KEYS_PER_SHARD), cores), key_bytes=8)
 
         def count_words(block: Block) -> pa.Table:
-            counts = np.bincount(unpack(block["places"], np.uint32)[0])
-            return layout.partial_sums(layout.keys(block), counts[:, None])
+            counts = np.bincount(unpack(block["places"], np.uint32)[0][training_tokens(block)])
+            seen = np.flatnonzero(counts)
+            return layout.partial_sums(layout.keys(block)[seen], counts[seen, None])
 
         def number(shard: Block) -> pa.Table:
-            _, counts = layout.entries(shard)
+            counts = layout.values(shard)
             ids = np.arange(len(counts)) * layout.shards + shard["shard"][0].as_py() + _FIRST_WORD_ID
             values = pack(np.column_stack([counts, ids]))
             return pa.table({"shard": shard["shard"], "keys": shard["keys"], "values": values})
@@ -147,8 +166,8 @@ class Vocabulary:
         own = self.table.layout
 
         def rekey(shard: Block) -> pa.Table:
-            _, values = own.entries(shard)
-            return layout.partial_sums(_id_bytes(values[:, 1], layout.key_bytes), values[:, :1])
+            values = own.values(shard)
+            return layout.partial_sums(values[:, 1:].astype(np.uint64), values[:, :1])
 
         return map_blocks(self.table.rows, rekey, ENTRY_COLUMNS)
 
@@ -166,23 +185,31 @@ class Vocabulary:
             lengths = block["n_tokens"][0].values.to_numpy()
             bounds, base = bounds_of(lengths), np.log10((counts + smoothing) / total)
             started = np.insert(places, np.repeat(bounds[:-1], history), len(ids))
-            stream = _id_bytes(np.append(ids, START_ID), width).take(started, axis=0)
+            stream = leading_bytes(np.append(ids, START_ID).astype("<u8"), width).take(started)
             return pa.table({
                 **{name: block[name] for name in ("block", "doc_id", "n_tokens")},
                 "n_known": as_list(run_sums((counts > 0)[places], bounds)),
                 "base_score": as_list(run_sums(base[places], bounds, float)),
                 **Runs(stream, lengths, np.arange(len(lengths)), history).columns(),
+                "is_training": block["is_training"],
             })
 
         asks = [Ask(self.table, slice(None), layout.keys)]
-        columns = f"{DOCUMENT_COLUMNS}, {RUN_COLUMNS}"
+        columns = f"{DOCUMENT_COLUMNS}, {RUN_COLUMNS}, {_FLAGS}"
         return look_up(blocks.frame, blocks.metrics["tokens"], asks, rewrite, columns)
 
 
+def training_tokens(block: Block) -> np.ndarray:
+    """Whether each token of a block belongs to a training document."""
+    flags, lengths = (np.asarray(block[name][0].values) for name in ("is_training", "n_tokens"))
+    return np.repeat(flags, lengths)
+
+
 def as_list(values: np.ndarray | pa.Array) -> pa.Array:
     """A list column with `values` as its only row."""
     return pa.ListArray.from_arrays([0, len(values)], values)
 
 
-def _id_bytes(ids: np.ndarray, width: int) -> np.ndarray:
-    return np.ascontiguousarray(ids.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width])
+def _grand_total(counts: Column) -> Column:
+    zero = F.lit(0).cast("long")
+    return F.coalesce(F.sum(F.aggregate(counts, zero, lambda total, count: total + count)), zero)
