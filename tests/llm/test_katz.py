@@ -7,11 +7,13 @@ from functools import cache
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows, listed
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words_of
 from tickloom.llm import sharded
-from tickloom.llm.katz import Discounts, fit_katz
+from tickloom.llm.katz import Discounts, fit_and_score, fit_katz
+from tickloom.llm.katz_files import load_model, save_model
 
 START, END = " start", " end"
 
@@ -84,6 +86,17 @@ def test_scores_equal_the_textbook_model(spark, monkeypatch, order):
     assert katz > base
 
 
+def test_scores_are_the_same_from_a_saved_model_and_through_relays(spark, tmp_path, monkeypatch):
+    docs = documents((n, phrases(random.Random(n), 50)) for n in range(30))
+    model, scores = fit_and_score(docs, is_training=F.col("doc_id") < 20)
+    save_model(model, str(tmp_path))
+    assert_rows(load_model(spark, str(tmp_path)).score(docs), listed(scores))
+
+    monkeypatch.setattr(sharded, "_DIRECT_SHARDS", 1)
+    _, relayed = fit_and_score(docs, is_training=F.col("doc_id") < 20)
+    np.testing.assert_allclose(sorted(listed(relayed)), sorted(listed(scores)), rtol=1e-12)
+
+
 def test_probabilities_after_any_history_add_up_to_one():
     draw = random.Random(6)
     plain = PlainKatz([*(phrases(draw, 60) for _ in range(40)), *["always this"] * 9], order=3)

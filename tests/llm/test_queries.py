@@ -15,6 +15,7 @@ from tests.llm.corpus import tokenizer_file, words_of
 from tests.llm.test_katz import PlainKatz
 from tests.llm.test_warc import sha1
 from tickloom.llm import queries, statements
+from tickloom.llm.__main__ import main
 
 STATEMENTS = {
     queries.exact_duplicate_groups: statements.EXACT_DUPLICATE_GROUPS_SQL,
@@ -87,7 +88,8 @@ def test_every_page_is_archived_and_judged(spark, data_dir):
     assert_rows(queries.url_verdicts(spark, data_dir).select("page_id"), zip(pages))
 
 
-def test_every_document_is_measured_for_the_mix(spark, data_dir):
+def test_every_document_is_measured_for_the_mix(spark, data_dir, tmp_path):
     texts = column_by_id(data_dir, "documents", "text")
-    sizes = queries.source_mix(spark, data_dir).select("doc_id", "size")
+    main(["source_mix", "--data", data_dir, "--output", str(tmp_path / "mix")])
+    sizes = spark.read.parquet(str(tmp_path / "mix")).select("doc_id", "size")
     assert_rows(sizes, [(doc_id, len(words_of(text))) for doc_id, text in texts.items()])

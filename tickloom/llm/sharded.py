@@ -2,7 +2,9 @@
 
 A Spark row per token would cost more than all other work together. Here a block of input sends
 each shard one row, holding the block's distinct keys that hash to that shard. A frequent key thus
-travels once per block, and no task sees more than one block or one shard at a time.
+travels once per block, and no task sees more than one block or one shard at a time. Where there are
+so many shards that such rows would be nearly empty, they go to ranges of shards first, and relays
+pool the keys of many blocks before passing them on.
 
 Keys are rows of 64-bit cells, of which only the used bytes travel. Up to eight bytes they are
 compared exactly, and beyond that by a 64-bit hash. Values are rows of doubles.
@@ -12,19 +14,22 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import leading_bytes, pack, read_cells, run_starts, scramble, unpack
 from tickloom.scratch import Stored, read_together, store
 
 KEYS_PER_SHARD = 1_000_000
+_DIRECT_SHARDS = 32_768
 
 ENTRY_COLUMNS = "shard long, keys binary, values binary"
+_REPLY_COLUMNS = "block long, shard long, ask long, values binary"
 
 # One row of a DataFrame, in either of the forms in which Spark hands it over.
 Block = pa.RecordBatch | pa.Table
@@ -69,6 +74,12 @@ class Layout:
     key_bytes: int
     columns: int = 1
 
+    @property
+    def first_hop(self) -> Layout:
+        """What blocks address: the shards themselves, or ranges of them that have relays."""
+        is_direct = self.shards <= _DIRECT_SHARDS
+        return self if is_direct else replace(self, shards=math.isqrt(self.shards))
+
     def values(self, rows: Block) -> np.ndarray:
         return unpack(rows["values"], float)[0].reshape(-1, self.columns)
 
@@ -86,6 +97,10 @@ class Layout:
         return {"shard": pa.array(shard[bounds[:-1]]), "keys": keys}, bounds
 
     def partial_sums(self, keys: np.ndarray, values: np.ndarray) -> pa.Table:
+        """A block's part of `total_sums`."""
+        return self.first_hop.sums(keys, values)
+
+    def sums(self, keys: np.ndarray, values: np.ndarray) -> pa.Table:
         """`values` summed by key, as one row of `ENTRY_COLUMNS` per shard."""
         distinct = SortedKeys(keys)
         columns, bounds = self.addressed(distinct)
@@ -107,6 +122,7 @@ class Ask:
     table: ShardedTable
     column: int | slice
     keys_of: KeysOf
+    from_relays: bool = False
 
 
 def map_blocks(blocks: DataFrame, function: Callable[[Block], pa.Table], columns: str) -> DataFrame:
@@ -124,8 +140,12 @@ def total_sums(partial_sums: DataFrame, layout: Layout) -> DataFrame:
     """Add up the `Layout.partial_sums` of all blocks into the rows of a table."""
 
     def add(rows: pa.Table) -> pa.Table:
-        return layout.partial_sums(layout.keys(rows), layout.values(rows))
+        return layout.sums(layout.keys(rows), layout.values(rows))
 
+    if layout.first_hop != layout:
+        relay = F.spark_partition_id() % (layout.shards // layout.first_hop.shards)
+        at_relays = partial_sums.withColumn("relay", relay).groupBy("shard", "relay")
+        partial_sums = at_relays.applyInArrow(add, ENTRY_COLUMNS)
     return partial_sums.groupBy("shard").applyInArrow(add, ENTRY_COLUMNS)
 
 
@@ -144,7 +164,7 @@ def look_up(
     asked = {n: ask for n, ask in enumerate(asks) if isinstance(ask, Ask)}
     if not asked:
         return store(map_blocks(blocks, lambda block: finish(block, *asks), columns))
-    replies = [store(_replies(blocks, key_count, ask, n)) for n, ask in asked.items()]
+    replies = [_replies(blocks, key_count, ask, n) for n, ask in asked.items()]
     recipes = {n: (ask.keys_of, _value_shape(ask)) for n, ask in asked.items()}
     constants = [None if n in asked else ask for n, ask in enumerate(asks)]
 
@@ -166,22 +186,19 @@ def _value_shape(ask: Ask) -> tuple[int, ...]:
     return np.shape(range(ask.table.layout.columns)[ask.column])
 
 
-def _replies(blocks: DataFrame, key_count: int, ask: Ask, number: int) -> DataFrame:
+def _replies(blocks: DataFrame, key_count: int, ask: Ask, number: int) -> Stored:
     layout, column, keys_of = ask.table.layout, ask.column, ask.keys_of
-    # A table that is small for the keys asked of it answers from several copies of each shard.
-    copies = math.ceil(key_count / (layout.shards * 2 * KEYS_PER_SHARD)) or 1
+    hop = layout if ask.from_relays else layout.first_hop
+    # An address that would get too many keys is served by several relays, or copies of its shard.
+    copies = math.ceil(key_count / (hop.shards * 2 * KEYS_PER_SHARD)) or 1
 
     def questions(block: Block) -> pa.Table:
-        columns, bounds = layout.addressed(SortedKeys(keys_of(block)))
+        columns, bounds = hop.addressed(SortedKeys(keys_of(block)))
         sender = np.full(len(bounds) - 1, block["block"][0].as_py())
         copy = (scramble(sender.view(np.uint64)) % copies).view(np.int64)
         return pa.table(columns | {"copy": copy, "block": sender})
 
-    def answer(mail: pa.Table, shard: pa.Table) -> pa.Table:
-        held, wanted = key_hashes(layout.keys(shard)), key_hashes(layout.keys(mail))
-        places = held.searchsorted(wanted)
-        places[np.append(held, np.uint64(0))[places] != wanted] = len(held)
-        found = np.vstack([layout.values(shard), np.zeros(layout.columns)])[:, column][places]
+    def reply(mail: pa.Table, found: np.ndarray) -> pa.Table:
         bounds = unpack(mail["keys"], np.uint8)[1] // layout.key_bytes
         return pa.table({
             "block": mail["block"],
@@ -190,7 +207,37 @@ def _replies(blocks: DataFrame, key_count: int, ask: Ask, number: int) -> DataFr
             "values": pack(found, bounds),
         })
 
+    def answer(mail: pa.Table, shard: pa.Table) -> pa.Table:
+        held, wanted = key_hashes(layout.keys(shard)), key_hashes(layout.keys(mail))
+        places = held.searchsorted(wanted)
+        places[np.append(held, np.uint64(0))[places] != wanted] = len(held)
+        values = np.vstack([layout.values(shard), np.zeros(layout.columns)])
+        return reply(mail, values[:, column][places])
+
     asking = map_blocks(blocks, questions, "shard long, keys binary, copy long, block long")
+    if hop != layout:
+        return _through_relays(asking, key_count, ask, reply)
     holding = ask.table.rows.selectExpr("*", f"explode(sequence(0L, {copies - 1})) AS copy")
     by_shard = asking.groupBy("shard", "copy").cogroup(holding.groupBy("shard", "copy"))
-    return by_shard.applyInArrow(answer, "block long, shard long, ask long, values binary")
+    return store(by_shard.applyInArrow(answer, _REPLY_COLUMNS))
+
+
+def _through_relays(
+    asking: DataFrame, key_count: int, ask: Ask, reply: Callable[[pa.Table, np.ndarray], pa.Table]
+) -> Stored:
+    """Each relay looks up the keys of all its mail as if it were a block, and then replies."""
+    layout = ask.table.layout
+
+    def mail_of(relay: Block) -> pa.Table:
+        return pa.Table.from_struct_array(relay["mail"][0].values)
+
+    def reply_to_all(relay: Block, found: np.ndarray) -> pa.Table:
+        return reply(mail_of(relay), found)
+
+    mail = F.collect_list(F.struct("block", "shard", "keys")).alias("mail")
+    pooled = asking.groupBy("shard", "copy").agg(mail)
+    relays = store(pooled.select("mail", F.monotonically_increasing_id().alias("block")))
+    passed_on = replace(ask, keys_of=lambda relay: layout.keys(mail_of(relay)), from_relays=True)
+    replies = look_up(relays.frame, key_count, [passed_on], reply_to_all, _REPLY_COLUMNS)
+    relays.discard()
+    return replies

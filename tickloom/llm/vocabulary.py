@@ -35,7 +35,8 @@ from tickloom.llm.sharded import (
 from tickloom.llm.words import Words
 from tickloom.scratch import Stored, store
 
-UNKNOWN_ID, START_ID, _FIRST_WORD_ID = 0, 1, 2
+# An unknown word has the id 0, which is what a look-up gives for an absent key.
+_START_ID, _FIRST_WORD_ID = 1, 2
 
 DOCUMENT_COLUMNS = (
     "block long, doc_id array<long>, n_tokens array<long>, n_known array<long>,"
@@ -66,7 +67,9 @@ class Runs:
         return cls(unpack(block["ids"], f"V{id_bytes}")[0], lengths, docs, history)
 
     def columns(self) -> dict[str, pa.Array]:
-        return {"ids": pack(self.ids), "run_lengths": pack(self.lengths), "run_docs": pack(self.docs)}
+        return {
+            "ids": pack(self.ids), "run_lengths": pack(self.lengths), "run_docs": pack(self.docs)
+        }
 
     def grams(self, count: int, skip: int = 0) -> np.ndarray:
         """For each token, the key of the `count` tokens that end `skip` tokens before it."""
@@ -114,7 +117,9 @@ def word_blocks(docs: DataFrame, is_training: Column | bool) -> Stored:
     blocks = docs.select(F.col("doc_id").cast("long"), "text", flag).mapInArrow(
         split, f"doc_id array<long>, n_tokens array<long>, {_FLAGS}, keys binary, places binary"
     )
-    in_training = F.zip_with("n_tokens", "is_training", lambda count, flag: count * flag.cast("int"))
+    in_training = F.zip_with(
+        "n_tokens", "is_training", lambda count, flag: count * flag.cast("int")
+    )
     return store(
         blocks.withColumn("block", F.monotonically_increasing_id()),
         tokens=_grand_total(F.col("n_tokens")),
@@ -145,7 +150,8 @@ class Vocabulary:
 
         def number(shard: Block) -> pa.Table:
             counts = layout.values(shard)
-            ids = np.arange(len(counts)) * layout.shards + shard["shard"][0].as_py() + _FIRST_WORD_ID
+            first_id = _FIRST_WORD_ID + shard["shard"][0].as_py()
+            ids = first_id + np.arange(len(counts)) * layout.shards
             values = pack(np.column_stack([counts, ids]))
             return pa.table({"shard": shard["shard"], "keys": shard["keys"], "values": values})
 
@@ -185,7 +191,7 @@ class Vocabulary:
             lengths = block["n_tokens"][0].values.to_numpy()
             bounds, base = bounds_of(lengths), np.log10((counts + smoothing) / total)
             started = np.insert(places, np.repeat(bounds[:-1], history), len(ids))
-            stream = leading_bytes(np.append(ids, START_ID).astype("<u8"), width).take(started)
+            stream = leading_bytes(np.append(ids, _START_ID).astype("<u8"), width).take(started)
             return pa.table({
                 **{name: block[name] for name in ("block", "doc_id", "n_tokens")},
                 "n_known": as_list(run_sums((counts > 0)[places], bounds)),
