@@ -10,6 +10,7 @@ from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -259,7 +260,7 @@ def test_ticks_land_as_json_lines_to_the_microsecond(spark, tmp_path, keyed, fol
     assert_rows(landing.read_ticks(), [(*tick, "2024/1/5/7")])
 
 
-@pytest.mark.parametrize("step", [(Marker, "set"), (delivery.Delivery, "write_lines")])
+@pytest.mark.parametrize("step", [(Marker, "set"), (delivery.Delivery, "write_ticks")])
 def test_a_batch_lands_once_wherever_it_is_interrupted(spark, landing, step):
     ticks = [("A", "1", at(), datetime(2024, 1, 5, hour)) for hour in range(20)]
     with stop_after(*step):
@@ -272,6 +273,13 @@ def test_a_batch_lands_once_wherever_it_is_interrupted(spark, landing, step):
     assert landing.first_unfinished() is None
 
 
+def test_a_file_whose_task_loses_its_input_never_appears(tmp_path):
+    cut_off = {"file": ["part-a", "part-b"], "line_count": [1, 2], "line": [b"1\n", b"2\n"]}
+    with pytest.raises(EOFError):
+        delivery.write_files(str(tmp_path), [pa.record_batch(cut_off)])
+    assert data_files(tmp_path) == {Path("part-a")}
+
+
 def test_a_crowded_hour_from_one_input_split_is_landed_by_several_tasks(landing, monkeypatch):
     monkeypatch.setattr(delivery, "FILE_BYTES", 1000)
     ticks = frame([("A", str(n), at(), datetime(2024, 1, 5)) for n in range(800)], PLACED_TICKS)

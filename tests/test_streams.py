@@ -58,7 +58,7 @@ def test_a_replay_keeps_time_order_and_equal_times_together(deliveries):
     assert sum((at(5),) in batch for batch in batches) == 1 and len(batches) > deliveries / 2
 
 
-@pytest.mark.parametrize("stop", [(Delivery, "write_lines"), (BatchTable, "write")])
+@pytest.mark.parametrize("stop", [(Delivery, "write_ticks"), (BatchTable, "write")])
 def test_snapshots_land_once_across_a_stop(topic, landing, warehouse, schedule, stop):
     tickless = warehouse.batch_table(ingest.TICKLESS_MESSAGES)
     job = partial(ingest.start_snapshot_ingest, topic.stream(), landing, tickless, schedule)

@@ -72,12 +72,10 @@ def _distinct_links(
 
 def _leaders(links: DataFrame, scope: Sequence[str], seed: int) -> DataFrame:
     a, b, node, leader = map(F.col, ("a", "b", "node", "leader"))
-    first = F.least(
-        *(F.struct(F.xxhash64(F.lit(seed), end), end.alias("leader")) for end in (a, b))
-    )
+    ranked = (F.struct(F.xxhash64(F.lit(seed), end), end.alias("leader")) for end in (a, b))
     height = F.when(node == leader, 0.0).when(node == b, F.col("rise")).otherwise(-F.col("rise"))
     return (
-        links.select("*", first.alias("first"), F.explode(F.array(a, b)).alias("node"))
+        links.select("*", F.least(*ranked).alias("first"), F.explode(F.array(a, b)).alias("node"))
         .withColumn("leader", F.col("first.leader"))
         .withColumn("height", height)
         .groupBy(*scope, "node")

@@ -10,12 +10,13 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator
 from datetime import datetime
-from itertools import groupby
+from functools import partial
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import wall_literal
@@ -31,8 +32,8 @@ _JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone
 class Delivery:
     """The `rows` of a batch, each with the `file` in the folder of its `hour_start` that it feeds.
 
-    They are spread over the tasks before anything is parsed or exploded. Derive ticks from them
-    without another shuffle, and pass those to `write_ticks`.
+    They are spread over the tasks before anything is parsed or exploded. Ticks that are derived from
+    them and passed to `write_ticks` need no further shuffle.
     """
 
     def __init__(
@@ -54,31 +55,43 @@ class Delivery:
 
     def write_ticks(self, ticks: DataFrame) -> None:
         """Write (file, currency, rate, ts) as JSON lines."""
-        line = F.to_json(F.struct("currency", "rate", "ts"), _JSON_OPTIONS)
-        self.write_lines(ticks.withColumn("line_text", line))
+        self._write(ticks, F.to_json(F.struct("currency", "rate", "ts"), _JSON_OPTIONS))
 
     def write_lines(self, lines: DataFrame) -> None:
         """Write ready-made (file, line_text)."""
-        root = self._root
+        self._write(lines, F.col("line_text"))
 
-        def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            (system, path), done = locate(root), set()
-            for file, parts in groupby(_file_parts(batches), itemgetter(0)):
-                if file in done:
-                    raise RuntimeError(f"the lines of {file} were reordered on their way")
-                done.add(file)
-                write_once(system, f"{path}/{file}", map(itemgetter(1), parts))
-            return iter(())
+    def _write(self, rows: DataFrame, line: Column) -> None:
+        counted = rows.withColumn("line_count", F.count("*").over(Window.partitionBy("file")))
+        ended = F.concat(line, F.lit("\n")).cast("binary").alias("line")
+        lines = counted.select("file", "line_count", ended)
+        writing = lines.mapInArrow(partial(write_files, self._root), "file string")
+        writing.write.format("noop").mode("append").save()
 
-        line = F.concat("line_text", F.lit("\n")).cast("binary")
-        ended = lines.select("file", line.alias("line"))
-        ended.mapInArrow(write, "file string").write.format("noop").mode("append").save()
 
+def write_files(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write consecutive (file, line_count, line) rows to their files below `root`.
 
-def _file_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
-    """The joined lines of each run of rows that have the same file."""
+    The input of a task that is being killed can end without an error. A file therefore appears
+    only if all of its `line_count` lines have come.
+    """
+    system, path = locate(root)
+    for (file, line_count), runs in groupby(_runs(batches), itemgetter(0)):
+        write_once(system, f"{path}/{file}", _all_of(map(itemgetter(1), runs), line_count))
+    return iter(())
+
+
+def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], pa.Array]]:
     for batch in batches:
-        runs = pc.run_end_encode(batch["file"])
-        lines = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["line"])
-        joined = pc.binary_join(lines, pa.scalar(b"", batch["line"].type))
-        yield from zip(runs.values.to_pylist(), (part.as_buffer() for part in joined))
+        for start, end in pairwise([0, *pc.run_end_encode(batch["file"]).run_ends.to_pylist()]):
+            file = batch["file"][start].as_py(), batch["line_count"][start].as_py()
+            yield file, batch["line"][start:end]
+
+
+def _all_of(runs: Iterable[pa.Array], line_count: int) -> Iterator[pa.Buffer]:
+    for lines in runs:
+        line_count -= len(lines)
+        together = pa.ListArray.from_arrays([0, len(lines)], lines)
+        yield pc.binary_join(together, pa.scalar(b"", lines.type))[0].as_buffer()
+    if line_count:
+        raise EOFError(f"{line_count} lines of a file did not arrive")
