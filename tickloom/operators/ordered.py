@@ -8,6 +8,7 @@ second window over one row per block carries the totals across the cuts.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -93,8 +94,8 @@ def _quantiles(values: list[float | None], count: int) -> list[float]:
 
 
 def _with_range(rows: DataFrame, position: Column, edges: Sequence[float], name: str) -> DataFrame:
-    if not edges:
-        return rows.withColumn(name, F.lit(0))
+    # Without any edge the range would be a constant, and a join on it would become a cross join.
+    edges = edges or [sys.float_info.max]
     search = Bucketizer(splits=[-math.inf, *edges, math.inf], inputCol="searched", outputCol=name)
     return search.transform(rows.withColumn("searched", F.coalesce(position, F.lit(-math.inf))))
 
