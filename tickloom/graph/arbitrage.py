@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,15 +72,16 @@ def profitable_loops(spots: DataFrame, fee: float = TRADE_FEE) -> DataFrame:
     a loop. Paths never repeat a currency, so the search ends by itself. A pass stores only the
     paths that it has improved.
     """
-    trades = materialize(_levelled_trades(_hourly_trades(spots).frame, fee))
+    linked = _with_degrees(_hourly_trades(spots).frame)
+    inner = materialize(linked.where("source_degree > 1 AND target_degree > 1"))
+    trades = materialize(_levelled_trades(inner, fee))
     starts = {"gain": F.lit(0.0), "path": F.array("source"), "gains": F.array(F.lit(0.0))}
     fresh = F.count_if(~F.col("is_closed"))
     passes = [store(_best_offers(trades.withColumns(starts)), fresh=fresh)]
     while passes[-1].metrics["fresh"]:
         frontier = passes[-1].where("NOT is_closed").renamed(currency="source")
-        offers = store(_best_offers(join_lookup(trades, frontier, ["hour_start", "source"])))
-        passes.append(store(_improvements(offers, read_together(passes)), fresh=fresh))
-        offers.discard()
+        offers = _best_offers(join_lookup(trades, frontier, ["hour_start", "source"]))
+        passes.append(store(_improvements(offers, frontier, read_together(passes)), fresh=fresh))
     return _as_loops(read_together(passes).where("is_closed"))
 
 
@@ -92,7 +95,7 @@ def _levelled_trades(trades: DataFrame, fee: float) -> DataFrame:
     prices = component_labels(pairs, ["hour_start"], F.ln("amount"))
     for end in ("source", "target"):
         of_end = prices.select("hour_start", "node", "height").renamed(node=end, height=f"at_{end}")
-        trades = join_lookup(trades, of_end, ["hour_start", end])
+        trades = join_lookup(trades, of_end, ["hour_start", end], key_rows=f"{end}_degree")
     step = F.ln((1 - fee) * F.col("amount")) + F.col("at_source") - F.col("at_target")
     return trades.select("hour_start", "source", "target", step.alias("step"))
 
@@ -116,14 +119,14 @@ def _best_offers(paths_and_trades: DataFrame) -> DataFrame:
     )
 
 
-def _improvements(offers: Stored, earlier: DataFrame) -> DataFrame:
-    """The offers that close a loop or beat all `earlier` paths to their currency."""
+def _improvements(offers: DataFrame, frontier: Stored, earlier: DataFrame) -> DataFrame:
+    """The offers that close a loop or beat all `earlier` paths. Finished hours are passed by."""
     key = ["hour_start", "currency"]
-    offered = offers.where("NOT is_closed").select(*key)
-    rivals = join_lookup(earlier.where("NOT is_closed"), offered, key, "left_semi")
+    unfinished = replace(frontier, frame=frontier.frame.select("hour_start").distinct())
+    rivals = join_lookup(earlier.where("NOT is_closed"), unfinished, ["hour_start"])
     held = rivals.groupBy(*key).agg(F.max("gain").alias("held"))
     is_better = F.col("is_closed") | F.isnull("held") | (F.col("gain") > F.col("held") + _NOISE)
-    return offers.frame.join(held, key, "left").where(is_better).drop("held")
+    return offers.join(held, key, "left").where(is_better).drop("held")
 
 
 def _loop_start() -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.binding import array_literal, once
 from tickloom.market.bars import MIN_HOURS, hourly_returns
 from tickloom.operators.lookup import join_lookup
-from tickloom.scratch import materialize, store
+from tickloom.scratch import cached, materialize, store
 from tickloom.sources.files import empty_frame
 
 # The eigensolver fails, and does not return a rough result, if it needs more restarts.
@@ -93,10 +93,10 @@ def _unit_rows(returns: DataFrame, hour_count: int) -> DataFrame:
 def _decompose(rows: DataFrame, count: int) -> tuple[np.ndarray, np.ndarray]:
     """Up to `count` of the largest non-zero eigenvalues of Zᵀ Z, and their vectors as columns."""
     vectors = rows.select(array_to_vector(F.col("unit")).alias("unit"))
-    matrix = RowMatrix(MLUtils.convertVectorColumnsFromML(vectors))
-    # Left to choose, Spark would gather the Gram matrix of a short history on one machine.
-    java_matrix = matrix._java_matrix_wrapper
-    solved = java_matrix.call("computeSVD", count, False, 1e-9, _MAX_RESTARTS, 1e-10, "dist-eigs")
+    with cached(MLUtils.convertVectorColumnsFromML(vectors)) as unit_rows:
+        # Left to choose, Spark would gather the Gram matrix of a short history on one machine.
+        matrix = RowMatrix(unit_rows)._java_matrix_wrapper
+        solved = matrix.call("computeSVD", count, False, 1e-9, _MAX_RESTARTS, 1e-10, "dist-eigs")
     decomposition = SingularValueDecomposition(solved)
     values, basis = decomposition.s.toArray() ** 2, decomposition.V.toArray()
     non_zero = values > _RANK_TOLERANCE * values[0]

@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 from tickloom.scratch import Stored, materialize, store
 from tickloom.session import shuffle_width
 
-BROADCAST_BYTES = 16 * 1024 * 1024
+BROADCAST_BYTES = 32 * 1024 * 1024
+
+# What a row takes in a broadcast hash table besides its values.
+_ENTRY_BYTES = 64
 
 _LANE, _LANES = "_lookup_lane", "_lookup_lanes"
 
@@ -55,7 +58,8 @@ def join_lookup(
 
 
 def fits_broadcast(lookup: Stored, broadcast_bytes: int | None = None) -> bool:
-    return lookup.byte_count <= (BROADCAST_BYTES if broadcast_bytes is None else broadcast_bytes)
+    size = lookup.byte_count + _ENTRY_BYTES * lookup.row_count
+    return size <= (BROADCAST_BYTES if broadcast_bytes is None else broadcast_bytes)
 
 
 def _lanes_of_busiest(counts: DataFrame) -> DataFrame:
