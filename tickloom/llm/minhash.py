@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
@@ -72,6 +73,10 @@ class HammingIndex:
     def max_distance(self) -> int:
         return self.chunks * (self.errors + 1) - 1
 
+    @property
+    def keys_per_signature(self) -> int:
+        return self.chunks * math.comb(self.chunk_symbols, self.errors)
+
     def signatures(self, shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """One row per set. Multiplying by an odd number permutes the 32-bit integers."""
         factors = np.random.default_rng(self.seed).integers(2**32, size=self.symbols) | 1
@@ -92,7 +97,7 @@ class HammingIndex:
         whole = terms.sum(axis=2)
         blanks = combinations(range(self.chunk_symbols), self.errors)
         keys = [whole - terms[:, :, blank].sum(axis=2) for blank in blanks]
-        return np.hstack(keys).view(np.int64)
+        return np.hstack(keys)
 
     def close_pairs(
         self, left: np.ndarray, right: np.ndarray, starts: np.ndarray, counts: np.ndarray

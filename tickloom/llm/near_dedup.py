@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.arrays import pack, small_batches
+from tickloom.llm import sharded
+from tickloom.llm.arrays import pack, small_batches, unpack
 from tickloom.llm.minhash import HammingIndex, set_digests, shingle_sets
 from tickloom.llm.near_links import confirm_links, find_hubs
 from tickloom.llm.selection import text_hash
@@ -42,8 +43,8 @@ def find_near_duplicates(
     texts = docs.select(F.col("doc_id").cast("long"), "text", text_hash())
     with workspace(docs.sparkSession):
         sketches = materialize(_sketches(texts, shingle_words, index))
-        nodes = materialize(_distinct_sets(sketches))
-        members = materialize(_shared_buckets(nodes, index))
+        distinct = store(_distinct_sets(sketches))
+        nodes, members = distinct.frame, _shared_buckets(distinct, index)
         candidates = join_lookup(nodes, find_hubs(members), ["node"], key_rows=1)
         sets = store(_with_shingles(candidates, texts, shingle_words, index))
         labels = component_labels(confirm_links(sets, members, index, percent))
@@ -90,18 +91,41 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
     )
 
 
-def _shared_buckets(nodes: DataFrame, index: HammingIndex) -> DataFrame:
-    """(key, node, bucket_size) for each index key that several nodes have."""
+def _shared_buckets(nodes: Stored, index: HammingIndex) -> DataFrame:
+    """(key, node, bucket_size) for each index key that several nodes have.
 
-    def enumerate_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "signature"):
-            keys = index.keys(index.read(batch["signature"]))
-            node = np.repeat(batch["node"].to_numpy(), keys.shape[1])
-            yield pa.record_batch({"key": keys.ravel(), "node": node})
+    Nearly all keys are unique. They are counted as packed arrays, and only the rest become rows.
+    """
+    key_count = nodes.row_count * index.keys_per_signature
+    layout = sharded.Layout(sharded.shard_count(nodes.frame.sparkSession, key_count), key_bytes=8)
 
-    entries = nodes.select("node", "signature").mapInArrow(enumerate_keys, "key long, node long")
-    shared = entries.groupBy("key").agg(F.count("*").alias("bucket_size")).where("bucket_size > 1")
-    return join_lookup(entries, shared, ["key"], key_rows="bucket_size")
+    def as_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "signature"):
+            numbers, signatures = batch["node"].to_numpy(), index.read(batch["signature"])
+            yield pa.record_batch({"nodes": pack(numbers), "signatures": pack(signatures)})
+
+    def keys_of(block: sharded.Block) -> np.ndarray:
+        return index.keys(index.read(block["signatures"])).reshape(-1, 1)
+
+    def count(block: sharded.Block) -> pa.Table:
+        keys = keys_of(block)
+        return layout.partial_sums(keys, np.ones(keys.shape))
+
+    def list_members(block: sharded.Block, sizes: np.ndarray) -> pa.Table:
+        shared = np.flatnonzero(sizes)
+        return pa.table({
+            "key": keys_of(block)[shared, 0].view(np.int64),
+            "node": unpack(block["nodes"], np.int64)[0][shared // index.keys_per_signature],
+            "bucket_size": sizes[shared].astype(np.int64),
+        })
+
+    signed = nodes.frame.select("node", "signature")
+    blocks = signed.mapInArrow(as_blocks, "nodes binary, signatures binary")
+    blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
+    counts = sharded.map_blocks(blocks, count, sharded.ENTRY_COLUMNS)
+    sizes = sharded.ShardedTable(materialize(sharded.total_sums(counts, layout, least=2)), layout)
+    asks, columns = [sharded.Ask(sizes, 0, keys_of)], "key long, node long, bucket_size long"
+    return sharded.look_up(blocks, key_count, asks, list_members, columns).frame
 
 
 def _with_shingles(

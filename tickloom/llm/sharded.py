@@ -19,7 +19,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import leading_bytes, pack, read_cells, run_starts, scramble, unpack
@@ -125,6 +125,11 @@ class Ask:
     from_relays: bool = False
 
 
+def shard_count(spark: SparkSession, keys: int) -> int:
+    """Enough shards to bound their size, and to keep all cores busy."""
+    return max(math.ceil(keys / KEYS_PER_SHARD), spark.sparkContext.defaultParallelism)
+
+
 def map_blocks(blocks: DataFrame, function: Callable[[Block], pa.Table], columns: str) -> DataFrame:
     """Apply `function` to each row on its own."""
 
@@ -136,17 +141,27 @@ def map_blocks(blocks: DataFrame, function: Callable[[Block], pa.Table], columns
     return blocks.mapInArrow(apply, columns)
 
 
-def total_sums(partial_sums: DataFrame, layout: Layout) -> DataFrame:
-    """Add up the `Layout.partial_sums` of all blocks into the rows of a table."""
+def total_sums(partial_sums: DataFrame, layout: Layout, least: float | None = None) -> DataFrame:
+    """Add up the `Layout.partial_sums` of all blocks into the rows of a table.
+
+    If `least` is given, the table has only the keys whose first value reaches it.
+    """
 
     def add(rows: pa.Table) -> pa.Table:
         return layout.sums(layout.keys(rows), layout.values(rows))
 
+    def add_and_sift(rows: pa.Table) -> pa.Table:
+        distinct = SortedKeys(layout.keys(rows))
+        sums = distinct.sums(layout.values(rows))
+        enough = sums[:, 0] >= least
+        return layout.sums(distinct.keys[enough], sums[enough])
+
     if layout.first_hop != layout:
         relay = F.spark_partition_id() % (layout.shards // layout.first_hop.shards)
         at_relays = partial_sums.withColumn("relay", relay).groupBy("shard", "relay")
         partial_sums = at_relays.applyInArrow(add, ENTRY_COLUMNS)
-    return partial_sums.groupBy("shard").applyInArrow(add, ENTRY_COLUMNS)
+    finish = add if least is None else add_and_sift
+    return partial_sums.groupBy("shard").applyInArrow(finish, ENTRY_COLUMNS)
 
 
 def look_up(

@@ -23,13 +23,13 @@ from tickloom.llm.arrays import (
 )
 from tickloom.llm.sharded import (
     ENTRY_COLUMNS,
-    KEYS_PER_SHARD,
     Ask,
     Block,
     Layout,
     ShardedTable,
     look_up,
     map_blocks,
+    shard_count,
     total_sums,
 )
 from tickloom.llm.words import Words
@@ -140,8 +140,7 @@ class Vocabulary:
     def count(cls, blocks: Stored) -> Vocabulary:
         """Gather the vocabulary of the training documents in `word_blocks`."""
         tokens = blocks.metrics["training_tokens"]
-        cores = blocks.frame.sparkSession.sparkContext.defaultParallelism
-        layout = Layout(max(math.ceil(tokens / KEYS_PER_SHARD), cores), key_bytes=8)
+        layout = Layout(shard_count(blocks.frame.sparkSession, tokens), key_bytes=8)
 
         def count_words(block: Block) -> pa.Table:
             counts = np.bincount(unpack(block["places"], np.uint32)[0][training_tokens(block)])
