@@ -93,3 +93,8 @@ def test_every_document_is_measured_for_the_mix(spark, data_dir, tmp_path):
     main(["source_mix", "--data", data_dir, "--output", str(tmp_path / "mix")])
     sizes = spark.read.parquet(str(tmp_path / "mix")).select("doc_id", "size")
     assert_rows(sizes, [(doc_id, len(words_of(text))) for doc_id, text in texts.items()])
+
+
+def test_every_reply_becomes_an_example(spark, data_dir):
+    roles = pq.read_table(f"{data_dir}/conversations.parquet")["role"].to_pylist()
+    assert queries.chat_examples(spark, data_dir).count() == roles.count("assistant")
