@@ -32,7 +32,7 @@ _JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone
 class Delivery:
     """The `rows` of a batch, each with the `file` in the folder of its `hour_start` that it feeds.
 
-    They are spread over the tasks before anything is parsed or exploded. Ticks that are derived from
+    They are spread over the tasks before anything is parsed or exploded. Ticks derived from
     them and passed to `write_ticks` need no further shuffle.
     """
 
