@@ -57,7 +57,8 @@ def stored_row_counts(monkeypatch, module) -> list[int]:
 def test_routes_up_a_ladder_never_rewrite_settled_rows(monkeypatch):
     counts = stored_row_counts(monkeypatch, routes)
     assert shortest_routes(spots(*ladder(12))).count() == 24
-    assert max(counts) <= 6
+    # Writes alternate between routes and offers. Rewriting all routes would store over 150 rows.
+    assert sum(counts[::2]) < 2 * 24
 
 
 def test_consistent_quotes_on_a_long_ladder_need_one_pass(monkeypatch):
