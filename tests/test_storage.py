@@ -19,6 +19,7 @@ from tickloom.plans.catch_up import SUMMARY
 from tickloom.scratch import scratch_scope, shared_folder, store
 from tickloom.session import session_settings
 from tickloom.sources import delivery
+from tickloom.sources.files import input_bytes, write_partitioned
 from tickloom.sources.filesystem import FileSystem, Marker, OwnFolder
 from tickloom.sources.folders import FolderTable
 from tickloom.sources.jdbc import Database, JdbcTable
@@ -188,6 +189,19 @@ def test_a_crowded_partition_is_written_by_several_tasks(spark, warehouse):
     assert files["day=2024-01-06"] == 1 and files["day=2024-01-05"] > 1
 
 
+def test_a_crowded_partition_from_one_unsplittable_file_is_salted(spark, tmp_path, monkeypatch):
+    source, target = str(tmp_path / "source"), tmp_path / "target"
+    rows = spark.range(20_000, numPartitions=1).selectExpr("id", "if(id < 10, 1, 2) AS day")
+    rows.write.json(source, compression="gzip")
+    given = spark.read.schema(rows.schema).json(source)
+    monkeypatch.setattr("tickloom.sources.files._MAX_TASK_BYTES", input_bytes(given) // 16)
+
+    write_partitioned(given, str(target), ["day"])
+    written = spark.read.parquet(str(target))
+    assert sorted(listed(written)) == listed(rows)
+    assert written.groupBy("_metadata.file_path").count().agg(F.max("count")).first()[0] < 8_000
+
+
 def test_a_merge_that_dies_while_swapping_partitions_loses_nothing(warehouse, monkeypatch):
     table, replace = warehouse.table(RAW_QUOTES), FolderTable.replace
     table.append(quotes(QUOTES))

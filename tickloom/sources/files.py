@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
@@ -25,6 +26,8 @@ _MAX_TASK_BYTES = 128 * 1024 * 1024
 # Spark puts the size of a source that gives none at several exabytes.
 _UNKNOWN_SIZE = 2**58
 
+_SALT = "_write_salt"
+
 
 @dataclass(frozen=True)
 class Intake:
@@ -77,9 +80,9 @@ def write_partitioned(
 ) -> None:
     """Append to the partitions that `rows` fall in, or `replace` those and no others.
 
-    Rebalancing makes few files per partition and still splits an oversized one over many tasks.
+    A small partition gets few files, and an oversized one is split over many tasks.
     """
-    writer = rows.hint("rebalance", *columns).write.options(**_ONLY_WRITTEN_PARTITIONS, **options)
+    writer = _rebalanced(rows, columns).write.options(**_ONLY_WRITTEN_PARTITIONS, **options)
     # Creating files takes time of its own, so even a small write should keep all cores busy.
     task_size = {
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(_bytes_per_task(rows)),
@@ -96,6 +99,20 @@ def input_bytes(rows: DataFrame) -> int | None:
     return size if size < _UNKNOWN_SIZE else None
 
 
+def _rebalanced(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Gather the rows of each partition, in as many lanes as an average input file fills tasks.
+
+    Spark splits a crowded partition only between the tasks that its rows came from. That is not
+    enough for a large file that one task must read alone, such as a gzip file or one row group.
+    """
+    size, file_count = input_bytes(rows), len(rows._jdf.inputFiles())
+    lanes = math.ceil(size / file_count / _MAX_TASK_BYTES) if size and file_count else 1
+    if lanes <= 1:
+        return rows.hint("rebalance", *columns)
+    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64("*"), F.lit(lanes)))
+    return salted.hint("rebalance", *columns, _SALT).drop(_SALT)
+
+
 def _bytes_per_task(rows: DataFrame) -> int:
     """A core's fair share of the input, within the range of sensible file sizes."""
     size = input_bytes(rows)
