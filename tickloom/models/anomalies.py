@@ -14,9 +14,9 @@ from tickloom.functions.binding import once
 from tickloom.functions.rates import is_usable, read_float
 from tickloom.functions.times import hour_number
 from tickloom.operators.lookup import join_lookup
-from tickloom.operators.median import median_rates
+from tickloom.operators.median import count_rates, weighted_medians
 from tickloom.operators.ticks import usable_ticks
-from tickloom.scratch import store
+from tickloom.scratch import Stored, store
 
 logger = logging.getLogger(__name__)
 
@@ -29,6 +29,7 @@ _UNKNOWN_MOVE = 0.02
 # Errors are taken to lie anywhere within a factor of 1000 of the true rate.
 _ERROR_DENSITY = 1 / (2 * math.log(1000))
 
+_HOUR = ["currency", "hour"]
 _LEVELS = ("level", "level_before", "level_after")
 _BINS_PER_DOUBLING = 4
 
@@ -44,19 +45,27 @@ def score_ticks(ticks: DataFrame, min_ticks: int = 5, max_steps: int = 200) -> D
     error model is fitted until it settles; if that takes over `max_steps`, a warning is logged.
     """
     ticks = ticks.withColumn("hour", hour_number("ts"))
-    normal = store(_normal_behaviour(usable_ticks(ticks), min_ticks))
+    # All learning uses these counts, so the ticks are read once to learn and once to be scored.
+    counts = count_rates(usable_ticks(ticks), _HOUR)
+    normal = store(_normal_behaviour(counts, min_ticks))
+    mixture = _fit_mixture(_compared(counts, F.col("rate"), normal), max_steps)
+    probability = mixture.error_probability(F.col("deviation"), F.col("usual_move"))
+    return (
+        _compared(ticks, once(read_float("rate")), normal)
+        .withColumn("error_probability", F.coalesce(probability, F.lit(1.0)))
+        .drop("hour", "tick_count", "value", "usual_move", *_LEVELS)
+    )
+
+
+def _compared(rows: DataFrame, rate: Column, normal: Stored) -> DataFrame:
+    """Add the `expected_rate` of each row's hour, and the `deviation` of `rate` from it."""
     value = F.when(is_usable("value"), F.col("value"))
-    deviation, usual_move = F.col("deviation"), F.col("usual_move")
-    compared = (
-        join_lookup(ticks, normal, ["currency", "hour"], "left", key_rows="tick_count")
-        .withColumn("value", once(read_float("rate")))
+    return (
+        join_lookup(rows, normal, _HOUR, "left", key_rows="tick_count")
+        .withColumn("value", rate)
         .withColumn("expected_rate", _nearest_level(value))
-        .withColumn("deviation", F.ln(value / F.col("expected_rate")) / usual_move)
+        .withColumn("deviation", F.ln(value / F.col("expected_rate")) / F.col("usual_move"))
     )
-    mixture = _fit_mixture(compared.where(deviation.isNotNull()), max_steps)
-    probability = F.coalesce(mixture.error_probability(deviation, usual_move), F.lit(1.0))
-    scored = compared.withColumn("error_probability", probability)
-    return scored.drop("hour", "tick_count", "value", "usual_move", *_LEVELS)
 
 
 def _nearest_level(value: Column) -> Column:
@@ -67,7 +76,7 @@ def _nearest_level(value: Column) -> Column:
     return F.coalesce(*nearest, "level")
 
 
-def _normal_behaviour(ticks: DataFrame, min_ticks: int) -> DataFrame:
+def _normal_behaviour(counts: DataFrame, min_ticks: int) -> DataFrame:
     """Per currency and hour, from medians: its and its neighbours' levels, and the `usual_move`."""
     history = Window.partitionBy("currency")
     in_order = history.orderBy("hour")
@@ -84,7 +93,7 @@ def _normal_behaviour(ticks: DataFrame, min_ticks: int) -> DataFrame:
     typical = F.least(F.percentile_approx("move", 0.6).over(history), F.lit(2 * _UNKNOWN_MOVE))
     doubt = _UNKNOWN_MOVE / F.count("*").over(history)
     return (
-        median_rates(ticks, ["currency", "hour"])
+        weighted_medians(counts, _HOUR)
         .withColumns({"votes": votes, "move": move})
         .withColumn("level", level)
         .select(
@@ -122,8 +131,8 @@ def _fit_mixture(compared: DataFrame, max_steps: int) -> _Mixture:
         steps = F.rint(F.log2(value) * _BINS_PER_DOUBLING)
         return F.coalesce(F.pow(F.lit(2), steps / _BINS_PER_DOUBLING), F.lit(0.0))
 
-    histogram = compared.groupBy(binned(F.abs("deviation")), binned(F.col("usual_move"))).count()
-    deviation, usual_move, count = np.array(sorted(histogram.collect())).reshape(-1, 3).T
+    cells = compared.groupBy(binned(F.abs("deviation")), binned(F.col("usual_move"))).sum("weight")
+    deviation, usual_move, count = np.array(sorted(cells.collect())).reshape(-1, 3).T
     mixture = _Mixture(error_share=0.01, width=1.0)
     for _ in range(max_steps):
         errors = count * mixture.error_probability(deviation, usual_move)

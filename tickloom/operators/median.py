@@ -13,18 +13,24 @@ _BINS_PER_DOUBLING = 1024
 
 
 def median_rates(ticks: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`median_rate` and `tick_count` per group of positive floats; of two middles, the lower.
+    """`median_rate` and `tick_count` per group of positive floats; of two middles, the lower."""
+    return weighted_medians(count_rates(ticks, keys), keys)
+
+
+def count_rates(ticks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct rates of each group, stored with the number of their ticks as `weight`."""
+    return materialize(ticks.groupBy(*keys, "rate").agg(F.count("*").alias("weight")))
+
+
+def weighted_medians(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`median_rates` from the result of `count_rates`.
 
     Spark's own exact percentile holds a whole group in memory. This narrows the search in two
     steps instead: a logarithmic histogram finds the bin with the middle rank, then only that
     bin's distinct values are sorted. The float format bounds both steps: there are under 300,000
     bins with under 12,000 values each, however many rows a group has.
     """
-    counts = materialize(
-        ticks.groupBy(*keys, "rate")
-        .agg(F.count("*").alias("weight"))
-        .withColumn("bin", F.floor(F.log2("rate") * _BINS_PER_DOUBLING))
-    )
+    counts = counts.withColumn("bin", F.floor(F.log2("rate") * _BINS_PER_DOUBLING))
     group = Window.partitionBy(*keys)
     bins = (
         counts.groupBy(*keys, "bin")
