@@ -13,7 +13,7 @@ from tickloom.llm.minhash import HammingIndex
 from tickloom.llm.near_dedup import find_near_duplicates
 
 
-def brute_force(rows, width):
+def brute_force(rows, width, percent=80):
     sets = {}
     for doc_id, text in rows:
         words = words_of(text)
@@ -21,7 +21,7 @@ def brute_force(rows, width):
         sets[doc_id] = {tuple(words[start : start + width]) for start in starts}
     group = {doc_id: doc_id for doc_id in sets}
     for (a, one), (b, other) in combinations(sets.items(), 2):
-        if one and 100 * len(one & other) >= 80 * len(one | other):
+        if one and 100 * len(one & other) >= percent * len(one | other):
             low, high = sorted((group[a], group[b]))
             group = {doc_id: low if own == high else own for doc_id, own in group.items()}
     return [(doc_id, len(sets[doc_id]), own, own == doc_id) for doc_id, own in group.items()]
@@ -67,10 +67,37 @@ def test_the_threshold_is_inclusive_and_odd_ids_have_a_result(spark):
     assert_rows(result.drop("text_hash"), linked + others)
 
 
+def test_a_lower_threshold_loses_no_link(spark):
+    draw = random.Random(5)
+    originals = [prose(draw, 200) for _ in range(30)]
+    rows = list(enumerate([*originals, *(edited(draw, text, 29) for text in originals)]))
+    expected = brute_force(rows, 5, percent=30)
+    assert 30 < sum(kept for *_, kept in expected) < 50
+    assert_rows(find_near_duplicates(documents(rows), percent=30).drop("text_hash"), expected)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert_rows(find_near_duplicates(documents([])), [])
 
 
+def test_the_index_is_chosen_to_suit_the_threshold():
+    assert HammingIndex.for_threshold(0.8) == HammingIndex()
+    chosen = [HammingIndex.for_threshold(similarity) for similarity in (0.3, 0.5, 0.7, 0.9, 1.0)]
+    assert [index.chunk_symbols for index in chosen] == [2, 3, 4, 9, 16]
+    with pytest.raises(ValueError, match="too few"):
+        HammingIndex.for_threshold(0.01)
+
+
+def test_the_stated_miss_rate_is_that_of_real_signatures():
+    index, pairs = HammingIndex(), 4000
+    # Each pair has 140 of its 200 shingles in common.
+    shingles = np.random.default_rng(6).integers(2**52, size=(pairs, 200), dtype=np.uint64)
+    bounds = np.arange(pairs + 1) * 170
+    one, other = (index.signatures(shingles[:, n : n + 170].ravel(), bounds) for n in (0, 30))
+    missed = (one != other).sum(axis=1) > index.max_distance
+    assert missed.mean() == pytest.approx(index.miss_rate(0.7), abs=0.02)
+
+
 @pytest.mark.parametrize("errors", [0, 1, 2])
 def test_signatures_within_the_distance_always_share_a_key(errors):
     index, draw = HammingIndex(errors=errors), np.random.default_rng(4)

@@ -16,6 +16,7 @@ from tickloom.llm.words import GOLDEN, Words
 # One sort orders all sets of a batch: a text's number takes the bits that its shingles leave.
 _SHINGLE_BITS = 52
 _PAIRS_AT_A_TIME = 8192
+_MAX_CHUNK_SYMBOLS = 16
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -65,6 +66,20 @@ class HammingIndex:
     bits: int = 12
     seed: int = 0
 
+    @classmethod
+    def for_threshold(
+        cls, similarity: float, max_miss_rate: float = 1 / 8000, symbols: int = 144
+    ) -> HammingIndex:
+        """The most selective index of up to `symbols` that misses few pairs of that `similarity`.
+
+        Longer chunks bring fewer unrelated signatures together, but allow a smaller distance.
+        """
+        for chunk_symbols in range(_MAX_CHUNK_SYMBOLS, 1, -1):
+            index = cls(symbols // chunk_symbols, chunk_symbols)
+            if index.miss_rate(similarity) <= max_miss_rate:
+                return index
+        raise ValueError(f"{symbols} symbols are too few for a similarity of {similarity}")
+
     @property
     def symbols(self) -> int:
         return self.chunks * self.chunk_symbols
@@ -77,6 +92,14 @@ class HammingIndex:
     def keys_per_signature(self) -> int:
         return self.chunks * math.comb(self.chunk_symbols, self.errors)
 
+    def miss_rate(self, similarity: float) -> float:
+        """The chance that sets of this Jaccard `similarity` differ by more than `max_distance`."""
+        differs = (1 - similarity) * (1 - 2**-self.bits)
+        return 1 - sum(
+            math.comb(self.symbols, n) * differs**n * (1 - differs) ** (self.symbols - n)
+            for n in range(min(self.max_distance, self.symbols) + 1)
+        )
+
     def signatures(self, shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """One row per set. Multiplying by an odd number permutes the 32-bit integers."""
         factors = np.random.default_rng(self.seed).integers(2**32, size=self.symbols) | 1

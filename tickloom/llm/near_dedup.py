@@ -29,17 +29,18 @@ def find_near_duplicates(
     docs: DataFrame,
     shingle_words: int = 5,
     percent: int = 80,
-    index: HammingIndex = HammingIndex(),
+    index: HammingIndex | None = None,
 ) -> DataFrame:
     """Group (doc_id, text) rows, linking those whose Jaccard similarity reaches `percent`.
 
     Returns for every row doc_id, n_shingles, component_id (the smallest id in its group), kept
     (whether that is its own) and text_hash. No link is false, and none is missed between
-    signatures within the distance of the `index`, which should be chosen to suit `percent`.
+    signatures within the distance of the `index`, which by default is chosen to suit `percent`.
 
     A null or blank text is linked with nothing. A null id loses to any other. Repeated rows get
     equal results. Other columns are ignored, and an empty table gives no rows.
     """
+    index = index or HammingIndex.for_threshold(percent / 100)
     texts = docs.select(F.col("doc_id").cast("long"), "text", text_hash())
     with workspace(docs.sparkSession):
         sketches = materialize(_sketches(texts, shingle_words, index))
