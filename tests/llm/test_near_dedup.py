@@ -11,6 +11,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, words_of
 from tickloom.llm import near_links
 from tickloom.llm.minhash import HammingIndex
 from tickloom.llm.near_dedup import find_near_duplicates
+from tickloom.scratch import materialize
 
 
 def brute_force(rows, width, percent=80):
@@ -59,6 +60,31 @@ def test_small_cells_and_tiles_lose_no_link(spark, monkeypatch, no_broadcasts):
     assert_rows(result.drop("text_hash"), brute_force(rows, 4))
 
 
+def test_pages_of_one_template_are_not_all_compared_with_each_other(spark, monkeypatch):
+    def counting(rows):
+        stored = materialize(rows)
+        if rows.columns == ["left", "right"]:
+            cell_pairs.append(stored.count())
+        return stored
+
+    def page(*fillings):
+        return " ".join(f"{name}.{n}" for name, count in fillings for n in range(count))
+
+    cell_pairs = []
+    monkeypatch.setattr(near_links, "materialize", counting)
+    monkeypatch.setattr(near_links, "_CELL_SETS", 8)
+    # Single pages share 70 of 110 words. Twins share 80 of 100, and near twins 79 of 101.
+    texts = [page(("form", 70), (f"own{n}", 20)) for n in range(400)]
+    texts += [page(("form", 70), (f"twin{n // 2}", 10), (f"rest{n}", 10)) for n in range(12)]
+    texts += [page(("form", 70), (f"near{n // 2}", 9), (f"tail{n}", 11)) for n in range(12)]
+    rows = list(enumerate(texts))
+    expected = brute_force(rows, 1)
+    assert sum(not kept for *_, kept in expected) == 6
+    assert_rows(find_near_duplicates(documents(rows), shingle_words=1).drop("text_hash"), expected)
+    # The pages fill 53 cells, which would make 1431 pairs.
+    assert 0 < sum(cell_pairs) < 53
+
+
 def test_the_threshold_is_inclusive_and_odd_ids_have_a_result(spark):
     rows = [(1, "a b c d e"), (2, "a b c d"), (2, "a b c d"), (3, "a b c"), (None, "A b c")]
     result = find_near_duplicates(documents([*rows, (None, "z")]), shingle_words=1)

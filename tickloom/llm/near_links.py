@@ -1,12 +1,15 @@
 """Confirming the candidates of a Hamming index without visiting all pairs of a group of copies.
 
-1. Each set is compared with one hub, the best connected set in most of its buckets. In a group of
+1. Each set is compared with one hub, the best connected set in many of its buckets. In a group of
    near copies that is the original, and the sets linked to it need no comparison with each other.
 2. Sets that resemble their hub share its home; any other is its own. Homes are cut into cells of
    bounded size, with the linked sets apart from the loose ones.
-3. Two cells are compared if they share a home and one is loose, or if a bucket holds a close pair
-   of their signatures. That covers every pair of close signatures not yet known to be connected.
-4. A comparison of cells checks close pairs on their full sets and emits a spanning forest.
+3. In a crowd, such as pages filled into one template, a set is isolated if so many of its shingles
+   occur nowhere else in its home that no member can reach the threshold with it.
+4. A loose cell is compared with the loose and linked cells of its home, and any cell with those of
+   other homes with which a bucket gives it a close pair of signatures. That covers every pair of
+   close signatures that is not yet known to be connected or too different.
+5. A comparison of cells checks close pairs on their full sets and emits a spanning forest.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.binding import once
@@ -24,26 +27,38 @@ from tickloom.llm.minhash import HammingIndex
 from tickloom.operators.lookup import join_lookup
 from tickloom.scratch import Stored, materialize, store
 
-# These four only steer how the work is divided.
+# These only steer how the work is divided.
+_VOTE_SHARE = 0.25
 _HOME_PERCENT = 40
 _CELL_SHINGLES, _CELL_SETS = 128 * 1024, 256
 _TILE_SIGNATURES = 256
 
+# A set's standing in its home. A home's cells are numbered in this order.
+_LOOSE, _LINKED, _ISOLATED = "loose", "linked", "isolated"
+
 
 def find_hubs(members: DataFrame) -> DataFrame:
-    """(node, hub, buckets) for each node of the (key, node, bucket_size) rows."""
+    """(node, hub, buckets) for each node of the (key, node, bucket_size) rows.
+
+    Each bucket votes for its best connected member. A node follows the best connected of those
+    with a fair share of its votes; a plain majority would split a crowd that has no original.
+    """
     reach = members.groupBy("node").agg(
         F.sum("bucket_size").alias("reach"), F.count("*").alias("buckets")
     )
     centres = (
         join_lookup(members, reach, ["node"], key_rows="buckets")
         .groupBy("key")
-        .agg(F.max(F.struct("reach", "node"))["node"].alias("hub"), F.count("*").alias("nodes"))
+        .agg(F.max(F.struct("reach", "node")).alias("centre"), F.count("*").alias("nodes"))
     )
+    contender = F.when(F.col("count") >= _VOTE_SHARE * F.col("most"), F.col("centre"))
     return (
         join_lookup(members, centres, ["key"], key_rows="nodes")
+        .groupBy("node", "centre")
+        .count()
+        .withColumn("most", F.max("count").over(Window.partitionBy("node")))
         .groupBy("node")
-        .agg(F.mode("hub", deterministic=True).alias("hub"), F.count("*").alias("buckets"))
+        .agg(F.max(contender)["node"].alias("hub"), F.sum("count").alias("buckets"))
     )
 
 
@@ -56,10 +71,10 @@ def confirm_links(sets: Stored, members: DataFrame, index: HammingIndex, percent
     member = F.struct("label", "signature", "shingles")
     cells = placed.groupBy("cell").agg(F.collect_list(member).alias("sets"))
 
-    later = F.explode(F.sequence("slot", F.col("slots") - 1))
+    later = F.explode(F.sequence("slot", F.col(_LOOSE) + F.col(_LINKED) - 1))
     at_home = (
-        placed.where("label != home")
-        .select("cell", "home", "slot", "slots")
+        placed.where(F.col("standing") == _LOOSE)
+        .select("cell", "home", "slot", _LOOSE, _LINKED)
         .distinct()
         .withColumn("later", later)
         .select(F.col("cell").alias("left"), F.xxhash64("home", "later").alias("right"))
@@ -82,40 +97,88 @@ def confirm_links(sets: Stored, members: DataFrame, index: HammingIndex, percent
 
 
 def _place_in_cells(sets: Stored, percent: int) -> DataFrame:
-    """Add `home`, `cell` and `label`: the hub if the set is linked to it, else the node itself."""
-    followers = sets.frame.where("node != hub").groupBy(F.col("hub").alias("node")).count()
-    hubs = join_lookup(sets.frame, followers, ["node"], key_rows=1).select(
+    """Like `_compared_with_hubs`, with each set's `cell`, its `slot` and its home's cell counts."""
+    compared = materialize(_compared_with_hubs(sets.frame, percent))
+    sets.discard()
+    homes = _measure_homes(compared)
+    if homes.metrics["crowds"]:
+        isolated = _isolated(compared, homes.where("is_crowd"), percent)
+        marked = join_lookup(compared, isolated, ["node"], "left", key_rows=1)
+        compared = marked.withColumn("standing", F.nvl2("private", F.lit(_ISOLATED), "standing"))
+        homes = _measure_homes(compared)
+
+    draw, standing = F.xxhash64("node"), F.col("standing")
+    slot = (
+        F.when(standing == _LOOSE, F.pmod(draw, _LOOSE))
+        .when(standing == _LINKED, F.col(_LOOSE) + F.pmod(draw, _LINKED))
+        .otherwise(F.col(_LOOSE) + F.col(_LINKED) + F.pmod(draw, _ISOLATED))
+    )
+    return (
+        join_lookup(compared, homes, ["home"], key_rows="nodes")
+        .withColumn("slot", slot)
+        .withColumn("cell", F.xxhash64("home", "slot"))
+    )
+
+
+def _compared_with_hubs(sets: DataFrame, percent: int) -> DataFrame:
+    """Add `home`, `standing` and `label`: the hub if the set is linked to it, else the node itself.
+
+    A set at its hub's home also gets `novel`, its shingles that the hub lacks.
+    """
+    followers = sets.where("node != hub").groupBy(F.col("hub").alias("node")).count()
+    hubs = join_lookup(sets, followers, ["node"], key_rows=1).select(
         F.col("node").alias("hub"), F.col("shingles").alias("hub_shingles"), "count"
     )
 
     def hub_from(least_percent: int) -> Column:
-        union = F.col("size") + F.array_size("hub_shingles") - F.col("shared")
-        return F.when(100 * F.col("shared") >= least_percent * union, F.col("hub"))
+        shared = F.col("size") - F.array_size("novel")
+        union = F.col("size") + F.array_size("hub_shingles") - shared
+        return F.when(100 * shared >= least_percent * union, F.col("hub"))
 
-    shared = F.array_size(F.array_intersect("shingles", "hub_shingles")).cast("long")
-    compared = materialize(
-        join_lookup(sets.frame, hubs, ["hub"], "left", key_rows="count")
+    return (
+        join_lookup(sets, hubs, ["hub"], "left", key_rows="count")
         .withColumn("size", F.array_size("shingles").cast("long"))
-        .withColumn("shared", once(shared))
+        .withColumn("novel", once(F.array_except("shingles", "hub_shingles")))
         .withColumn("label", F.coalesce(hub_from(percent), "node"))
         .withColumn("home", F.coalesce(hub_from(min(percent, _HOME_PERCENT)), "node"))
+        .withColumn("standing", F.when(F.col("label") == F.col("home"), _LINKED).otherwise(_LOOSE))
+        .withColumn("novel", F.when(F.col("home") != F.col("node"), F.col("novel")))
         .drop("hub_shingles", "count")
     )
-    sets.discard()
 
-    is_loose = F.col("label") != F.col("home")
+
+def _measure_homes(sets: DataFrame) -> Stored:
+    """Per home the cells it needs for each standing, its `smallest` set and its `nodes`."""
     load = F.least(F.col("size") / _CELL_SHINGLES + 1 / _CELL_SETS, F.lit(1))
-    loose, linked = (F.ceil(F.sum(load * side.cast("int"))) for side in (is_loose, ~is_loose))
-    homes = compared.groupBy("home").agg(
-        loose.alias("loose"), linked.alias("linked"), F.count("*").alias("nodes")
+    cells = (
+        F.ceil(F.sum(load * (F.col("standing") == standing).cast("int"))).alias(standing)
+        for standing in (_LOOSE, _LINKED, _ISOLATED)
+    )
+    homes = sets.groupBy("home").agg(
+        *cells, F.min("size").alias("smallest"), F.count("*").alias("nodes")
     )
-    draw = F.xxhash64("node")
-    linked_slot = F.col("loose") + F.pmod(draw, "linked")
-    slot = F.when(is_loose, F.pmod(draw, "loose")).otherwise(linked_slot)
+    return store(homes.withColumn("is_crowd", F.col(_LOOSE) > 1), crowds=F.count_if("is_crowd"))
+
+
+def _isolated(sets: DataFrame, crowds: Stored, percent: int) -> DataFrame:
+    """(node, private) for the sets of `crowds` that can be linked with no other of their home.
+
+    The best partner imaginable has all of a set's shingles but the `private` ones, and beside them
+    only as many as it needs to be no smaller than the home's smallest set.
+    """
+    shared = F.col("size") - F.col("private")
+    union = F.col("private") + F.greatest(shared, "smallest")
+    holder = ["node", "size", "smallest"]
     return (
-        join_lookup(compared, homes, ["home"], key_rows="nodes")
-        .withColumns({"slot": slot, "slots": F.col("loose") + F.col("linked")})
-        .withColumn("cell", F.xxhash64("home", "slot"))
+        join_lookup(sets, crowds, ["home"], key_rows="nodes")
+        .select("home", *holder, F.explode("novel").alias("shingle"))
+        .groupBy("home", "shingle")
+        .agg(*(F.min(name).alias(name) for name in holder), F.count("*").alias("holders"))
+        .where("holders = 1")
+        .groupBy(*holder)
+        .agg(F.count("*").alias("private"))
+        .where(100 * shared < percent * union)
+        .select("node", "private")
     )
 
 
