@@ -17,10 +17,12 @@ from tests.helpers import (
     frame,
     listed,
     messages,
+    recorded_plans,
     spot,
     stop_after,
     write_lines,
 )
+from tickloom.sources import delivery
 from tickloom.sources.delivery import Delivery
 from tickloom.sources.files import Intake
 from tickloom.sources.folders import BatchTable, FolderTable
@@ -29,9 +31,9 @@ from tickloom.sources.text_feed import TextFolder
 from tickloom.sources.topics import FolderTopic
 from tickloom.streaming import alerts, dedup, ingest, late_lines, latest, windows
 from tickloom.streaming.handover import Handover
-from tickloom.streaming.offsets import OffsetIngest
+from tickloom.streaming.offsets import DistinctSnapshots, OffsetIngest
 from tickloom.streaming.replay import Feed, replay
-from tickloom.streaming.runner import Schedule, run_together, start_batches
+from tickloom.streaming.runner import Batch, Schedule, run_together, start_batches
 from tickloom.streaming.spot_ingest import RAW_QUOTES, REJECTED_QUOTES, SpotIngest, with_new_ids
 from tickloom.streaming.watermarked import late_messages
 
@@ -73,6 +75,32 @@ def test_snapshots_land_once_across_a_stop(topic, landing, warehouse, schedule,
     assert_rows(tickless.read(), [(1, 0, at(), b"oops"), (3, 0, at(), None)])
 
 
+def test_snapshot_ticks_reach_their_files_without_being_buffered(spark, landing, warehouse):
+    rows = ingest.stamped(messages((0, at(), {"A": "1", "B": "2"})), "message")
+    with recorded_plans(spark) as plans:
+        DistinctSnapshots(landing, warehouse).store(rows, Batch("feed", 0))
+    [writing] = [plan for plan in plans if "MapInArrow" in plan]
+    after_parsing = writing.partition("InMemoryRelation")[0]
+    assert "Generate" in after_parsing
+    assert "Window" not in after_parsing and "Sort" not in after_parsing
+
+
+def test_odd_snapshots_land_whole_when_tasks_write_several_files(landing, warehouse, monkeypatch):
+    monkeypatch.setattr(delivery, "FILE_BYTES", 50)
+    # The broken payloads are made up for the test.
+    payloads = [b'{"A": "1", "A": "2", "": null}', None, b"{}", b'{"torn', b"\xff"]
+    sent = [(n, at(seconds=n), payloads[n % 5]) for n in range(200)] + [(200, at(60), None)]
+    rows = ingest.stamped(messages(*sent, *sent[:10]), "message")
+    for _ in range(2):
+        DistinctSnapshots(landing, warehouse).store(rows, Batch("feed", 0))
+
+    members = [("A", "1"), ("A", "2"), ("", None)]
+    ticks = [(*each, at(seconds=n), "2024/1/5/12") for n in range(0, 200, 5) for each in members]
+    assert_rows(landing.read_ticks(), ticks)
+    assert len(data_files(landing.root)) > 8 and len(landing.folders()) == 1
+    assert warehouse.batch_table(ingest.TICKLESS_MESSAGES).read().count() == 161
+
+
 def test_a_late_message_lands_in_its_arrival_hour(topic, landing, warehouse, schedule):
     tickless, before = warehouse.batch_table(ingest.TICKLESS_MESSAGES), datetime.now(timezone.utc)
     topic.deliver(messages((0, at(), {"A": "1"})))

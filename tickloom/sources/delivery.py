Stream snapshot ticks into their landing files

Symptom: backfill_live_handover spills to disk when a large batch of snapshots lands in one hour.
Evidence: To count each file's lines, the writing stage sorted and buffered every exploded tick; on the large input its one task held 268 MB, against at most 52 MB in any other stage.
Fix: Add up the messages' tick counts per file and join that one row per file to the ticks, which now go to the writer without a sort or window. A file still appears only when all its lines have come.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1288 -> 837 s, shuffle 1.22 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 8.98 -> 10.54 GB, longest task 20 -> 8 s, peak JVM execution memory of a task 705 -> 105 MB; at 6 GB of input CPU 4166 -> 3945 s, shuffle 8.04 -> 8.04 GB, spill 1.36 -> 0.00 GB, read 54.11 -> 63.57 GB, longest task 40 -> 33 s, peak JVM execution memory of a task 503 -> 302 MB; with hot keys, at 1 GB of input CPU 1210 -> 1320 s, shuffle 1.22 -> 1.21 GB, spill 0.03 -> 0.00 GB, read 8.98 -> 10.54 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 537 -> 176 MB.

@@ -53,16 +53,24 @@ class Delivery:
         spread = rows.withColumn("file", file).repartition(tasks, "file")
         self.rows = spread.sortWithinPartitions("file")
 
-    def write_ticks(self, ticks: DataFrame) -> None:
-        """Write (file, currency, rate, ts) as JSON lines."""
-        self._write(ticks, F.to_json(F.struct("currency", "rate", "ts"), _JSON_OPTIONS))
+    def write_ticks(self, ticks: DataFrame, line_counts: DataFrame | None = None) -> None:
+        """Write (file, currency, rate, ts) as JSON lines.
+
+        A task holds each file's ticks in order to count them. Given one (file, line_count) per file
+        in `line_counts`, it streams them out instead; they must then be in the order of `rows`.
+        """
+        line = F.to_json(F.struct("currency", "rate", "ts"), _JSON_OPTIONS)
+        self._write(ticks, line, line_counts)
 
     def write_lines(self, lines: DataFrame) -> None:
         """Write ready-made (file, line_text)."""
         self._write(lines, F.col("line_text"))
 
-    def _write(self, rows: DataFrame, line: Column) -> None:
-        counted = rows.withColumn("line_count", F.count("*").over(Window.partitionBy("file")))
+    def _write(self, rows: DataFrame, line: Column, line_counts: DataFrame | None = None) -> None:
+        if line_counts is None:
+            counted = rows.withColumn("line_count", F.count("*").over(Window.partitionBy("file")))
+        else:
+            counted = rows.join(F.broadcast(line_counts), "file")
         ended = F.concat(line, F.lit("\n")).cast("binary").alias("line")
         lines = counted.select("file", "line_count", ended)
         writing = lines.mapInArrow(partial(write_files, self._root), "file string")

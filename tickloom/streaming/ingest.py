@@ -14,7 +14,7 @@ from tickloom.defaults import LOCAL_ZONE
 from tickloom.functions.binding import once
 from tickloom.functions.times import wall_hour
 from tickloom.operators.ticks import message_members, parse_text_lines
-from tickloom.scratch import cached
+from tickloom.scratch import cached, materialize
 from tickloom.sources.folders import BatchTable
 from tickloom.sources.landing import LandingZone
 from tickloom.sources.recording import MESSAGE_COLUMNS
@@ -52,7 +52,10 @@ def landed_snapshots(
                 .withColumn("msg_value", F.when(F.col("tick_count") == 0, F.col("msg_value")))
             )
             stack.enter_context(cached(parsed))
-            delivery.write_ticks(parsed.select("file", F.inline("members"), "ts"))
+            # Counting first also fills the cache, so that no message is parsed twice.
+            line_count = F.sum("tick_count").alias("line_count")
+            counts = materialize(parsed.groupBy("file").agg(line_count))
+            delivery.write_ticks(parsed.select("file", F.inline("members"), "ts"), counts)
         yield parsed.drop("members")
 
 
