@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import uuid
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -97,6 +98,22 @@ def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
     plans += (each.get().physicalPlanDescription() for each in executions if each.isDefined())
 
 
+@contextmanager
+def recorded_task_counts(spark: SparkSession) -> Iterator[list[int]]:
+    """After the block, the list holds the number of tasks of every stage that ran in it."""
+    context, group, counts = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield counts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    status = context.statusTracker()
+    jobs = map(status.getJobInfo, status.getJobIdsForGroup(group))
+    stages = map(status.getStageInfo, sorted({stage for job in jobs for stage in job.stageIds}))
+    counts += (stage.numCompletedTasks for stage in stages if stage and stage.numCompletedTasks)
+
+
 @contextmanager
 def stop_after(target: object, method: str, calls: int = 1) -> Iterator[None]:
     """Expect the block to die right after `target.method` has done its work `calls` times."""

@@ -13,9 +13,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, run_sql
-from tests.helpers import assert_rows, at, data_files, frame, listed, stop_after, write_lines
+from tests.helpers import (
+    assert_rows,
+    at,
+    data_files,
+    frame,
+    listed,
+    recorded_task_counts,
+    stop_after,
+    write_lines,
+)
 from tests.odd_recording import OddRows, write_recording
 from tickloom.operators.ticks import snapshot_ticks
+from tickloom.plans import landing_repair
 from tickloom.plans.catch_up import BROKEN_LINES, PROGRESS_LOG, SUMMARY, catch_up, progress_report
 from tickloom.plans.compaction import (
     COMPACTED_TICKS,
@@ -33,6 +43,7 @@ from tickloom.plans.retention import LandingCopy, RetentionPolicy
 from tickloom.plans.revisable_summary import REVISABLE_SUMMARY, RevisableSummary
 from tickloom.plans.wide_table import WIDE_QUOTES, load_wide_table
 from tickloom.sources.delivery import Delivery
+from tickloom.sources.files import input_bytes
 from tickloom.sources.folders import FolderTable
 from tickloom.sources.recording import SCHEMAS
 from tickloom.sources.text_feed import TextFolder
@@ -217,6 +228,38 @@ def test_repairs_can_be_repeated(landing, warehouse):
     assert_rows(clean.read().select("rate", "file_id", "copy_count"), [(None, 2, 2), ("1", 2, 1)])
 
 
+def test_more_ticks_are_sorted_by_more_tasks(spark, warehouse, monkeypatch):
+    files, path = 4 * max(spark.sparkContext.defaultParallelism, 8), warehouse.path("ticks")
+    spark.range(0, 1000 * files, numPartitions=files).selectExpr(
+        "'A' AS currency",
+        "string(xxhash64(id)) AS rate",
+        "timestamp_seconds(id) AS ts",
+        "'2024/1/5/12' AS hour_dir",
+        "id AS file_id",
+        "timestamp_seconds(id) AS landed_at",
+    ).write.parquet(path)
+    ticks, clean = spark.read.parquet(path), warehouse.table(DISTINCT_TICKS)
+    for limit in ("_INPUT_BYTES_PER_SCAN", "_INPUT_BYTES_PER_SHUFFLE", "_SHUFFLED_BYTES_PER_WRITE"):
+        monkeypatch.setattr(landing_repair, limit, input_bytes(ticks) // files)
+    settings = spark.conf.getAll
+    with recorded_task_counts(spark) as tasks:
+        remove_replays(ticks, clean)
+    assert len(tasks) == 3 and min(tasks) >= files / 2
+    assert clean.read().count() == 1000 * files and spark.conf.getAll == settings
+
+
+def test_replays_are_removed_from_odd_and_from_no_ticks(warehouse):
+    nine, ten, clean = "2024/1/5/9", "2024/1/5/10", warehouse.table(DISTINCT_TICKS)
+    remove_replays(landed(), clean)
+    assert_rows(clean.read(), [])
+
+    tied = [("A", "1", 9, 1, 0), ("A", "1", 10, 1, 0), ("A", "1", 9, 2, 0)]
+    odd = [("A", "1.0", 9, 1, 0), ("", "", 9, 1, 0), (None, None, 9, 1, 5), (None, None, 10, 2, 0)]
+    remove_replays(landed(*tied, *tied, *odd), clean)
+    expected = [("A", "1", ten, 1, 6), ("A", "1.0", nine, 1, 1), ("", "", nine, 1, 1)]
+    assert_rows(clean.read().drop("ts", "hour_start"), [*expected, (None, None, ten, 2, 2)])
+
+
 @pytest.mark.parametrize("stop", [None, "append", "replace"])
 def test_a_late_file_is_merged_once_and_into_its_hour_only(warehouse, stop):
     summary, folder = RevisableSummary(warehouse), warehouse.path(REVISABLE_SUMMARY.name)

Bound what a task sorts when replayed ticks are removed

Symptom: The tasks of landing_replay_dedup grow with its input until their sorts no longer fit in memory.
Evidence: All three stages sort every row they get (117, 84 and 42 MB a task on the large input). The shuffle width ignored the input, and a write task took a core's share of it, up to 128 MB compressed.
Fix: This job now takes a scan task per 4 MB and a shuffle task per 8 MB of input, and a write task per 32 MB shuffled, unless they were smaller already. Other jobs keep their task sizes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 904 -> 928 s, shuffle 4.47 -> 4.52 GB, spill 1.41 -> 0.00 GB, read 1.26 -> 1.26 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 671 -> 201 MB; at 6 GB of input CPU 3997 -> 4077 s, shuffle 27.30 -> 28.08 GB, spill 8.47 -> 0.00 GB, read 8.26 -> 8.46 GB, longest task 34 -> 28 s, peak JVM execution memory of a task 872 -> 436 MB; with hot keys, at 1 GB of input CPU 902 -> 888 s, shuffle 4.54 -> 4.62 GB, spill 1.32 -> 0.00 GB, read 1.32 -> 1.32 GB, longest task 33 -> 18 s, peak JVM execution memory of a task 671 -> 201 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.defaults import LOCAL_ZONE
 from tickloom.functions.times import folder_hour, wall_hour, wall_hours_between
 from tickloom.operators.statistics import tick_count
+from tickloom.sources.files import small_tasks
 from tickloom.sources.folders import FolderTable
 from tickloom.sources.landing import TICK_COLUMNS, LandingZone
 from tickloom.sources.tables import ByHour, TableSpec
@@ -19,6 +20,12 @@ DISTINCT_TICKS = TableSpec(
     partitioning=ByHour("hour_start"),
 )
 
+# A sort holds ticks unpacked: at tens of times their size in Parquet, and at several times their
+# size in a shuffle. A scan gets least, since a single file may be packed tighter than the average.
+_INPUT_BYTES_PER_SCAN = 4 * 1024 * 1024
+_INPUT_BYTES_PER_SHUFFLE = 8 * 1024 * 1024
+_SHUFFLED_BYTES_PER_WRITE = 32 * 1024 * 1024
+
 
 def first_copies(ticks: DataFrame) -> DataFrame:
     """One row per (currency, rate, ts), placed where its earliest copy landed."""
@@ -31,8 +38,13 @@ def first_copies(ticks: DataFrame) -> DataFrame:
 
 
 def remove_replays(ticks: DataFrame, clean: FolderTable) -> None:
-    """Store the first copy of every tick in `clean`, by hour folder."""
-    clean.replace(first_copies(ticks).withColumn("hour_start", folder_hour("hour_dir")))
+    """Store the first copy of every tick in `clean`, by hour folder.
+
+    Every step sorts all that its task gets, so more input makes more tasks and not larger ones.
+    """
+    kept = first_copies(ticks).withColumn("hour_start", folder_hour("hour_dir"))
+    with small_tasks(ticks, _INPUT_BYTES_PER_SCAN, _INPUT_BYTES_PER_SHUFFLE):
+        clean.replace(kept, max_task_bytes=_SHUFFLED_BYTES_PER_WRITE)
 
 
 def refile_by_tick_time(ticks: DataFrame, target: LandingZone, zone: str = LOCAL_ZONE) -> DataFrame:

@@ -59,6 +59,22 @@ def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     return session_settings(spark, {setting: str(spark.sparkContext.defaultParallelism)})
 
 
+def small_tasks(rows: DataFrame, per_scan: int, per_shuffle: int) -> AbstractContextManager[None]:
+    """Inside the block, a task of a scan or a shuffle gets only so many input bytes of `rows`.
+
+    Finer settings of the session stay, and so does the number of tiny files that share a task.
+    """
+    own = rows.sparkSession._jsparkSession.sessionState().conf()
+    shrink = min(per_scan / own.filesMaxPartitionBytes(), 1)
+    width = max(math.ceil((input_bytes(rows) or 0) / per_shuffle), own.numShufflePartitions())
+    settings = {
+        "spark.sql.files.maxPartitionBytes": str(round(own.filesMaxPartitionBytes() * shrink)),
+        "spark.sql.files.openCostInBytes": str(round(own.filesOpenCostInBytes() * shrink)),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(width),
+    }
+    return session_settings(rows.sparkSession, settings)
+
+
 def load(spark: SparkSession, reader: DataFrameReader, paths: Sequence[str]) -> DataFrame:
     with batched_listing(spark):
         return reader.load(list(paths))
@@ -76,16 +92,19 @@ def write_partitioned(
     columns: Sequence[str],
     file_format: str = "parquet",
     replace: bool = False,
+    max_task_bytes: int | None = None,
     **options: str,
 ) -> None:
     """Append to the partitions that `rows` fall in, or `replace` those and no others.
 
     A small partition gets few files, and an oversized one is split over many tasks.
+    `max_task_bytes` lowers the amount of shuffled data up to which a task is filled.
     """
     writer = _rebalanced(rows, columns).write.options(**_ONLY_WRITTEN_PARTITIONS, **options)
     # Creating files takes time of its own, so even a small write should keep all cores busy.
+    task_bytes = min(_bytes_per_task(rows), max_task_bytes or _MAX_TASK_BYTES)
     task_size = {
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(_bytes_per_task(rows)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes),
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     }
     with session_settings(rows.sparkSession, task_size | _FILTERABLE_TIMES):

@@ -54,12 +54,12 @@ class FolderTable(Table):
             return int(mark)
         return super().greatest(column) if self._entries() else None
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, max_task_bytes: int | None = None) -> None:
         """Replace the partitions that `rows` fall in, and no others."""
         if self.spec.identity:
             self._greatest_id.set(None)
-        layout = self.spec.partitioning
-        write_partitioned(self.laid_out(rows), self.path, [layout.name], replace=True)
+        rows, columns = self.laid_out(rows), [self.spec.partitioning.name]
+        write_partitioned(rows, self.path, columns, replace=True, max_task_bytes=max_task_bytes)
 
     def replace_groups(self, groups: DataFrame, rows: DataFrame, column: str) -> None:
         self.recover()
