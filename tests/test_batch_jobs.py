@@ -19,6 +19,7 @@ from tests.helpers import (
     data_files,
     frame,
     listed,
+    recorded_plans,
     recorded_task_counts,
     stop_after,
     write_lines,
@@ -308,6 +309,34 @@ def test_old_quotes_split_and_heal_stored_intervals(warehouse):
     assert_rows(history.read(), [("A", day[0], None, 1, True)])
 
 
+def test_a_merge_reads_its_load_and_searches_the_history_once(spark, warehouse):
+    history = RateHistory(warehouse)
+    columns = ("id", "'A' AS currency", "float(id) AS rate", "timestamp_seconds(id) AS ts")
+    for first, searches in [(10, 0), (20, 1)]:
+        with recorded_plans(spark) as plans:
+            history.merge(spark.range(first, first + 10).selectExpr(*columns))
+        ran = "".join(plan.partition("== Initial Plan ==")[0] for plan in plans)
+        assert ran.count(f"Range ({first}, ") == 1 and ran.count("partial_max_by") == 1
+        assert ran.count("PushedFilters: [IsNotNull(is_retired)") == searches
+    assert history.read().count() == 20
+
+
+@pytest.mark.parametrize("stop", [False, True])
+def test_odd_empty_and_repeated_loads_give_one_history(warehouse, stop):
+    first = [(1, "A", 1.0, at()), (2, None, 5.0, at()), (3, "A", 9.0, None), (4, "B", None, at())]
+    second = [(5, "A", 7.0, at(1)), (6, "A", 2.0, at(1)), (None, "A", 8.0, at(1))]
+    history = RateHistory(warehouse)
+    history.merge(frame([], SCHEMAS["raw_rates"]))
+    assert_rows(history.read(), [])
+    if stop:
+        with stop_after(FolderTable, "replace"):
+            history.merge(frame(first, SCHEMAS["raw_rates"]))
+    for load in (first * 2, [], [(7, "C", 1.0, None)], second * 2, second):
+        history.merge(frame(load, SCHEMAS["raw_rates"]))
+    expected = [("A", at(), at(1), 1, False), ("A", at(1), None, 2, True)]
+    assert_rows(history.read(), [*expected, (None, at(), None, 5, True)])
+
+
 def test_the_history_does_not_depend_on_how_loads_are_cut(warehouse, tmp_path):
     quotes = OddRows(seed=3).tables()["raw_rates"]
     random.Random(3).shuffle(quotes)

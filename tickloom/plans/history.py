@@ -9,7 +9,7 @@ from tickloom.functions.times import instant_literal, utc_wall_time
 from tickloom.operators.lookup import join_lookup
 from tickloom.operators.ordered import Blocks
 from tickloom.operators.runs import equal_rate_runs
-from tickloom.scratch import scratch_scope, store
+from tickloom.scratch import materialize, scratch_scope, store
 from tickloom.sources.folders import Warehouse
 from tickloom.sources.tables import ByDay, Span, TableSpec
 
@@ -60,21 +60,38 @@ class RateHistory:
         quotes = quotes.where(F.col("ts").isNotNull())
         self._intervals.recover()
         with scratch_scope(self._spark):
-            cuts = store(
-                quotes.groupBy("currency").agg(F.min("ts").alias("cut")),
-                earliest=F.min(utc_wall_time("cut")),
-            )
-            if not cuts.row_count:
-                return
-            self._observations.merge(
-                winning_quotes(quotes), lambda old, new: winning_quotes(old.unionByName(new))
-            )
-            earliest = cuts.metrics["earliest"]
-            recent = self._observations.read(Span("ts", earliest))
-            observed = join_lookup(recent, cuts, ["currency"]).where("ts >= cut")
-            lasting = self.read().where(_lasts_until(instant_literal(earliest)))
-            stale = join_lookup(lasting, cuts, ["currency"]).where(_lasts_until(F.col("cut")))
-            self._intervals.upsert(_revised(stale, observed, Blocks.fit(recent, "ts")))
+            if self._intervals.is_empty():
+                self._build(quotes)
+            else:
+                self._revise(quotes)
+
+    def _build(self, quotes: DataFrame) -> None:
+        """Without stored intervals there is nothing to cut, and every observation counts."""
+        self._observations.merge(quotes, _winners)
+        observed = self._observations.read()
+        self._intervals.upsert(_flagged(_intervals(observed, Blocks.fit(observed, "ts"))))
+
+    def _revise(self, quotes: DataFrame) -> None:
+        """The load and the stale intervals are each needed twice, and computed once."""
+        load = self._observations.stage(quotes)
+        if not load.row_count:
+            return
+        cuts = store(
+            load.frame.groupBy("currency").agg(F.min("ts").alias("cut")),
+            earliest=F.min(utc_wall_time("cut")),
+        )
+        self._observations.merge_staged(load, _winners)
+        earliest = cuts.metrics["earliest"]
+        recent = self._observations.read(Span("ts", earliest))
+        observed = join_lookup(recent, cuts, ["currency"]).where("ts >= cut")
+        lasting = self.read().where(_lasts_until(instant_literal(earliest)))
+        stale = join_lookup(lasting, cuts, ["currency"]).where(_lasts_until(F.col("cut")))
+        stale = materialize(stale.select(*INTERVALS.key, "rate", "cut"))
+        self._intervals.upsert(_revised(stale, observed, Blocks.fit(recent, "ts")))
+
+
+def _winners(old: DataFrame, new: DataFrame) -> DataFrame:
+    return winning_quotes(old.unionByName(new))
 
 
 def _lasts_until(time: Column) -> Column:
@@ -85,10 +102,18 @@ def _revised(stale: DataFrame, observed: DataFrame, blocks: Blocks) -> DataFrame
     """The intervals from each cut on, and as retired rows the `stale` ones that are no more."""
     at_cut = stale.where("valid_from < cut").selectExpr("currency", "rate", "valid_from AS ts")
     points = observed.drop("cut").unionByName(at_cut, allowMissingColumns=True)
-    rebuilt = equal_rate_runs(points, blocks).selectExpr(
+    rebuilt = _intervals(points, blocks)
+    return _flagged(rebuilt.join(stale.select(*INTERVALS.key), list(INTERVALS.key), "full"))
+
+
+def _intervals(points: DataFrame, blocks: Blocks) -> DataFrame:
+    return equal_rate_runs(points, blocks).selectExpr(
         "currency", "run_start AS valid_from", "next_start AS valid_to", "rate"
     )
+
+
+def _flagged(intervals: DataFrame) -> DataFrame:
     has_rate = F.col("rate").isNotNull()
-    return rebuilt.join(stale.select(*INTERVALS.key), list(INTERVALS.key), "full").withColumns(
+    return intervals.withColumns(
         {"is_current": has_rate & F.col("valid_to").isNull(), "is_retired": ~has_rate}
     )

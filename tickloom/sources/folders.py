@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators.lookup import join_lookup
-from tickloom.scratch import observe, scratch_path, store
+from tickloom.scratch import Stored, observe, scratch_path, store
 from tickloom.sources.files import empty_frame, load, write_parquet, write_partitioned
 from tickloom.sources.filesystem import FileSystem, Marker, OwnFolder, is_hidden
 from tickloom.sources.tables import Span, Table, TableSpec
@@ -30,6 +30,10 @@ class FolderTable(Table):
     def create(self) -> None:
         self._files.make_folder(self.path)
 
+    def is_empty(self) -> bool:
+        """Whether nothing has been stored yet; this costs no scan."""
+        return not self._entries()
+
     def read(self, span: Span | None = None) -> DataFrame:
         names = self._entries()
         layout = self.spec.partitioning
@@ -84,15 +88,24 @@ class FolderTable(Table):
     ) -> None:
         """Replace the partitions that `changes` fall in by `combine(their rows, changes)`."""
         self.recover()
-        layout = self.spec.partitioning
-        changes = self.spec.conform(changes)
-        if not self._entries():
-            self.replace(combine(self.read(), changes))
-            return
-        stored = store(changes, self.spark, partitions=F.collect_set(layout.folder(changes)))
-        if stored.row_count:
-            touched = set(stored.metrics["partitions"]).intersection(self._entries())
-            self._swap(combine(self._read_entries(touched), stored.frame))
+        if self.is_empty():
+            self.replace(combine(self.read(), self.spec.conform(changes)))
+        else:
+            self.merge_staged(self.stage(changes), combine)
+
+    def stage(self, changes: DataFrame) -> Stored:
+        """Compute `changes` into scratch space, where the caller can read them as well."""
+        changes, layout = self.spec.conform(changes), self.spec.partitioning
+        return store(changes, self.spark, partitions=F.collect_set(layout.folder(changes)))
+
+    def merge_staged(
+        self, changes: Stored, combine: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> None:
+        """Like `merge`, for what `stage` has returned."""
+        self.recover()
+        if changes.row_count:
+            touched = set(changes.metrics["partitions"]).intersection(self._entries())
+            self._swap(combine(self._read_entries(touched), changes.frame))
 
     def laid_out(self, rows: DataFrame) -> DataFrame:
         """`rows` as they are written: checked, and with the partition column if there is one."""
